@@ -14,6 +14,7 @@ from flumen.functions.keys import MICROS_PER_SECOND
 from flumen.functions.text import decoded
 from flumen.operators import batches as bat
 from flumen.operators.words import count_words, top_per_group, word_rows
+from flumen.plans import sqltext as q
 from flumen.plans.common import distinct_topic_records, job_settings
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -76,3 +77,58 @@ def batch_preview(spark: SparkSession, base_dir: str, job: str = WORD_COUNT_JOB,
     counts = batch_word_counts(spark, base_dir, topics, cap)
     shown = top_per_group(counts, ["batch_id"], rows, [F.col("word")])
     return shown.select("batch_id", "word", "n")
+
+
+# Reference SQL (DuckDB, stored tables as views) stating what each job returns.
+_P = '"partition"'
+_O = '"offset"'
+
+
+def _batched_sql(topics: tuple[str, ...] | None, cap: int = DEFAULT_CAP) -> str:
+    where = "" if topics is None else "WHERE topic IN (" + ", ".join(f"'{t}'" for t in topics) + ")"
+    return f"""
+recs AS (SELECT DISTINCT * FROM topic_records {where}),
+{q.first_offsets_cte()},
+batched AS (SELECT recs.*, (recs.{_O} - firsts.first_offset) // {cap} AS batch_id
+            FROM recs JOIN firsts USING (topic, {_P}))"""
+
+
+def batch_word_counts_sql(topics: tuple[str, ...], cap: int = DEFAULT_CAP) -> str:
+    """Reference SQL for ``batch_word_counts``."""
+    return f"""
+WITH {_batched_sql(topics, cap)},
+d AS (SELECT batch_id, {q.utf8_repair('"value"')} AS v FROM batched WHERE "value" IS NOT NULL),
+w AS (SELECT batch_id, unnest({q.tokens('v')}) AS word FROM d)
+SELECT batch_id, word, count(*) AS n FROM w GROUP BY batch_id, word
+"""
+
+
+RATE_LIMITED_BATCHES_SQL = f"""
+WITH {_batched_sql(None)}
+SELECT topic, {_P}, {_O}, batch_id FROM batched
+"""
+
+OFFSET_RANGES_SQL = f"""
+WITH {_batched_sql(("word-feed", "app-logs"))}
+SELECT batch_id, topic, {_P}, min({_O}) AS from_offset, max({_O}) + 1 AS until_offset, count(*) AS n
+FROM batched GROUP BY batch_id, topic, {_P}
+"""
+
+BACKLOG_DRAIN_BATCHES_SQL = f"""
+WITH recs AS (SELECT DISTINCT topic, {_P}, {_O} FROM topic_records WHERE topic IN ('word-feed', 'app-logs')),
+b AS (SELECT topic, {_P}, min({_O}) AS first_offset, max({_O}) AS last_offset FROM recs GROUP BY topic, {_P})
+SELECT topic, {_P}, first_offset, last_offset,
+       (last_offset - first_offset) // 2000 + 1 AS batches, ((last_offset - first_offset) // 2000 + 1) * 2 AS seconds
+FROM b
+"""
+
+MICRO_BATCHES_SQL = f"""
+WITH recs AS (SELECT DISTINCT * FROM topic_records)
+SELECT {q.truncate('"timestamp"', 2_000_000)} AS batch_start, topic, count(*) AS n
+FROM recs GROUP BY ALL
+"""
+
+COUNT_BY_KEY_SQL = f"""
+WITH {_batched_sql(("meter-readings",))}
+SELECT batch_id, {q.utf8_repair('"key"')} AS "key", count(*) AS n FROM batched GROUP BY ALL
+"""

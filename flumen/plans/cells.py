@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flumen.operators import cells as cel
 from flumen.operators.batches import offset_ranges
+from flumen.plans import sqltext as q
 from flumen.plans.common import distinct_topic_records, job_settings, read_table, scratch_dir
 from flumen.sinks.cells import CellTable
 from flumen.sinks.tables import write_batch
@@ -167,3 +168,119 @@ def time_offset_collisions(spark: SparkSession, base_dir: str, topics=("meter-re
     """Time-and-offset row keys shared by several non-empty records."""
     puts = cel.time_offset_cells(distinct_topic_records(spark, base_dir, topics))
     return cel.key_collisions(puts).select("row_key", "records")
+
+
+# Reference SQL (DuckDB, stored tables as views) stating what each job returns.
+_P = '"partition"'
+_O = '"offset"'
+_CELLS = "cells AS (SELECT DISTINCT * FROM wide_cells)"
+
+
+def _current_sql(where: str) -> str:
+    return f"""
+cur AS (SELECT * FROM (
+          SELECT *, row_number() OVER (PARTITION BY table_name, row_key, family, qualifier
+                                       ORDER BY version DESC, "value" DESC) AS rn
+          FROM cells WHERE {where}) WHERE rn = 1)"""
+
+
+CELL_VERSIONS_SQL = f"""
+WITH {_CELLS},
+m AS (SELECT *, max(version) OVER (PARTITION BY table_name, row_key, family, qualifier) AS mv FROM cells)
+SELECT table_name, row_key, family, qualifier, count(DISTINCT version) AS versions, count(*) AS stored,
+       min(version) AS first_version, max(version) AS last_version,
+       count(*) FILTER (WHERE version = mv) >= 2 AS tied
+FROM m GROUP BY table_name, row_key, family, qualifier
+"""
+
+CELL_ROW_COUNTS_SQL = f"""
+WITH {_CELLS}
+SELECT table_name, count(DISTINCT row_key) AS rows,
+       count(DISTINCT (row_key, family, qualifier)) AS cells, count(*) AS versions
+FROM cells GROUP BY table_name
+"""
+
+CELLS_AS_OF_SQL = f"""
+WITH {_CELLS}, {_current_sql("table_name = 'msg_cells' AND version <= TIMESTAMPTZ '2026-03-08 00:00:00+00'")}
+SELECT row_key, family, qualifier, {q.utf8_repair('"value"')} AS "value", version FROM cur
+"""
+
+ROW_PREFIX_SCAN_SQL = f"""
+WITH {_CELLS}, {_current_sql("table_name = 'kv_cells' AND starts_with(row_key, 'p-dev-')")}
+SELECT row_key, family, qualifier, {q.utf8_repair('"value"')} AS "value" FROM cur
+"""
+
+_MS = q.epoch_ms('"timestamp"')
+
+_TIME_OFFSET_PUTS = f"""
+recs AS (SELECT DISTINCT * FROM topic_records WHERE topic = 'meter-readings'),
+puts AS (SELECT CAST({_MS} AS VARCHAR) || '_' || CAST({_O} AS VARCHAR) AS row_key, 'f' AS family,
+                'v' AS qualifier, {q.utf8_repair('"value"')} AS "value", topic, {_P}, {_O}
+         FROM recs WHERE "value" IS NOT NULL AND octet_length("value") > 0)"""
+
+
+def _winners(source: str) -> str:
+    return f"""
+SELECT row_key, family, qualifier, "value" FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY {_P} DESC, {_O} DESC) AS rn
+  FROM {source}) WHERE rn = 1"""
+
+
+TO_CELLS_SQL = f"""
+WITH {_TIME_OFFSET_PUTS}
+SELECT row_key, family, qualifier, "value", topic, {_P}, {_O} FROM puts
+"""
+
+TOPIC_TO_CELLS_SQL = f"""
+WITH {_TIME_OFFSET_PUTS}
+{_winners("puts")}
+"""
+
+TIME_OFFSET_COLLISIONS_SQL = f"""
+WITH {_TIME_OFFSET_PUTS}
+SELECT row_key, count(*) AS records FROM puts GROUP BY row_key HAVING count(*) >= 2
+"""
+
+CELL_UPSERT_SQL = f"""
+WITH {_CELLS}, {_current_sql("table_name = 'msg_cells'")}, {_TIME_OFFSET_PUTS},
+won AS ({_winners("puts")})
+SELECT row_key, family, qualifier, "value" FROM won
+UNION ALL
+SELECT row_key, family, qualifier, {q.utf8_repair('"value"')} AS "value" FROM cur
+WHERE (row_key, family, qualifier) NOT IN (SELECT row_key, family, qualifier FROM won)
+"""
+
+_SECOND_PUTS = f"""
+recs AS (SELECT DISTINCT * FROM topic_records WHERE topic = 'order-events'),
+puts AS (SELECT CAST(epoch_us("timestamp") // 1000000 AS VARCHAR) AS row_key, 'f1' AS family,
+                'messages' AS qualifier,
+                'ConsumerRecord(topic = ' || topic || ', partition = ' || CAST({_P} AS VARCHAR)
+                || ', offset = ' || CAST({_O} AS VARCHAR) || ', timestamp = ' || CAST({_MS} AS VARCHAR)
+                || ', key = ' || coalesce({q.utf8_repair('"key"')}, 'null')
+                || ', value = ' || coalesce({q.utf8_repair('"value"')}, 'null') || ')' AS "value",
+                topic, {_P}, {_O}
+         FROM recs)"""
+
+TOPIC_TO_SECOND_CELLS_SQL = f"""
+WITH {_SECOND_PUTS}
+{_winners("puts")}
+"""
+
+SECOND_CELL_COLLISIONS_SQL = f"""
+WITH {_SECOND_PUTS},
+r AS (SELECT *, count(*) OVER (PARTITION BY row_key) AS records,
+             row_number() OVER (PARTITION BY row_key ORDER BY {_P} DESC, {_O} DESC) AS rn FROM puts)
+SELECT row_key, records, records - 1 AS hidden, {_P} AS winner_partition, {_O} AS winner_offset
+FROM r WHERE rn = 1 AND records >= 2
+"""
+
+KEYED_PAIRS_TO_CELLS_SQL = f"""
+WITH recs AS (SELECT DISTINCT * FROM topic_records WHERE topic = 'meter-readings'),
+d AS (SELECT {q.utf8_repair('"key"')} AS k, {q.utf8_repair('"value"')} AS v, {_P}, {_O} FROM recs
+      WHERE "key" IS NULL OR "value" IS NOT NULL),
+puts AS (SELECT CASE WHEN k IS NULL THEN 'pkafka empty message' ELSE 'p-' || k END AS row_key,
+                'f' AS family, 'q' AS qualifier,
+                CASE WHEN k IS NULL THEN '0' ELSE k || '--|--' || v END AS "value", {_P}, {_O}
+         FROM d)
+{_winners("puts")}
+"""

@@ -43,3 +43,11 @@ def fan_out_sample(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED,
     """One random value of the fan-out: the one of the smallest (path, item), stable under re-slicing."""
     values = random_longs(spark, base_dir, seed, n)
     return values.orderBy("path", "item").limit(1).select("value")
+
+
+# Reference SQL (DuckDB, stored tables as views) stating what each job returns.
+RANGE_SOURCE_SQL = "SELECT range AS id FROM range(1, (SELECT count(*) FROM landed_files) + 1)"
+
+FAN_OUT_SQL = "SELECT path, CAST(i AS BIGINT) AS item FROM landed_files, range(1, 101) AS t(i)"
+
+FAN_OUT_COUNT_SQL = "SELECT count(*) * 100 AS n FROM landed_files"

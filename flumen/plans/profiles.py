@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flumen.operators import consumers as con
 from flumen.operators import profile as prof
+from flumen.plans import sqltext as q
 from flumen.plans.common import distinct_topic_records, read_table
 from flumen.sources.topics import distinct_records, read_records
 
@@ -77,3 +78,87 @@ def resume_from_commits(
     )
     records = distinct_records(read_records(spark, base_dir, topics).select("topic", "partition", "offset"))
     return con.records_to_resume(records, positions).select("topic", "partition", "offset")
+
+
+# Reference SQL (DuckDB, stored tables as views) stating what each job returns.
+_P = '"partition"'
+_O = '"offset"'
+
+HOT_KEYS_SQL = f"""
+WITH recs AS (SELECT DISTINCT * FROM topic_records),
+k AS (SELECT topic, {q.utf8_repair('"key"')} AS "key" FROM recs),
+totals AS (SELECT topic, count(*) AS total FROM k GROUP BY topic),
+c AS (SELECT topic, "key", count(*) AS n FROM k WHERE "key" IS NOT NULL GROUP BY topic, "key"),
+r AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY n DESC, "key") AS rank FROM c)
+SELECT topic, CAST(rank AS INTEGER) AS rank, "key", n, n / total AS share
+FROM r JOIN totals USING (topic) WHERE rank <= 5
+"""
+
+PARTITION_SKEW_SQL = f"""
+WITH recs AS (SELECT DISTINCT topic, {_P}, {_O} FROM topic_records),
+c AS (SELECT topic, {_P}, count(*) AS n FROM recs GROUP BY topic, {_P})
+SELECT topic, {_P}, n, n / sum(n) OVER (PARTITION BY topic) AS share,
+       n / (sum(n) OVER (PARTITION BY topic) / count(*) OVER (PARTITION BY topic)) AS ratio
+FROM c
+"""
+
+TOPIC_HOURLY_VOLUME_SQL = f"""
+WITH recs AS (SELECT DISTINCT * FROM topic_records)
+SELECT topic, {q.truncate('"timestamp"', 3_600_000_000)} AS hour_start, count(*) AS records,
+       CAST(coalesce(sum(octet_length("value")), 0) AS BIGINT) AS value_bytes,
+       count(*) FILTER (WHERE "value" IS NULL) AS null_values,
+       count(DISTINCT "key") AS distinct_keys
+FROM recs GROUP BY ALL
+"""
+
+_LATEST_COMMITS = f"""
+commits AS (SELECT DISTINCT * FROM consumer_commits),
+lc AS (SELECT group_id, topic, {_P}, committed_offset FROM (
+         SELECT *, row_number() OVER (PARTITION BY group_id, topic, {_P}
+                                      ORDER BY commit_time DESC, committed_offset DESC) AS rn
+         FROM commits) WHERE rn = 1)"""
+
+_LATEST_MARKS = f"""
+marks AS (SELECT DISTINCT * FROM partition_marks),
+lm AS (SELECT topic, {_P}, log_end_offset FROM (
+         SELECT *, row_number() OVER (PARTITION BY topic, {_P}
+                                      ORDER BY observed_at DESC, log_end_offset DESC) AS rn
+         FROM marks) WHERE rn = 1)"""
+
+CONSUMER_LAG_SQL = f"""
+WITH {_LATEST_COMMITS}, {_LATEST_MARKS}
+SELECT group_id, topic, {_P}, committed_offset, log_end_offset,
+       greatest(0, log_end_offset - committed_offset) AS lag
+FROM lc JOIN lm USING (topic, {_P})
+"""
+
+RETENTION_LOSS_SQL = f"""
+WITH {_LATEST_COMMITS},
+rs AS (SELECT topic, {_P}, max(log_start_offset) AS log_start_offset FROM partition_marks
+       WHERE log_start_offset IS NOT NULL GROUP BY topic, {_P})
+SELECT group_id, topic, {_P}, committed_offset, log_start_offset, log_start_offset - committed_offset AS lost
+FROM lc JOIN rs USING (topic, {_P}) WHERE committed_offset < log_start_offset
+"""
+
+COMMIT_REGRESSIONS_SQL = f"""
+WITH commits AS (SELECT DISTINCT * FROM consumer_commits),
+l AS (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, {_P}
+                                            ORDER BY commit_time, committed_offset) AS prev
+      FROM commits)
+SELECT group_id, topic, {_P}, commit_time, prev AS from_offset, committed_offset AS to_offset
+FROM l WHERE prev > committed_offset
+"""
+
+IDLE_PARTITIONS_SQL = f"""
+WITH {_LATEST_MARKS}
+SELECT topic, {_P}, log_end_offset FROM lm
+WHERE (topic, {_P}) NOT IN (SELECT DISTINCT topic, {_P} FROM topic_records)
+"""
+
+RESUME_FROM_COMMITS_SQL = f"""
+WITH {_LATEST_COMMITS},
+recs AS (SELECT DISTINCT topic, {_P}, {_O} FROM topic_records WHERE topic IN ('word-feed', 'app-logs')),
+starts AS (SELECT topic, {_P}, committed_offset AS start_offset FROM lc WHERE group_id = 'wc-readers')
+SELECT r.topic, r.{_P}, r.{_O} FROM recs r LEFT JOIN starts s USING (topic, {_P})
+WHERE s.start_offset IS NULL OR r.{_O} >= s.start_offset
+"""

@@ -19,10 +19,11 @@ from flumen.functions.text import decoded
 from flumen.operators import records as rec
 from flumen.operators.profile import sample_records as sample_op
 from flumen.operators.words import word_rows
+from flumen.plans import sqltext as q
 from flumen.plans.common import distinct_topic_records, job_settings, read_table, scratch_dir
 from flumen.sinks import fs
 from flumen.sources.tables import RECORD_SCHEMA
-from flumen.sources.topics import job_topic_lists, read_records, subscribe
+from flumen.sources.topics import job_topic_lists, read_records
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -203,28 +204,162 @@ def sample_records(spark: SparkSession, base_dir: str, fraction: float = 0.01, s
     return sample_op(read_records(spark, base_dir).select(*RECORD_KEY), fraction, seed)
 
 
-__all__ = [
-    "append_new_records",
-    "compacted_topic_view",
-    "count_rows",
-    "day_hour_labels",
-    "dedup_records",
-    "first_rows",
-    "invalid_utf8_quarantine",
-    "late_records",
-    "non_empty_filter",
-    "offset_gaps",
-    "parse_topic_lists",
-    "payload_field_extract",
-    "producer_retry_copies",
-    "record_validation",
-    "record_values",
-    "redelivered_records",
-    "render_record",
-    "sample_records",
-    "second_key",
-    "subscribe",
-    "time_offset_key",
-    "tokenize",
-    "topic_source",
-]
+
+
+# Reference SQL (DuckDB, stored tables as views) stating what each job returns.
+
+_R = q.DISTINCT_RECORDS
+_P = '"partition"'
+_O = '"offset"'
+
+RECORD_VALUES_SQL = f"""
+WITH {_R}
+SELECT topic, {_P}, {_O}, {q.utf8_repair('"value"')} AS "value" FROM recs
+"""
+
+NON_EMPTY_FILTER_SQL = f"""
+SELECT DISTINCT topic, {_P}, {_O} FROM topic_records
+WHERE "value" IS NOT NULL AND octet_length("value") > 0
+"""
+
+COUNT_ROWS_SQL = f"""
+SELECT count(*) AS n FROM (SELECT DISTINCT topic, {_P}, {_O} FROM topic_records)
+"""
+
+FIRST_ROWS_SQL = f"""
+WITH {_R}
+SELECT topic, {_P}, {_O}, {q.utf8_repair('"value"')} AS "value"
+FROM recs ORDER BY topic, {_P}, {_O} LIMIT 10
+"""
+
+TIME_OFFSET_KEY_SQL = f"""
+WITH {_R}
+SELECT topic, {_P}, {_O},
+       CAST({q.epoch_ms('"timestamp"')} AS VARCHAR) || '_' || CAST({_O} AS VARCHAR) AS row_key
+FROM recs
+"""
+
+SECOND_KEY_SQL = f"""
+WITH {_R}
+SELECT topic, {_P}, {_O}, CAST(epoch_us("timestamp") // 1000000 AS VARCHAR) AS row_key FROM recs
+"""
+
+RENDER_RECORD_SQL = f"""
+WITH {_R}
+SELECT topic, {_P}, {_O},
+       'ConsumerRecord(topic = ' || topic || ', partition = ' || CAST({_P} AS VARCHAR)
+       || ', offset = ' || CAST({_O} AS VARCHAR)
+       || ', timestamp = ' || CAST({q.epoch_ms('"timestamp"')} AS VARCHAR)
+       || ', key = ' || coalesce({q.utf8_repair('"key"')}, 'null')
+       || ', value = ' || coalesce({q.utf8_repair('"value"')}, 'null') || ')' AS text
+FROM recs
+"""
+
+DAY_HOUR_LABELS_SQL = f"""
+WITH {_R}
+SELECT topic, {_P}, {_O}, {q.day_label('"timestamp"')} AS day, {q.hour_label('"timestamp"')} AS hour
+FROM recs
+"""
+
+TOKENIZE_SQL = f"""
+WITH {_R},
+d AS (SELECT topic, {_P}, {_O}, {q.utf8_repair('"value"')} AS v
+      FROM recs WHERE topic = 'word-feed' AND "value" IS NOT NULL),
+t AS (SELECT topic, {_P}, {_O}, {q.tokens('v')} AS toks FROM d)
+SELECT topic, {_P}, {_O}, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS word
+FROM t
+"""
+
+REDELIVERED_RECORDS_SQL = f"""
+SELECT topic, {_P}, {_O}, count(*) AS copies FROM topic_records
+GROUP BY topic, {_P}, {_O} HAVING count(*) > 1
+"""
+
+DEDUP_RECORDS_SQL = "SELECT DISTINCT * FROM topic_records"
+
+PRODUCER_RETRY_COPIES_SQL = f"""
+WITH {_R},
+o AS (SELECT *, lag({_O}) OVER w AS prev_offset, lag("key") OVER w AS pk,
+             lag("value") OVER w AS pv, lag("timestamp") OVER w AS pt
+      FROM recs WINDOW w AS (PARTITION BY topic, {_P} ORDER BY {_O}))
+SELECT topic, {_P}, {_O}, prev_offset AS previous_offset FROM o
+WHERE prev_offset IS NOT NULL AND "key" IS NOT DISTINCT FROM pk
+  AND "value" IS NOT DISTINCT FROM pv AND "timestamp" IS NOT DISTINCT FROM pt
+"""
+
+LATE_RECORDS_SQL = f"""
+WITH {_R},
+o AS (SELECT topic, {_P}, {_O}, epoch_us("timestamp") AS us,
+             max(epoch_us("timestamp")) OVER (PARTITION BY topic, {_P} ORDER BY {_O}
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+      FROM recs)
+SELECT topic, {_P}, {_O}, (high - us) // 1000 AS lateness_ms FROM o WHERE high - us > 3600000000
+"""
+
+OFFSET_GAPS_SQL = f"""
+WITH o AS (SELECT DISTINCT topic, {_P}, {_O} FROM topic_records),
+l AS (SELECT *, lag({_O}) OVER (PARTITION BY topic, {_P} ORDER BY {_O}) AS a FROM o)
+SELECT topic, {_P}, a + 1 AS gap_from, {_O} AS gap_until, {_O} - a - 1 AS missing
+FROM l WHERE {_O} > a + 1
+"""
+
+INVALID_UTF8_QUARANTINE_SQL = f"""
+WITH {_R},
+f AS (SELECT topic, {_P}, {_O}, {q.utf8_invalid('"key"')} AS bad_key,
+             {q.utf8_invalid('"value"')} AS bad_value FROM recs)
+SELECT * FROM f WHERE bad_key OR bad_value
+"""
+
+RECORD_VALIDATION_SQL = f"""
+WITH {_R},
+d AS (SELECT topic, "key", "value", {q.utf8_repair('"value"')} AS v,
+             {q.utf8_invalid('"value"')} AS bad FROM recs)
+SELECT topic, count(*) AS records,
+       count(*) FILTER (WHERE "key" IS NULL) AS null_keys,
+       count(*) FILTER (WHERE "value" IS NULL) AS null_values,
+       count(*) FILTER (WHERE octet_length("value") = 0) AS empty_values,
+       count(*) FILTER (WHERE octet_length("value") > 0 AND regexp_full_match(v, '[ \\t\\r\\n]+')) AS blank_values,
+       count(*) FILTER (WHERE bad) AS invalid_values,
+       count(*) FILTER (WHERE "value" IS NOT NULL AND NOT bad AND regexp_matches(v, '[\\r\\n]')) AS multi_line_values
+FROM d GROUP BY topic
+"""
+
+PAYLOAD_FIELD_EXTRACT_SQL = f"""
+WITH {_R},
+d AS (SELECT topic, {_P}, {_O}, {q.utf8_repair('"value"')} AS txt
+      FROM recs WHERE topic = 'meter-readings' AND "value" IS NOT NULL),
+j AS (SELECT * FROM d WHERE json_valid(txt) AND json_type(txt) = 'OBJECT')
+SELECT topic, {_P}, {_O},
+  CASE WHEN json_type(txt, '$.device') = 'VARCHAR' THEN json_extract_string(txt, '$.device') END AS device,
+  CASE WHEN json_type(txt, '$.seq') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract(txt, '$.seq') AS BIGINT) END AS seq,
+  CASE WHEN json_type(txt, '$.kwh') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN CAST(json_extract(txt, '$.kwh') AS DOUBLE) END AS kwh,
+  CASE WHEN json_type(txt, '$.volt') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN CAST(json_extract(txt, '$.volt') AS DOUBLE) END AS volt,
+  CASE WHEN json_type(txt, '$.status') = 'VARCHAR' THEN json_extract_string(txt, '$.status') END AS status
+FROM j
+"""
+
+COMPACTED_TOPIC_VIEW_SQL = f"""
+WITH {_R},
+l AS (SELECT *, row_number() OVER (PARTITION BY {_P}, "key" ORDER BY {_O} DESC) AS rn
+      FROM recs WHERE topic = 'meter-readings' AND "key" IS NOT NULL)
+SELECT {_P}, {q.utf8_repair('"key"')} AS "key", {_O}, {q.utf8_repair('"value"')} AS "value"
+FROM l WHERE rn = 1 AND "value" IS NOT NULL
+"""
+
+_JOB_TOPICS = """
+SELECT DISTINCT job_name, trim(x, ' ') AS topic
+FROM job_settings, unnest(string_split(coalesce(topics, ''), ',')) AS u(x)
+WHERE trim(x, ' ') <> ''
+"""
+
+PARSE_TOPIC_LISTS_SQL = _JOB_TOPICS
+
+TOPIC_SOURCE_SQL = f"""
+WITH {_R}, jt AS ({_JOB_TOPICS})
+SELECT {q.utf8_repair('"key"')} AS "key", {q.utf8_repair('"value"')} AS "value",
+       topic, {_P}, {_O}, "timestamp", timestampType
+FROM recs WHERE topic IN (SELECT topic FROM jt WHERE job_name = 'wc-topic')
+"""

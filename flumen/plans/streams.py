@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from flumen.functions.text import decoded, file_lines
 from flumen.operators.batches import offset_ranges
+from flumen.plans import sqltext as q
+from flumen.plans.batches import batch_word_counts_sql
 from flumen.plans.common import job_settings, scratch_dir
 from flumen.sinks import text as txt
 from flumen.sinks.tables import read_batches, write_batch
@@ -184,3 +186,81 @@ def topic_sink(spark: SparkSession, base_dir: str, topic: str = "word-lines", pa
     messages = lines.withColumn("partition", spread_partition(partitions, seed, "path", "pos"))
     log = append_to_log(spark, messages, os.path.join(output, "log"), topic, order=[F.col("path"), F.col("pos")])
     return log.select("partition", "offset", decoded("value").alias("value"))
+
+
+# Reference SQL (DuckDB, stored tables as views) stating what each job returns.
+_P = '"partition"'
+_O = '"offset"'
+
+TOPIC_WORD_COUNT_SQL = batch_word_counts_sql(("word-feed", "app-logs"))
+
+CHECKPOINT_RESUME_SQL = batch_word_counts_sql(("app-logs",))
+
+MULTI_OUTPUT_SQL = f"""
+WITH recs AS (SELECT DISTINCT * FROM topic_records WHERE topic = 'word-feed'),
+{q.first_offsets_cte()},
+batched AS (SELECT recs.*, (recs.{_O} - firsts.first_offset) // 2000 AS batch_id
+            FROM recs JOIN firsts USING (topic, {_P})),
+d AS (SELECT batch_id, topic, {_P}, {q.utf8_repair('"value"')} AS v FROM batched),
+t AS (SELECT batch_id, CASE WHEN v IS NULL THEN 0 ELSE len({q.tokens('v')}) END AS k, topic, {_P} FROM d)
+SELECT batch_id, count(*) AS records, CAST(sum(k) AS BIGINT) AS tokens,
+       count(DISTINCT (topic, {_P})) AS partitions
+FROM t GROUP BY batch_id
+"""
+
+DRAIN_UNTIL_CAUGHT_UP_SQL = f"""
+WITH recs AS (SELECT DISTINCT topic, {_P}, {_O} FROM topic_records WHERE topic IN ('word-feed', 'app-logs'))
+SELECT topic, {_P}, count(*) AS records, max({_O}) AS last_offset FROM recs GROUP BY topic, {_P}
+"""
+
+RUNNING_WORD_TOTALS_SQL = f"""
+WITH c AS ({batch_word_counts_sql(("word-feed",))})
+SELECT batch_id, word,
+       CAST(sum(n) OVER (PARTITION BY word ORDER BY batch_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total
+FROM c
+"""
+
+EVENT_TIME_WORD_COUNTS_SQL = f"""
+WITH recs AS (SELECT DISTINCT * FROM topic_records WHERE topic = 'word-feed'),
+d AS (SELECT {q.truncate('"timestamp"', 3_600_000_000)} AS window_start, {q.utf8_repair('"value"')} AS v
+      FROM recs WHERE "value" IS NOT NULL),
+w AS (SELECT window_start, unnest({q.tokens('v')}) AS word FROM d)
+SELECT window_start, word, count(*) AS n FROM w GROUP BY window_start, word
+"""
+
+
+def _archive_lines_sql(topics: tuple[str, ...]) -> str:
+    names = ", ".join(f"'{t}'" for t in topics)
+    return f"""
+recs AS (SELECT DISTINCT * FROM topic_records WHERE topic IN ({names}) AND "value" IS NOT NULL),
+d AS (SELECT {q.day_label('"timestamp"')} AS day, {q.hour_label('"timestamp"')} AS hour,
+             {q.utf8_repair('"value"')} AS v FROM recs),
+lines AS (SELECT day, hour, unnest({q.value_lines('v')}) AS line FROM d)"""
+
+
+TOPIC_TO_ARCHIVE_SQL = f"""
+WITH {_archive_lines_sql(("app-logs", "audit-trail"))}
+SELECT day, hour, line FROM lines
+"""
+
+ARCHIVE_DAY_READ_SQL = f"""
+WITH {_archive_lines_sql(("app-logs", "audit-trail"))}
+SELECT hour, line FROM lines WHERE day = '2026-03-03'
+"""
+
+ARCHIVE_COMPACTION_SQL = f"""
+WITH {_archive_lines_sql(("app-logs", "audit-trail"))}
+SELECT day, hour, CAST(1 AS BIGINT) AS files, count(*) AS lines FROM lines GROUP BY day, hour
+"""
+
+LINE_SINK_SQL = f"""
+WITH {_archive_lines_sql(("app-logs",))}
+SELECT line FROM lines
+"""
+
+HOURLY_ARCHIVE_SQL = f"""
+WITH f AS (SELECT modificationTime, {q.utf8_repair('content')} AS txt FROM landed_files
+           WHERE NOT starts_with(string_split(path, '/')[-1], '.')),
+l AS (SELECT modificationTime, unnest({q.file_lines('txt')}) AS line FROM f)
+SELECT {q.day_label('modificationTime')} AS day, {q.hour_label('modificationTime')} AS hour, line FROM l
+"""

@@ -9,6 +9,7 @@ from flumen.functions.text import decoded, file_lines
 from flumen.operators.sequence import ordered_index
 from flumen.operators.words import approx_top_words as approx_top_op
 from flumen.operators.words import count_words, top_words as top_words_op, word_rows
+from flumen.plans import sqltext as q
 from flumen.plans.common import distinct_topic_records
 from flumen.sources.files import file_line_rows, read_files, visible_files
 
@@ -67,3 +68,52 @@ def file_arrival_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     numbered = ordered_index(files, [F.col("modificationTime"), F.col("path")], alias="batch_id")
     return numbered.select("path", "batch_id", "lines")
+
+
+# Reference SQL (DuckDB, stored tables as views) stating what each job returns.
+def _topic_words_sql(topics: tuple[str, ...], *keep: str) -> str:
+    names = ", ".join(f"'{t}'" for t in topics)
+    cols = "".join(f"{c}, " for c in keep)
+    return f"""
+recs AS (SELECT DISTINCT * FROM topic_records WHERE topic IN ({names})),
+d AS (SELECT {cols}{q.utf8_repair('"value"')} AS v FROM recs WHERE "value" IS NOT NULL),
+w AS (SELECT {cols}unnest({q.tokens('v')}) AS word FROM d)"""
+
+
+_VISIBLE = "NOT starts_with(string_split(path, '/')[-1], '.')"
+
+WORD_COUNTS_PER_TOPIC_SQL = f"""
+WITH {_topic_words_sql(WORD_TOPICS, "topic")}
+SELECT topic, word, count(*) AS n FROM w GROUP BY topic, word
+"""
+
+TOP_WORDS_SQL = f"""
+WITH {_topic_words_sql(FEED)},
+c AS (SELECT word, count(*) AS n FROM w GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
+FROM c ORDER BY n DESC, word LIMIT 100
+"""
+
+TEXT_DIR_SOURCE_SQL = f"""
+WITH f AS (SELECT {q.utf8_repair('content')} AS txt FROM landed_files WHERE {_VISIBLE})
+SELECT unnest({q.file_lines('txt')}) AS "value" FROM f
+"""
+
+WORD_COUNTS_PER_FILE_SQL = f"""
+WITH f AS (SELECT path, {q.utf8_repair('content')} AS txt FROM landed_files WHERE {_VISIBLE}),
+l AS (SELECT path, unnest({q.file_lines('txt')}) AS line FROM f),
+w AS (SELECT path, unnest({q.tokens('line')}) AS word FROM l)
+SELECT path, word, count(*) AS n FROM w GROUP BY path, word
+"""
+
+NEW_FILES_ONLY_SQL = f"""
+SELECT path, modificationTime, length FROM landed_files
+WHERE {_VISIBLE} AND modificationTime >= TIMESTAMPTZ '2026-03-01 00:00:00+00'
+"""
+
+FILE_ARRIVAL_BATCHES_SQL = f"""
+WITH f AS (SELECT path, modificationTime, {q.utf8_repair('content')} AS txt FROM landed_files WHERE {_VISIBLE})
+SELECT path, row_number() OVER (ORDER BY modificationTime, path) - 1 AS batch_id,
+       CAST(len({q.file_lines('txt')}) AS BIGINT) AS lines
+FROM f
+"""
