@@ -57,23 +57,43 @@ class CappedReplay:
         self.records = records
         self.checkpoint_dir = checkpoint_dir
         self.cap = cap
+        self._latest: dict[tuple[str, int], int] | None = None
 
     # -- checkpoint -------------------------------------------------------
     def _path(self, *parts: str) -> str:
         return os.path.join(self.checkpoint_dir, *parts)
 
     def starts(self) -> dict[tuple[str, int], int]:
-        """Each partition's first offset, fixed by the first run of the job."""
+        """Each partition's first offset, fixed when the job first sees the partition."""
         path = self._path("starts.json")
+        known = {}
         if fs.exists(self.spark, path):
-            entries = json.loads(fs.read_text(self.spark, path))
-        else:
+            known = {(t, p): o for t, p, o in json.loads(fs.read_text(self.spark, path))}
+        if not known or any(k not in known for k in self.latest()):
             # One row per topic partition: small enough to hold on the driver.
-            rows = first_offsets(self.records).collect()
-            entries = [[r["topic"], r["partition"], r["first_offset"]] for r in rows]
+            for r in first_offsets(self.records).collect():
+                known.setdefault((r["topic"], r["partition"]), r["first_offset"])
             fs.mkdirs(self.spark, self.checkpoint_dir)
+            entries = [[t, p, o] for (t, p), o in sorted(known.items())]
             fs.write_text_atomic(self.spark, path, json.dumps(entries))
-        return {(t, p): o for t, p, o in entries}
+        return known
+
+    def latest(self) -> dict[tuple[str, int], int]:
+        """Each partition's last offset in the log now, like a consumer's end-offset lookup."""
+        if self._latest is None:
+            ends = self.records.groupBy("topic", "partition").agg(F.max("offset").alias("last"))
+            self._latest = {(r["topic"], r["partition"]): r["last"] for r in ends.collect()}
+        return self._latest
+
+    def batches_to_drain(self) -> int:
+        """Number of capped batches up to the log's current end."""
+        if self.cap is None:
+            return 1 if self.latest() else 0
+        starts = self.starts()
+        return max(
+            ((last - starts[k]) // self.cap + 1 for k, last in self.latest().items()),
+            default=0,
+        )
 
     def last_committed(self) -> int:
         """Id of the last batch whose outputs are complete, or -1."""
@@ -134,15 +154,24 @@ class CappedReplay:
         return batch_id
 
     def run(self, handler: Handler, fail_after_batch: int | None = None) -> list[int]:
-        """Run batches until one reads nothing; returns the ids run in this call.
+        """Run every batch up to the log's current end; returns the ids run in this call.
 
-        ``fail_after_batch`` stops the run with ``InjectedFailure`` right after
-        that batch's outputs are written and before it is committed.
+        A batch that falls into a gap of the offsets is empty; it still runs
+        and commits, as an empty micro-batch would. ``fail_after_batch`` stops
+        the run with ``InjectedFailure`` right after that batch's outputs are
+        written and before it is committed.
         """
         done: list[int] = []
-        while True:
-            next_id = self.last_committed() + 1
-            ran = self.run_once(handler, fail_after_write=(next_id == fail_after_batch))
-            if ran is None:
-                return done
-            done.append(ran)
+        for batch_id in range(self.last_committed() + 1, self.batches_to_drain()):
+            df = self.batch(batch_id)
+            fs.write_text(
+                self.spark,
+                self._path("offsets", str(batch_id)),
+                json.dumps(self.ranges(batch_id)),
+            )
+            handler(df, batch_id)
+            if batch_id == fail_after_batch:
+                raise InjectedFailure(f"stopped after writing batch {batch_id}")
+            self._commit(batch_id)
+            done.append(batch_id)
+        return done
