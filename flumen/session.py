@@ -34,14 +34,15 @@ def build_session(master: str = "local[*]", app_name: str = "flumen", **conf: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session, set locally when missing."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder named by the session.
+
+    ``spark.checkpoint.dir`` is read from the session. Only when neither it nor
+    the context's checkpoint folder is set (a local run), a local folder is
+    made and registered with the context.
+    """
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="flumen-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
 

@@ -9,6 +9,10 @@ is the offset range ``[first + k * cap, first + (k + 1) * cap)``, where
 
 Progress lives in a checkpoint folder, like a streaming query's:
 
+- ``log/``: the backlog laid out as segments, ``topic=<t>/partition=<p>`` folders
+  sorted by offset, written once (and extended when the backlog grows), so a
+  batch reads only its own folders and offset row groups instead of the whole
+  backlog;
 - ``starts.json``: each partition's first offset, fixed at the first run;
 - ``offsets/<k>``: the ranges of batch k, written before the batch runs;
 - ``commits/<k>``: written after the batch's outputs are complete.
@@ -33,7 +37,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flumen.operators.batches import first_offsets
 from flumen.sinks import fs
 
 Handler = Callable[[DataFrame, int], None]
@@ -52,12 +55,15 @@ class CappedReplay:
         records: DataFrame,
         checkpoint_dir: str,
         cap: int | None = None,
+        segments: bool = True,
     ):
         self.spark = spark
         self.records = records
         self.checkpoint_dir = checkpoint_dir
         self.cap = cap
-        self._latest: dict[tuple[str, int], int] | None = None
+        self.segments = segments
+        self._bounds: dict[tuple[str, int], tuple[int, int]] | None = None
+        self._source: DataFrame | None = None
 
     # -- checkpoint -------------------------------------------------------
     def _path(self, *parts: str) -> str:
@@ -69,10 +75,10 @@ class CappedReplay:
         known = {}
         if fs.exists(self.spark, path):
             known = {(t, p): o for t, p, o in json.loads(fs.read_text(self.spark, path))}
-        if not known or any(k not in known for k in self.latest()):
-            # One row per topic partition: small enough to hold on the driver.
-            for r in first_offsets(self.records).collect():
-                known.setdefault((r["topic"], r["partition"]), r["first_offset"])
+        bounds = self._log_bounds()
+        if not known or any(k not in known for k in bounds):
+            for k, (first, _) in bounds.items():
+                known.setdefault(k, first)
             fs.mkdirs(self.spark, self.checkpoint_dir)
             entries = [[t, p, o] for (t, p), o in sorted(known.items())]
             fs.write_text_atomic(self.spark, path, json.dumps(entries))
@@ -80,10 +86,57 @@ class CappedReplay:
 
     def latest(self) -> dict[tuple[str, int], int]:
         """Each partition's last offset in the log now, like a consumer's end-offset lookup."""
-        if self._latest is None:
-            ends = self.records.groupBy("topic", "partition").agg(F.max("offset").alias("last"))
-            self._latest = {(r["topic"], r["partition"]): r["last"] for r in ends.collect()}
-        return self._latest
+        return {k: last for k, (_, last) in self._log_bounds().items()}
+
+    def _log_bounds(self) -> dict[tuple[str, int], tuple[int, int]]:
+        # One pass over the offsets; one row per topic partition, held on the driver.
+        if self._bounds is None:
+            rows = (
+                self.records.groupBy("topic", "partition")
+                .agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+                .collect()
+            )
+            self._bounds = {(r["topic"], r["partition"]): (r["first"], r["last"]) for r in rows}
+        return self._bounds
+
+    def _segments(self) -> DataFrame:
+        """The backlog as offset-sorted segments per topic partition, kept in the checkpoint."""
+        path = self._path("log")
+        marks_path = self._path("log_ends.json")
+        stored = {}
+        if fs.exists(self.spark, marks_path):
+            stored = {(t, p): o for t, p, o in json.loads(fs.read_text(self.spark, marks_path))}
+        bounds = self._log_bounds()
+        grown = {k: v for k, v in bounds.items() if stored.get(k, -1) < v[1]}
+        if grown:
+            # Only the offsets past what the segments already hold are appended.
+            cond = F.lit(False)
+            for (topic, partition), _ in grown.items():
+                cond = cond | (
+                    (F.col("topic") == topic)
+                    & (F.col("partition") == partition)
+                    & (F.col("offset") > F.lit(stored.get((topic, partition), -1)))
+                )
+            fresh = self.records.where(cond)
+            (
+                fresh.repartitionByRange("topic", "partition", "offset")
+                .sortWithinPartitions("topic", "partition", "offset")
+                .write.mode("append")
+                .partitionBy("topic", "partition")
+                .parquet(path)
+            )
+            merged = {**stored, **{k: v[1] for k, v in grown.items()}}
+            entries = [[t, p, o] for (t, p), o in sorted(merged.items())]
+            fs.write_text_atomic(self.spark, marks_path, json.dumps(entries))
+        return self.spark.read.schema(self.records.schema).parquet(path)
+
+    def source(self) -> DataFrame:
+        """Where batches are read from: the segments, or the records as given."""
+        if not self.segments:
+            return self.records
+        if self._source is None:
+            self._source = self._segments()
+        return self._source
 
     def batches_to_drain(self) -> int:
         """Number of capped batches up to the log's current end."""
@@ -118,23 +171,18 @@ class CappedReplay:
 
     def batch(self, batch_id: int) -> DataFrame:
         """Records of batch ``batch_id`` (copies included, as delivered)."""
-        ranges = self.ranges(batch_id)
+        source = self.source()
         if self.cap is None:
-            return self.records if batch_id == 0 else self.records.where(F.lit(False))
+            return source if batch_id == 0 else source.where(F.lit(False))
         cond = F.lit(False)
-        for topic, partition, lo, hi in ranges:
+        for topic, partition, lo, hi in self.ranges(batch_id):
             cond = cond | (
                 (F.col("topic") == topic)
                 & (F.col("partition") == partition)
                 & (F.col("offset") >= lo)
                 & (F.col("offset") < hi)
             )
-        # A coarse bound the Parquet scan can use to skip row groups.
-        if ranges:
-            lo_all = min(r[2] for r in ranges)
-            hi_all = max(r[3] for r in ranges)
-            cond = (F.col("offset") >= lo_all) & (F.col("offset") < hi_all) & cond
-        return self.records.where(cond)
+        return source.where(cond)
 
     def run_once(self, handler: Handler, fail_after_write: bool = False) -> int | None:
         """Run the next batch; returns its id, or None when it reads nothing."""

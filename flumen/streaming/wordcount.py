@@ -8,7 +8,9 @@ batch replaces its earlier output and counts never accumulate across a restart.
 
 from __future__ import annotations
 
+import logging
 import os
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,7 @@ from flumen.sources.topics import distinct_records
 from flumen.streaming.checkpoint import bind_output
 
 PREVIEW_ROWS = 10
+LOG = logging.getLogger(__name__)
 
 
 def batch_word_counts(records: DataFrame) -> DataFrame:
@@ -31,35 +34,42 @@ def batch_word_counts(records: DataFrame) -> DataFrame:
     return count_words(word_rows(values, "value"))
 
 
-def word_count_handler(spark: SparkSession, output: str, preview_rows: int = PREVIEW_ROWS):
-    """Per batch: word counts, offset ranges per topic partition, and a short preview.
+def log_preview(batch_id: int, rows: list) -> None:
+    """Print a batch's preview rows, as a console sink does."""
+    lines = "\n".join(f"  {r['word']!r}: {r['n']}" for r in rows)
+    LOG.info("batch %s, first %s counts:\n%s", batch_id, len(rows), lines)
+
+
+def word_count_handler(
+    spark: SparkSession,
+    output: str,
+    preview_rows: int = PREVIEW_ROWS,
+    show: Callable[[int, list], None] = log_preview,
+):
+    """Per batch: word counts and offset ranges per topic partition, plus a short preview.
 
     The batch's distinct records are persisted once and feed both outputs, so
-    each batch is read from its source a single time.
+    each batch is read from its source a single time. The counts stay cached
+    for the preview, which hands at most ``preview_rows`` rows to ``show``.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         records = distinct_records(batch).select("topic", "partition", "offset", "value")
         records.persist(StorageLevel.MEMORY_AND_DISK)
+        counts = count_words(word_rows(records.select(decoded("value").alias("value")), "value"))
+        counts.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            counts = count_words(word_rows(records.select(decoded("value").alias("value")), "value"))
             ranges = offset_ranges(records.withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
             write_batch(counts, os.path.join(output, "counts"), batch_id)
             write_batch(ranges.drop("batch_id"), os.path.join(output, "ranges"), batch_id)
+            show(batch_id, counts.limit(preview_rows).collect())
         finally:
+            counts.unpersist()
             records.unpersist()
-        _write_preview(spark, output, batch_id, preview_rows)
 
     return handle
 
 
-def _write_preview(spark: SparkSession, output: str, batch_id: int, rows: int) -> None:
-    """Keep up to ``rows`` of the batch's written counts, in no set order, as its preview."""
-    written = read_batch(spark, os.path.join(output, "counts"), batch_id)
-    if written is not None:
-        write_batch(written.limit(rows), os.path.join(output, "preview"), batch_id)
-
-
 def read_counts(spark: SparkSession, output: str) -> DataFrame:
     """``batch_id, word, n`` written by the per-batch handler."""
     return spark.read.parquet(os.path.join(output, "counts")).select("batch_id", "word", "n")
@@ -72,10 +82,6 @@ def read_ranges(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def read_preview(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(output, "preview")).select("batch_id", "word", "n")
-
-
 def running_totals_handler(spark: SparkSession, output: str):
     """Per batch: each word of the batch with its total over all batches so far.
 
@@ -118,6 +124,7 @@ def directory_word_count(
     output: str,
     checkpoint: str,
     batch_seconds: int = 2,
+    show: Callable[[int, list], None] = log_preview,
 ) -> None:
     """Count words of files landing in a directory, per arrival window of ``batch_seconds``.
 
@@ -135,8 +142,12 @@ def directory_word_count(
             "value",
         )
         counts = count_words(word_rows(stamped, "value", "batch_time"), "batch_time")
-        write_batch(counts, os.path.join(output, "counts"), batch_id)
-        _write_preview(spark, output, batch_id, PREVIEW_ROWS)
+        counts.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch(counts, os.path.join(output, "counts"), batch_id)
+            show(batch_id, counts.limit(PREVIEW_ROWS).collect())
+        finally:
+            counts.unpersist()
 
     query = (
         lines.writeStream.foreachBatch(handle)

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from flumen.session import build_session
+from flumen.session import build_session, checkpoint_root
 
 
 @pytest.fixture(scope="session")
@@ -18,10 +18,8 @@ def spark():
         **{"spark__sql__shuffle__partitions": "8"},
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="flumen-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flumen-tests-"))
     yield session
     session.stop()
 
@@ -44,4 +42,4 @@ def sf01(data_root) -> str:
 @pytest.fixture()
 def work(spark) -> str:
     """A fresh folder for one test's outputs and checkpoints."""
-    return tempfile.mkdtemp(prefix="case-", dir=spark.conf.get("spark.checkpoint.dir"))
+    return tempfile.mkdtemp(prefix="case-", dir=checkpoint_root(spark))

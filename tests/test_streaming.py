@@ -29,7 +29,8 @@ def test_restart_after_a_written_batch_counts_each_batch_once(spark, work):
     # Batch 0 holds "a b a", batch 1 holds "b c" (cap of one offset per batch).
     records = _records(spark, [(0, "a b a"), (1, "b c")])
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
-    handler = wc.word_count_handler(spark, out)
+    shown = {}
+    handler = wc.word_count_handler(spark, out, preview_rows=1, show=lambda b, rows: shown.setdefault(b, rows))
     seen = []
 
     def tracking(df, batch_id):
@@ -44,7 +45,7 @@ def test_restart_after_a_written_batch_counts_each_batch_once(spark, work):
     assert got == [(0, "a", 2), (0, "b", 1), (1, "b", 1), (1, "c", 1)]
     ranges = sorted(tuple(r) for r in wc.read_ranges(spark, out).collect())
     assert ranges == [(0, "t", 0, 0, 1, 1), (1, "t", 0, 1, 2, 1)]
-    assert wc.read_preview(spark, out).count() == 4
+    assert sorted(shown) == [0, 1] and all(len(rows) == 1 for rows in shown.values())
 
 
 def test_cap_counts_gaps(spark, work):
