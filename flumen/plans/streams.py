@@ -47,7 +47,14 @@ def topic_word_count(spark: SparkSession, base_dir: str, job: str = WORD_COUNT_J
     """
     s = job_settings(spark, base_dir, job)
     output, checkpoint = _work(spark, job, work)
-    replay = CappedReplay(spark, read_records(spark, base_dir, s.topics), checkpoint, cap=s.cap or DEFAULT_CAP)
+    replay = CappedReplay(
+        spark,
+        read_records(spark, base_dir, s.topics),
+        checkpoint,
+        cap=s.cap or DEFAULT_CAP,
+        group_id=s.group_id,
+        commits_path=os.path.join(output, "group_commits"),
+    )
     replay.run(wc.word_count_handler(spark, output))
     return wc.read_counts(spark, output)
 

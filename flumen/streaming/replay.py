@@ -56,12 +56,16 @@ class CappedReplay:
         checkpoint_dir: str,
         cap: int | None = None,
         segments: bool = True,
+        group_id: str | None = None,
+        commits_path: str | None = None,
     ):
         self.spark = spark
         self.records = records
         self.checkpoint_dir = checkpoint_dir
         self.cap = cap
         self.segments = segments
+        self.group_id = group_id
+        self.commits_path = commits_path
         self._bounds: dict[tuple[str, int], tuple[int, int]] | None = None
         self._source: DataFrame | None = None
 
@@ -154,8 +158,34 @@ class CappedReplay:
         return max(ids, default=-1)
 
     def _commit(self, batch_id: int) -> None:
+        if self.group_id is not None and self.commits_path is not None:
+            self._commit_group_offsets(batch_id)
         fs.write_text(self.spark, self._path("commits", str(batch_id)), "")
 
+    def _commit_group_offsets(self, batch_id: int) -> None:
+        """Record the batch's end offsets for the consumer group, one row per partition.
+
+        Each row says where the group resumes: the offset after the batch's
+        range, capped at one past the partition's last offset.
+        """
+        from flumen.sinks.tables import write_batch
+
+        latest = self.latest()
+        rows = []
+        for topic, partition, lo, hi in self.ranges(batch_id):
+            end = latest.get((topic, partition))
+            if end is None:
+                continue
+            nxt = end + 1 if hi is None else min(hi, end + 1)
+            rows.append((self.group_id, topic, partition, int(nxt), f"batch={batch_id}"))
+        commits = self.spark.createDataFrame(
+            rows, "group_id string, topic string, partition int, committed_offset long, metadata string"
+        ).select(
+            "group_id", "topic", "partition", "committed_offset",
+            F.current_timestamp().alias("commit_time"), "metadata",
+        )
+        write_batch(commits, self.commits_path, batch_id)
+
     # -- batches ----------------------------------------------------------
     def ranges(self, batch_id: int) -> list[tuple[str, int, int | None, int | None]]:
         """``(topic, partition, from, until)`` of batch ``batch_id``; None means unbounded."""

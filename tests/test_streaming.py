@@ -125,3 +125,13 @@ def test_event_time_counts_include_late_records(spark, work):
     got = {(r.window_start.hour, r.word): r.n for r in wc.read_window_counts(spark, out).collect()}
     assert got == {(10, "a"): 2, (10, "b"): 1, (12, "a"): 1}
     assert wc.read_window_counts(spark, out).where(F.col("n") < 1).count() == 0
+
+
+def test_finished_batches_commit_group_offsets(spark, work):
+    records = _records(spark, [(0, "a"), (1, "b"), (2, "c")])
+    commits = os.path.join(work, "commits")
+    CappedReplay(spark, records, os.path.join(work, "ckpt"), cap=2, group_id="g", commits_path=commits).run(
+        lambda df, b: None
+    )
+    got = sorted((r.batch_id, r.group_id, r.committed_offset) for r in spark.read.parquet(commits).collect())
+    assert got == [(0, "g", 2), (1, "g", 3)]
