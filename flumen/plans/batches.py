@@ -27,47 +27,47 @@ def _job_cap(spark: SparkSession, base_dir: str, job: str) -> tuple[tuple[str, .
     return settings.topics, settings.cap or DEFAULT_CAP
 
 
-def batched_records(spark: SparkSession, base_dir: str, topics, cap: int) -> DataFrame:
+def batched_records(spark: SparkSession, base_dir: str, topics, cap: int, columns=None) -> DataFrame:
     """Distinct records of ``topics`` with the capped ``batch_id`` they are read in."""
-    return bat.with_batch_id(distinct_topic_records(spark, base_dir, topics), cap)
+    return bat.with_batch_id(distinct_topic_records(spark, base_dir, topics, columns), cap)
 
 
 def batch_word_counts(spark: SparkSession, base_dir: str, topics, cap: int) -> DataFrame:
     """``batch_id, word, n``: words of each capped batch, counts reset every batch."""
-    batched = batched_records(spark, base_dir, topics, cap)
+    batched = batched_records(spark, base_dir, topics, cap, columns=["value"])
     words = word_rows(batched.select("batch_id", decoded("value").alias("value")), "value", "batch_id")
     return count_words(words, "batch_id")
 
 
 def rate_limited_batches(spark: SparkSession, base_dir: str, cap: int = DEFAULT_CAP) -> DataFrame:
     """Batch id of every record under a cap of ``cap`` offsets per partition per batch."""
-    batched = batched_records(spark, base_dir, None, cap)
+    batched = batched_records(spark, base_dir, None, cap, columns=[])
     return batched.select(*RECORD_KEY, "batch_id")
 
 
 def offset_ranges(spark: SparkSession, base_dir: str, job: str = WORD_COUNT_JOB) -> DataFrame:
     """Offset range each topic partition contributed to each capped batch of the word count."""
     topics, cap = _job_cap(spark, base_dir, job)
-    return bat.offset_ranges(batched_records(spark, base_dir, topics, cap))
+    return bat.offset_ranges(batched_records(spark, base_dir, topics, cap, columns=[]))
 
 
 def backlog_drain_batches(spark: SparkSession, base_dir: str, job: str = WORD_COUNT_JOB) -> DataFrame:
     """Capped batches (and seconds) each topic partition of the word count needs to drain."""
     settings = job_settings(spark, base_dir, job)
-    records = distinct_topic_records(spark, base_dir, settings.topics)
+    records = distinct_topic_records(spark, base_dir, settings.topics, columns=[])
     return bat.drain_plan(records, settings.cap or DEFAULT_CAP, settings.batch_seconds or 2)
 
 
 def micro_batches(spark: SparkSession, base_dir: str, seconds: int = 2) -> DataFrame:
     """Records per topic in each epoch-aligned ``seconds`` window of record time."""
-    records = distinct_topic_records(spark, base_dir).select("topic", "timestamp")
+    records = distinct_topic_records(spark, base_dir, columns=["timestamp"])
     stamped = bat.time_batches(records, seconds * MICROS_PER_SECOND)
     return stamped.groupBy("batch_start", "topic").agg(F.count(F.lit(1)).alias("n"))
 
 
 def count_by_key(spark: SparkSession, base_dir: str, topics=("meter-readings",), cap: int = DEFAULT_CAP) -> DataFrame:
     """Records per decoded key within each capped batch; null keys form one group."""
-    batched = batched_records(spark, base_dir, topics, cap)
+    batched = batched_records(spark, base_dir, topics, cap, columns=["key"])
     return batched.groupBy("batch_id", decoded("key").alias("key")).agg(F.count(F.lit(1)).alias("n"))
 
 

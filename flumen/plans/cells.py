@@ -102,7 +102,7 @@ def cell_upsert(spark: SparkSession, base_dir: str, topics=("meter-readings",),
     """Merge time-and-offset puts from a topic into stored table msg_cells; the newest write wins."""
     table = CellTable(spark, store or scratch_dir(spark, "cell-store"), "msg_cells", base=stored_versions(spark, base_dir, "msg_cells"))
     table.ensure()
-    puts = cel.time_offset_cells(distinct_topic_records(spark, base_dir, topics))
+    puts = cel.time_offset_cells(distinct_topic_records(spark, base_dir, topics, columns=["timestamp", "value"]))
     table.put(puts, batch_id=0)
     return table.current().select(*CELL, "value")
 
@@ -112,7 +112,7 @@ def keyed_pairs_to_cells(spark: SparkSession, base_dir: str, job: str = "kv-bulk
     s = job_settings(spark, base_dir, job)
     table = CellTable(spark, store or scratch_dir(spark, "cell-store"), s.target_table or "kv_cells")
     table.ensure()
-    records = distinct_topic_records(spark, base_dir, s.topics)
+    records = distinct_topic_records(spark, base_dir, s.topics, columns=["key", "value"])
     puts = cel.keyed_cells(records, prefix=s.row_prefix or "p", family=s.family or "f", qualifier=s.qualifier or "q")
     table.put(puts, batch_id=0)
     return table.current().select(*CELL, "value")
@@ -156,7 +156,7 @@ def topic_to_second_cells(spark: SparkSession, base_dir: str, job: str = "cells-
 
 def to_cells(spark: SparkSession, base_dir: str, topics=("meter-readings",)) -> DataFrame:
     """One cell put per non-empty record, with its write sequence."""
-    return cel.time_offset_cells(distinct_topic_records(spark, base_dir, topics))
+    return cel.time_offset_cells(distinct_topic_records(spark, base_dir, topics, columns=["timestamp", "value"]))
 
 
 def second_cell_collisions(spark: SparkSession, base_dir: str, topics=("order-events",)) -> DataFrame:
@@ -166,7 +166,7 @@ def second_cell_collisions(spark: SparkSession, base_dir: str, topics=("order-ev
 
 def time_offset_collisions(spark: SparkSession, base_dir: str, topics=("meter-readings",)) -> DataFrame:
     """Time-and-offset row keys shared by several non-empty records."""
-    puts = cel.time_offset_cells(distinct_topic_records(spark, base_dir, topics))
+    puts = cel.time_offset_cells(distinct_topic_records(spark, base_dir, topics, columns=["timestamp", "value"]))
     return cel.key_collisions(puts).select("row_key", "records")
 
 

@@ -67,6 +67,9 @@ def job_settings(spark: SparkSession, base_dir: str, job_name: str) -> JobSettin
     )
 
 
-def distinct_topic_records(spark: SparkSession, base_dir: str, topics=None) -> DataFrame:
-    """Stored records of ``topics`` (all when None), one row per (topic, partition, offset)."""
-    return distinct_records(read_records(spark, base_dir, topics))
+def distinct_topic_records(spark: SparkSession, base_dir: str, topics=None, columns=None) -> DataFrame:
+    """Stored records of ``topics`` (all when None), one row per (topic, partition, offset).
+
+    ``columns`` names what the job needs besides the record key (all when None).
+    """
+    return distinct_records(read_records(spark, base_dir, topics), columns)

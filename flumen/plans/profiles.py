@@ -17,17 +17,17 @@ RESUME_TOPICS = ("word-feed", "app-logs")
 
 def hot_keys(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Five keys with most records per topic and their share."""
-    return prof.hot_keys(distinct_topic_records(spark, base_dir), k)
+    return prof.hot_keys(distinct_topic_records(spark, base_dir, columns=["key"]), k)
 
 
 def partition_skew(spark: SparkSession, base_dir: str) -> DataFrame:
     """How unevenly each topic's records spread over its partitions."""
-    return prof.partition_skew(distinct_topic_records(spark, base_dir))
+    return prof.partition_skew(distinct_topic_records(spark, base_dir, columns=[]))
 
 
 def topic_hourly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records, payload bytes, null values and distinct keys per topic per UTC hour."""
-    return prof.hourly_volume(distinct_topic_records(spark, base_dir))
+    return prof.hourly_volume(distinct_topic_records(spark, base_dir, columns=["timestamp", "key", "value"]))
 
 
 def approx_distinct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def approx_distinct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_value_size_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of value size per topic."""
-    return prof.approx_value_size_quantiles(distinct_topic_records(spark, base_dir))
+    return prof.approx_value_size_quantiles(distinct_topic_records(spark, base_dir, columns=["value"]))
 
 
 def _commits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def resume_from_commits(
     positions = con.resume_positions(_commits(spark, base_dir), group_id).where(
         F.col("topic").isin(list(topics))
     )
-    records = distinct_records(read_records(spark, base_dir, topics).select("topic", "partition", "offset"))
+    records = distinct_records(read_records(spark, base_dir, topics), columns=[])
     return con.records_to_resume(records, positions).select("topic", "partition", "offset")
 
 

@@ -23,7 +23,7 @@ from flumen.plans import sqltext as q
 from flumen.plans.common import distinct_topic_records, job_settings, read_table, scratch_dir
 from flumen.sinks import fs
 from flumen.sources.tables import RECORD_SCHEMA
-from flumen.sources.topics import job_topic_lists, read_records
+from flumen.sources.topics import distinct_records, job_topic_lists, read_records
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -33,12 +33,12 @@ METER_FIELDS = {"device": "string", "seq": "integer", "kwh": "number", "volt": "
 
 def record_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every record's value decoded as UTF-8, invalid bytes replaced."""
-    return rec.record_values(distinct_topic_records(spark, base_dir))
+    return rec.record_values(distinct_topic_records(spark, base_dir, columns=["value"]))
 
 
 def non_empty_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records whose value is present and not empty; values of only spaces stay."""
-    return rec.non_empty(distinct_topic_records(spark, base_dir)).select(*RECORD_KEY)
+    return rec.non_empty(distinct_topic_records(spark, base_dir, columns=["value"])).select(*RECORD_KEY)
 
 
 def count_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,13 +65,13 @@ def first_rows(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
 
 def time_offset_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row key ``<epoch ms>_<offset>`` of every record."""
-    records = distinct_topic_records(spark, base_dir)
+    records = distinct_topic_records(spark, base_dir, columns=["timestamp"])
     return records.select(*RECORD_KEY, time_offset_key_expr("timestamp", "offset").alias("row_key"))
 
 
 def second_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row key = epoch second of the record time (standing in for the wall clock)."""
-    records = distinct_topic_records(spark, base_dir)
+    records = distinct_topic_records(spark, base_dir, columns=["timestamp"])
     return records.select(*RECORD_KEY, second_key_expr("timestamp").alias("row_key"))
 
 
@@ -83,7 +83,7 @@ def render_record(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def day_hour_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive folder labels (UTC day and hour) of every record."""
-    records = distinct_topic_records(spark, base_dir)
+    records = distinct_topic_records(spark, base_dir, columns=["timestamp"])
     return records.select(
         *RECORD_KEY, day_label("timestamp").alias("day"), hour_label("timestamp").alias("hour")
     )
@@ -91,7 +91,7 @@ def day_hour_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, base_dir: str, topics=("word-feed",)) -> DataFrame:
     """Tokens of each value with their position, split at single spaces."""
-    records = distinct_topic_records(spark, base_dir, topics)
+    records = distinct_topic_records(spark, base_dir, topics, columns=["value"])
     return word_rows(
         records.select(*RECORD_KEY, decoded("value").alias("value")), "value", *RECORD_KEY, with_pos=True
     ).select(*RECORD_KEY, F.col("pos").cast("int").alias("pos"), "word")
@@ -115,7 +115,7 @@ def dedup_records(spark: SparkSession, base_dir: str, target: str | None = None)
 
 def append_new_records(spark: SparkSession, records: DataFrame, target: str) -> None:
     """Append the records of ``records`` that ``target`` does not hold yet, each once."""
-    fresh = records.dropDuplicates(RECORD_KEY)
+    fresh = distinct_records(records)
     if fs.exists(spark, target):
         held = spark.read.schema(RECORD_SCHEMA).parquet(target).select(*RECORD_KEY)
         fresh = fresh.join(held, on=RECORD_KEY, how="left_anti")
@@ -124,13 +124,12 @@ def append_new_records(spark: SparkSession, records: DataFrame, target: str) ->
 
 def producer_retry_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records that repeat the previous record of their partition exactly."""
-    return rec.retry_copies(distinct_topic_records(spark, base_dir))
+    return rec.retry_copies(distinct_topic_records(spark, base_dir, columns=["key", "value", "timestamp"]))
 
 
 def late_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records more than an hour behind an earlier record of their partition."""
-    records = read_records(spark, base_dir).select(*RECORD_KEY, "timestamp")
-    return rec.late_records(records.dropDuplicates(RECORD_KEY))
+    return rec.late_records(distinct_topic_records(spark, base_dir, columns=["timestamp"]))
 
 
 def offset_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,7 +155,7 @@ def invalid_utf8_quarantine(spark: SparkSession, base_dir: str, target: str | No
 
 def record_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic: missing, empty, blank, undecodable and multi-line value counts."""
-    return rec.validation_profile(distinct_topic_records(spark, base_dir))
+    return rec.validation_profile(distinct_topic_records(spark, base_dir, columns=["key", "value"]))
 
 
 def payload_field_extract(

@@ -102,7 +102,7 @@ def drain_until_caught_up(spark: SparkSession, base_dir: str, job: str = WORD_CO
     ranges_path = os.path.join(output, "ranges")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        read = offset_ranges(distinct_records(batch).withColumn("batch_id", F.lit(batch_id).cast("long")))
+        read = offset_ranges(distinct_records(batch, columns=[]).withColumn("batch_id", F.lit(batch_id).cast("long")))
         write_batch(read.drop("batch_id"), ranges_path, batch_id)
 
     while CappedReplay(spark, records, checkpoint, cap=s.cap or DEFAULT_CAP).run_once(handle) is not None:
@@ -134,7 +134,7 @@ def event_time_word_counts(spark: SparkSession, base_dir: str, topics=("word-fee
 
 def _archive_handler(root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        values = distinct_records(batch).select("timestamp", decoded("value").alias("value"))
+        values = distinct_records(batch, columns=["timestamp", "value"]).select("timestamp", decoded("value").alias("value"))
         txt.write_archive(txt.archive_rows(values), root, batch_id)
 
     return handle
@@ -172,7 +172,7 @@ def archive_compaction(spark: SparkSession, base_dir: str, job: str = ARCHIVE_JO
 def line_sink(spark: SparkSession, base_dir: str, topics=("app-logs",), work: str | None = None) -> DataFrame:
     """Append message values as UTF-8 lines to a text folder and read them back."""
     output, _ = _work(spark, "line-sink", work)
-    records = distinct_records(read_records(spark, base_dir, topics))
+    records = distinct_records(read_records(spark, base_dir, topics), columns=["value"])
     txt.write_lines(records.select(decoded("value").alias("value")), os.path.join(output, "lines"), batch_id=0)
     return txt.read_lines(spark, os.path.join(output, "lines"))
 

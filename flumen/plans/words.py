@@ -19,7 +19,7 @@ JOB_START = "2026-03-01T00:00:00Z"  # UTC
 
 
 def _topic_words(spark: SparkSession, base_dir: str, topics, *keep: str) -> DataFrame:
-    records = distinct_topic_records(spark, base_dir, topics)
+    records = distinct_topic_records(spark, base_dir, topics, columns=[*keep, "value"])
     return word_rows(records.select(*keep, decoded("value").alias("value")), "value", *keep)
 
 

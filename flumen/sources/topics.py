@@ -32,14 +32,20 @@ def subscribe(records: DataFrame, topics: Iterable[str]) -> DataFrame:
     return records.where(F.col("topic").isin(names))
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
+def distinct_records(records: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """One row per (topic, partition, offset): redelivered copies count once.
 
-    Copies of a record are identical rows, so any one of them may stand for it.
-    The exchange hashes on the record key, which spreads evenly because offsets
-    are unique within a partition, however skewed the message keys are.
+    Copies of a record are identical rows, so removing repeated rows removes
+    the copies. Keeping only the record key and ``columns`` (all columns when
+    None) before that lets the scan skip the rest, and the row-level distinct
+    plans as a hash aggregate. The exchange hashes on whole rows, which spreads
+    evenly because offsets are unique within a partition, however skewed the
+    message keys are.
     """
-    return records.dropDuplicates(RECORD_KEY)
+    if columns is None:
+        return records.distinct()
+    wanted = [*RECORD_KEY, *[c for c in columns if c not in RECORD_KEY]]
+    return records.select(*wanted).distinct()
 
 
 def clean_topic_list(topics: Column | str) -> Column:

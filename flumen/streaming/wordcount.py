@@ -30,7 +30,7 @@ LOG = logging.getLogger(__name__)
 
 def batch_word_counts(records: DataFrame) -> DataFrame:
     """Word counts of one batch of records: ``word, n``. Copies count once."""
-    values = distinct_records(records).select(decoded("value").alias("value"))
+    values = distinct_records(records, columns=["value"]).select(decoded("value").alias("value"))
     return count_words(word_rows(values, "value"))
 
 
@@ -54,7 +54,7 @@ def word_count_handler(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = distinct_records(batch).select("topic", "partition", "offset", "value")
+        records = distinct_records(batch, columns=["value"])
         records.persist(StorageLevel.MEMORY_AND_DISK)
         counts = count_words(word_rows(records.select(decoded("value").alias("value")), "value"))
         counts.persist(StorageLevel.MEMORY_AND_DISK)
