@@ -94,7 +94,7 @@ def _previous_commit(ranked: DataFrame) -> DataFrame:
     before = tails.select(
         *GROUP_PARTITION, "__day", F.lag("__tail").over(wb)["committed_offset"].alias("__before")
     )
-    joined = join_small(inside, before, on=[*GROUP_PARTITION, "__day"], how="left")
+    joined = inside.join(before, on=[*GROUP_PARTITION, "__day"], how="left")
     return joined.withColumn(
         "prev_committed_offset",
         F.when(F.col("__first"), F.col("__before")).otherwise(F.col("prev_committed_offset")),
@@ -105,7 +105,7 @@ def idle_partitions(marks: DataFrame, records: DataFrame) -> DataFrame:
     """Partitions the broker knows that hold no stored records, with their latest log end."""
     busy = records.select(*PARTITION_KEY).distinct()
     known = latest_log_end(marks)
-    return join_small(known, busy, on=PARTITION_KEY, how="left_anti").select(
+    return known.join(busy, on=PARTITION_KEY, how="left_anti").select(
         *PARTITION_KEY, "log_end_offset"
     )
 

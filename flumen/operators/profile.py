@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from flumen.functions.keys import MICROS_PER_HOUR, day_label, seeded_uniform, truncate_micros
 from flumen.functions.text import decoded
-from flumen.operators.joins import join_small
 from flumen.operators.words import top_per_group
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -20,12 +19,12 @@ def hot_keys(records: DataFrame, k: int = 5) -> DataFrame:
     Ranks break ties by key in UTF-8 byte order.
     """
     keyed = records.select("topic", decoded("key").alias("key"))
-    counts = keyed.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    totals = keyed.groupBy("topic").agg(F.count(F.lit(1)).alias("total"))
-    top = top_per_group(counts, ["topic"], k, [F.col("n").desc(), F.col("key").asc()])
-    return join_small(top, totals, on=["topic"]).select(
+    # One aggregate feeds both the ranking and the topic totals (null keys included).
+    counts = keyed.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("topic").agg(F.sum("n").alias("total"))
+    ranked = counts.where(F.col("key").isNotNull())
+    top = top_per_group(ranked, ["topic"], k, [F.col("n").desc(), F.col("key").asc()])
+    return top.join(totals, on=["topic"]).select(
         "topic", "rank", "key", "n", (F.col("n") / F.col("total")).alias("share")
     )
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flumen.operators.joins import join_small
 
 # Offsets per bucket: large enough that the per-bucket table stays small,
 # small enough that one bucket fits comfortably in a task.
@@ -53,7 +52,9 @@ def with_previous(
     wb = Window.partitionBy(*group).orderBy(b)
     before = tails.select(*group, b, F.lag("__tail").over(wb).alias("__before"))
 
-    joined = join_small(inside, before, on=[*group, b], how="left")
+    # ``inside`` is already hash-partitioned on (group, bucket) by its window,
+    # so only the small per-bucket table moves for this join.
+    joined = inside.join(before, on=[*group, b], how="left")
     out = joined
     for c in cols:
         out = out.withColumn(
@@ -84,7 +85,7 @@ def with_running_max_before(
     wb = Window.partitionBy(*group).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     before = maxima.select(*group, b, F.max("__bucket_max").over(wb).alias("__before"))
 
-    joined = join_small(inside, before, on=[*group, b], how="left")
+    joined = inside.join(before, on=[*group, b], how="left")
     return joined.withColumn(alias, F.greatest("__inside", "__before")).drop(
         b, "__inside", "__before"
     )
@@ -112,7 +113,8 @@ def ordered_index(df: DataFrame, order: list[Column], alias: str = "index", slic
             F.lit(0),
         ).alias("__base"),
     )
-    joined = join_small(local, before, on=["__range"])
+    # Exactly ``n`` rows, one per range: a size fixed by the caller, safe to broadcast.
+    joined = local.join(F.broadcast(before), on=["__range"])
     return joined.withColumn(alias, (F.col("__base") + F.col("__local")).cast("long")).drop(
         "__range", "__local", "__base"
     )

@@ -16,6 +16,7 @@ from flumen.operators import batches as bat
 from flumen.operators.words import count_words, top_per_group, word_rows
 from flumen.plans import sqltext as q
 from flumen.plans.common import distinct_topic_records, job_settings
+from flumen.sources.topics import read_records
 
 RECORD_KEY = ["topic", "partition", "offset"]
 WORD_COUNT_JOB = "wc-topic"
@@ -28,8 +29,13 @@ def _job_cap(spark: SparkSession, base_dir: str, job: str) -> tuple[tuple[str, .
 
 
 def batched_records(spark: SparkSession, base_dir: str, topics, cap: int, columns=None) -> DataFrame:
-    """Distinct records of ``topics`` with the capped ``batch_id`` they are read in."""
-    return bat.with_batch_id(distinct_topic_records(spark, base_dir, topics, columns), cap)
+    """Distinct records of ``topics`` with the capped ``batch_id`` they are read in.
+
+    First offsets come straight from the raw offsets (copies do not change a
+    minimum), so the per-partition table costs one narrow scan, not a dedup.
+    """
+    starts = bat.first_offsets(read_records(spark, base_dir, topics))
+    return bat.with_batch_id(distinct_topic_records(spark, base_dir, topics, columns), cap, starts)
 
 
 def batch_word_counts(spark: SparkSession, base_dir: str, topics, cap: int) -> DataFrame:

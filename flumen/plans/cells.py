@@ -21,12 +21,18 @@ CELL = ["row_key", "family", "qualifier"]
 AS_OF = "2026-03-08T00:00:00Z"  # UTC
 
 
-def stored_versions(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
-    """Stored cell versions (exact repeats removed), optionally of one table."""
+def stored_versions(
+    spark: SparkSession, base_dir: str, table: str | None = None, distinct: bool = True
+) -> DataFrame:
+    """Stored cell versions, optionally of one table.
+
+    Exact repeats are removed when ``distinct``; views of the newest value skip
+    that shuffle, since a repeat never changes a maximum.
+    """
     versions = read_table(spark, base_dir, "wide_cells")
     if table is not None:
         versions = versions.where(F.col("table_name") == table)
-    return cel.distinct_versions(versions)
+    return cel.distinct_versions(versions) if distinct else versions
 
 
 def cell_versions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,26 +47,27 @@ def cell_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cells_as_of(spark: SparkSession, base_dir: str, table: str = "msg_cells", as_of: str = AS_OF) -> DataFrame:
     """Table ``table`` as it stood at ``as_of``."""
-    current = cel.cells_as_of(stored_versions(spark, base_dir, table), as_of)
+    current = cel.cells_as_of(stored_versions(spark, base_dir, table, distinct=False), as_of)
     return current.select(*CELL, "value", "version")
 
 
 def row_prefix_scan(spark: SparkSession, base_dir: str, table: str = "kv_cells", prefix: str = "p-dev-") -> DataFrame:
     """Current cells of the rows of ``table`` whose key starts with ``prefix`` (bytes, case-sensitive)."""
-    versions = stored_versions(spark, base_dir, table).where(F.col("row_key").startswith(prefix))
+    versions = stored_versions(spark, base_dir, table, distinct=False).where(F.col("row_key").startswith(prefix))
     return cel.current_cells(versions).select(*CELL, "value")
 
 
 def row_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every row of every table with its current cells as a ``family:qualifier`` map."""
-    current = cel.current_cells(stored_versions(spark, base_dir), group=["table_name"])
+    current = cel.current_cells(stored_versions(spark, base_dir, distinct=False), group=["table_name"])
     return cel.rows_with_cells(current, group=["table_name"])
 
 
 def inspect_table(spark: SparkSession, base_dir: str, job: str = "inspect", rows: int = 10, store: str | None = None) -> DataFrame:
     """Ensure the job's table exists, then show its first rows (key byte order) and its row count."""
     name = job_settings(spark, base_dir, job).target_table or "msg_cells"
-    table = CellTable(spark, store or scratch_dir(spark, "cell-store"), name, base=stored_versions(spark, base_dir, name))
+    base = stored_versions(spark, base_dir, name, distinct=False)
+    table = CellTable(spark, store or scratch_dir(spark, "cell-store"), name, base=base)
     table.ensure()
     current = table.current()
     first = cel.rows_with_cells(current).orderBy("row_key").limit(rows)
@@ -100,7 +107,8 @@ def ensure_table(spark: SparkSession, base_dir: str, store: str | None = None) -
 
 def cell_upsert(spark: SparkSession, base_dir: str, topics=("meter-readings",), store: str | None = None) -> DataFrame:
     """Merge time-and-offset puts from a topic into stored table msg_cells; the newest write wins."""
-    table = CellTable(spark, store or scratch_dir(spark, "cell-store"), "msg_cells", base=stored_versions(spark, base_dir, "msg_cells"))
+    base = stored_versions(spark, base_dir, "msg_cells", distinct=False)
+    table = CellTable(spark, store or scratch_dir(spark, "cell-store"), "msg_cells", base=base)
     table.ensure()
     puts = cel.time_offset_cells(distinct_topic_records(spark, base_dir, topics, columns=["timestamp", "value"]))
     table.put(puts, batch_id=0)

@@ -71,8 +71,11 @@ def write_archive(labelled: DataFrame, root: str, batch_id: int) -> None:
     touches are written, and a replayed batch overwrites its own folders.
     """
     live = os.path.join(root, LIVE_GENERATION)
+    rows = labelled.select("value", "day", "hour", F.lit(int(batch_id)).cast("long").alias("batch_id"))
+    # Group each hour's lines into few tasks so an hour gets few files; adaptive
+    # execution still splits an hour that is much larger than the others.
     (
-        labelled.select("value", "day", "hour", F.lit(int(batch_id)).cast("long").alias("batch_id"))
+        rows.hint("rebalance", "day", "hour")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day", "hour", "batch_id")
