@@ -125,3 +125,46 @@ def records_to_resume(records: DataFrame, positions: DataFrame) -> DataFrame:
     keep = F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
     return joined.where(keep).drop("start_offset")
 
+
+
+def lag_at_commit(commits: DataFrame, marks: DataFrame, bucket_micros: int = 86_400_000_000) -> DataFrame:
+    """Each commit with the log end the broker last reported at or before it, and the lag then.
+
+    An as-of join: marks and commits of a partition are put on one timeline
+    (marks first at equal times) and every commit takes the latest mark before
+    it. The timeline is cut into buckets of ``bucket_micros`` with the latest
+    mark carried across buckets, so one busy partition never lands in one task.
+    Commits with no earlier mark get nulls.
+    """
+    from flumen.operators.sequence import with_running_max_before
+
+    mark_rows = marks.select(
+        F.lit(None).cast("string").alias("group_id"),
+        "topic",
+        "partition",
+        (F.unix_micros("observed_at") * 2).alias("t"),
+        F.lit(None).cast("timestamp").alias("commit_time"),
+        F.lit(None).cast("long").alias("committed_offset"),
+        F.struct(F.unix_micros("observed_at").alias("at"), F.col("log_end_offset").alias("end")).alias("mark"),
+    )
+    commit_rows = commits.select(
+        "group_id",
+        "topic",
+        "partition",
+        (F.unix_micros("commit_time") * 2 + 1).alias("t"),
+        "commit_time",
+        "committed_offset",
+        F.lit(None).cast("struct<at:bigint,end:bigint>").alias("mark"),
+    )
+    timeline = mark_rows.unionByName(commit_rows)
+    marked = with_running_max_before(
+        timeline, group=PARTITION_KEY, order="t", value="mark", alias="last_mark", bucket_size=2 * bucket_micros
+    )
+    end = F.col("last_mark.end")
+    return marked.where(F.col("group_id").isNotNull()).select(
+        *GROUP_PARTITION,
+        "commit_time",
+        "committed_offset",
+        end.alias("log_end_offset"),
+        F.when(end.isNotNull(), F.greatest(F.lit(0).cast("long"), end - F.col("committed_offset"))).alias("lag"),
+    )

@@ -94,3 +94,30 @@ def sample_records(records: DataFrame, fraction: float, seed: int) -> DataFrame:
     """
     draw = seeded_uniform(seed, *RECORD_KEY)
     return records.where(draw < F.lit(fraction)).select(*RECORD_KEY).distinct()
+
+
+def key_partition_spread(records: DataFrame) -> DataFrame:
+    """Keys of a topic that appear in more than one partition.
+
+    A keyed producer sends every record of a key to one partition, so a key
+    found in several partitions points at a changed partition count or a
+    custom partitioner. Keys are grouped as bytes and shown decoded.
+    """
+    from flumen.functions.text import decoded as decode
+
+    spread = (
+        records.where(F.col("key").isNotNull())
+        .groupBy("topic", "key")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.array_sort(F.collect_set("partition")).alias("partition_list"),
+        )
+        .where(F.size("partition_list") > 1)
+    )
+    return spread.select(
+        "topic",
+        decode("key").alias("key"),
+        F.size("partition_list").alias("partitions"),
+        "records",
+        "partition_list",
+    )

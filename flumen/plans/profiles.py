@@ -40,6 +40,16 @@ def approx_value_size_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
     return prof.approx_value_size_quantiles(distinct_topic_records(spark, base_dir, columns=["value"]))
 
 
+def key_partition_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys found in more than one partition of their topic, with the partitions they use."""
+    return prof.key_partition_spread(distinct_topic_records(spark, base_dir, columns=["key"]))
+
+
+def lag_at_commit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every commit with the log end last reported at or before it, and the lag at that time."""
+    return con.lag_at_commit(_commits(spark, base_dir), _marks(spark, base_dir))
+
+
 def _commits(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "consumer_commits").distinct()
 
@@ -162,3 +172,25 @@ starts AS (SELECT topic, {_P}, committed_offset AS start_offset FROM lc WHERE gr
 SELECT r.topic, r.{_P}, r.{_O} FROM recs r LEFT JOIN starts s USING (topic, {_P})
 WHERE s.start_offset IS NULL OR r.{_O} >= s.start_offset
 """
+
+KEY_PARTITION_SPREAD_SQL = f"""
+WITH recs AS (SELECT DISTINCT topic, {_P}, {_O}, "key" FROM topic_records WHERE "key" IS NOT NULL),
+s AS (SELECT topic, "key", count(*) AS records, list_sort(list_distinct(list({_P}))) AS partition_list
+      FROM recs GROUP BY topic, "key")
+SELECT topic, {q.utf8_repair('"key"')} AS "key", CAST(len(partition_list) AS INTEGER) AS partitions,
+       records, partition_list
+FROM s WHERE len(partition_list) > 1
+"""
+
+LAG_AT_COMMIT_SQL = f"""
+WITH commits AS (SELECT DISTINCT * FROM consumer_commits),
+marks AS (SELECT DISTINCT * FROM partition_marks),
+j AS (SELECT c.group_id, c.topic, c.{_P}, c.commit_time, c.committed_offset, m.log_end_offset,
+             row_number() OVER (PARTITION BY c.group_id, c.topic, c.{_P}, c.commit_time, c.committed_offset, c.metadata
+                                ORDER BY m.observed_at DESC, m.log_end_offset DESC) AS rn
+      FROM commits c LEFT JOIN marks m
+        ON m.topic = c.topic AND m.{_P} = c.{_P} AND m.observed_at <= c.commit_time)
+SELECT group_id, topic, {_P}, commit_time, committed_offset, log_end_offset,
+       CASE WHEN log_end_offset IS NOT NULL THEN greatest(0, log_end_offset - committed_offset) END AS lag
+FROM j WHERE rn = 1
+"""

@@ -147,3 +147,18 @@ def test_topic_lists(spark):
     df = spark.createDataFrame([("word-feed, app-logs,word-feed",), (" ,",), (None,), ("A,a",)], "t string")
     got = [r[0] for r in df.select(clean_topic_list("t")).collect()]
     assert got == [["word-feed", "app-logs"], [], [], ["A", "a"]]
+
+
+def test_key_partition_spread(spark):
+    from flumen.operators.profile import key_partition_spread
+
+    rows = [
+        (b"k1", b"a", "t", 0, 0, ms(1), 0),
+        (b"k1", b"b", "t", 2, 0, ms(1), 0),  # the same key in a second partition
+        (b"k2", b"c", "t", 1, 0, ms(1), 0),
+        (b"k2", b"d", "t", 1, 1, ms(1), 0),
+        (None, b"e", "t", 3, 0, ms(1), 0),
+        (None, b"f", "t", 4, 0, ms(1), 0),
+    ]
+    got = [tuple(r) for r in key_partition_spread(records(spark, rows)).collect()]
+    assert got == [("t", "k1", 2, 2, [0, 2])]

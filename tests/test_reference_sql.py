@@ -32,6 +32,8 @@ CASES = [
     (profiles.commit_regressions, profiles.COMMIT_REGRESSIONS_SQL),
     (profiles.consumer_lag, profiles.CONSUMER_LAG_SQL),
     (profiles.hot_keys, profiles.HOT_KEYS_SQL),
+    (profiles.key_partition_spread, profiles.KEY_PARTITION_SPREAD_SQL),
+    (profiles.lag_at_commit, profiles.LAG_AT_COMMIT_SQL),
     (profiles.idle_partitions, profiles.IDLE_PARTITIONS_SQL),
     (profiles.partition_skew, profiles.PARTITION_SKEW_SQL),
     (profiles.resume_from_commits, profiles.RESUME_FROM_COMMITS_SQL),
