@@ -30,6 +30,7 @@ partition, as a Kafka consumer holds them; the records never are.
 
 from __future__ import annotations
 
+import datetime
 import json
 import os
 from collections.abc import Callable
@@ -163,28 +164,33 @@ class CappedReplay:
         fs.write_text(self.spark, self._path("commits", str(batch_id)), "")
 
     def _commit_group_offsets(self, batch_id: int) -> None:
-        """Record the batch's end offsets for the consumer group, one row per partition.
+        """Record the batch's end offsets for the consumer group, one JSON line per partition.
 
-        Each row says where the group resumes: the offset after the batch's
-        range, capped at one past the partition's last offset.
+        Each line says where the group resumes: the offset after the batch's
+        range, capped at one past the partition's last offset. Like a broker
+        offset commit, this is a few rows of metadata, written by the driver
+        as ``<commits_path>/batch-<id>.json`` (read with ``spark.read.json``).
         """
-        from flumen.sinks.tables import write_batch
-
         latest = self.latest()
-        rows = []
+        now = datetime.datetime.now(datetime.timezone.utc).isoformat()
+        lines = []
         for topic, partition, lo, hi in self.ranges(batch_id):
             end = latest.get((topic, partition))
             if end is None:
                 continue
             nxt = end + 1 if hi is None else min(hi, end + 1)
-            rows.append((self.group_id, topic, partition, int(nxt), f"batch={batch_id}"))
-        commits = self.spark.createDataFrame(
-            rows, "group_id string, topic string, partition int, committed_offset long, metadata string"
-        ).select(
-            "group_id", "topic", "partition", "committed_offset",
-            F.current_timestamp().alias("commit_time"), "metadata",
-        )
-        write_batch(commits, self.commits_path, batch_id)
+            row = {
+                "group_id": self.group_id,
+                "topic": topic,
+                "partition": partition,
+                "committed_offset": int(nxt),
+                "commit_time": now,
+                "metadata": f"batch={batch_id}",
+            }
+            lines.append(json.dumps(row))
+        fs.mkdirs(self.spark, self.commits_path)
+        target = os.path.join(self.commits_path, f"batch-{batch_id}.json")
+        fs.write_text_atomic(self.spark, target, "\n".join(lines) + "\n")
 
     # -- batches ----------------------------------------------------------
     def ranges(self, batch_id: int) -> list[tuple[str, int, int | None, int | None]]:

@@ -133,5 +133,6 @@ def test_finished_batches_commit_group_offsets(spark, work):
     CappedReplay(spark, records, os.path.join(work, "ckpt"), cap=2, group_id="g", commits_path=commits).run(
         lambda df, b: None
     )
-    got = sorted((r.batch_id, r.group_id, r.committed_offset) for r in spark.read.parquet(commits).collect())
-    assert got == [(0, "g", 2), (1, "g", 3)]
+    schema = "group_id string, topic string, partition int, committed_offset long, commit_time timestamp, metadata string"
+    got = sorted((r.metadata, r.group_id, r.committed_offset) for r in spark.read.schema(schema).json(commits).collect())
+    assert got == [("batch=0", "g", 2), ("batch=1", "g", 3)]
