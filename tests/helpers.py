@@ -24,6 +24,10 @@ def norm(v):
         if v.tzinfo is None:
             v = v.replace(tzinfo=datetime.timezone.utc)
         return v.astimezone(datetime.timezone.utc).isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
     if hasattr(v, "item"):
         return norm(v.item())
     return v
