@@ -98,7 +98,7 @@ def ordered_index(df: DataFrame, order: list[Column], alias: str = "index", slic
     shifted by the row counts of all earlier ranges (a small per-range table),
     so no task ever sorts the whole input. ``order`` must be a total order.
     """
-    n = slices or df.sparkSession.sparkContext.defaultParallelism
+    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("__range", F.spark_partition_id())
     local = ranged.withColumn(
         "__local", F.row_number().over(Window.partitionBy("__range").orderBy(*order)) - 1

@@ -136,3 +136,25 @@ def test_finished_batches_commit_group_offsets(spark, work):
     schema = "group_id string, topic string, partition int, committed_offset long, commit_time timestamp, metadata string"
     got = sorted((r.metadata, r.group_id, r.committed_offset) for r in spark.read.schema(schema).json(commits).collect())
     assert got == [("batch=0", "g", 2), ("batch=1", "g", 3)]
+
+
+def test_handler_runs_under_structured_streaming(spark, work):
+    from flumen.sources.topics import log_stream
+    from flumen.streaming.live import start_batches
+
+    log = os.path.join(work, "log")
+    for i, (off, text) in enumerate([(0, "a b a"), (1, "b c")]):
+        part = _records(spark, [(off, text), (off, text)])  # each file also carries a redelivered copy
+        part.coalesce(1).write.mode("append").parquet(log)
+        # Distinct modification times keep the files in order.
+        for f in os.listdir(log):
+            if f.endswith(".parquet") and not f.startswith("."):
+                full = os.path.join(log, f)
+                if os.path.getmtime(full) > 10_000 + i:
+                    os.utime(full, (10_000 + i, 10_000 + i))
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    stream = log_stream(spark, log, max_files_per_trigger=1)
+    query = start_batches(stream, wc.word_count_handler(spark, out, show=lambda b, r: None), out, ckpt, drain=True)
+    query.awaitTermination()
+    got = sorted(tuple(r) for r in wc.read_counts(spark, out).collect())
+    assert got == [(0, "a", 2), (0, "b", 1), (1, "b", 1), (1, "c", 1)]
