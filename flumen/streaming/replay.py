@@ -42,6 +42,10 @@ from flumen.sinks import fs
 
 Handler = Callable[[DataFrame, int], None]
 
+# Up to this many partitions a batch is one predicate (which also prunes folders
+# and row groups); beyond it, a broadcast join with the batch's range table.
+PREDICATE_PARTITIONS = 256
+
 
 class InjectedFailure(RuntimeError):
     """Raised on purpose after a batch is written, to exercise a restart."""
@@ -210,8 +214,20 @@ class CappedReplay:
         source = self.source()
         if self.cap is None:
             return source if batch_id == 0 else source.where(F.lit(False))
+        ranges = self.ranges(batch_id)
+        if len(ranges) > PREDICATE_PARTITIONS:
+            # One row per topic partition, counted here on the driver: a known size.
+            table = self.spark.createDataFrame(
+                ranges, "topic string, partition int, __lo long, __hi long"
+            )
+            topics = sorted({r[0] for r in ranges})
+            joined = source.where(F.col("topic").isin(topics)).join(
+                F.broadcast(table), on=["topic", "partition"]
+            )
+            inside = (F.col("offset") >= F.col("__lo")) & (F.col("offset") < F.col("__hi"))
+            return joined.where(inside).select(*source.columns)
         cond = F.lit(False)
-        for topic, partition, lo, hi in self.ranges(batch_id):
+        for topic, partition, lo, hi in ranges:
             cond = cond | (
                 (F.col("topic") == topic)
                 & (F.col("partition") == partition)

@@ -158,3 +158,22 @@ def test_handler_runs_under_structured_streaming(spark, work):
     query.awaitTermination()
     got = sorted(tuple(r) for r in wc.read_counts(spark, out).collect())
     assert got == [(0, "a", 2), (0, "b", 1), (1, "b", 1), (1, "c", 1)]
+
+
+def test_many_partitions_use_a_range_table(spark, work, monkeypatch):
+    import flumen.streaming.replay as replay
+
+    rows = []
+    for p in range(6):
+        rows += [(None, b"v", "t", p, 100 * p + i, dt.datetime(2026, 3, 1, tzinfo=UTC), 0) for i in range(5)]
+    records = spark.createDataFrame(rows, RECORD_SCHEMA)
+    seen_small, seen_big = [], []
+    replay.CappedReplay(spark, records, os.path.join(work, "a"), cap=2).run(
+        lambda df, b: seen_small.append((b, sorted((r.partition, r.offset) for r in df.collect())))
+    )
+    monkeypatch.setattr(replay, "PREDICATE_PARTITIONS", 2)
+    replay.CappedReplay(spark, records, os.path.join(work, "b"), cap=2).run(
+        lambda df, b: seen_big.append((b, sorted((r.partition, r.offset) for r in df.collect())))
+    )
+    assert seen_small == seen_big
+    assert [b for b, _ in seen_small] == [0, 1, 2]
