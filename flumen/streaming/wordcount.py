@@ -210,3 +210,39 @@ def read_window_counts(spark: SparkSession, output: str) -> DataFrame:
     updates = spark.read.parquet(output)
     latest = updates.groupBy("window_start", "word").agg(F.max_by("n", "batch_id").alias("n"))
     return latest.select("window_start", "word", F.col("n").cast("long").alias("n"))
+
+
+def running_totals_stream(
+    spark: SparkSession,
+    records: DataFrame,
+    output: str,
+    checkpoint: str,
+    drain: bool = True,
+) -> None:
+    """Running word totals on a live record stream, kept in the streaming state store.
+
+    ``records`` is a record stream; each micro-batch emits, for every word it
+    touched, the word's total over all batches so far (update mode), written
+    under its ``batch_id``. Copies are dropped by record key first.
+    """
+    bind_output(spark, output, checkpoint)
+    unique = records.dropDuplicates(["topic", "partition", "offset"])
+    words = word_rows(unique.select(decoded("value").alias("value")), "value")
+    totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, output, batch_id)
+
+    writer = (
+        totals.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+    )
+    if drain:
+        writer = writer.trigger(availableNow=True)
+    writer.start().awaitTermination()
+
+
+def read_stream_totals(spark: SparkSession, output: str) -> DataFrame:
+    """``batch_id, word, total`` written by ``running_totals_stream``."""
+    return spark.read.parquet(output).select("batch_id", "word", F.col("total").cast("long").alias("total"))

@@ -177,3 +177,19 @@ def test_many_partitions_use_a_range_table(spark, work, monkeypatch):
     )
     assert seen_small == seen_big
     assert [b for b, _ in seen_small] == [0, 1, 2]
+
+
+def test_running_totals_in_the_state_store(spark, work):
+    from flumen.sources.topics import log_stream
+
+    log = os.path.join(work, "log")
+    for i, (off, text) in enumerate([(0, "a b"), (1, "a"), (2, "b b")]):
+        _records(spark, [(off, text)]).coalesce(1).write.mode("append").parquet(log)
+        for f in os.listdir(log):
+            full = os.path.join(log, f)
+            if f.endswith(".parquet") and os.path.getmtime(full) > 10_000 + i:
+                os.utime(full, (10_000 + i, 10_000 + i))
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    wc.running_totals_stream(spark, log_stream(spark, log, max_files_per_trigger=1), out, ckpt)
+    got = sorted(tuple(r) for r in wc.read_stream_totals(spark, out).collect())
+    assert got == [(0, "a", 1), (0, "b", 1), (1, "a", 2), (2, "b", 3)]
