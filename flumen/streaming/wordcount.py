@@ -20,7 +20,7 @@ from flumen.functions.keys import truncate_micros
 from flumen.functions.text import decoded
 from flumen.operators.batches import offset_ranges
 from flumen.operators.words import count_words, word_rows
-from flumen.sinks.tables import read_batch, read_batches, write_batch
+from flumen.sinks.tables import read_batch, write_batch
 from flumen.sources.topics import distinct_records
 from flumen.streaming.checkpoint import bind_output
 
@@ -94,22 +94,23 @@ def running_totals_handler(spark: SparkSession, output: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = batch_word_counts(batch)
-        previous = read_batches(spark, state_path)
-        if previous is not None and batch_id > 0:
-            before = previous.where(F.col("batch_id") == batch_id - 1).select(
-                "word", F.col("total").alias("before")
-            )
+        previous = read_batch(spark, state_path, batch_id - 1) if batch_id > 0 else None
+        if previous is not None:
+            before = previous.select("word", F.col("total").alias("before"))
         else:
             before = spark.createDataFrame([], "word string, before long")
         merged = counts.join(before, on="word", how="full_outer").select(
             "word",
             (F.coalesce("before", F.lit(0)) + F.coalesce("n", F.lit(0))).cast("long").alias("total"),
+            F.col("n").isNotNull().alias("seen"),
         )
-        write_batch(merged, state_path, batch_id)
-        snapshot = read_batch(spark, state_path, batch_id)
-        if snapshot is not None:
-            seen = counts.select("word")
-            write_batch(snapshot.join(seen, on="word", how="left_semi"), os.path.join(output, "totals"), batch_id)
+        # The merged snapshot feeds both the new state and this batch's output.
+        merged.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch(merged.select("word", "total"), state_path, batch_id)
+            write_batch(merged.where("seen").select("word", "total"), os.path.join(output, "totals"), batch_id)
+        finally:
+            merged.unpersist()
 
     return handle
 
