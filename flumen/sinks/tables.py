@@ -29,7 +29,8 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | Non
     if not fs.exists(spark, path):
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    batches = reader.parquet(path)
+    return batches.withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
 def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:

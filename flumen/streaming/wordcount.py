@@ -72,13 +72,14 @@ def word_count_handler(
 
 def read_counts(spark: SparkSession, output: str) -> DataFrame:
     """``batch_id, word, n`` written by the per-batch handler."""
-    return spark.read.parquet(os.path.join(output, "counts")).select("batch_id", "word", "n")
+    counts = spark.read.parquet(os.path.join(output, "counts"))
+    return counts.select(F.col("batch_id").cast("long").alias("batch_id"), "word", "n")
 
 
 def read_ranges(spark: SparkSession, output: str) -> DataFrame:
     """``batch_id, topic, partition, from_offset, until_offset, n`` written per batch."""
     return spark.read.parquet(os.path.join(output, "ranges")).select(
-        "batch_id", "topic", "partition", "from_offset", "until_offset", "n"
+        F.col("batch_id").cast("long").alias("batch_id"), "topic", "partition", "from_offset", "until_offset", "n"
     )
 
 
@@ -116,7 +117,8 @@ def running_totals_handler(spark: SparkSession, output: str):
 
 
 def read_totals(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(output, "totals")).select("batch_id", "word", "total")
+    totals = spark.read.parquet(os.path.join(output, "totals"))
+    return totals.select(F.col("batch_id").cast("long").alias("batch_id"), "word", "total")
 
 
 def directory_word_count(
@@ -246,4 +248,6 @@ def running_totals_stream(
 
 def read_stream_totals(spark: SparkSession, output: str) -> DataFrame:
     """``batch_id, word, total`` written by ``running_totals_stream``."""
-    return spark.read.parquet(output).select("batch_id", "word", F.col("total").cast("long").alias("total"))
+    return spark.read.parquet(output).select(
+        F.col("batch_id").cast("long").alias("batch_id"), "word", F.col("total").cast("long").alias("total")
+    )

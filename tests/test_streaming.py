@@ -193,3 +193,14 @@ def test_running_totals_in_the_state_store(spark, work):
     wc.running_totals_stream(spark, log_stream(spark, log, max_files_per_trigger=1), out, ckpt)
     got = sorted(tuple(r) for r in wc.read_stream_totals(spark, out).collect())
     assert got == [(0, "a", 1), (0, "b", 1), (1, "a", 2), (2, "b", 3)]
+
+
+def test_batch_ids_read_back_as_long(spark, sf001, work):
+    from flumen.plans import streams
+
+    df = streams.topic_word_count(spark, sf001, work=work)
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [
+        ("batch_id", "bigint"),
+        ("word", "string"),
+        ("n", "bigint"),
+    ]
