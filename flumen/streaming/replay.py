@@ -73,6 +73,7 @@ class CappedReplay:
         self.commits_path = commits_path
         self._bounds: dict[tuple[str, int], tuple[int, int]] | None = None
         self._source: DataFrame | None = None
+        self._starts: dict[tuple[str, int], int] | None = None
 
     # -- checkpoint -------------------------------------------------------
     def _path(self, *parts: str) -> str:
@@ -80,6 +81,8 @@ class CappedReplay:
 
     def starts(self) -> dict[tuple[str, int], int]:
         """Each partition's first offset, fixed when the job first sees the partition."""
+        if self._starts is not None:
+            return self._starts
         path = self._path("starts.json")
         known = {}
         if fs.exists(self.spark, path):
@@ -91,6 +94,7 @@ class CappedReplay:
             fs.mkdirs(self.spark, self.checkpoint_dir)
             entries = [[t, p, o] for (t, p), o in sorted(known.items())]
             fs.write_text_atomic(self.spark, path, json.dumps(entries))
+        self._starts = known
         return known
 
     def latest(self) -> dict[tuple[str, int], int]:
