@@ -141,14 +141,15 @@ def invalid_utf8_quarantine(spark: SparkSession, base_dir: str, target: str | No
     """Split records into a clean table and a raw quarantine of undecodable ones.
 
     Returns the quarantine: records whose key or value is not well-formed UTF-8.
+    Both tables are new; an existing table at ``target`` is never replaced.
     """
     target = target or scratch_dir(spark, "utf8-quarantine")
     flagged = rec.utf8_flags(distinct_topic_records(spark, base_dir))
     bad = F.col("bad_key") | F.col("bad_value")
-    flagged.where(~bad).select(*RECORD_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
+    flagged.where(~bad).select(*RECORD_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(
         os.path.join(target, "clean")
     )
-    flagged.where(bad).write.mode("overwrite").parquet(os.path.join(target, "quarantine"))
+    flagged.where(bad).write.mode("errorifexists").parquet(os.path.join(target, "quarantine"))
     quarantine = spark.read.parquet(os.path.join(target, "quarantine"))
     return quarantine.select(*RECORD_KEY, "bad_key", "bad_value")
 
@@ -167,7 +168,7 @@ def payload_field_extract(
     is_object, fields = rec.json_object_fields(decoded("value"), METER_FIELDS)
     parsed = records.select(*RECORD_KEY, "key", "value", "timestamp", is_object.alias("ok"), *fields)
     parsed.where(~F.col("ok")).select(*RECORD_KEY, "key", "value", "timestamp").write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(os.path.join(target, "quarantine"))
     return parsed.where(F.col("ok")).select(*RECORD_KEY, *METER_FIELDS.keys())
 

@@ -12,8 +12,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int, *partition_by: str) ->
     """Write ``df`` as batch ``batch_id`` of the table at ``path``.
 
     The batch lands in its own ``batch_id=<k>`` partition with dynamic
-    overwrite: a replay of the batch replaces its earlier files and leaves
-    every other batch alone, so output is exactly once per batch.
+    overwrite: a replay of the batch replaces only the files this job wrote
+    for that same batch and leaves every other batch alone, so output is
+    exactly once per batch.
     """
     (
         df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
@@ -39,8 +40,3 @@ def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | Non
     if not fs.exists(spark, part):
         return None
     return spark.read.parquet(part)
-
-
-def write_table(df: DataFrame, path: str) -> None:
-    """Write a whole table, replacing a previous run's copy at the same path."""
-    df.write.mode("overwrite").parquet(path)
