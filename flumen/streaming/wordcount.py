@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,17 @@ def batch_word_counts(records: DataFrame) -> DataFrame:
     return count_words(word_rows(values, "value"))
 
 
+def run_together(*jobs: Callable[[], None]) -> None:
+    """Run independent Spark actions from parallel driver threads and wait for all.
+
+    The scheduler runs their tasks side by side, so small per-batch writes
+    overlap their fixed start-up costs. The first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        for future in [pool.submit(job) for job in jobs]:
+            future.result()
+
+
 def log_preview(batch_id: int, rows: list) -> None:
     """Print a batch's preview rows, as a console sink does."""
     lines = "\n".join(f"  {r['word']!r}: {r['n']}" for r in rows)
@@ -60,8 +72,11 @@ def word_count_handler(
         counts.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             ranges = offset_ranges(records.withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
-            write_batch(counts, os.path.join(output, "counts"), batch_id)
-            write_batch(ranges.drop("batch_id"), os.path.join(output, "ranges"), batch_id)
+            # Two independent jobs over the same cached records, submitted together.
+            run_together(
+                lambda: write_batch(counts, os.path.join(output, "counts"), batch_id),
+                lambda: write_batch(ranges.drop("batch_id"), os.path.join(output, "ranges"), batch_id),
+            )
             show(batch_id, counts.limit(preview_rows).collect())
         finally:
             counts.unpersist()
