@@ -122,15 +122,18 @@ class CappedReplay:
         bounds = self._log_bounds()
         grown = {k: v for k, v in bounds.items() if stored.get(k, -1) < v[1]}
         if grown:
-            # Only the offsets past what the segments already hold are appended.
-            cond = F.lit(False)
-            for (topic, partition), _ in grown.items():
-                cond = cond | (
-                    (F.col("topic") == topic)
-                    & (F.col("partition") == partition)
-                    & (F.col("offset") > F.lit(stored.get((topic, partition), -1)))
+            if stored:
+                # Only the offsets past what the segments already hold are appended.
+                held = self.spark.createDataFrame(
+                    [(t, p, o) for (t, p), o in stored.items()], "topic string, partition int, __held long"
                 )
-            fresh = self.records.where(cond)
+                fresh = (
+                    self.records.join(F.broadcast(held), on=["topic", "partition"], how="left")
+                    .where(F.col("__held").isNull() | (F.col("offset") > F.col("__held")))
+                    .select(*self.records.columns)
+                )
+            else:
+                fresh = self.records
             (
                 fresh.repartitionByRange("topic", "partition", "offset")
                 .sortWithinPartitions("topic", "partition", "offset")
@@ -144,8 +147,12 @@ class CappedReplay:
         return self.spark.read.schema(self.records.schema).parquet(path)
 
     def source(self) -> DataFrame:
-        """Where batches are read from: the segments, or the records as given."""
-        if not self.segments:
+        """Where batches are read from: the segments, or the records as given.
+
+        An uncapped job reads everything in one batch, so it reads the records
+        directly and needs no segments.
+        """
+        if not self.segments or self.cap is None:
             return self.records
         if self._source is None:
             self._source = self._segments()
