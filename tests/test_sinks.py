@@ -68,3 +68,25 @@ def test_compaction_switches_readers_atomically(spark, work):
     assert after == before
     stats = {(r.hour, r.files, r.lines) for r in txt.archive_file_stats(spark, work).collect()}
     assert stats == {("2026-03-03-10", 1, 4), ("2026-03-03-11", 1, 1)}
+
+
+def test_archive_buckets_by_utc_hour(spark, work):
+    rows = [
+        (dt.datetime(2024, 1, 1, 23, 59, 59, 999000, tzinfo=UTC), "a"),
+        (dt.datetime(2024, 1, 2, 0, 0, 0, tzinfo=UTC), "b\nc"),
+        (dt.datetime(2024, 1, 2, 0, 0, 1, tzinfo=UTC), ""),
+        (dt.datetime(2024, 1, 2, 0, 0, 2, tzinfo=UTC), None),
+    ]
+    df = spark.createDataFrame(rows, "timestamp timestamp, value string")
+    txt.write_archive(txt.archive_rows(df), work, batch_id=0)
+    got = Counter(tuple(r) for r in txt.read_archive(spark, work).collect())
+    assert got == Counter(
+        [
+            ("2024-01-01", "2024-01-01-23", "a"),
+            ("2024-01-02", "2024-01-02-00", "b"),
+            ("2024-01-02", "2024-01-02-00", "c"),
+            ("2024-01-02", "2024-01-02-00", ""),
+        ]
+    )
+    one_day = txt.read_archive(spark, work, day="2024-01-01")
+    assert [r.line for r in one_day.collect()] == ["a"]

@@ -111,3 +111,18 @@ def test_decoding_replaces_each_bad_sequence(spark):
 def test_blank(spark, text, blank):
     df = spark.createDataFrame([(text,)], "v string")
     assert df.select(is_blank("v")).first()[0] is blank
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.binary(max_size=8), min_size=1, max_size=40))
+def test_decoding_matches_python_on_random_bytes(spark, blobs):
+    # Random bytes, most of them malformed UTF-8 on purpose.
+    df = spark.createDataFrame([(b,) for b in blobs], "b binary")
+    rows = df.select(decoded("b"), is_valid_utf8("b")).collect()
+    for b, r in zip(blobs, rows):
+        assert r[0] == b.decode("utf-8", "replace")
+        try:
+            b.decode("utf-8")
+            assert r[1] is True
+        except UnicodeDecodeError:
+            assert r[1] is False
