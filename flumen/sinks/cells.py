@@ -27,7 +27,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from flumen.operators.cells import current_cells
+from flumen.operators.cells import current_cells, rows_with_cells
 from flumen.sinks import fs
 
 STORED_CELL_SCHEMA = StructType(
@@ -137,7 +137,21 @@ class CellTable:
             return self.spark.createDataFrame([], STORED_CELL_SCHEMA)
         return self.spark.read.schema(STORED_CELL_SCHEMA).parquet(self.path)
 
-    def current(self) -> DataFrame:
-        """The newest value of every cell: ``row_key, family, qualifier, value, version``."""
+    def current(self, as_of: str | None = None, prefix: str | None = None) -> DataFrame:
+        """The newest value of every cell: ``row_key, family, qualifier, value, version``.
+
+        ``as_of`` (a timestamp string) shows the table as it stood then;
+        ``prefix`` keeps the rows whose key starts with it. Both filters are
+        applied to the stored versions, so they reach the Parquet scan.
+        """
+        versions = self.versions()
+        if as_of is not None:
+            versions = versions.where(F.col("version") <= F.lit(as_of).cast("timestamp"))
+        if prefix is not None:
+            versions = versions.where(F.col("row_key").startswith(prefix))
         order = F.struct("version", "seq_partition", "seq_offset", "value")
-        return current_cells(self.versions(), order=order)
+        return current_cells(versions, order=order)
+
+    def scan(self, as_of: str | None = None, prefix: str | None = None) -> DataFrame:
+        """One row per row key with ``cells``, a map from ``family:qualifier`` to value."""
+        return rows_with_cells(self.current(as_of=as_of, prefix=prefix))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from flumen.operators import cells as cel
 from flumen.sinks.cells import CellTable
 from flumen.sources.tables import CELL_VERSION_SCHEMA
@@ -69,3 +71,16 @@ def test_new_puts_beat_stored_versions(spark, work):
     assert [r.value for r in table.current().collect()] == ["put"]
     rows = cel.rows_with_cells(table.current()).collect()
     assert rows[0].cells == {"f:a": "put"}
+
+
+def test_scan_with_prefix_and_time(spark, work):
+    table = CellTable(spark, work, "kv")
+    table.ensure()
+    puts = spark.createDataFrame(
+        [("p-a", "f", "q", "1", 0, 0), ("p-b", "f", "q", "2", 0, 1), ("x-c", "f", "q", "3", 0, 2)],
+        "row_key string, family string, qualifier string, value string, partition int, offset long",
+    )
+    table.put(puts, batch_id=0, version=F.lit(T1))
+    rows = {r.row_key: r.cells for r in table.scan(prefix="p-").collect()}
+    assert rows == {"p-a": {"f:q": "1"}, "p-b": {"f:q": "2"}}
+    assert table.scan(as_of="2026-02-28T00:00:00Z").count() == 0
