@@ -31,6 +31,8 @@ WORD_COUNT_JOB = "wc-topic"
 ARCHIVE_JOB = "archive-logs"
 DEFAULT_CAP = 2_000  # 1,000 records per second per partition x 2-second batches
 ARCHIVE_DAY = "2026-03-03"
+# Capped batches a job that is behind may run in one Spark job (each still its own batch).
+CATCH_UP = 16
 
 
 def _work(spark: SparkSession, job: str, work: str | None) -> tuple[str, str]:
@@ -55,7 +57,7 @@ def topic_word_count(spark: SparkSession, base_dir: str, job: str = WORD_COUNT_J
         group_id=s.group_id,
         commits_path=os.path.join(output, "group_commits"),
     )
-    replay.run(wc.word_count_handler(spark, output))
+    replay.run(wc.word_count_handler(spark, output), catch_up=CATCH_UP)
     return wc.read_counts(spark, output)
 
 
@@ -81,7 +83,7 @@ def multi_output(spark: SparkSession, base_dir: str, topics=("word-feed",), cap:
     """Word counts and offset ranges from one read of each batch, summarized per batch."""
     output, checkpoint = _work(spark, "multi-output", work)
     replay = CappedReplay(spark, read_records(spark, base_dir, topics), checkpoint, cap=cap)
-    replay.run(wc.word_count_handler(spark, output))
+    replay.run(wc.word_count_handler(spark, output), catch_up=CATCH_UP)
     ranges = wc.read_ranges(spark, output).groupBy("batch_id").agg(
         F.sum("n").cast("long").alias("records"), F.count(F.lit(1)).alias("partitions")
     )
@@ -134,7 +136,8 @@ def event_time_word_counts(spark: SparkSession, base_dir: str, topics=("word-fee
 
 def _archive_handler(root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        values = distinct_records(batch, columns=["timestamp", "value"]).select("timestamp", decoded("value").alias("value"))
+        tagged = distinct_records(wc.tag_batch(batch, batch_id), columns=["timestamp", "value", "batch_id"])
+        values = tagged.select("batch_id", "timestamp", decoded("value").alias("value"))
         txt.write_archive(txt.archive_rows(values), root, batch_id)
 
     return handle
@@ -144,7 +147,7 @@ def write_topic_archive(spark: SparkSession, base_dir: str, job: str, root: str,
     """Archive the job's topics under ``root`` in capped, checkpointed batches."""
     s = job_settings(spark, base_dir, job)
     replay = CappedReplay(spark, read_records(spark, base_dir, s.topics), checkpoint, cap=s.cap)
-    replay.run(_archive_handler(root))
+    replay.run(_archive_handler(root), catch_up=CATCH_UP)
 
 
 def topic_to_archive(spark: SparkSession, base_dir: str, job: str = ARCHIVE_JOB, work: str | None = None) -> DataFrame:

@@ -3,8 +3,8 @@
 Every put is kept as a stored version under ``<root>/<table>/batch_id=<k>``.
 A batch is written with dynamic partition overwrite, so replaying it replaces
 its own versions and changes nothing else. Readers reduce the versions of each
-cell to the newest one: greatest version time, then the greatest write
-sequence (partition, offset), then the greatest value bytes.
+cell to the newest one: greatest version time, then the later batch, then the
+greatest write sequence (partition, offset), then the greatest value bytes.
 
 Existing versions kept elsewhere (for example an exported store) can be passed
 as ``base``; they are read in place, never copied.
@@ -74,12 +74,14 @@ class CellTable:
         """Store one batch of puts as new versions.
 
         ``cells`` has ``row_key, family, qualifier, value`` (text) and the write
-        sequence ``partition, offset``. All puts of a batch share ``version``
-        (default: the time of the write). Any failing task fails the batch.
+        sequence ``partition, offset``; rows carrying a ``batch_id`` keep it.
+        All puts of a write share ``version`` (default: the time of the write).
+        Any failing task fails the batch.
         """
         if not self.exists():
             raise FileNotFoundError(f"cell table {self.name!r} does not exist under {self.path}")
         stamp = version if version is not None else F.current_timestamp()
+        tag = F.col("batch_id") if "batch_id" in cells.columns else F.lit(int(batch_id))
         rows = cells.select(
             "row_key",
             "family",
@@ -88,7 +90,7 @@ class CellTable:
             stamp.alias("version"),
             F.col("partition").cast("int").alias("seq_partition"),
             F.col("offset").cast("long").alias("seq_offset"),
-            F.lit(int(batch_id)).cast("long").alias("batch_id"),
+            tag.cast("long").alias("batch_id"),
         )
         self._write(rows)
 
@@ -149,7 +151,7 @@ class CellTable:
             versions = versions.where(F.col("version") <= F.lit(as_of).cast("timestamp"))
         if prefix is not None:
             versions = versions.where(F.col("row_key").startswith(prefix))
-        order = F.struct("version", "seq_partition", "seq_offset", "value")
+        order = F.struct("version", "batch_id", "seq_partition", "seq_offset", "value")
         return current_cells(versions, order=order)
 
     def scan(self, as_of: str | None = None, prefix: str | None = None) -> DataFrame:

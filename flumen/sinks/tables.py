@@ -16,8 +16,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int, *partition_by: str) ->
     for that same batch and leaves every other batch alone, so output is
     exactly once per batch.
     """
+    write_batches(df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")), path, *partition_by)
+
+
+def write_batches(df: DataFrame, path: str, *partition_by: str) -> None:
+    """Write rows that carry their own ``batch_id``, each batch into its own partition."""
     (
-        df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        df.withColumn("batch_id", F.col("batch_id").cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id", *partition_by)

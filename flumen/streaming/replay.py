@@ -247,6 +247,38 @@ class CappedReplay:
             )
         return source.where(cond)
 
+    def batches(self, first: int, count: int) -> DataFrame:
+        """Records of batches ``first .. first + count - 1``, each tagged with its ``batch_id``.
+
+        The batch of a record follows from its offset and its partition's first
+        offset, taken from a table of one row per partition (held on the
+        driver, so its size is known before it is broadcast).
+        """
+        lo_ranges = self.ranges(first)
+        hi_ranges = self.ranges(first + count - 1)
+        table = self.spark.createDataFrame(
+            [
+                (t, p, self.starts()[(t, p)], lo, hi)
+                for (t, p, lo, _), (_, _, _, hi) in zip(lo_ranges, hi_ranges)
+            ],
+            "topic string, partition int, __first long, __lo long, __hi long",
+        )
+        source = self.source()
+        if len(lo_ranges) <= PREDICATE_PARTITIONS:
+            cond = F.lit(False)
+            for (topic, partition, lo, _), (_, _, _, hi) in zip(lo_ranges, hi_ranges):
+                cond = cond | (
+                    (F.col("topic") == topic)
+                    & (F.col("partition") == partition)
+                    & (F.col("offset") >= lo)
+                    & (F.col("offset") < hi)
+                )
+            source = source.where(cond)
+        joined = source.join(F.broadcast(table), on=["topic", "partition"])
+        inside = (F.col("offset") >= F.col("__lo")) & (F.col("offset") < F.col("__hi"))
+        batch = F.call_function("div", F.col("offset") - F.col("__first"), F.lit(int(self.cap)))
+        return joined.where(inside).select(*self.source().columns, batch.cast("long").alias("batch_id"))
+
     def run_once(self, handler: Handler, fail_after_write: bool = False) -> int | None:
         """Run the next batch; returns its id, or None when it reads nothing."""
         batch_id = self.last_committed() + 1
@@ -264,25 +296,38 @@ class CappedReplay:
         self._commit(batch_id)
         return batch_id
 
-    def run(self, handler: Handler, fail_after_batch: int | None = None) -> list[int]:
+    def run(
+        self, handler: Handler, fail_after_batch: int | None = None, catch_up: int = 1
+    ) -> list[int]:
         """Run every batch up to the log's current end; returns the ids run in this call.
 
         A batch that falls into a gap of the offsets is empty; it still runs
-        and commits, as an empty micro-batch would. ``fail_after_batch`` stops
-        the run with ``InjectedFailure`` right after that batch's outputs are
-        written and before it is committed.
+        and commits, as an empty micro-batch would.
+
+        ``catch_up`` > 1 lets a job that is several batches behind run up to
+        that many capped batches in one Spark job: the handler then gets rows
+        tagged with their ``batch_id`` and the id of the last batch of the
+        group, writes every batch to its own partition, and all of them are
+        committed once the group is written. Each batch keeps exactly its
+        capped offsets, so the output equals one batch at a time.
+
+        ``fail_after_batch`` stops the run with ``InjectedFailure`` right after
+        the outputs holding that batch are written and before they are committed.
         """
         done: list[int] = []
-        for batch_id in range(self.last_committed() + 1, self.batches_to_drain()):
-            df = self.batch(batch_id)
-            fs.write_text(
-                self.spark,
-                self._path("offsets", str(batch_id)),
-                json.dumps(self.ranges(batch_id)),
-            )
-            handler(df, batch_id)
-            if batch_id == fail_after_batch:
-                raise InjectedFailure(f"stopped after writing batch {batch_id}")
-            self._commit(batch_id)
-            done.append(batch_id)
+        total = self.batches_to_drain()
+        batch_id = self.last_committed() + 1
+        while batch_id < total:
+            size = 1 if self.cap is None else max(1, min(int(catch_up), total - batch_id))
+            group = list(range(batch_id, batch_id + size))
+            df = self.batch(batch_id) if size == 1 else self.batches(batch_id, size)
+            for b in group:
+                fs.write_text(self.spark, self._path("offsets", str(b)), json.dumps(self.ranges(b)))
+            handler(df, group[-1])
+            if fail_after_batch is not None and fail_after_batch in group:
+                raise InjectedFailure(f"stopped after writing batch {fail_after_batch}")
+            for b in group:
+                self._commit(b)
+            done.extend(group)
+            batch_id += size
         return done

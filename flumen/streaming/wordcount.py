@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from flumen.functions.keys import truncate_micros
 from flumen.functions.text import decoded
 from flumen.operators.batches import offset_ranges
-from flumen.operators.words import count_words, word_rows
-from flumen.sinks.tables import read_batch, write_batch
+from flumen.operators.words import count_words, top_per_group, word_rows
+from flumen.sinks.tables import read_batch, write_batch, write_batches
 from flumen.sources.topics import distinct_records
 from flumen.streaming.checkpoint import bind_output
 
@@ -35,6 +35,13 @@ def batch_word_counts(records: DataFrame) -> DataFrame:
     return count_words(word_rows(values, "value"))
 
 
+def tag_batch(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Rows of one micro-batch tagged with its id; rows that carry a ``batch_id`` keep it."""
+    if "batch_id" in batch.columns:
+        return batch
+    return batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+
+
 def run_together(*jobs: Callable[[], None]) -> None:
     """Run independent Spark actions from parallel driver threads and wait for all.
 
@@ -66,18 +73,23 @@ def word_count_handler(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = distinct_records(batch, columns=["value"])
+        records = distinct_records(tag_batch(batch, batch_id), columns=["value", "batch_id"])
         records.persist(StorageLevel.MEMORY_AND_DISK)
-        counts = count_words(word_rows(records.select(decoded("value").alias("value")), "value"))
+        counts = count_words(
+            word_rows(records.select("batch_id", decoded("value").alias("value")), "value", "batch_id"),
+            "batch_id",
+        )
         counts.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            ranges = offset_ranges(records.withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
+            ranges = offset_ranges(records)
             # Two independent jobs over the same cached records, submitted together.
             run_together(
-                lambda: write_batch(counts, os.path.join(output, "counts"), batch_id),
-                lambda: write_batch(ranges.drop("batch_id"), os.path.join(output, "ranges"), batch_id),
+                lambda: write_batches(counts, os.path.join(output, "counts")),
+                lambda: write_batches(ranges, os.path.join(output, "ranges")),
             )
-            show(batch_id, counts.limit(preview_rows).collect())
+            shown = top_per_group(counts, ["batch_id"], preview_rows, [F.col("word")]).collect()
+            for b in sorted({r["batch_id"] for r in shown}):
+                show(b, [r for r in shown if r["batch_id"] == b])
         finally:
             counts.unpersist()
             records.unpersist()

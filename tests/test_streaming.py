@@ -204,3 +204,32 @@ def test_batch_ids_read_back_as_long(spark, sf001, work):
         ("word", "string"),
         ("n", "bigint"),
     ]
+
+
+def test_catch_up_groups_equal_one_batch_at_a_time(spark, work):
+    values = [(i, f"w{i % 3} x") for i in range(9)] + [(12, "late y")]
+    records = _records(spark, values)
+    outs = {}
+    for name, catch_up in [("single", 1), ("grouped", 4)]:
+        out = os.path.join(work, name)
+        CappedReplay(spark, records, os.path.join(work, name + "-ckpt"), cap=2).run(
+            wc.word_count_handler(spark, out, show=lambda b, r: None), catch_up=catch_up
+        )
+        outs[name] = (
+            sorted(tuple(r) for r in wc.read_counts(spark, out).collect()),
+            sorted(tuple(r) for r in wc.read_ranges(spark, out).collect()),
+        )
+    assert outs["single"] == outs["grouped"]
+    assert {b for b, _, _ in outs["single"][0]} == {0, 1, 2, 3, 4, 6}
+
+
+def test_a_crashed_group_rerun_with_other_grouping_writes_each_batch_once(spark, work):
+    records = _records(spark, [(i, f"w{i}") for i in range(8)])
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    handler = wc.word_count_handler(spark, out, show=lambda b, r: None)
+    with pytest.raises(InjectedFailure):
+        CappedReplay(spark, records, ckpt, cap=2).run(handler, fail_after_batch=2, catch_up=3)
+    assert CappedReplay(spark, records, ckpt, cap=2).last_committed() == -1
+    CappedReplay(spark, records, ckpt, cap=2).run(handler, catch_up=2)
+    got = sorted(tuple(r) for r in wc.read_counts(spark, out).collect())
+    assert got == sorted((i // 2, f"w{i}", 1) for i in range(8))
