@@ -119,7 +119,7 @@ def running_word_totals(spark: SparkSession, base_dir: str, topics=("word-feed",
     """Running count of each word across capped batches, kept as state between batches."""
     output, checkpoint = _work(spark, "running-totals", work)
     CappedReplay(spark, read_records(spark, base_dir, topics), checkpoint, cap=cap).run(
-        wc.running_totals_handler(spark, output)
+        wc.running_totals_handler(spark, output), catch_up=CATCH_UP
     )
     return wc.read_totals(spark, output)
 

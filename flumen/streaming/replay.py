@@ -31,6 +31,7 @@ partition, as a Kafka consumer holds them; the records never are.
 from __future__ import annotations
 
 import datetime
+import inspect
 import json
 import os
 from collections.abc import Callable
@@ -51,6 +52,14 @@ class InjectedFailure(RuntimeError):
     """Raised on purpose after a batch is written, to exercise a restart."""
 
 
+def _takes_first_batch(handler: Handler) -> bool:
+    """Whether a handler wants the first batch id of a catch-up group (keyword ``first_batch``)."""
+    try:
+        return "first_batch" in inspect.signature(handler).parameters
+    except (TypeError, ValueError):
+        return False
+
+
 class CappedReplay:
     """Reads a stored topic log in capped batches with a checkpoint."""
 
@@ -307,7 +316,8 @@ class CappedReplay:
         ``catch_up`` > 1 lets a job that is several batches behind run up to
         that many capped batches in one Spark job: the handler then gets rows
         tagged with their ``batch_id`` and the id of the last batch of the
-        group, writes every batch to its own partition, and all of them are
+        group (and the first, as ``first_batch=``, when it takes that
+        keyword), writes every batch to its own partition, and all of them are
         committed once the group is written. Each batch keeps exactly its
         capped offsets, so the output equals one batch at a time.
 
@@ -323,7 +333,10 @@ class CappedReplay:
             df = self.batch(batch_id) if size == 1 else self.batches(batch_id, size)
             for b in group:
                 fs.write_text(self.spark, self._path("offsets", str(b)), json.dumps(self.ranges(b)))
-            handler(df, group[-1])
+            if _takes_first_batch(handler):
+                handler(df, group[-1], first_batch=group[0])
+            else:
+                handler(df, group[-1])
             if fail_after_batch is not None and fail_after_batch in group:
                 raise InjectedFailure(f"stopped after writing batch {fail_after_batch}")
             for b in group:

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flumen.functions.keys import truncate_micros
@@ -113,32 +113,53 @@ def read_ranges(spark: SparkSession, output: str) -> DataFrame:
 def running_totals_handler(spark: SparkSession, output: str):
     """Per batch: each word of the batch with its total over all batches so far.
 
-    The totals are state kept as a snapshot per batch (``state/batch_id=<k>``):
-    snapshot k is snapshot k-1 plus batch k's counts. A restart reads the last
-    committed snapshot; a replayed batch rebuilds its own snapshot from the one
-    before, so totals never count a batch twice.
+    The totals are state, kept as a snapshot written after each run
+    (``state/batch_id=<k>``, k the run's last batch): the snapshot is the one
+    before plus the run's counts. A run of several batches (catch-up) gives
+    each batch the running sum within the run on top of the earlier snapshot;
+    that window holds at most one row per word and batch of the run. A restart
+    reads the snapshot before its first batch, so totals never count a batch
+    twice.
     """
     state_path = os.path.join(output, "state")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch_word_counts(batch)
-        previous = read_batch(spark, state_path, batch_id - 1) if batch_id > 0 else None
-        if previous is not None:
-            before = previous.select("word", F.col("total").alias("before"))
-        else:
-            before = spark.createDataFrame([], "word string, before long")
-        merged = counts.join(before, on="word", how="full_outer").select(
-            "word",
-            (F.coalesce("before", F.lit(0)) + F.coalesce("n", F.lit(0))).cast("long").alias("total"),
-            F.col("n").isNotNull().alias("seen"),
+    def handle(batch: DataFrame, batch_id: int, first_batch: int | None = None) -> None:
+        first = batch_id if first_batch is None else first_batch
+        tagged = tag_batch(batch, batch_id)
+        values = distinct_records(tagged, columns=["value", "batch_id"])
+        counts = count_words(
+            word_rows(values.select("batch_id", decoded("value").alias("value")), "value", "batch_id"),
+            "batch_id",
         )
-        # The merged snapshot feeds both the new state and this batch's output.
-        merged.persist(StorageLevel.MEMORY_AND_DISK)
+        counts.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch(merged.select("word", "total"), state_path, batch_id)
-            write_batch(merged.where("seen").select("word", "total"), os.path.join(output, "totals"), batch_id)
+            previous = read_batch(spark, state_path, first - 1) if first > 0 else None
+            if previous is not None:
+                before = previous.select("word", F.col("total").alias("before"))
+            else:
+                before = spark.createDataFrame([], "word string, before long")
+            so_far = F.sum("n").over(
+                Window.partitionBy("word").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+            )
+            totals = counts.select("batch_id", "word", so_far.alias("run_total")).join(
+                before, on="word", how="left"
+            )
+            totals = totals.select(
+                "batch_id",
+                "word",
+                (F.coalesce("before", F.lit(0)) + F.col("run_total")).cast("long").alias("total"),
+            )
+            added = counts.groupBy("word").agg(F.sum("n").alias("n"))
+            snapshot = added.join(before, on="word", how="full_outer").select(
+                "word",
+                (F.coalesce("before", F.lit(0)) + F.coalesce("n", F.lit(0))).cast("long").alias("total"),
+            )
+            run_together(
+                lambda: write_batch(snapshot, state_path, batch_id),
+                lambda: write_batches(totals, os.path.join(output, "totals")),
+            )
         finally:
-            merged.unpersist()
+            counts.unpersist()
 
     return handle
 

@@ -233,3 +233,18 @@ def test_a_crashed_group_rerun_with_other_grouping_writes_each_batch_once(spark,
     CappedReplay(spark, records, ckpt, cap=2).run(handler, catch_up=2)
     got = sorted(tuple(r) for r in wc.read_counts(spark, out).collect())
     assert got == sorted((i // 2, f"w{i}", 1) for i in range(8))
+
+
+def test_running_totals_in_catch_up_runs_survive_regrouping(spark, work):
+    values = [(0, "a b"), (1, "a"), (2, "b b"), (3, "c"), (4, "a c"), (9, "a")]
+    records = _records(spark, values)
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    handler = wc.running_totals_handler(spark, out)
+    with pytest.raises(InjectedFailure):
+        CappedReplay(spark, records, ckpt, cap=1).run(handler, fail_after_batch=3, catch_up=2)
+    CappedReplay(spark, records, ckpt, cap=1).run(handler, catch_up=3)
+    got = sorted(tuple(r) for r in wc.read_totals(spark, out).collect())
+    assert got == [
+        (0, "a", 1), (0, "b", 1), (1, "a", 2), (2, "b", 3), (3, "c", 1),
+        (4, "a", 3), (4, "c", 2), (9, "a", 4),
+    ]
