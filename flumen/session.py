@@ -25,6 +25,9 @@ def build_session(master: str = "local[*]", app_name: str = "flumen", **conf: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        # Keep small shuffles spread over a few tasks (partitioned writes create
+        # one file per folder per task, and a single task writes them one by one).
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config(
             "spark.sql.streaming.stateStore.providerClass",
