@@ -110,6 +110,8 @@ def drain_until_caught_up(spark: SparkSession, base_dir: str, job: str = WORD_CO
     while CappedReplay(spark, records, checkpoint, cap=s.cap or DEFAULT_CAP).run_once(handle) is not None:
         pass
     ranges = read_batches(spark, ranges_path)
+    if ranges is None:
+        ranges = spark.createDataFrame([], "topic string, partition int, until_offset long, n long")
     return ranges.groupBy("topic", "partition").agg(
         F.sum("n").cast("long").alias("records"), (F.max("until_offset") - 1).alias("last_offset")
     )

@@ -21,6 +21,7 @@ from flumen.functions.keys import truncate_micros
 from flumen.functions.text import decoded
 from flumen.operators.batches import offset_ranges
 from flumen.operators.words import count_words, top_per_group, word_rows
+from flumen.sinks import fs
 from flumen.sinks.tables import read_batch, write_batch, write_batches
 from flumen.sources.topics import distinct_records
 from flumen.streaming.checkpoint import bind_output
@@ -97,15 +98,23 @@ def word_count_handler(
     return handle
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path`` read with ``schema``, or no rows when nothing was written."""
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_counts(spark: SparkSession, output: str) -> DataFrame:
     """``batch_id, word, n`` written by the per-batch handler."""
-    counts = spark.read.parquet(os.path.join(output, "counts"))
+    counts = _read_or_empty(spark, os.path.join(output, "counts"), "word string, n long, batch_id long")
     return counts.select(F.col("batch_id").cast("long").alias("batch_id"), "word", "n")
 
 
 def read_ranges(spark: SparkSession, output: str) -> DataFrame:
     """``batch_id, topic, partition, from_offset, until_offset, n`` written per batch."""
-    return spark.read.parquet(os.path.join(output, "ranges")).select(
+    schema = "topic string, partition int, from_offset long, until_offset long, n long, batch_id long"
+    return _read_or_empty(spark, os.path.join(output, "ranges"), schema).select(
         F.col("batch_id").cast("long").alias("batch_id"), "topic", "partition", "from_offset", "until_offset", "n"
     )
 
@@ -165,7 +174,7 @@ def running_totals_handler(spark: SparkSession, output: str):
 
 
 def read_totals(spark: SparkSession, output: str) -> DataFrame:
-    totals = spark.read.parquet(os.path.join(output, "totals"))
+    totals = _read_or_empty(spark, os.path.join(output, "totals"), "word string, total long, batch_id long")
     return totals.select(F.col("batch_id").cast("long").alias("batch_id"), "word", "total")
 
 
@@ -211,7 +220,8 @@ def directory_word_count(
 
 def read_directory_counts(spark: SparkSession, output: str) -> DataFrame:
     """``batch_time, word, n`` summed over the micro-batches that carried each window."""
-    counts = spark.read.parquet(os.path.join(output, "counts"))
+    schema = "batch_time timestamp, word string, n long, batch_id long"
+    counts = _read_or_empty(spark, os.path.join(output, "counts"), schema)
     return counts.groupBy("batch_time", "word").agg(F.sum("n").cast("long").alias("n"))
 
 
@@ -258,7 +268,7 @@ def event_time_word_counts(
 
 def read_window_counts(spark: SparkSession, output: str) -> DataFrame:
     """The latest count of every (window, word): the stream's result so far."""
-    updates = spark.read.parquet(output)
+    updates = _read_or_empty(spark, output, "window_start timestamp, word string, n long, batch_id long")
     latest = updates.groupBy("window_start", "word").agg(F.max_by("n", "batch_id").alias("n"))
     return latest.select("window_start", "word", F.col("n").cast("long").alias("n"))
 

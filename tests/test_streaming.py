@@ -248,3 +248,11 @@ def test_running_totals_in_catch_up_runs_survive_regrouping(spark, work):
         (0, "a", 1), (0, "b", 1), (1, "a", 2), (2, "b", 3), (3, "c", 1),
         (4, "a", 3), (4, "c", 2), (9, "a", 4),
     ]
+
+
+def test_topics_without_records_give_empty_results(spark, sf001, work):
+    from flumen.plans import streams
+
+    for job in (streams.multi_output, streams.running_word_totals):
+        df = job(spark, sf001, topics=("no-such-topic",), work=os.path.join(work, job.__name__))
+        assert df.count() == 0
