@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from flumen.operators.words import word_rows
 from flumen.plans import sqltext as q
 from flumen.plans.common import distinct_topic_records, job_settings, read_table, scratch_dir
 from flumen.sinks import fs
+from flumen.sinks.tables import run_together
 from flumen.sources.tables import RECORD_SCHEMA
 from flumen.sources.topics import distinct_records, job_topic_lists, read_records
 
@@ -146,10 +148,17 @@ def invalid_utf8_quarantine(spark: SparkSession, base_dir: str, target: str | No
     target = target or scratch_dir(spark, "utf8-quarantine")
     flagged = rec.utf8_flags(distinct_topic_records(spark, base_dir))
     bad = F.col("bad_key") | F.col("bad_value")
-    flagged.where(~bad).select(*RECORD_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(
-        os.path.join(target, "clean")
-    )
-    flagged.where(bad).write.mode("errorifexists").parquet(os.path.join(target, "quarantine"))
+    # One deduplicated, flagged input feeds both tables.
+    flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        run_together(
+            lambda: flagged.where(~bad).select(*RECORD_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(
+                os.path.join(target, "clean")
+            ),
+            lambda: flagged.where(bad).write.mode("errorifexists").parquet(os.path.join(target, "quarantine")),
+        )
+    finally:
+        flagged.unpersist()
     quarantine = spark.read.parquet(os.path.join(target, "quarantine"))
     return quarantine.select(*RECORD_KEY, "bad_key", "bad_value")
 
@@ -162,15 +171,28 @@ def record_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 def payload_field_extract(
     spark: SparkSession, base_dir: str, topics=("meter-readings",), target: str | None = None
 ) -> DataFrame:
-    """Typed meter-reading fields from JSON payloads; non-object payloads go to a quarantine."""
+    """Typed meter-reading fields from JSON payloads; non-object payloads go to a quarantine.
+
+    Payloads are parsed once: the parsed records feed both the typed table
+    (``<target>/fields``, returned) and the raw quarantine (``<target>/quarantine``).
+    """
     target = target or scratch_dir(spark, "meter-fields")
     records = distinct_topic_records(spark, base_dir, topics)
     is_object, fields = rec.json_object_fields(decoded("value"), METER_FIELDS)
     parsed = records.select(*RECORD_KEY, "key", "value", "timestamp", is_object.alias("ok"), *fields)
-    parsed.where(~F.col("ok")).select(*RECORD_KEY, "key", "value", "timestamp").write.mode(
-        "errorifexists"
-    ).parquet(os.path.join(target, "quarantine"))
-    return parsed.where(F.col("ok")).select(*RECORD_KEY, *METER_FIELDS.keys())
+    parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        run_together(
+            lambda: parsed.where(F.col("ok")).select(*RECORD_KEY, *METER_FIELDS.keys()).write.mode(
+                "errorifexists"
+            ).parquet(os.path.join(target, "fields")),
+            lambda: parsed.where(~F.col("ok")).select(*RECORD_KEY, "key", "value", "timestamp").write.mode(
+                "errorifexists"
+            ).parquet(os.path.join(target, "quarantine")),
+        )
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(os.path.join(target, "fields")).select(*RECORD_KEY, *METER_FIELDS.keys())
 
 
 def compacted_topic_view(spark: SparkSession, base_dir: str, topics=("meter-readings",)) -> DataFrame:

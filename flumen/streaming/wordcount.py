@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 import os
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,7 +21,7 @@ from flumen.functions.text import decoded
 from flumen.operators.batches import offset_ranges
 from flumen.operators.words import count_words, top_per_group, word_rows
 from flumen.sinks import fs
-from flumen.sinks.tables import read_batch, write_batch, write_batches
+from flumen.sinks.tables import read_batch, run_together, write_batch, write_batches
 from flumen.sources.topics import distinct_records
 from flumen.streaming.checkpoint import bind_output
 
@@ -43,17 +42,6 @@ def tag_batch(batch: DataFrame, batch_id: int) -> DataFrame:
     return batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
 
 
-def run_together(*jobs: Callable[[], None]) -> None:
-    """Run independent Spark actions from parallel driver threads and wait for all.
-
-    The scheduler runs their tasks side by side, so small per-batch writes
-    overlap their fixed start-up costs. The first failure is raised.
-    """
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        for future in [pool.submit(job) for job in jobs]:
-            future.result()
-
-
 def log_preview(batch_id: int, rows: list) -> None:
     """Print a batch's preview rows, as a console sink does."""
     lines = "\n".join(f"  {r['word']!r}: {r['n']}" for r in rows)
