@@ -18,9 +18,11 @@ def hot_keys(records: DataFrame, k: int = 5) -> DataFrame:
     Keys are decoded; null keys are not ranked but count in the topic total.
     Ranks break ties by key in UTF-8 byte order.
     """
-    keyed = records.select("topic", decoded("key").alias("key"))
-    # One aggregate feeds both the ranking and the topic totals (null keys included).
-    counts = keyed.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n"))
+    # Count raw key bytes first and decode only the distinct keys; keys whose
+    # bytes decode alike are then merged. One aggregate feeds both the ranking
+    # and the topic totals (null keys included).
+    raw = records.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n"))
+    counts = raw.groupBy("topic", decoded("key").alias("key")).agg(F.sum("n").alias("n"))
     totals = counts.groupBy("topic").agg(F.sum("n").alias("total"))
     ranked = counts.where(F.col("key").isNotNull())
     top = top_per_group(ranked, ["topic"], k, [F.col("n").desc(), F.col("key").asc()])

@@ -74,7 +74,9 @@ def micro_batches(spark: SparkSession, base_dir: str, seconds: int = 2) -> DataF
 def count_by_key(spark: SparkSession, base_dir: str, topics=("meter-readings",), cap: int = DEFAULT_CAP) -> DataFrame:
     """Records per decoded key within each capped batch; null keys form one group."""
     batched = batched_records(spark, base_dir, topics, cap, columns=["key"])
-    return batched.groupBy("batch_id", decoded("key").alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    # Count raw key bytes, then decode only the distinct keys and merge alike ones.
+    raw = batched.groupBy("batch_id", "key").agg(F.count(F.lit(1)).alias("n"))
+    return raw.groupBy("batch_id", decoded("key").alias("key")).agg(F.sum("n").cast("long").alias("n"))
 
 
 def batch_preview(spark: SparkSession, base_dir: str, job: str = WORD_COUNT_JOB, rows: int = 10) -> DataFrame:
