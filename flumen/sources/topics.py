@@ -121,7 +121,16 @@ def kafka_stream(
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for key, value in kafka_options.items():
         reader = reader.option(key, value)
-    return reader.load().select(*RECORD_SCHEMA.fieldNames())
+    try:
+        stream = reader.load()
+    except Exception as exc:
+        if "kafka" in str(exc).lower() and "data source" in str(exc).lower():
+            raise RuntimeError(
+                "the Spark Kafka connector is not on the classpath; start Spark with "
+                "--packages org.apache.spark:spark-sql-kafka-0-10_2.13:<spark version>"
+            ) from exc
+        raise
+    return stream.select(*RECORD_SCHEMA.fieldNames())
 
 
 def log_stream(

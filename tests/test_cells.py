@@ -84,3 +84,13 @@ def test_scan_with_prefix_and_time(spark, work):
     rows = {r.row_key: r.cells for r in table.scan(prefix="p-").collect()}
     assert rows == {"p-a": {"f:q": "1"}, "p-b": {"f:q": "2"}}
     assert table.scan(as_of="2026-02-28T00:00:00Z").count() == 0
+
+
+def test_ensure_table_job_keeps_tables_and_cells(spark, sf001, work):
+    from flumen.plans import cells as cell_jobs
+
+    rows = cell_jobs.ensure_table(spark, sf001, store=work).collect()
+    assert {r.table_name for r in rows} == {"msg_cells", "sec_cells", "kv_cells"}
+    for r in rows:
+        assert r.created is True and r.created_again is False
+        assert r.cells_before == r.cells_after > 0

@@ -256,3 +256,15 @@ def test_topics_without_records_give_empty_results(spark, sf001, work):
     for job in (streams.multi_output, streams.running_word_totals):
         df = job(spark, sf001, topics=("no-such-topic",), work=os.path.join(work, job.__name__))
         assert df.count() == 0
+
+
+def test_kafka_source_without_connector_says_so(spark):
+    from flumen.sources.topics import kafka_stream
+
+    try:
+        kafka_stream(spark, "localhost:1", ["t"], max_offsets_per_trigger=10)
+    except RuntimeError as exc:
+        assert "connector" in str(exc)
+    else:
+        # The connector is installed: the stream was only defined, never started.
+        pass
