@@ -10,9 +10,9 @@ is the offset range ``[first + k * cap, first + (k + 1) * cap)``, where
 Progress lives in a checkpoint folder, like a streaming query's:
 
 - ``log/``: the backlog laid out as segments, ``topic=<t>/partition=<p>`` folders
-  sorted by offset, written once (and extended when the backlog grows), so a
-  batch reads only its own folders and offset row groups instead of the whole
-  backlog;
+  sorted by offset, written once when a drain takes more than two runs (and
+  extended when the backlog grows), so a batch reads only its own folders and
+  offset row groups instead of the whole backlog;
 - ``starts.json``: each partition's first offset, fixed at the first run;
 - ``offsets/<k>``: the ranges of batch k, written before the batch runs;
 - ``commits/<k>``: written after the batch's outputs are complete.
@@ -69,7 +69,7 @@ class CappedReplay:
         records: DataFrame,
         checkpoint_dir: str,
         cap: int | None = None,
-        segments: bool = True,
+        segments: bool | str = "auto",
         group_id: str | None = None,
         commits_path: str | None = None,
     ):
@@ -83,6 +83,7 @@ class CappedReplay:
         self._bounds: dict[tuple[str, int], tuple[int, int]] | None = None
         self._source: DataFrame | None = None
         self._starts: dict[tuple[str, int], int] | None = None
+        self._planned_runs = 0
 
     # -- checkpoint -------------------------------------------------------
     def _path(self, *parts: str) -> str:
@@ -159,9 +160,12 @@ class CappedReplay:
         """Where batches are read from: the segments, or the records as given.
 
         An uncapped job reads everything in one batch, so it reads the records
-        directly and needs no segments.
+        directly and needs no segments. With ``segments="auto"`` the copy is
+        made only when the drain takes more than two runs; for fewer runs,
+        scanning the records each run costs less than copying them once.
         """
-        if not self.segments or self.cap is None:
+        wanted = self.segments is True or (self.segments == "auto" and self._planned_runs > 2)
+        if not wanted or self.cap is None:
             return self.records
         if self._source is None:
             self._source = self._segments()
@@ -291,6 +295,7 @@ class CappedReplay:
     def run_once(self, handler: Handler, fail_after_write: bool = False) -> int | None:
         """Run the next batch; returns its id, or None when it reads nothing."""
         batch_id = self.last_committed() + 1
+        self._planned_runs = max(0, self.batches_to_drain() - batch_id)
         df = self.batch(batch_id)
         if df.isEmpty():
             return None
@@ -327,6 +332,8 @@ class CappedReplay:
         done: list[int] = []
         total = self.batches_to_drain()
         batch_id = self.last_committed() + 1
+        step = max(1, int(catch_up))
+        self._planned_runs = -(-max(0, total - batch_id) // step)
         while batch_id < total:
             size = 1 if self.cap is None else max(1, min(int(catch_up), total - batch_id))
             group = list(range(batch_id, batch_id + size))

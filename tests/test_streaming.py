@@ -268,3 +268,18 @@ def test_kafka_source_without_connector_says_so(spark):
     else:
         # The connector is installed: the stream was only defined, never started.
         pass
+
+
+def test_segmented_and_direct_reads_give_the_same_batches(spark, work):
+    rows = [(i, f"v{i}") for i in range(0, 40, 3)]
+    records = _records(spark, rows)
+    seen = {}
+    for mode in (True, False):
+        got = []
+        CappedReplay(spark, records, os.path.join(work, str(mode)), cap=5, segments=mode).run(
+            lambda df, b: got.append((b, sorted(r.offset for r in df.collect())))
+        )
+        seen[mode] = got
+    assert seen[True] == seen[False]
+    assert os.path.isdir(os.path.join(work, "True", "log"))
+    assert not os.path.exists(os.path.join(work, "False", "log"))
