@@ -29,15 +29,15 @@ class Pattern:
 #: Matches are leftmost, don't overlap within a kind, and are dropped if their value is too short.
 PATTERNS = (
     Pattern("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    # Greedy runs: asking for their least length at once finds the same matches.
+    # Whole runs: asking for their least length at once finds the same matches.
     Pattern("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
-    Pattern("hex", r"[0-9a-f]{24,}", 0, 24),
+    Pattern("hex", r"(?<![0-9a-f])[0-9a-f]{24,}", 0, 24),
 )
 RANDOM = "random"
 KINDS = (*(p.kind for p in PATTERNS), RANDOM)
 
 #: Documents that the models are trained on, at most: those with the smallest hashed ids.
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 4_000
 _ALPHABET = "A-Za-z0-9+/_=-"
 _ALPHABET_SIZE = 67
 _LEAST_TRAINED = 8
@@ -51,7 +51,7 @@ _MARK, _OTHER = "", ""
 
 def _spans(text: Column, pattern: Pattern, number: int) -> Column:
     """Array of (start, kind number, end, value) of all matches, in code points."""
-    marked = F.regexp_replace(F.translate(text, _MARK, _OTHER), pattern.regex, f"{_MARK}$0{_MARK}${pattern.value}{_MARK}")
+    marked = F.regexp_replace(F.replace(text, F.lit(_MARK), F.lit(_OTHER)), pattern.regex, f"{_MARK}$0{_MARK}${pattern.value}{_MARK}")
     kind = "array<struct<start:int,kind:int,end:int,value:string>>"
     begin = F.struct(F.lit(0).alias("part"), F.lit(0).alias("start"), F.lit(0).alias("at"), F.array().cast(kind).alias("spans"))
 
@@ -86,7 +86,7 @@ def train(documents: DataFrame) -> Column:
     for pattern in PATTERNS:
         rest = F.regexp_replace(rest, pattern.regex, " ")
     values = F.concat(*(F.transform(_spans(F.col("text"), p, n), lambda s: s["value"]) for n, p in enumerate(PATTERNS)))
-    long_words = F.regexp_extract_all(rest, F.lit(f"[{_ALPHABET}]{{{_LEAST_TRAINED},}}"), 0)
+    long_words = F.regexp_extract_all(rest, F.lit(f"(?<![{_ALPHABET}])[{_ALPHABET}]{{{_LEAST_TRAINED},}}"), 0)
     samples = texts.select(values.alias("values"), long_words.alias("words"))
     labelled = [samples.select(F.explode(name).alias("word"), F.lit(int(name == "values")).alias("label")) for name in ("values", "words")]
     pairs = _pairs(labelled[0].union(labelled[1]).select(F.regexp_replace("word", f"[^{_ALPHABET}]", "").alias("word"), "label").where("word != ''"))
@@ -101,7 +101,7 @@ def train(documents: DataFrame) -> Column:
 
 
 def _random_spans(text: Column, ratios: Column) -> Column:
-    pattern = Pattern(RANDOM, f"[{_ALPHABET}]{{{LEAST_RANDOM},}}", 0, LEAST_RANDOM)
+    pattern = Pattern(RANDOM, f"(?<![{_ALPHABET}])[{_ALPHABET}]{{{LEAST_RANDOM},}}", 0, LEAST_RANDOM)
 
     def ratio(word: Column) -> Column:
         codes = F.transform(F.split(word, ""), F.ascii)
