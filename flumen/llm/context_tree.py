@@ -36,7 +36,7 @@ def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series, for x of at least 1/2."""
-    shift = np.zeros_like(x)
+    shift = np.zeros(len(x))
     for i in range(8):
         shift += np.log(x + i)
     x = x + 8

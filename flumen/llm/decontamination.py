@@ -75,7 +75,8 @@ def _blocks(fingerprint: Column, size: Column) -> Column:
 
 def _document_windows(texts: DataFrame) -> DataFrame:
     chunks = F.expr("if(size(hashes) < 8, array(), transform(sequence(0, cast((size(hashes) - 8) / 16 as int)), i -> struct(i * 16 as at, slice(hashes, i * 16 + 1, 16) as words)))")
-    rows = texts.select("row_key", F.explode(chunks).alias("c")).select("row_key", "c.at", "c.words")
+    # Not explode(): Spark would cut all texts twice, first to find out which have any windows.
+    rows = texts.select("row_key", F.explode_outer(chunks).alias("c")).select("row_key", "c.at", "c.words")
     prints = _fingerprints(rows, ["row_key", "at"])
     windows = F.array(*(F.struct(F.lit(n).alias("size"), (F.col("at") + shift).alias("at"), F.col(name).alias("fingerprint")) for n, shift, name in ((8, 0, "first"), (8, 8, "last"), (16, 0, "both"))))
     return prints.select("row_key", F.explode(windows).alias("w")).select("row_key", "w.*").where("fingerprint is not null")

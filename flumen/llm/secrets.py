@@ -2,18 +2,19 @@
 
 Random strings and ordinary identifiers differ in which characters follow which.
 Two Markov models, one for each kind, are trained on labelled samples: the values
-that the patterns find, and the other long words of the same texts. A string
+that the patterns find, and other long words that recur in the same texts. A string
 counts as a secret if it is far likelier under the first model.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flumen.llm.common import read_table
+from flumen.llm.common import checkpointed, read_table
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,8 @@ TRAINING_DOCUMENTS = 4_000
 _ALPHABET = "A-Za-z0-9+/_=-"
 _ALPHABET_SIZE = 67
 _LEAST_TRAINED = 8
+#: How many sightings of a character the general frequencies outweigh.
+_LEANING = 10
 LEAST_RANDOM = 16
 #: The log-likelihood ratio from which a string counts as random: odds of a million to one, and more.
 LEAST_RATIO = 20.0
@@ -74,14 +77,25 @@ def _pairs(words: DataFrame) -> DataFrame:
     return words.select("label", F.explode(code).alias("pair")).groupBy("pair").agg(F.sum("label").alias("random"), F.sum(1 - F.col("label")).alias("ordinary"))
 
 
+def _chances(counts: dict[int, int]) -> list[float]:
+    """Chance of each character after each. Rare first characters lean on how frequent the second is anywhere."""
+    first, second = [0] * _CODES, [0] * _CODES
+    for pair, n in counts.items():
+        first[pair // _CODES] += n
+        second[pair % _CODES] += n
+    anywhere = [(n + 1) / (sum(second) + _ALPHABET_SIZE) for n in second]
+    return [(counts.get(a * _CODES + b, 0) + _LEANING * anywhere[b]) / (first[a] + _LEANING) for a in range(_CODES) for b in range(_CODES)]
+
+
 def train(documents: DataFrame) -> Column:
     """Log-likelihood ratios of random to ordinary for each pair of characters, as a constant array.
 
-    Learns from at most TRAINING_DOCUMENTS of ``documents`` (doc_id, text). Every
-    pair counts once more than seen, so without samples all ratios are 0.
+    Learns from at most TRAINING_DOCUMENTS of ``documents`` (doc_id, text).
+    Without samples all ratios are 0.
     """
     chosen = documents.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    texts = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    # Written first, or Spark would search all texts for samples before it picks the chosen ones.
+    texts = checkpointed(documents.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     rest = F.col("text")
     for pattern in PATTERNS:
         rest = F.regexp_replace(rest, pattern.regex, " ")
@@ -89,14 +103,12 @@ def train(documents: DataFrame) -> Column:
     long_words = F.regexp_extract_all(rest, F.lit(f"(?<![{_ALPHABET}])[{_ALPHABET}]{{{_LEAST_TRAINED},}}"), 0)
     samples = texts.select(values.alias("values"), long_words.alias("words"))
     labelled = [samples.select(F.explode(name).alias("word"), F.lit(int(name == "values")).alias("label")) for name in ("values", "words")]
-    pairs = _pairs(labelled[0].union(labelled[1]).select(F.regexp_replace("word", f"[^{_ALPHABET}]", "").alias("word"), "label").where("word != ''"))
-    before = F.floor(F.col("pair") / _CODES)
-    totals = pairs.groupBy(before.alias("before")).agg(F.sum("random").alias("all_random"), F.sum("ordinary").alias("all_ordinary"))
-    share = {x: (F.col(x) + 1) / (F.col(f"all_{x}") + _ALPHABET_SIZE) for x in ("random", "ordinary")}
-    ratios = pairs.withColumn("before", before).join(totals, "before").select("pair", F.log(share["random"] / share["ordinary"]).alias("ratio"))
-    table = [0.0] * _CODES**2
-    for row in ratios.collect():  # at most one row for each pair of characters
-        table[row["pair"]] = round(row["ratio"], 4)
+    words = labelled[0].union(labelled[1]).select(F.regexp_replace("word", f"[^{_ALPHABET}]", "").alias("word"), "label").where("word != ''")
+    # Identifiers recur. A word seen once could itself be a secret that no pattern knows.
+    pairs = _pairs(words.groupBy("word", "label").count().where("label = 1 or count > 1"))
+    counts = {r["pair"]: (r["random"], r["ordinary"]) for r in pairs.collect()}  # at most one row for each pair of characters
+    random, ordinary = (_chances({pair: n[kind] for pair, n in counts.items()}) for kind in (0, 1))
+    table = [round(math.log(a / b), 4) for a, b in zip(random, ordinary, strict=True)]
     return F.split(F.lit(",".join(map(str, table))), ",").cast("array<double>")
 
 
