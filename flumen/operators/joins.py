@@ -23,6 +23,7 @@ def join_small(
     max_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when its size is proven small."""
-    if small.limit(max_rows + 1).count() <= max_rows:
+    small = small.persist()  # counted here and joined later, but computed once
+    if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on=on, how=how)

@@ -91,30 +91,19 @@ def with_running_max_before(
     )
 
 
-def ordered_index(df: DataFrame, order: list[Column], alias: str = "index", slices: int | None = None) -> DataFrame:
-    """Add ``alias``: the 0-based position of each row in the global ``order``.
+def with_dense_number(df: DataFrame, group: list[str], bucket: Column, order: list[Column], alias: str) -> DataFrame:
+    """Add ``alias``: numbers from 0 without gaps inside each ``group``, by bucket, then by ``order``.
 
-    Rows are range-partitioned on the order, numbered inside each range, and
-    shifted by the row counts of all earlier ranges (a small per-range table),
-    so no task ever sorts the whole input. ``order`` must be a total order.
+    ``bucket`` is computed from a row's own values, so a row is in the same one
+    however Spark deals the rows out. Rows are numbered inside a bucket and
+    shifted by the sizes of all earlier ones, so no task sorts a whole group.
+    ``order`` must be total inside a bucket, and groups and buckets not null.
     """
-    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("__range", F.spark_partition_id())
-    local = ranged.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__range").orderBy(*order)) - 1
-    )
-    sizes = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__size"))
-    before = sizes.select(
-        "__range",
-        F.coalesce(
-            F.sum("__size").over(
-                Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("__base"),
-    )
-    # Exactly ``n`` rows, one per range: a size fixed by the caller, safe to broadcast.
-    joined = local.join(F.broadcast(before), on=["__range"])
-    return joined.withColumn(alias, (F.col("__base") + F.col("__local")).cast("long")).drop(
-        "__range", "__local", "__base"
-    )
+    b = "__bucket"
+    rows = df.withColumn(b, bucket)
+    inside = rows.withColumn("__inside", F.row_number().over(Window.partitionBy(*group, b).orderBy(*order)) - 1)
+    sizes = rows.groupBy(*group, b).agg(F.count(F.lit(1)).alias("__size"))
+    earlier = Window.partitionBy(*group).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(*group, b, F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__before"))
+    joined = inside.join(before, on=[*group, b])
+    return joined.withColumn(alias, (F.col("__before") + F.col("__inside")).cast("long")).drop(b, "__inside", "__before")

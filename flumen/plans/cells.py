@@ -126,6 +126,21 @@ def keyed_pairs_to_cells(spark: SparkSession, base_dir: str, job: str = "kv-bulk
     return table.current().select(*CELL, "value")
 
 
+def cell_handler(table: CellTable, shape, ranges_path: str):
+    """Per batch: puts into ``table``, made of records by ``shape``, and the offsets read. Runs on a replay or on a live stream."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        records = distinct_records(batch).persist()
+        try:
+            table.put(shape(records), batch_id)
+            ranges = offset_ranges(records.withColumn("batch_id", F.lit(batch_id).cast("long")))
+            write_batch(ranges.drop("batch_id"), ranges_path, batch_id)
+        finally:
+            records.unpersist()
+
+    return handle
+
+
 def _topic_to_table(spark: SparkSession, base_dir: str, job: str, shape, work: str | None) -> DataFrame:
     s = job_settings(spark, base_dir, job)
     work = work or scratch_dir(spark, job)
@@ -134,13 +149,8 @@ def _topic_to_table(spark: SparkSession, base_dir: str, job: str, shape, work: s
     table = CellTable(spark, os.path.join(output, "store"), s.target_table)
     table.ensure()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        records = distinct_records(batch)
-        table.put(shape(records, s), batch_id)
-        ranges = offset_ranges(records.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        write_batch(ranges.drop("batch_id"), os.path.join(output, "ranges"), batch_id)
-
-    CappedReplay(spark, read_records(spark, base_dir, s.topics), checkpoint, cap=s.cap).run(handle)
+    handler = cell_handler(table, lambda records: shape(records, s), os.path.join(output, "ranges"))
+    CappedReplay(spark, read_records(spark, base_dir, s.topics), checkpoint, cap=s.cap).run(handler)
     return table.current().select(*CELL, "value")
 
 

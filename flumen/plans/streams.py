@@ -22,7 +22,8 @@ from flumen.sinks import text as txt
 from flumen.sinks.tables import read_batches, write_batch
 from flumen.sinks.topic import append_to_log, spread_partition
 from flumen.sources.files import file_line_rows, read_files, visible_files
-from flumen.sources.topics import distinct_records, log_stream, read_records
+from flumen.sources.tables import FILE_SCHEMA
+from flumen.sources.topics import distinct_records, read_records
 from flumen.streaming import wordcount as wc
 from flumen.streaming.checkpoint import bind_output
 from flumen.streaming.replay import CappedReplay, InjectedFailure
@@ -31,8 +32,6 @@ WORD_COUNT_JOB = "wc-topic"
 ARCHIVE_JOB = "archive-logs"
 DEFAULT_CAP = 2_000  # 1,000 records per second per partition x 2-second batches
 ARCHIVE_DAY = "2026-03-03"
-# Capped batches a job that is behind may run in one Spark job (each still its own batch).
-CATCH_UP = 16
 
 
 def _work(spark: SparkSession, job: str, work: str | None) -> tuple[str, str]:
@@ -57,7 +56,7 @@ def topic_word_count(spark: SparkSession, base_dir: str, job: str = WORD_COUNT_J
         group_id=s.group_id,
         commits_path=os.path.join(output, "group_commits"),
     )
-    replay.run(wc.word_count_handler(spark, output), catch_up=CATCH_UP)
+    replay.run(wc.word_count_handler(spark, output))
     return wc.read_counts(spark, output)
 
 
@@ -83,7 +82,7 @@ def multi_output(spark: SparkSession, base_dir: str, topics=("word-feed",), cap:
     """Word counts and offset ranges from one read of each batch, summarized per batch."""
     output, checkpoint = _work(spark, "multi-output", work)
     replay = CappedReplay(spark, read_records(spark, base_dir, topics), checkpoint, cap=cap)
-    replay.run(wc.word_count_handler(spark, output), catch_up=CATCH_UP)
+    replay.run(wc.word_count_handler(spark, output))
     ranges = wc.read_ranges(spark, output).groupBy("batch_id").agg(
         F.sum("n").cast("long").alias("records"), F.count(F.lit(1)).alias("partitions")
     )
@@ -121,22 +120,21 @@ def running_word_totals(spark: SparkSession, base_dir: str, topics=("word-feed",
     """Running count of each word across capped batches, kept as state between batches."""
     output, checkpoint = _work(spark, "running-totals", work)
     CappedReplay(spark, read_records(spark, base_dir, topics), checkpoint, cap=cap).run(
-        wc.running_totals_handler(spark, output), catch_up=CATCH_UP
+        wc.running_totals_handler(spark, output)
     )
     return wc.read_totals(spark, output)
 
 
 def event_time_word_counts(spark: SparkSession, base_dir: str, topics=("word-feed",), work: str | None = None) -> DataFrame:
-    """Word counts per UTC hour of record time from a stream, late records included."""
+    """Word counts per UTC hour of record time, late records included, kept up to date by every run."""
     output, checkpoint = _work(spark, "event-time-words", work)
-    stream = log_stream(spark, base_dir, file_glob="topic_records.parquet").where(
-        F.col("topic").isin(list(topics))
-    )
-    wc.event_time_word_counts(spark, stream, output, checkpoint, window="1 hour")
+    CappedReplay(spark, read_records(spark, base_dir, topics), checkpoint).run(wc.window_count_handler(output))
     return wc.read_window_counts(spark, output)
 
 
-def _archive_handler(root: str):
+def archive_handler(root: str):
+    """Per batch: message values as text lines in day and hour folders. Runs on a replay or on a live stream."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = distinct_records(wc.tag_batch(batch, batch_id), columns=["timestamp", "value", "batch_id"])
         values = tagged.select("batch_id", "timestamp", decoded("value").alias("value"))
@@ -149,7 +147,7 @@ def write_topic_archive(spark: SparkSession, base_dir: str, job: str, root: str,
     """Archive the job's topics under ``root`` in capped, checkpointed batches."""
     s = job_settings(spark, base_dir, job)
     replay = CappedReplay(spark, read_records(spark, base_dir, s.topics), checkpoint, cap=s.cap)
-    replay.run(_archive_handler(root), catch_up=CATCH_UP)
+    replay.run(archive_handler(root))
 
 
 def topic_to_archive(spark: SparkSession, base_dir: str, job: str = ARCHIVE_JOB, work: str | None = None) -> DataFrame:
@@ -159,6 +157,17 @@ def topic_to_archive(spark: SparkSession, base_dir: str, job: str = ARCHIVE_JOB,
     return txt.read_archive(spark, output)
 
 
+def directory_word_count(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """Word counts of landed files per 2-second window of arrival, from a stream that follows the table of files."""
+    output, checkpoint = _work(spark, "directory-words", work)
+    # A pattern, as a stream takes folders only and the table can be a single file.
+    table = f"{base_dir.rstrip('/')}/landed_files.parque[t]"
+    files = spark.readStream.schema(FILE_SCHEMA).option("maxFileAge", "36500d").parquet(table)
+    lines = file_line_rows(visible_files(files), "modificationTime").withColumnRenamed("line", "value")
+    wc.directory_word_count(spark, lines, output, checkpoint)
+    return wc.read_directory_counts(spark, output)
+
+
 def archive_day_read(spark: SparkSession, base_dir: str, day: str = ARCHIVE_DAY, job: str = ARCHIVE_JOB, work: str | None = None) -> DataFrame:
     """Lines of one day of the archive; only that day's folders are read."""
     output, checkpoint = _work(spark, job, work)
@@ -276,3 +285,12 @@ WITH f AS (SELECT modificationTime, {q.utf8_repair('content')} AS txt FROM lande
 l AS (SELECT modificationTime, unnest({q.file_lines('txt')}) AS line FROM f)
 SELECT {q.day_label('modificationTime')} AS day, {q.hour_label('modificationTime')} AS hour, line FROM l
 """
+
+DIRECTORY_WORD_COUNT_SQL = f"""
+WITH f AS (SELECT {q.truncate('modificationTime', 2_000_000)} AS batch_time,
+                  {q.utf8_repair('content')} AS txt
+           FROM landed_files WHERE NOT starts_with(string_split(path, '/')[-1], '.')),
+l AS (SELECT batch_time, unnest({q.file_lines('txt')}) AS line FROM f),
+w AS (SELECT batch_time, unnest({q.tokens('line')}) AS word FROM l)
+SELECT batch_time, word, count(*) AS n FROM w GROUP BY batch_time, word
+"""

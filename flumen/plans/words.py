@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flumen.functions.text import decoded, file_lines
-from flumen.operators.sequence import ordered_index
+from flumen.operators.sequence import with_dense_number
 from flumen.operators.words import approx_top_words as approx_top_op
 from flumen.operators.words import count_words, top_words as top_words_op, word_rows
 from flumen.plans import sqltext as q
@@ -66,7 +66,7 @@ def file_arrival_batches(spark: SparkSession, base_dir: str) -> DataFrame:
         "modificationTime",
         F.size(file_lines(decoded("content"))).cast("long").alias("lines"),
     )
-    numbered = ordered_index(files, [F.col("modificationTime"), F.col("path")], alias="batch_id")
+    numbered = with_dense_number(files, [], F.date_trunc("hour", "modificationTime"), [F.col("modificationTime"), F.col("path")], "batch_id")
     return numbered.select("path", "batch_id", "lines")
 
 

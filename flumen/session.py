@@ -2,13 +2,12 @@
 
 Jobs that write intermediate output or keep streaming progress need a folder
 every executor can reach. That folder is the cluster's ``spark.checkpoint.dir``;
-only when it is unset (local runs and tests) a fresh local folder is made.
+only when it is unset (local runs) a new folder is made in the home folder.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,12 +43,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
     ``spark.checkpoint.dir`` is read from the session. Only when neither it nor
-    the context's checkpoint folder is set (a local run), a local folder is
-    made and registered with the context.
+    the context's checkpoint folder is set (a local run), a new folder
+    in the home folder of the default file system is made and registered with
+    the context.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="flumen-")
+        jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+        home = jvm.org.apache.hadoop.fs.FileSystem.get(conf).getHomeDirectory().toString()
+        root = f"{home}/flumen-{uuid.uuid4().hex[:12]}"
         spark.sparkContext.setCheckpointDir(root)
     return root
 

@@ -3,8 +3,9 @@
 Every put is kept as a stored version under ``<root>/<table>/batch_id=<k>``.
 A batch is written with dynamic partition overwrite, so replaying it replaces
 its own versions and changes nothing else. Readers reduce the versions of each
-cell to the newest one: greatest version time, then the later batch, then the
-greatest write sequence (partition, offset), then the greatest value bytes.
+cell to the newest one by write sequence (partition, offset), so clocks and
+replayed batches don't matter. Versions stored without a sequence are older than
+every put; among them the greatest version time wins, then the value bytes.
 
 Existing versions kept elsewhere (for example an exported store) can be passed
 as ``base``; they are read in place, never copied.
@@ -151,7 +152,7 @@ class CellTable:
             versions = versions.where(F.col("version") <= F.lit(as_of).cast("timestamp"))
         if prefix is not None:
             versions = versions.where(F.col("row_key").startswith(prefix))
-        order = F.struct("version", "batch_id", "seq_partition", "seq_offset", "value")
+        order = F.struct("seq_partition", "seq_offset", "version", "value")
         return current_cells(versions, order=order)
 
     def scan(self, as_of: str | None = None, prefix: str | None = None) -> DataFrame:

@@ -77,6 +77,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)]
 
 
+def set_modified(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's modification time."""
+    fs, p = _fs_and_path(spark, path)
+    fs.setTimes(p, int(millis), -1)
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     fs.mkdirs(p)

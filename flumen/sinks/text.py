@@ -91,18 +91,37 @@ def write_archive(labelled: DataFrame, root: str, batch_id: int) -> None:
     )
 
 
-def archive_location(spark: SparkSession, root: str) -> str:
-    """The folder readers should use: the generation named by the root's pointer file."""
+def _compacted(spark: SparkSession, root: str) -> tuple[str | None, int]:
+    """The compacted generation's name and the last batch folded into it."""
     pointer = os.path.join(root, CURRENT_POINTER)
-    name = fs.read_text(spark, pointer) if fs.exists(spark, pointer) else LIVE_GENERATION
-    return os.path.join(root, name.strip())
+    if not fs.exists(spark, pointer):
+        return None, -1
+    name, last = fs.read_text(spark, pointer).split()
+    return name, int(last)
+
+
+def archive_location(spark: SparkSession, root: str) -> str:
+    """The folder that holds the compacted part of the archive, or all of it before the first compaction."""
+    return os.path.join(root, _compacted(spark, root)[0] or LIVE_GENERATION)
+
+
+def _archive_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Compacted lines and those of later batches: value, day, hour, batch_id (null once compacted) and file."""
+    columns = ["value", "day", "hour", "batch_id", F.col("_metadata.file_path").alias("file")]
+    name, last = _compacted(spark, root)
+    live = os.path.join(root, LIVE_GENERATION)
+    parts = []
+    if name is None or fs.exists(spark, live):
+        parts.append(spark.read.schema(ARCHIVE_SCHEMA).text(live).select(*columns).where(F.col("batch_id") > last))
+    if name is not None:
+        old = spark.read.schema(StructType(ARCHIVE_SCHEMA.fields[:3])).text(os.path.join(root, name))
+        parts.append(old.select("value", "day", "hour", F.lit(None).cast("long").alias("batch_id"), columns[-1]))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def read_archive(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """Archived lines with their ``day`` and ``hour``; a ``day`` reads only that day's folders."""
-    location = archive_location(spark, root)
-    schema = ARCHIVE_SCHEMA if location.endswith(LIVE_GENERATION) else StructType(ARCHIVE_SCHEMA.fields[:3])
-    lines = spark.read.schema(schema).text(location)
+    lines = _archive_lines(spark, root)
     if day is not None:
         lines = lines.where(F.col("day") == day)
     return lines.select("day", "hour", F.col("value").alias("line"))
@@ -111,31 +130,28 @@ def read_archive(spark: SparkSession, root: str, day: str | None = None) -> Data
 def compact_archive(spark: SparkSession, root: str) -> str:
     """Rewrite every hour of the archive into a single file and switch readers over.
 
-    The compacted copy is written to a new generation folder. Only after it is
-    complete does the root's pointer file move to it (an atomic rename), so a
-    reader sees either the old files or the new ones, never both or neither.
-    Returns the new generation folder.
+    The copy goes to a new generation folder. Only when it is complete does the
+    root's pointer file name it, together with the last batch it holds (an atomic
+    rename). Readers add all later batches, so lines are never missing or
+    doubled, also while batches arrive. Returns the new generation folder.
     """
-    source = read_archive(spark, root)
+    lines = _archive_lines(spark, root)
+    last = lines.agg(F.max("batch_id")).first()[0]
+    last = _compacted(spark, root)[1] if last is None else last
     generation = f"compacted-{uuid.uuid4().hex[:12]}"
     target = os.path.join(root, generation)
     (
-        source.select(F.col("line").alias("value"), "day", "hour")
+        lines.where(F.col("batch_id").isNull() | (F.col("batch_id") <= last))
+        .select("value", "day", "hour")
         .repartition("day", "hour")
         .write.mode("errorifexists")
         .partitionBy("day", "hour")
         .text(target)
     )
-    fs.write_text_atomic(spark, os.path.join(root, CURRENT_POINTER), generation)
+    fs.write_text_atomic(spark, os.path.join(root, CURRENT_POINTER), f"{generation} {last}")
     return target
 
 
 def archive_file_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Per hour folder of the current archive generation: number of files and of lines."""
-    location = archive_location(spark, root)
-    schema = StructType(ARCHIVE_SCHEMA.fields[:3])
-    lines = spark.read.schema(schema).text(location)
-    return lines.groupBy("day", "hour").agg(
-        F.count_distinct(F.col("_metadata.file_path")).alias("files"),
-        F.count(F.lit(1)).alias("lines"),
-    )
+    """Number of files and of lines in each hour of the archive."""
+    return _archive_lines(spark, root).groupBy("day", "hour").agg(F.count_distinct("file").alias("files"), F.count(F.lit(1)).alias("lines"))

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from flumen.functions.keys import seeded_long
 from flumen.operators.joins import join_small
-from flumen.operators.sequence import ordered_index
+from flumen.operators.sequence import with_dense_number
 from flumen.sources.tables import RECORD_SCHEMA
 from flumen.sinks import fs
 
+# Buckets of messages in each partition, numbered by different tasks.
+MESSAGE_BUCKETS = 1024
 LOG_TIMESTAMP_TYPE = 1  # offsets and times assigned on append, as log-append time
 
 
@@ -51,14 +53,13 @@ def append_to_log(
     """Append unkeyed ``messages`` (columns ``partition``, ``value`` and the ``order`` keys) to a topic log.
 
     Offsets of each partition continue from the log's current end without gaps;
-    ``order`` fixes the order of messages inside a partition. Numbering uses a
-    range-partitioned index, so no task sees a whole partition. Returns the
+    the ``order`` keys tell messages apart and put them into buckets that are
+    numbered on their own, so no task sees a whole partition. Returns the
     appended records.
     """
     existing_end = _log_ends(spark, log_dir, topic)
-    indexed = ordered_index(messages, [F.col("partition"), *order], alias="__idx")
-    firsts = indexed.groupBy("partition").agg(F.min("__idx").alias("__first"))
-    numbered = join_small(indexed, firsts, on=["partition"])
+    bucket = F.pmod(F.xxhash64(*order), F.lit(MESSAGE_BUCKETS))
+    numbered = with_dense_number(messages, ["partition"], bucket, order, "__idx")
     if existing_end is not None:
         numbered = join_small(numbered, existing_end, on=["partition"], how="left")
         base = F.coalesce(F.col("__end"), F.lit(0).cast("long"))
@@ -69,7 +70,7 @@ def append_to_log(
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         F.col("partition").cast("int").alias("partition"),
-        (base + F.col("__idx") - F.col("__first")).cast("long").alias("offset"),
+        (base + F.col("__idx")).cast("long").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(LOG_TIMESTAMP_TYPE).alias("timestampType"),
     )

@@ -1,67 +1,42 @@
 """Capped, checkpointed replay of a stored topic backlog.
 
-A live job reads Kafka through Structured Streaming, where the source caps
-each micro-batch and the query checkpoint tracks offsets. A backlog kept as a
-table (a topic export, or records restored after an outage) has no broker to
-cap batches, so this reader plays that role: batch k of each topic partition
-is the offset range ``[first + k * cap, first + (k + 1) * cap)``, where
-``first`` is the partition's least offset when the job first started.
-
-Progress lives in a checkpoint folder, like a streaming query's:
-
-- ``log/``: the backlog laid out as segments, ``topic=<t>/partition=<p>`` folders
-  sorted by offset, written once when a drain takes more than two runs (and
-  extended when the backlog grows), so a batch reads only its own folders and
-  offset row groups instead of the whole backlog;
-- ``starts.json``: each partition's first offset, fixed at the first run;
-- ``offsets/<k>``: the ranges of batch k, written before the batch runs;
-- ``commits/<k>``: written after the batch's outputs are complete.
-
-On restart the reader continues after the last committed batch. A batch that
-was started but not committed runs again with the same ranges, so handlers that
-overwrite their own batch (see ``flumen.sinks.tables.write_batch``) produce
-every batch exactly once. Handlers have the ``foreachBatch`` signature
-``handler(batch_df, batch_id)``, so the same handler also runs on a live
-Kafka stream.
-
-The per-partition offsets are held on the driver, one entry per topic
-partition, as a Kafka consumer holds them; the records never are.
+A live job reads Kafka through Structured Streaming, where the source caps each
+micro-batch. A backlog kept as a table has no broker to cap batches, so this
+reader plans them: one small file per batch says which offsets of each topic
+partition it holds. Structured Streaming follows the folder of plans, one file
+per micro-batch, and its checkpoint keeps track of what is done. A batch that
+was interrupted runs again with the same offsets, so handlers that overwrite
+their own batch (see ``flumen.sinks.tables.write_batch``) produce every batch
+exactly once.
+
+A new plan starts where the last one ended and goes to the log's end at that
+time. Records that arrive later, new partitions included, are in the next plan.
 """
 
 from __future__ import annotations
 
 import datetime
-import inspect
 import json
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flumen.sinks import fs
 
 Handler = Callable[[DataFrame, int], None]
 
-# Up to this many partitions a batch is one predicate (which also prunes folders
-# and row groups); beyond it, a broadcast join with the batch's range table.
-PREDICATE_PARTITIONS = 256
+PLAN_SCHEMA = "batch_id long, topic string, partition int, from_offset long, until_offset long"
 
 
 class InjectedFailure(RuntimeError):
     """Raised on purpose after a batch is written, to exercise a restart."""
 
 
-def _takes_first_batch(handler: Handler) -> bool:
-    """Whether a handler wants the first batch id of a catch-up group (keyword ``first_batch``)."""
-    try:
-        return "first_batch" in inspect.signature(handler).parameters
-    except (TypeError, ValueError):
-        return False
-
-
 class CappedReplay:
-    """Reads a stored topic log in capped batches with a checkpoint."""
+    """Reads a stored topic log in batches of at most ``cap`` offsets per partition, or all at once without a cap."""
 
     def __init__(
         self,
@@ -69,285 +44,119 @@ class CappedReplay:
         records: DataFrame,
         checkpoint_dir: str,
         cap: int | None = None,
-        segments: bool | str = "auto",
         group_id: str | None = None,
         commits_path: str | None = None,
     ):
         self.spark = spark
         self.records = records
-        self.checkpoint_dir = checkpoint_dir
+        self.plans = os.path.join(checkpoint_dir, "plans")
+        self.progress = os.path.join(checkpoint_dir, "stream")
         self.cap = cap
-        self.segments = segments
         self.group_id = group_id
         self.commits_path = commits_path
-        self._bounds: dict[tuple[str, int], tuple[int, int]] | None = None
-        self._source: DataFrame | None = None
-        self._starts: dict[tuple[str, int], int] | None = None
-        self._planned_runs = 0
-
-    # -- checkpoint -------------------------------------------------------
-    def _path(self, *parts: str) -> str:
-        return os.path.join(self.checkpoint_dir, *parts)
-
-    def starts(self) -> dict[tuple[str, int], int]:
-        """Each partition's first offset, fixed when the job first sees the partition."""
-        if self._starts is not None:
-            return self._starts
-        path = self._path("starts.json")
-        known = {}
-        if fs.exists(self.spark, path):
-            known = {(t, p): o for t, p, o in json.loads(fs.read_text(self.spark, path))}
-        bounds = self._log_bounds()
-        if not known or any(k not in known for k in bounds):
-            for k, (first, _) in bounds.items():
-                known.setdefault(k, first)
-            fs.mkdirs(self.spark, self.checkpoint_dir)
-            entries = [[t, p, o] for (t, p), o in sorted(known.items())]
-            fs.write_text_atomic(self.spark, path, json.dumps(entries))
-        self._starts = known
-        return known
-
-    def latest(self) -> dict[tuple[str, int], int]:
-        """Each partition's last offset in the log now, like a consumer's end-offset lookup."""
-        return {k: last for k, (_, last) in self._log_bounds().items()}
-
-    def _log_bounds(self) -> dict[tuple[str, int], tuple[int, int]]:
-        # One pass over the offsets; one row per topic partition, held on the driver.
-        if self._bounds is None:
-            rows = (
-                self.records.groupBy("topic", "partition")
-                .agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
-                .collect()
-            )
-            self._bounds = {(r["topic"], r["partition"]): (r["first"], r["last"]) for r in rows}
-        return self._bounds
-
-    def _segments(self) -> DataFrame:
-        """The backlog as offset-sorted segments per topic partition, kept in the checkpoint."""
-        path = self._path("log")
-        marks_path = self._path("log_ends.json")
-        stored = {}
-        if fs.exists(self.spark, marks_path):
-            stored = {(t, p): o for t, p, o in json.loads(fs.read_text(self.spark, marks_path))}
-        bounds = self._log_bounds()
-        grown = {k: v for k, v in bounds.items() if stored.get(k, -1) < v[1]}
-        if grown:
-            if stored:
-                # Only the offsets past what the segments already hold are appended.
-                held = self.spark.createDataFrame(
-                    [(t, p, o) for (t, p), o in stored.items()], "topic string, partition int, __held long"
-                )
-                fresh = (
-                    self.records.join(F.broadcast(held), on=["topic", "partition"], how="left")
-                    .where(F.col("__held").isNull() | (F.col("offset") > F.col("__held")))
-                    .select(*self.records.columns)
-                )
-            else:
-                fresh = self.records
-            (
-                fresh.repartitionByRange("topic", "partition", "offset")
-                .sortWithinPartitions("topic", "partition", "offset")
-                .write.mode("append")
-                .partitionBy("topic", "partition")
-                .parquet(path)
-            )
-            merged = {**stored, **{k: v[1] for k, v in grown.items()}}
-            entries = [[t, p, o] for (t, p), o in sorted(merged.items())]
-            fs.write_text_atomic(self.spark, marks_path, json.dumps(entries))
-        return self.spark.read.schema(self.records.schema).parquet(path)
-
-    def source(self) -> DataFrame:
-        """Where batches are read from: the segments, or the records as given.
-
-        An uncapped job reads everything in one batch, so it reads the records
-        directly and needs no segments. With ``segments="auto"`` the copy is
-        made only when the drain takes more than two runs; for fewer runs,
-        scanning the records each run costs less than copying them once.
-        """
-        wanted = self.segments is True or (self.segments == "auto" and self._planned_runs > 2)
-        if not wanted or self.cap is None:
-            return self.records
-        if self._source is None:
-            self._source = self._segments()
-        return self._source
-
-    def batches_to_drain(self) -> int:
-        """Number of capped batches up to the log's current end."""
-        if self.cap is None:
-            return 1 if self.latest() else 0
-        starts = self.starts()
-        return max(
-            ((last - starts[k]) // self.cap + 1 for k, last in self.latest().items()),
-            default=0,
-        )
-
-    def last_committed(self) -> int:
-        """Id of the last batch whose outputs are complete, or -1."""
-        ids = [int(n) for n in fs.list_names(self.spark, self._path("commits")) if n.isdigit()]
-        return max(ids, default=-1)
 
-    def _commit(self, batch_id: int) -> None:
-        if self.group_id is not None and self.commits_path is not None:
-            self._commit_group_offsets(batch_id)
-        fs.write_text(self.spark, self._path("commits", str(batch_id)), "")
-
-    def _commit_group_offsets(self, batch_id: int) -> None:
-        """Record the batch's end offsets for the consumer group, one JSON line per partition.
-
-        Each line says where the group resumes: the offset after the batch's
-        range, capped at one past the partition's last offset. Like a broker
-        offset commit, this is a few rows of metadata, written by the driver
-        as ``<commits_path>/batch-<id>.json`` (read with ``spark.read.json``).
-        """
-        latest = self.latest()
-        now = datetime.datetime.now(datetime.timezone.utc).isoformat()
-        lines = []
-        for topic, partition, lo, hi in self.ranges(batch_id):
-            end = latest.get((topic, partition))
-            if end is None:
-                continue
-            nxt = end + 1 if hi is None else min(hi, end + 1)
-            row = {
-                "group_id": self.group_id,
-                "topic": topic,
-                "partition": partition,
-                "committed_offset": int(nxt),
-                "commit_time": now,
-                "metadata": f"batch={batch_id}",
-            }
-            lines.append(json.dumps(row))
-        fs.mkdirs(self.spark, self.commits_path)
-        target = os.path.join(self.commits_path, f"batch-{batch_id}.json")
-        fs.write_text_atomic(self.spark, target, "\n".join(lines) + "\n")
-
-    # -- batches ----------------------------------------------------------
-    def ranges(self, batch_id: int) -> list[tuple[str, int, int | None, int | None]]:
-        """``(topic, partition, from, until)`` of batch ``batch_id``; None means unbounded."""
-        out = []
-        for (topic, partition), first in sorted(self.starts().items()):
-            if self.cap is None:
-                lo, hi = (None, None) if batch_id == 0 else (0, 0)
-            else:
-                lo = first + batch_id * self.cap
-                hi = lo + self.cap
-            out.append((topic, partition, lo, hi))
-        return out
-
-    def batch(self, batch_id: int) -> DataFrame:
-        """Records of batch ``batch_id`` (copies included, as delivered)."""
-        source = self.source()
-        if self.cap is None:
-            return source if batch_id == 0 else source.where(F.lit(False))
-        ranges = self.ranges(batch_id)
-        if len(ranges) > PREDICATE_PARTITIONS:
-            # One row per topic partition, counted here on the driver: a known size.
-            table = self.spark.createDataFrame(
-                ranges, "topic string, partition int, __lo long, __hi long"
-            )
-            topics = sorted({r[0] for r in ranges})
-            joined = source.where(F.col("topic").isin(topics)).join(
-                F.broadcast(table), on=["topic", "partition"]
-            )
-            inside = (F.col("offset") >= F.col("__lo")) & (F.col("offset") < F.col("__hi"))
-            return joined.where(inside).select(*source.columns)
-        cond = F.lit(False)
-        for topic, partition, lo, hi in ranges:
-            cond = cond | (
-                (F.col("topic") == topic)
-                & (F.col("partition") == partition)
-                & (F.col("offset") >= lo)
-                & (F.col("offset") < hi)
-            )
-        return source.where(cond)
-
-    def batches(self, first: int, count: int) -> DataFrame:
-        """Records of batches ``first .. first + count - 1``, each tagged with its ``batch_id``.
-
-        The batch of a record follows from its offset and its partition's first
-        offset, taken from a table of one row per partition (held on the
-        driver, so its size is known before it is broadcast).
-        """
-        lo_ranges = self.ranges(first)
-        hi_ranges = self.ranges(first + count - 1)
-        table = self.spark.createDataFrame(
-            [
-                (t, p, self.starts()[(t, p)], lo, hi)
-                for (t, p, lo, _), (_, _, _, hi) in zip(lo_ranges, hi_ranges)
-            ],
-            "topic string, partition int, __first long, __lo long, __hi long",
+    def _planned(self) -> tuple[int, list[Row]]:
+        """The next batch's id, and where each partition's plans end: one row per partition."""
+        if not fs.list_names(self.spark, self.plans):
+            return 0, []
+        plans = self.spark.read.schema(PLAN_SCHEMA).json(self.plans)
+        ends = plans.groupBy("topic", "partition").agg(F.max("until_offset").alias("planned"), F.max("batch_id").alias("last")).collect()
+        return max(r["last"] for r in ends) + 1, ends
+
+    def plan(self, most: int | None = None) -> int:
+        """Plan what is new in the log, ``most`` batches at most. Returns how many were planned."""
+        batch_id, ends = self._planned()
+        planned = self.spark.createDataFrame([(r["topic"], r["partition"], r["planned"]) for r in ends], "topic string, partition int, planned long")
+        new = (
+            self.records.select("topic", "partition", "offset")
+            .join(F.broadcast(planned), ["topic", "partition"], "left")
+            .where("planned is null or offset >= planned")
+            .groupBy("topic", "partition")
+            .agg(F.min("offset").alias("first"), (F.max("offset") + 1).alias("end"))
+            .orderBy("topic", "partition")
+            .collect()
         )
-        source = self.source()
-        if len(lo_ranges) <= PREDICATE_PARTITIONS:
-            cond = F.lit(False)
-            for (topic, partition, lo, _), (_, _, _, hi) in zip(lo_ranges, hi_ranges):
-                cond = cond | (
-                    (F.col("topic") == topic)
-                    & (F.col("partition") == partition)
-                    & (F.col("offset") >= lo)
-                    & (F.col("offset") < hi)
-                )
-            source = source.where(cond)
-        joined = source.join(F.broadcast(table), on=["topic", "partition"])
-        inside = (F.col("offset") >= F.col("__lo")) & (F.col("offset") < F.col("__hi"))
-        batch = F.call_function("div", F.col("offset") - F.col("__first"), F.lit(int(self.cap)))
-        return joined.where(inside).select(*self.source().columns, batch.cast("long").alias("batch_id"))
-
-    def run_once(self, handler: Handler, fail_after_write: bool = False) -> int | None:
-        """Run the next batch; returns its id, or None when it reads nothing."""
-        batch_id = self.last_committed() + 1
-        self._planned_runs = max(0, self.batches_to_drain() - batch_id)
-        df = self.batch(batch_id)
-        if df.isEmpty():
-            return None
-        fs.write_text(
-            self.spark,
-            self._path("offsets", str(batch_id)),
-            json.dumps(self.ranges(batch_id)),
+        if not new:
+            return 0
+        fs.mkdirs(self.spark, self.plans)
+        step = self.cap or max(r["end"] - r["first"] for r in new)
+        count = max(-(-(r["end"] - r["first"]) // step) for r in new)
+        count = count if most is None else min(count, most)
+        for i in range(count):
+            lines = []
+            for r in new:
+                start = r["first"] + i * step
+                if start < r["end"]:
+                    until = min(start + step, r["end"])
+                    lines.append(json.dumps({"batch_id": batch_id + i, "topic": r["topic"], "partition": r["partition"], "from_offset": start, "until_offset": until}))
+            path = os.path.join(self.plans, f"batch-{batch_id + i:012d}.json")
+            fs.write_text_atomic(self.spark, path, "\n".join(lines) + "\n")
+            # The stream takes files in the order of their times.
+            fs.set_modified(self.spark, path, (batch_id + i + 1) * 1000)
+        return count
+
+    def batch(self, ranges: list[Row]) -> DataFrame:
+        """Records of a batch (copies included, as delivered), given its plan: one row per partition."""
+        table = self.spark.createDataFrame([tuple(r)[1:] for r in ranges], "topic string, partition int, from_offset long, until_offset long")
+        near = self.records.where(
+            F.col("topic").isin(sorted({r["topic"] for r in ranges}))
+            & F.col("offset").between(min(r["from_offset"] for r in ranges), max(r["until_offset"] for r in ranges) - 1)
         )
-        handler(df, batch_id)
-        if fail_after_write:
-            raise InjectedFailure(f"stopped after writing batch {batch_id}")
-        self._commit(batch_id)
-        return batch_id
-
-    def run(
-        self, handler: Handler, fail_after_batch: int | None = None, catch_up: int = 1
-    ) -> list[int]:
-        """Run every batch up to the log's current end; returns the ids run in this call.
-
-        A batch that falls into a gap of the offsets is empty; it still runs
-        and commits, as an empty micro-batch would.
+        inside = near.join(F.broadcast(table), ["topic", "partition"]).where("offset >= from_offset and offset < until_offset")
+        return inside.select(*self.records.columns)
 
-        ``catch_up`` > 1 lets a job that is several batches behind run up to
-        that many capped batches in one Spark job: the handler then gets rows
-        tagged with their ``batch_id`` and the id of the last batch of the
-        group (and the first, as ``first_batch=``, when it takes that
-        keyword), writes every batch to its own partition, and all of them are
-        committed once the group is written. Each batch keeps exactly its
-        capped offsets, so the output equals one batch at a time.
+    def run(self, handler: Handler, fail_after_batch: int | None = None, most: int | None = None) -> list[int]:
+        """Plan what is new and run every batch that is not done; returns the ids run in this call.
 
-        ``fail_after_batch`` stops the run with ``InjectedFailure`` right after
-        the outputs holding that batch are written and before they are committed.
+        A batch that falls into a gap of the offsets is empty; it still runs, as
+        an empty micro-batch would. ``fail_after_batch`` stops the run with
+        ``InjectedFailure`` right after that batch is written and before it is
+        committed.
         """
+        self.plan(most)
         done: list[int] = []
-        total = self.batches_to_drain()
-        batch_id = self.last_committed() + 1
-        step = max(1, int(catch_up))
-        self._planned_runs = -(-max(0, total - batch_id) // step)
-        while batch_id < total:
-            size = 1 if self.cap is None else max(1, min(int(catch_up), total - batch_id))
-            group = list(range(batch_id, batch_id + size))
-            df = self.batch(batch_id) if size == 1 else self.batches(batch_id, size)
-            for b in group:
-                fs.write_text(self.spark, self._path("offsets", str(b)), json.dumps(self.ranges(b)))
-            if _takes_first_batch(handler):
-                handler(df, group[-1], first_batch=group[0])
-            else:
-                handler(df, group[-1])
-            if fail_after_batch is not None and fail_after_batch in group:
-                raise InjectedFailure(f"stopped after writing batch {fail_after_batch}")
-            for b in group:
-                self._commit(b)
-            done.extend(group)
-            batch_id += size
+        failures: list[Exception] = []
+
+        def step(plan: DataFrame, _: int) -> None:
+            ranges = plan.collect()
+            if not ranges:
+                return
+            batch_id = ranges[0]["batch_id"]
+            try:
+                handler(self.batch(ranges), batch_id)
+                if batch_id == fail_after_batch:
+                    raise InjectedFailure(f"stopped after writing batch {batch_id}")
+                self._commit_group_offsets(batch_id, ranges)
+            except Exception as failure:
+                failures.append(failure)
+                raise
+            done.append(batch_id)
+
+        if not fs.list_names(self.spark, self.plans):
+            return done
+        plans = self.spark.readStream.schema(PLAN_SCHEMA).option("maxFilesPerTrigger", 1).option("maxFileAge", "36500d").json(self.plans)
+        query = plans.writeStream.foreachBatch(step).option("checkpointLocation", self.progress).trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as stopped:
+            raise (failures[0] if failures else stopped) from stopped
         return done
+
+    def run_once(self, handler: Handler) -> int | None:
+        """Run the next batch, starting at the next offsets present; returns its id, or None when nothing is new."""
+        return next(iter(self.run(handler, most=1)), None)
+
+    def _commit_group_offsets(self, batch_id: int, ranges: list[Row]) -> None:
+        """Record where the consumer group resumes: one JSON line per partition, like a broker's offset commit."""
+        if self.group_id is None or self.commits_path is None:
+            return
+        now = datetime.datetime.now(datetime.timezone.utc).isoformat()
+        lines = [
+            json.dumps({
+                "group_id": self.group_id, "topic": r["topic"], "partition": r["partition"], "committed_offset": r["until_offset"],
+                "commit_time": now, "metadata": f"batch={batch_id}",
+            })
+            for r in ranges
+        ]
+        fs.mkdirs(self.spark, self.commits_path)
+        fs.write_text_atomic(self.spark, os.path.join(self.commits_path, f"batch-{batch_id}.json"), "\n".join(lines) + "\n")

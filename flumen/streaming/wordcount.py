@@ -13,7 +13,7 @@ import os
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flumen.functions.keys import truncate_micros
@@ -21,7 +21,7 @@ from flumen.functions.text import decoded
 from flumen.operators.batches import offset_ranges
 from flumen.operators.words import count_words, top_per_group, word_rows
 from flumen.sinks import fs
-from flumen.sinks.tables import read_batch, run_together, write_batch, write_batches
+from flumen.sinks.tables import run_together, write_batch, write_batches
 from flumen.sources.topics import distinct_records
 from flumen.streaming.checkpoint import bind_output
 
@@ -110,50 +110,24 @@ def read_ranges(spark: SparkSession, output: str) -> DataFrame:
 def running_totals_handler(spark: SparkSession, output: str):
     """Per batch: each word of the batch with its total over all batches so far.
 
-    The totals are state, kept as a snapshot written after each run
-    (``state/batch_id=<k>``, k the run's last batch): the snapshot is the one
-    before plus the run's counts. A run of several batches (catch-up) gives
-    each batch the running sum within the run on top of the earlier snapshot;
-    that window holds at most one row per word and batch of the run. A restart
-    reads the snapshot before its first batch, so totals never count a batch
-    twice.
+    The totals are state, kept as a snapshot per batch (``state/batch_id=<k>``):
+    the snapshot of the batch before plus this batch's counts. A batch that runs
+    again starts from the same snapshot, so nothing counts twice. A missing
+    snapshot is an error, never an empty history.
     """
     state_path = os.path.join(output, "state")
 
-    def handle(batch: DataFrame, batch_id: int, first_batch: int | None = None) -> None:
-        first = batch_id if first_batch is None else first_batch
-        tagged = tag_batch(batch, batch_id)
-        values = distinct_records(tagged, columns=["value", "batch_id"])
-        counts = count_words(
-            word_rows(values.select("batch_id", decoded("value").alias("value")), "value", "batch_id"),
-            "batch_id",
-        )
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = batch_word_counts(batch)
         counts.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            previous = read_batch(spark, state_path, first - 1) if first > 0 else None
-            if previous is not None:
-                before = previous.select("word", F.col("total").alias("before"))
-            else:
-                before = spark.createDataFrame([], "word string, before long")
-            so_far = F.sum("n").over(
-                Window.partitionBy("word").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-            )
-            totals = counts.select("batch_id", "word", so_far.alias("run_total")).join(
-                before, on="word", how="left"
-            )
-            totals = totals.select(
-                "batch_id",
-                "word",
-                (F.coalesce("before", F.lit(0)) + F.col("run_total")).cast("long").alias("total"),
-            )
-            added = counts.groupBy("word").agg(F.sum("n").alias("n"))
-            snapshot = added.join(before, on="word", how="full_outer").select(
-                "word",
-                (F.coalesce("before", F.lit(0)) + F.coalesce("n", F.lit(0))).cast("long").alias("total"),
-            )
+            before = spark.createDataFrame([], "word string, total long")
+            if batch_id > 0:
+                before = spark.read.schema(before.schema).parquet(f"{state_path}/batch_id={batch_id - 1}")
+            total = (F.coalesce("total", F.lit(0)) + F.coalesce("n", F.lit(0))).cast("long").alias("total")
             run_together(
-                lambda: write_batch(snapshot, state_path, batch_id),
-                lambda: write_batches(totals, os.path.join(output, "totals")),
+                lambda: counts.join(before, "word", "full_outer").select("word", total).write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}"),
+                lambda: write_batch(counts.join(before, "word", "left").select("word", total), os.path.join(output, "totals"), batch_id),
             )
         finally:
             counts.unpersist()
@@ -213,52 +187,21 @@ def read_directory_counts(spark: SparkSession, output: str) -> DataFrame:
     return counts.groupBy("batch_time", "word").agg(F.sum("n").cast("long").alias("n"))
 
 
-def event_time_word_counts(
-    spark: SparkSession,
-    records: DataFrame,
-    output: str,
-    checkpoint: str,
-    window: str = "1 hour",
-    watermark: str | None = None,
-) -> None:
-    """Word counts per event-time window, updated as late records arrive.
-
-    ``records`` is a record stream. Copies are dropped by record key, then a
-    stateful aggregation keeps one count per (window, word) and emits every
-    count that changed in a micro-batch (update mode). Without ``watermark``
-    every late record still updates its window; with one, state older than the
-    watermark is dropped and later records for it are ignored.
-    """
-    bind_output(spark, output, checkpoint)
-    stream = records
-    if watermark is not None:
-        stream = stream.withWatermark("timestamp", watermark)
-    unique = stream.dropDuplicates(["topic", "partition", "offset"])
-    words = word_rows(
-        unique.select(F.window("timestamp", window).start.alias("window_start"), decoded("value").alias("value")),
-        "value",
-        "window_start",
-    )
-    counts = words.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("n"))
+def window_count_handler(output: str, window: str = "1 hour"):
+    """Per batch: word counts per window of record time. A late record adds to its window in the batch that brings it."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output, batch_id)
+        records = distinct_records(batch, columns=["timestamp", "value"])
+        stamped = records.select(F.window("timestamp", window).start.alias("window_start"), decoded("value").alias("value"))
+        write_batch(count_words(word_rows(stamped, "value", "window_start"), "window_start"), output, batch_id)
 
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    return handle
 
 
 def read_window_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The latest count of every (window, word): the stream's result so far."""
-    updates = _read_or_empty(spark, output, "window_start timestamp, word string, n long, batch_id long")
-    latest = updates.groupBy("window_start", "word").agg(F.max_by("n", "batch_id").alias("n"))
-    return latest.select("window_start", "word", F.col("n").cast("long").alias("n"))
+    """``window_start, word, n`` added up over all batches so far."""
+    counts = _read_or_empty(spark, output, "window_start timestamp, word string, n long, batch_id long")
+    return counts.groupBy("window_start", "word").agg(F.sum("n").cast("long").alias("n"))
 
 
 def running_totals_stream(

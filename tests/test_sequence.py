@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from flumen.operators.sequence import ordered_index, with_previous, with_running_max_before
+from flumen.operators.sequence import with_dense_number, with_previous, with_running_max_before
 
 
 def _rows(seed=3, groups=3, n=200):
@@ -55,10 +55,13 @@ def test_running_max_before_across_buckets(spark):
     assert got == want
 
 
-def test_ordered_index_is_dense_and_ordered(spark):
-    rng = random.Random(11)
-    rows = [(rng.randint(0, 50), f"k{i:04d}") for i in range(500)]
-    df = spark.createDataFrame(rows, "a int, b string")
-    got = ordered_index(df, [F.col("a"), F.col("b")], alias="i", slices=7).collect()
-    order = sorted(rows)
-    assert sorted((r.i, r.a, r.b) for r in got) == [(i, a, b) for i, (a, b) in enumerate(order)]
+def test_numbers_are_dense_in_large_inputs(spark, work):
+    """Several files and millions of rows, so that Spark deals the rows out anew for each use."""
+    rows = spark.range(0, 2_000_000, 1, 7).select(F.pmod(F.xxhash64("id"), F.lit(3)).cast("int").alias("g"), "id")
+    rows.write.parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
+    numbered = with_dense_number(rows, ["g"], F.floor(F.col("id") / 10_000), [F.col("id")], "n")
+    got = numbered.groupBy("g").agg(F.min("n"), F.max("n") + 1, F.count_distinct("n"), F.count("*"), F.corr("n", "id")).collect()
+    assert len(got) == 3
+    for _, least, end, distinct, count, order in got:
+        assert least == 0 and end == distinct == count and order > 0.999

@@ -90,3 +90,26 @@ def test_archive_buckets_by_utc_hour(spark, work):
     )
     one_day = txt.read_archive(spark, work, day="2024-01-01")
     assert [r.line for r in one_day.collect()] == ["a"]
+
+
+def test_archive_is_complete_between_compactions(spark, work):
+    rows = spark.createDataFrame([("a", dt.datetime(2026, 3, 1, 5, tzinfo=dt.timezone.utc))], "value string, timestamp timestamp")
+    for batch_id in range(4):
+        txt.write_archive(txt.archive_rows(rows), work, batch_id)
+        assert txt.read_archive(spark, work).count() == batch_id + 1
+        if batch_id % 2:
+            txt.compact_archive(spark, work)
+            txt.write_archive(txt.archive_rows(rows), work, batch_id)  # a batch that runs again
+            assert [tuple(r)[2:] for r in txt.archive_file_stats(spark, work).collect()] == [(1, batch_id + 1)]
+
+
+def test_write_order_decides_between_cells(spark, work):
+    from flumen.sinks.cells import CellTable
+
+    stored = spark.createDataFrame([("r", "f", "q", b"stored", dt.datetime(2031, 1, 1, tzinfo=dt.timezone.utc))], "row_key string, family string, qualifier string, value binary, version timestamp")
+    table = CellTable(spark, work, "t", base=stored)
+    table.ensure()
+    puts = {b: spark.createDataFrame([("r", "f", "q", f"put {b}", 0, b)], "row_key string, family string, qualifier string, value string, partition int, offset long") for b in (0, 1)}
+    for batch_id in (0, 1, 0):
+        table.put(puts[batch_id], batch_id)
+    assert [r["value"] for r in table.current().collect()] == ["put 1"]

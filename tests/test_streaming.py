@@ -61,15 +61,6 @@ def test_cap_counts_gaps(spark, work):
     assert CappedReplay(spark, records, ckpt, cap=2).run(lambda df, b: seen.append(b)) == []
 
 
-def test_drain_runs_stop_at_the_first_empty_run(spark, work):
-    records = _records(spark, [(0, "x"), (1, "y"), (5, "z")])
-    ckpt = os.path.join(work, "ckpt")
-    runs = []
-    while CappedReplay(spark, records, ckpt, cap=2).run_once(lambda df, b: runs.append(b)) is not None:
-        pass
-    assert runs == [0]
-
-
 def test_output_refuses_a_second_checkpoint(spark, work):
     out = os.path.join(work, "out")
     bind_output(spark, out, os.path.join(work, "ckpt-a"))
@@ -109,7 +100,6 @@ def test_directory_stream_reads_new_files_once(spark, work):
 
 
 def test_event_time_counts_include_late_records(spark, work):
-    log = os.path.join(work, "log")
     hour = dt.datetime(2026, 3, 1, 10, tzinfo=UTC)
     rows = [
         (None, b"a b", "t", 0, 0, hour, 0),
@@ -117,11 +107,8 @@ def test_event_time_counts_include_late_records(spark, work):
         (None, b"a", "t", 0, 2, hour + dt.timedelta(minutes=5), 0),  # late by two hours
         (None, b"a", "t", 0, 2, hour + dt.timedelta(minutes=5), 0),  # redelivered copy
     ]
-    spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(log)
-    from flumen.sources.topics import log_stream
-
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
-    wc.event_time_word_counts(spark, log_stream(spark, log), out, ckpt)
+    CappedReplay(spark, spark.createDataFrame(rows, RECORD_SCHEMA), ckpt, cap=1).run(wc.window_count_handler(out))
     got = {(r.window_start.hour, r.word): r.n for r in wc.read_window_counts(spark, out).collect()}
     assert got == {(10, "a"): 2, (10, "b"): 1, (12, "a"): 1}
     assert wc.read_window_counts(spark, out).where(F.col("n") < 1).count() == 0
@@ -160,25 +147,6 @@ def test_handler_runs_under_structured_streaming(spark, work):
     assert got == [(0, "a", 2), (0, "b", 1), (1, "b", 1), (1, "c", 1)]
 
 
-def test_many_partitions_use_a_range_table(spark, work, monkeypatch):
-    import flumen.streaming.replay as replay
-
-    rows = []
-    for p in range(6):
-        rows += [(None, b"v", "t", p, 100 * p + i, dt.datetime(2026, 3, 1, tzinfo=UTC), 0) for i in range(5)]
-    records = spark.createDataFrame(rows, RECORD_SCHEMA)
-    seen_small, seen_big = [], []
-    replay.CappedReplay(spark, records, os.path.join(work, "a"), cap=2).run(
-        lambda df, b: seen_small.append((b, sorted((r.partition, r.offset) for r in df.collect())))
-    )
-    monkeypatch.setattr(replay, "PREDICATE_PARTITIONS", 2)
-    replay.CappedReplay(spark, records, os.path.join(work, "b"), cap=2).run(
-        lambda df, b: seen_big.append((b, sorted((r.partition, r.offset) for r in df.collect())))
-    )
-    assert seen_small == seen_big
-    assert [b for b, _ in seen_small] == [0, 1, 2]
-
-
 def test_running_totals_in_the_state_store(spark, work):
     from flumen.sources.topics import log_stream
 
@@ -206,50 +174,6 @@ def test_batch_ids_read_back_as_long(spark, sf001, work):
     ]
 
 
-def test_catch_up_groups_equal_one_batch_at_a_time(spark, work):
-    values = [(i, f"w{i % 3} x") for i in range(9)] + [(12, "late y")]
-    records = _records(spark, values)
-    outs = {}
-    for name, catch_up in [("single", 1), ("grouped", 4)]:
-        out = os.path.join(work, name)
-        CappedReplay(spark, records, os.path.join(work, name + "-ckpt"), cap=2).run(
-            wc.word_count_handler(spark, out, show=lambda b, r: None), catch_up=catch_up
-        )
-        outs[name] = (
-            sorted(tuple(r) for r in wc.read_counts(spark, out).collect()),
-            sorted(tuple(r) for r in wc.read_ranges(spark, out).collect()),
-        )
-    assert outs["single"] == outs["grouped"]
-    assert {b for b, _, _ in outs["single"][0]} == {0, 1, 2, 3, 4, 6}
-
-
-def test_a_crashed_group_rerun_with_other_grouping_writes_each_batch_once(spark, work):
-    records = _records(spark, [(i, f"w{i}") for i in range(8)])
-    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
-    handler = wc.word_count_handler(spark, out, show=lambda b, r: None)
-    with pytest.raises(InjectedFailure):
-        CappedReplay(spark, records, ckpt, cap=2).run(handler, fail_after_batch=2, catch_up=3)
-    assert CappedReplay(spark, records, ckpt, cap=2).last_committed() == -1
-    CappedReplay(spark, records, ckpt, cap=2).run(handler, catch_up=2)
-    got = sorted(tuple(r) for r in wc.read_counts(spark, out).collect())
-    assert got == sorted((i // 2, f"w{i}", 1) for i in range(8))
-
-
-def test_running_totals_in_catch_up_runs_survive_regrouping(spark, work):
-    values = [(0, "a b"), (1, "a"), (2, "b b"), (3, "c"), (4, "a c"), (9, "a")]
-    records = _records(spark, values)
-    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
-    handler = wc.running_totals_handler(spark, out)
-    with pytest.raises(InjectedFailure):
-        CappedReplay(spark, records, ckpt, cap=1).run(handler, fail_after_batch=3, catch_up=2)
-    CappedReplay(spark, records, ckpt, cap=1).run(handler, catch_up=3)
-    got = sorted(tuple(r) for r in wc.read_totals(spark, out).collect())
-    assert got == [
-        (0, "a", 1), (0, "b", 1), (1, "a", 2), (2, "b", 3), (3, "c", 1),
-        (4, "a", 3), (4, "c", 2), (9, "a", 4),
-    ]
-
-
 def test_topics_without_records_give_empty_results(spark, sf001, work):
     from flumen.plans import streams
 
@@ -270,16 +194,33 @@ def test_kafka_source_without_connector_says_so(spark):
         pass
 
 
-def test_segmented_and_direct_reads_give_the_same_batches(spark, work):
-    rows = [(i, f"v{i}") for i in range(0, 40, 3)]
-    records = _records(spark, rows)
-    seen = {}
-    for mode in (True, False):
-        got = []
-        CappedReplay(spark, records, os.path.join(work, str(mode)), cap=5, segments=mode).run(
-            lambda df, b: got.append((b, sorted(r.offset for r in df.collect())))
-        )
-        seen[mode] = got
-    assert seen[True] == seen[False]
-    assert os.path.isdir(os.path.join(work, "True", "log"))
-    assert not os.path.exists(os.path.join(work, "False", "log"))
+def _offsets(seen):
+    return lambda df, b: seen.append((b, sorted((r.partition, r.offset) for r in df.collect())))
+
+
+def test_a_growing_log_is_read_completely(spark, work):
+    for name, cap in (("capped", 4), ("uncapped", None)):
+        ckpt, seen = os.path.join(work, name), []
+        log = _records(spark, [(i, "x") for i in range(3)])
+        for more in ([], [(3, "x"), (4, "x")], [(i, "x") for i in range(5, 11)], [(500, "x")]):
+            if more:
+                log = log.union(_records(spark, more))
+            CappedReplay(spark, log, ckpt, cap=cap).run(_offsets(seen))
+        log = log.union(_records(spark, [(7, "new"), (8, "new")], partition=1))
+        CappedReplay(spark, log, ckpt, cap=cap).run(_offsets(seen))
+        assert [b for b, _ in seen] == list(range(len(seen)))
+        read = [o for _, offsets in seen for o in offsets]
+        assert sorted(read) == [*((0, i) for i in range(11)), (0, 500), (1, 7), (1, 8)]
+        assert cap is None or max(len(offsets) for _, offsets in seen) <= cap
+
+
+def test_drain_runs_cross_wide_gaps(spark, work):
+    records, seen = _records(spark, [(0, "x"), (1, "y"), (500, "z")]), []
+    while CappedReplay(spark, records, os.path.join(work, "ckpt"), cap=2).run_once(_offsets(seen)) is not None:
+        pass
+    assert seen == [(0, [(0, 0), (0, 1)]), (1, [(0, 500)])]
+
+
+def test_missing_totals_are_an_error(spark, work):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        wc.running_totals_handler(spark, work)(_records(spark, [(0, "a")]), 3)
