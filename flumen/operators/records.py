@@ -135,6 +135,7 @@ def compacted_view(records: DataFrame) -> DataFrame:
 
 
 # JSON types that count as integers and as numbers in a typed field.
+_LAST = "end of payload"
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
@@ -143,11 +144,16 @@ def json_object_fields(text: Column, fields: dict[str, str]) -> tuple[Column, li
 
     ``fields`` maps a field name to ``string``, ``integer`` or ``number``.
     Returns (is_object, field columns). A missing field, a JSON null or a value
-    of another type gives null; names are case-sensitive. Parsing uses
+    of another type gives null; names are case-sensitive. A repeated name keeps its
+    last value if ``spark.sql.variant.allowDuplicateKeys`` is on, else the text
+    doesn't parse. Parsing uses
     Spark's VARIANT type, which keeps the JSON type of every value.
     """
-    v = F.try_parse_json(text)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+    # In a list with a last item, text after the object or a second one would show.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_LAST}"]')))
+    v = F.variant_get(listed, "$[0]", "variant")
+    alone = F.try_variant_get(listed, "$[1]", "string") == _LAST
+    is_object = F.coalesce(alone & text.rlike(r"^\s*\{"), F.lit(False))
     out = []
     for name, kind in fields.items():
         sub = F.variant_get(v, f"$.{name}", "variant")

@@ -9,9 +9,7 @@ costs one row per task, not one row per occurrence.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,30 +50,11 @@ def top_per_group(counts: DataFrame, group: list[str], k: int, order: list[Colum
     return counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
-def _misra_gries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            seen = batch["word"].value_counts(dropna=True)
-            counters = counters.add(seen, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        yield pd.DataFrame({"word": counters.index.astype(object), "n": counters.values})
+def approx_top_words(words: DataFrame, k: int, tracked: int = 10_000) -> DataFrame:
+    """Estimate the ``k`` most frequent words with at most ``tracked`` counters in each task.
 
-    return summarize
-
-
-def approx_top_words(words: DataFrame, k: int, capacity: int = 4096) -> DataFrame:
-    """Estimate the ``k`` most frequent words with a fixed number of counters per task.
-
-    Each task keeps at most ``capacity`` Misra-Gries counters over its tokens.
-    The summaries are merged by adding counters, which keeps the classic bound:
-    every estimate undercounts by at most N / (capacity + 1) for N tokens, and
-    never overcounts. Memory per task is bounded by ``capacity`` whatever the
-    vocabulary size. Returns ``word, n`` (n as an estimate).
+    Memory is bounded whatever the size of the vocabulary; the more words are
+    tracked, the smaller the error. Returns ``word, n`` (n as an estimate).
     """
-    summaries = words.select("word").mapInPandas(_misra_gries(capacity), "word string, n long")
-    merged = summaries.groupBy("word").agg(F.sum("n").cast("double").alias("n"))
-    return merged.orderBy(F.col("n").desc(), F.col("word").asc()).limit(k)
+    top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("word"), F.col("t.count").cast("double").alias("n"))

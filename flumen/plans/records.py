@@ -181,6 +181,9 @@ def payload_field_extract(
     is_object, fields = rec.json_object_fields(decoded("value"), METER_FIELDS)
     parsed = records.select(*RECORD_KEY, "key", "value", "timestamp", is_object.alias("ok"), *fields)
     parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    repeated_names = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(repeated_names)
+    spark.conf.set(repeated_names, "true")
     try:
         run_together(
             lambda: parsed.where(F.col("ok")).select(*RECORD_KEY, *METER_FIELDS.keys()).write.mode(
@@ -191,6 +194,7 @@ def payload_field_extract(
             ).parquet(os.path.join(target, "quarantine")),
         )
     finally:
+        spark.conf.set(repeated_names, before)
         parsed.unpersist()
     return spark.read.parquet(os.path.join(target, "fields")).select(*RECORD_KEY, *METER_FIELDS.keys())
 

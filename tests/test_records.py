@@ -162,3 +162,15 @@ def test_key_partition_spread(spark):
     ]
     got = [tuple(r) for r in key_partition_spread(records(spark, rows)).collect()]
     assert got == [("t", "k1", 2, 2, [0, 2])]
+
+
+def test_only_a_single_json_object_is_one(spark):
+    texts = {'{"a": 1}': True, ' {"a": 1} ': True, '{"a": 1} x': False, '{"a": 1}, {"a": 2}': False, "[1]": False, "1": False, "": False, '{"a": 1': False, '{"a": 1, "a": 2}': True}
+    ok, fields = rec.json_object_fields(F.col("t"), {"a": "integer"})
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    try:
+        got = {r["t"]: (r["ok"], r["a"]) for r in spark.createDataFrame([(t,) for t in texts], "t string").select("t", ok.alias("ok"), *fields).collect()}
+    finally:
+        spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    assert {t: v[0] for t, v in got.items()} == texts
+    assert got['{"a": 1, "a": 2}'][1] == 2
