@@ -20,7 +20,7 @@ from flumen.llm.common import checkpointed, fold, read_table, row_key
 from flumen.llm.hashing import word_hashes
 
 #: Byte contexts in the model, at most: the most frequent.
-CONTEXTS = 1 << 18
+CONTEXTS = 200_000
 #: Words whose counts are sent to all tasks.
 FREQUENT_WORDS = 1 << 18
 #: Bytes that are counted or scored together.

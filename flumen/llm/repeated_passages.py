@@ -68,7 +68,7 @@ def _runs(text: bytes) -> tuple[np.ndarray, ...]:
 
 def _settled(core: np.ndarray, stretch: np.ndarray, keys: np.ndarray, places: np.ndarray) -> pd.DataFrame:
     """Rows to sort. Of equal stretches in this batch all but one get a core of their own, as they are known to repeat."""
-    _, first, back, count = np.unique(stretch, return_index=True, return_inverse=True, return_counts=True)
+    _, first, back, count = np.unique(core ^ stretch, return_index=True, return_inverse=True, return_counts=True)
     known = count[back] > 1
     others = known.copy()
     others[first] = False
@@ -102,7 +102,7 @@ def _second_pass(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text, places in zip(batch["text"], batch["open"], strict=True):
             starts = np.unique(_starts(np.asarray(places, np.int64)))
             hashes = range_hashes(running_sums(_encoded(text)), starts, starts + MIN_BYTES)
-            parts.append((hashes, hashes, starts << 8))
+            parts.append((hashes, np.zeros_like(hashes), starts << 8))
         yield from _joined(parts, list(batch["row_key"]))
 
 
@@ -145,7 +145,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(row_key().alias("row_key"), "doc_id", "text")
     runs = checkpointed(_sorted(texts.select("row_key", "text").mapInPandas(_first_pass, _ROWS)))
-    again = texts.join(runs.where(F.size("open") > 0).select("row_key", "open"), "row_key").select("row_key", "text", "open")
+    # With the same columns as below, so that Spark deals the texts out once for both.
+    again = texts.join(runs.where(F.size("open") > 0).select("row_key", "open"), "row_key").select("row_key", "doc_id", "text", "open")
     windows = _sorted(again.mapInPandas(_second_pass, _ROWS))
     found = texts.join(runs.select("row_key", F.col("repeated").alias("runs")), "row_key", "left").join(windows.select("row_key", F.col("repeated").alias("windows")), "row_key", "left")
     return found.select("doc_id", "text", "runs", "windows").mapInPandas(_removed, "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary")
