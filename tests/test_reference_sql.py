@@ -64,6 +64,7 @@ CASES = [
     (streams.checkpoint_resume, streams.CHECKPOINT_RESUME_SQL),
     (streams.drain_until_caught_up, streams.DRAIN_UNTIL_CAUGHT_UP_SQL),
     (streams.event_time_word_counts, streams.EVENT_TIME_WORD_COUNTS_SQL),
+    (streams.directory_word_count, streams.DIRECTORY_WORD_COUNT_SQL),
     (streams.hourly_archive, streams.HOURLY_ARCHIVE_SQL),
     (streams.line_sink, streams.LINE_SINK_SQL),
     (streams.multi_output, streams.MULTI_OUTPUT_SQL),
