@@ -8,9 +8,10 @@ the ids of the words it has seen, up to a bound.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
@@ -18,6 +19,10 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 ID_BYTES = 4
 CACHED_WORDS = 500_000
+#: Bytes of text whose new words are looked for together.
+PIECE = 1 << 20
+#: Words that the tokenizer is given as one text.
+WORDS_TOGETHER = 1_000
 
 
 def read_vocabulary(folder: str | None = None) -> str:
@@ -30,18 +35,44 @@ class WordEncoder:
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
         self._tokenizer = Tokenizer.from_str(vocabulary)
+        # Words used since the last turn, and those of the turn before: frequent words stay, rare ones go.
         self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
-    def encode(self, texts: Iterable[str | None]) -> Iterable[bytes]:
+    def _learn(self, words: list[bytes]) -> None:
+        """Encodes the words as one text, where a token's place tells which word it is from."""
+        texts = [w.decode() for w in words]
+        encoded = self._tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        ids = np.array(encoded.ids, "<u4").tobytes()
+        places = np.array([start for start, _ in encoded.offsets], np.int64)
+        begins = np.cumsum([0] + [len(t) + 1 for t in texts])
+        cuts = (np.searchsorted(places, begins) * ID_BYTES).tolist()
+        for word, a, b in zip(words, cuts, cuts[1:]):
+            self._known[word] = ids[a:b]
+
+    def _encoded(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        if len(self._known) > CACHED_WORDS // 2:
+            self._older, self._known = self._known, {}
+        missing = set().union(*texts) - self._known.keys()
+        kept = missing & self._older.keys()
+        self._known.update((w, self._older[w]) for w in kept)
+        new = list(missing - kept)
+        for i in range(0, len(new), WORDS_TOGETHER):
+            self._learn(new[i : i + WORDS_TOGETHER])
+        for words in texts:
+            yield b"".join(map(self._known.__getitem__, words)) + END_ID.to_bytes(ID_BYTES, "little")
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers, END_ID last. Null is an empty text."""
+        waiting, size = [], 0
         for text in texts:
-            words = [] if text is None else text.encode("utf-8", "replace").split()
-            new = [w for w in set(words) if w not in self._known]
-            if len(self._known) + len(new) > CACHED_WORDS:
-                self._known, new = {}, list(set(words))
-            for word, ids in zip(new, self._tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False), strict=True):
-                self._known[word] = b"".join(i.to_bytes(ID_BYTES, "little") for i in ids.ids)
-            yield b"".join(map(self._known.__getitem__, words)) + END_ID.to_bytes(ID_BYTES, "little")
+            data = b"" if text is None else text.encode("utf-8", "replace")
+            waiting.append(data.split())
+            size += len(data)
+            if size >= PIECE:
+                yield from self._encoded(waiting)
+                waiting, size = [], 0
+        yield from self._encoded(waiting)
 
 
 @lru_cache(maxsize=2)
