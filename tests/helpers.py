@@ -10,7 +10,10 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["topic_records", "landed_files", "wide_cells", "partition_marks", "consumer_commits", "job_settings"]
+TABLES = [
+    "topic_records", "landed_files", "wide_cells", "partition_marks", "consumer_commits", "job_settings",
+    "record_appends", "archived_files", "batch_reads",
+]
 
 
 def norm(v):

@@ -6,10 +6,16 @@ import os
 
 import pytest
 
-from flumen.plans import batches, cells, generate, profiles, records, streams, words
+from flumen.plans import audits, batches, cells, generate, profiles, records, streams, words
 from tests.helpers import assert_same_as_sql
 
 CASES = [
+    (audits.archive_replay_check, audits.ARCHIVE_REPLAY_CHECK_SQL),
+    (audits.commit_gaps, audits.COMMIT_GAPS_SQL),
+    (audits.device_sessions, audits.DEVICE_SESSIONS_SQL),
+    (audits.hour_completeness, audits.HOUR_COMPLETENESS_SQL),
+    (audits.order_payment_waits, audits.ORDER_PAYMENT_WAITS_SQL),
+    (audits.rising_words, audits.RISING_WORDS_SQL),
     (batches.backlog_drain_batches, batches.BACKLOG_DRAIN_BATCHES_SQL),
     (batches.count_by_key, batches.COUNT_BY_KEY_SQL),
     (batches.micro_batches, batches.MICRO_BATCHES_SQL),
@@ -88,12 +94,15 @@ def test_job_equals_reference_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize(
     "job,sql",
     [
+        (audits.archive_replay_check, audits.ARCHIVE_REPLAY_CHECK_SQL),
+        (audits.commit_gaps, audits.COMMIT_GAPS_SQL),
+        (audits.hour_completeness, audits.HOUR_COMPLETENESS_SQL),
         (streams.topic_word_count, streams.TOPIC_WORD_COUNT_SQL),
         (records.producer_retry_copies, records.PRODUCER_RETRY_COPIES_SQL),
         (cells.cell_upsert, cells.CELL_UPSERT_SQL),
         (records.payload_field_extract, records.PAYLOAD_FIELD_EXTRACT_SQL),
     ],
-    ids=["topic_word_count", "producer_retry_copies", "cell_upsert", "payload_field_extract"],
+    ids=["archive_replay_check", "commit_gaps", "hour_completeness", "topic_word_count", "producer_retry_copies", "cell_upsert", "payload_field_extract"],
 )
 def test_job_equals_reference_sql_on_odd_rows(spark, data_root, job, sql):
     odd = os.path.join(data_root, "odd")
