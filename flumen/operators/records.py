@@ -14,6 +14,8 @@ from flumen.operators.sequence import with_previous, with_running_max_before
 
 RECORD_KEY = ["topic", "partition", "offset"]
 PARTITION_KEY = ["topic", "partition"]
+# Offsets that one task orders with their payloads, which can be tens of KB each.
+PAYLOAD_BUCKET = 20_000
 
 
 def record_values(records: DataFrame) -> DataFrame:
@@ -46,6 +48,7 @@ def retry_copies(records: DataFrame) -> DataFrame:
         group=PARTITION_KEY,
         order="offset",
         carry=["key", "value", "timestamp"],
+        bucket_size=PAYLOAD_BUCKET,
     )
     same = (
         F.col("key").eqNullSafe(F.col("prev_key"))

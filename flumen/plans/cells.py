@@ -78,28 +78,33 @@ def inspect_table(spark: SparkSession, base_dir: str, job: str = "inspect", rows
 def ensure_table(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Create missing cell tables and show that a second call leaves them and their cells unchanged.
 
-    Tables are those of the stored cells and those the jobs write. The first
-    pass creates them and loads the stored versions; the second pass finds them
-    all. One row per table: whether each pass created it and its cell count
-    after each pass.
+    Tables are those of the stored cells, which are read in place, and those the
+    jobs write. The first pass creates them; the second pass finds them all. One
+    row per table: whether each pass created it and its cell count after each
+    pass.
     """
     store = store or scratch_dir(spark, "cell-store")
-    versions = stored_versions(spark, base_dir)
+    versions = stored_versions(spark, base_dir, distinct=False)
     configured = read_table(spark, base_dir, "job_settings").select(F.col("target_table").alias("table_name"))
     # Table names are a handful of catalog entries, read on the driver.
     names = sorted(
         r["table_name"]
         for r in versions.select("table_name").union(configured).where(F.col("table_name").isNotNull()).distinct().collect()
     )
-    report = []
-    for name in names:
-        table = CellTable(spark, store, name)
-        created = table.ensure()
-        table.import_versions(versions.where(F.col("table_name") == name), batch_id=0)
-        before = table.current().count()
-        again = table.ensure()
-        after = table.current().count()
-        report.append((name, created, again, before, after))
+    tables = [CellTable(spark, store, name, base=versions.where(F.col("table_name") == name)) for name in names]
+
+    def count_cells() -> dict[str, int]:
+        """Current cells of all tables, counted in one job."""
+        cells = spark.createDataFrame([], "table_name string")
+        for table in tables:
+            cells = cells.union(table.current().select(F.lit(table.name)))
+        return {r["table_name"]: r["count"] for r in cells.groupBy("table_name").count().collect()}
+
+    created = [table.ensure() for table in tables]
+    before = count_cells()
+    again = [table.ensure() for table in tables]
+    after = count_cells()
+    report = [(name, *made, before.get(name, 0), after.get(name, 0)) for name, *made in zip(names, created, again, strict=True)]
     return spark.createDataFrame(
         report, "table_name string, created boolean, created_again boolean, cells_before long, cells_after long"
     )

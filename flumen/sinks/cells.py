@@ -95,20 +95,6 @@ class CellTable:
         )
         self._write(rows)
 
-    def import_versions(self, versions: DataFrame, batch_id: int) -> None:
-        """Store existing versions unchanged (their version times kept) as batch ``batch_id``."""
-        rows = versions.select(
-            "row_key",
-            "family",
-            "qualifier",
-            F.col("value").cast("binary").alias("value"),
-            "version",
-            F.lit(None).cast("int").alias("seq_partition"),
-            F.lit(None).cast("long").alias("seq_offset"),
-            F.lit(int(batch_id)).cast("long").alias("batch_id"),
-        )
-        self._write(rows)
-
     def _write(self, rows: DataFrame) -> None:
         (
             rows.write.mode("overwrite")
