@@ -6,6 +6,11 @@ known by the bits of its byte so far and by the bytes before it, none to
 Krichevsky-Trofimov estimate. How far back to look is not chosen: a node's
 estimate is mixed with those of the longer contexts below it, weighted by how
 well either side would have coded the training text.
+
+The nodes of at most one byte of context are the trunk: there are few, whatever
+the text. All longer contexts with the same two bytes before the decision form
+a branch. A branch needs nothing from the others but the trunk, so branches are
+grown apart from each other, on as many machines as there are.
 """
 
 from __future__ import annotations
@@ -18,6 +23,8 @@ DEPTH = 4
 #: Ends every text, and stands before its first byte.
 EDGE = 0
 _BYTES = DEPTH + 1
+#: Bytes of context from which nodes belong to a branch.
+BRANCH = 2
 _LN10 = np.log(10.0)
 
 
@@ -49,28 +56,100 @@ def _nodes(gram: np.ndarray, depth: int, bit: int) -> np.ndarray:
     return (gram >> 8 & ((1 << 8 * depth) - 1)) << 8 | 1 << bit | byte >> (8 - bit)
 
 
+def _above(nodes: np.ndarray, depth: int) -> np.ndarray:
+    """The same decisions after one byte of context less."""
+    return (nodes >> 8 & ((1 << 8 * (depth - 1)) - 1)) << 8 | nodes & 255
+
+
+def _code_length(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the probability that a node's estimates gave to its decisions."""
+    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+
+
+@dataclass(frozen=True)
+class _Levels:
+    """Nodes of successive depths in order, with their counts, and where each stands in the depth above."""
+
+    nodes: list[np.ndarray]
+    zeros: list[np.ndarray]
+    ones: list[np.ndarray]
+    up: list[np.ndarray]
+
+    def weights(self, deeper: np.ndarray | None) -> tuple[list[np.ndarray], np.ndarray]:
+        """Per depth the weight of looking no further back, and the first depth's mixed code lengths. ``deeper``: those below the last depth."""
+        stop: list[np.ndarray] = []
+        for depth in reversed(range(len(self.nodes))):
+            below = _code_length(self.zeros[depth], self.ones[depth])
+            if deeper is None:
+                stop.insert(0, np.ones(len(below)))
+            else:
+                mixed = np.logaddexp(below, deeper)
+                stop.insert(0, np.exp(below - mixed))
+                below = mixed - np.log(2)
+            if depth:
+                deeper = np.bincount(self.up[depth], below, len(self.nodes[depth - 1]))
+        return stop, below
+
+    def chances(self, stop: list[np.ndarray], so_far: np.ndarray, rest: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Per depth the chance of a one, and what the last depth hands on. ``so_far`` and ``rest``: what the first is handed."""
+        chance = []
+        for depth in range(len(self.nodes)):
+            if depth:
+                so_far, rest = so_far[self.up[depth]], rest[self.up[depth]]
+            estimate = (self.ones[depth] + 0.5) / (self.zeros[depth] + self.ones[depth] + 1)
+            chance.append(so_far + rest * estimate)
+            so_far, rest = so_far + rest * stop[depth] * estimate, rest * (1 - stop[depth])
+        return chance, so_far, rest
+
+
+def _branch_levels(gram: np.ndarray, count: np.ndarray) -> _Levels:
+    nodes, zeros, ones = [], [], []
+    one = np.concatenate([gram >> (7 - bit) & 1 for bit in range(8)])
+    count = np.tile(count, 8)
+    for depth in range(BRANCH, _BYTES):
+        found, back = np.unique(np.concatenate([_nodes(gram, depth, bit) for bit in range(8)]), return_inverse=True)
+        nodes.append(found)
+        ones.append(np.bincount(back, one * count, len(found)))
+        zeros.append(np.bincount(back, count, len(found)) - ones[-1])
+    up = [np.empty(0, np.int64)] + [np.searchsorted(nodes[i - 1], _above(nodes[i], BRANCH + i)) for i in range(1, len(nodes))]
+    return _Levels(nodes, zeros, ones, up)
+
+
+@dataclass(frozen=True)
+class Trunk:
+    """Per depth below BRANCH the nodes in order and the chance of a one in each, and what the last depth hands on to branches."""
+
+    nodes: list[np.ndarray]
+    ones: list[np.ndarray]
+    so_far: np.ndarray
+    rest: np.ndarray
+
+
+def branch_sums(gram: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What whole branches add to the trunk's last nodes: these nodes, their zeros, ones and the code lengths below."""
+    levels = _branch_levels(gram, count)
+    below = levels.weights(None)[1]
+    node, back = np.unique(_above(levels.nodes[0], BRANCH), return_inverse=True)
+    return (node, *(np.bincount(back, x, len(node)) for x in (levels.zeros[0], levels.ones[0], below)))
+
+
+def grow_trunk(node: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> Trunk:
+    """The trunk from the sums over all branches, by node in order."""
+    root, back = np.unique(_above(node, 1), return_inverse=True)
+    levels = _Levels([root, node], [np.bincount(back, zeros, len(root)), zeros], [np.bincount(back, ones, len(root)), ones], [np.empty(0, np.int64), back])
+    chance, so_far, rest = levels.chances(levels.weights(below)[0], np.zeros(len(root)), np.ones(len(root)))
+    return Trunk(levels.nodes, chance, so_far, rest)
+
+
 @dataclass(frozen=True)
 class ContextTree:
     """Per depth the nodes in order and the chance of a one in each, with all shorter contexts mixed in."""
 
     nodes: list[np.ndarray]
     ones: list[np.ndarray]
-    known: np.ndarray
-    known_scores: np.ndarray
 
     def scores(self, gram: np.ndarray) -> np.ndarray:
         """log10 of each byte's probability."""
-        if not len(self.known):
-            return self._walked(gram)
-        at = np.minimum(np.searchsorted(self.known, gram), len(self.known) - 1)
-        out = self.known_scores[at]
-        new = self.known[at] != gram
-        if new.any():
-            rare, back = np.unique(gram[new], return_inverse=True)
-            out[new] = self._walked(rare)[back]
-        return out
-
-    def _walked(self, gram: np.ndarray) -> np.ndarray:
         out = np.zeros(len(gram))
         for bit in range(8):
             one, left = np.full(len(gram), 0.5), np.arange(len(gram))
@@ -86,31 +165,14 @@ class ContextTree:
         return out / _LN10
 
 
+def grow_branches(trunk: Trunk, gram: np.ndarray, count: np.ndarray) -> ContextTree:
+    """The trunk with the branches of distinct grams. It scores grams of these branches only; they have to be whole."""
+    levels = _branch_levels(gram, count)
+    up = np.searchsorted(trunk.nodes[-1], _above(levels.nodes[0], BRANCH))
+    chance = levels.chances(levels.weights(None)[0], trunk.so_far[up], trunk.rest[up])[0]
+    return ContextTree(trunk.nodes + levels.nodes, trunk.ones + chance)
+
+
 def train(gram: np.ndarray, count: np.ndarray) -> ContextTree:
-    """The tree of distinct grams in order with their counts."""
-    nodes, zeros, ones = [], [], []
-    for depth in range(_BYTES):
-        every = np.concatenate([_nodes(gram, depth, bit) for bit in range(8)])
-        one = np.concatenate([gram >> (7 - bit) & 1 for bit in range(8)])
-        found, back = np.unique(every, return_inverse=True)
-        both = np.bincount(back, np.tile(count, 8), len(found))
-        nodes.append(found)
-        ones.append(np.bincount(back, one * np.tile(count, 8), len(found)))
-        zeros.append(both - ones[-1])
-    up = [np.searchsorted(nodes[d - 1], (nodes[d] >> 8 & ((1 << 8 * (d - 1)) - 1)) << 8 | nodes[d] & 255) for d in range(1, _BYTES)]
-    own = [_log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - np.log(np.pi) for a, b in zip(zeros, ones, strict=True)]
-    stop, below = [np.ones(len(nodes[-1]))], own[-1]
-    for depth in range(DEPTH - 1, -1, -1):
-        deeper = np.bincount(up[depth], below, len(nodes[depth]))
-        mixed = np.logaddexp(own[depth], deeper)
-        stop.insert(0, np.exp(own[depth] - mixed))
-        below = mixed - np.log(2)
-    chance, so_far, rest = [], np.zeros(len(nodes[0])), np.ones(len(nodes[0]))
-    for depth in range(_BYTES):
-        estimate = (ones[depth] + 0.5) / (zeros[depth] + ones[depth] + 1)
-        chance.append(so_far + rest * estimate)
-        if depth < DEPTH:
-            so_far = (so_far + rest * stop[depth] * estimate)[up[depth]]
-            rest = (rest * (1 - stop[depth]))[up[depth]]
-    tree = ContextTree(nodes, chance, np.empty(0, np.int64), np.empty(0))
-    return ContextTree(nodes, chance, gram, tree.scores(gram))
+    """The whole tree of distinct grams with their counts."""
+    return grow_branches(grow_trunk(*branch_sums(gram, count)), gram, count)

@@ -1,9 +1,10 @@
 """Scores of texts under a byte model and under word frequencies.
 
-Both are learned from the whole training part of a corpus. Byte contexts are
-counted in every task and added up by Spark; the most frequent ones make the
-model. Word counts have no bound, so they stay distributed: the most frequent
-words are sent to all tasks, and the others are joined.
+Both are learned from the whole training part of a corpus. Words and byte
+contexts are counted in every task and added up by Spark. Neither have a bound,
+so both stay distributed: the byte model is grown branch by branch, what the
+most frequent words and contexts score is sent to all tasks, and the others are
+joined.
 """
 
 from __future__ import annotations
@@ -19,14 +20,16 @@ from flumen.llm import context_tree
 from flumen.llm.common import checkpointed, fold, read_table, row_key
 from flumen.llm.hashing import word_hashes
 
-#: Byte contexts in the model, at most: the most frequent.
-CONTEXTS = 200_000
+#: Byte contexts whose scores are sent to all tasks, at most.
+FREQUENT_CONTEXTS = 1 << 20
 #: Words whose counts are sent to all tasks.
 FREQUENT_WORDS = 1 << 18
 #: Bytes that are counted or scored together.
 PIECE = 1 << 20
 #: Distinct values that a task gathers before it passes their counts on.
 GATHERED = 1 << 21
+#: Byte contexts from which branches of the model are grown together.
+GROWN = 200_000
 
 
 def _pieces(texts: pd.Series) -> Iterator[list[bytes]]:
@@ -90,24 +93,91 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"kind": ["text"], "value": [0], "n": [texts]})
 
 
+def _by_branch(contexts: DataFrame) -> DataFrame:
+    """Each branch of the context tree in one task, one after the other."""
+    branch = F.shiftright("value", 8).bitwiseAND(F.lit((1 << 8 * context_tree.BRANCH) - 1))
+    return contexts.withColumn("branch", branch).repartition("branch").sortWithinPartitions("branch")
+
+
+def _whole_branches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``_by_branch`` in larger pieces that split no branch."""
+    waiting, size, enough = [], 0, GROWN
+    for batch in batches:
+        waiting.append(batch)
+        size += len(batch)
+        if size >= enough:
+            rows = pd.concat(waiting, ignore_index=True)
+            last = int(np.searchsorted(rows["branch"], rows["branch"].iloc[-1]))
+            if last:
+                yield rows[:last]
+            waiting, size = [rows[last:]], size - last
+            enough = max(GROWN, 2 * size)
+    if size:
+        yield pd.concat(waiting, ignore_index=True)
+
+
+def _seen(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    rows = rows[rows["n"] > 0]
+    return rows["value"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
+
+
+def _branch_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in _whole_branches(batches):
+        yield pd.DataFrame(dict(zip(("node", "zeros", "ones", "below"), context_tree.branch_sums(*_seen(rows)), strict=True)))
+
+
+def _trunk(contexts: DataFrame) -> context_tree.Trunk:
+    sums = _by_branch(contexts).mapInPandas(_branch_sums, "node long, zeros double, ones double, below double")
+    sums = sums.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toPandas().sort_values("node")
+    return context_tree.grow_trunk(sums["node"].to_numpy(np.int64), *(sums[c].to_numpy(float) for c in ("zeros", "ones", "below")))
+
+
+def _context_scores(contexts: DataFrame, trunk) -> DataFrame:
+    """Scores of the wanted among ``contexts`` (value, n, wanted); those that training has not seen have an n of 0."""
+    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _whole_branches(batches):
+            wanted = rows.loc[rows["wanted"], "value"].to_numpy(np.int64)
+            if len(wanted):
+                yield pd.DataFrame({"value": wanted, "score": context_tree.grow_branches(trunk.value, *_seen(rows)).scores(wanted)})
+
+    return _by_branch(contexts).mapInPandas(scored, "value long, score double")
+
+
+def _frequent_from(contexts: DataFrame) -> int:
+    """The least count that at most FREQUENT_CONTEXTS contexts reach."""
+    sizes = contexts.groupBy("n").agg(F.count("*").alias("contexts")).toPandas().sort_values("n", ascending=False)
+    fits = sizes["n"][sizes["contexts"].cumsum() <= FREQUENT_CONTEXTS]
+    return int(fits.iloc[-1]) if len(fits) else 1 << 62
+
+
+def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the wanted are among the keys, which are in order, and their values; else 0."""
+    if not len(keys):
+        return np.zeros(len(wanted), bool), np.zeros(len(wanted))
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    known = keys[at] == wanted
+    return known, np.where(known, values[at], 0.0)
+
+
 def _scorer(shared) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, words, logs = shared.value
+        contexts, context_scores, words, logs = shared.value
         for batch in batches:
             out = []
             for piece in _pieces(batch["text"]):
                 gram, begins = context_tree.grams(piece)
-                scores = np.add.reduceat(tree.scores(gram), begins)
+                common, by_byte = _found(contexts, context_scores, gram)
+                scores, stops = np.add.reduceat(by_byte, begins), np.append(begins[1:], len(gram))
                 hashes, sizes = _words(piece)
-                at = np.minimum(np.searchsorted(words, hashes), max(len(words) - 1, 0))
-                known = words[at] == hashes if len(words) else np.zeros(len(hashes), bool)
+                known, by_word = _found(words, logs, hashes)
                 ends = np.append(0, np.cumsum(sizes))
-                total = np.append(0.0, np.cumsum(np.where(known, logs[at] if len(words) else 0.0, 0.0)))
+                total = np.append(0.0, np.cumsum(by_word))
                 seen = np.append(0, np.cumsum(known))
                 for i, text in enumerate(piece):
                     a, b = ends[i], ends[i + 1]
-                    out.append((len(text), b - a, seen[b] - seen[a], total[b] - total[a], scores[i], hashes[a:b][~known[a:b]]))
-            columns = ["n_bytes", "n_words", "n_frequent", "frequent", "score", "others"]
+                    c, d = begins[i], stops[i]
+                    out.append((len(text), b - a, seen[b] - seen[a], total[b] - total[a], scores[i], hashes[a:b][~known[a:b]], gram[c:d][~common[c:d]]))
+            columns = ["n_bytes", "n_words", "n_frequent", "frequent", "score", "others", "other_contexts"]
             yield pd.concat([batch.drop(columns="text").reset_index(drop=True), pd.DataFrame(out, columns=columns)], axis=1)
 
     return scored
@@ -130,22 +200,29 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     sums = {r["kind"]: (r["n"], r["distinct"]) for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()}
     ends = sums.get("text", (0, 0))[0]
     tokens, distinct = (a + b for a, b in zip(sums.get("word", (0, 0)), (ends, int(ends > 0)), strict=True))
-    top = {k: counts.where(F.col("kind") == k).orderBy(F.desc("n"), "value").limit(n).select("value", "n") for k, n in (("context", CONTEXTS), ("word", FREQUENT_WORDS))}
-    context, word = (top[k].toPandas().sort_values("value") for k in ("context", "word"))
-    tree = context_tree.train(context["value"].to_numpy(np.int64), context["n"].to_numpy(np.int64))
-    shared = spark.sparkContext.broadcast((tree, word["value"].to_numpy(np.int64), np.log10(word["n"].to_numpy(float) + 1)))
-    schema = "doc_id long, row_key long, n_bytes long, n_words long, n_frequent long, frequent double, score double, others array<long>"
+    contexts = counts.where("kind = 'context'").select("value", "n")
+    trunk = spark.sparkContext.broadcast(_trunk(contexts))
+    context = _context_scores(contexts.withColumn("wanted", F.col("n") >= _frequent_from(contexts)), trunk).toPandas().sort_values("value")
+    word = counts.where("kind = 'word'").orderBy(F.desc("n"), "value").limit(FREQUENT_WORDS).select("value", "n").toPandas().sort_values("value")
+    shared = spark.sparkContext.broadcast((context["value"].to_numpy(np.int64), context["score"].to_numpy(float), word["value"].to_numpy(np.int64), np.log10(word["n"].to_numpy(float) + 1)))
+    schema = "doc_id long, row_key long, n_bytes long, n_words long, n_frequent long, frequent double, score double, others array<long>, other_contexts array<long>"
     scored = checkpointed(documents.select("doc_id", row_key().alias("row_key"), "text").mapInPandas(_scorer(shared), schema))
     others = scored.where(F.size("others") > 0).dropDuplicates(["row_key"]).select("row_key", F.explode("others").alias("value"))
     others = others.join(counts.where("kind = 'word'").select("value", "n"), "value").groupBy("row_key").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare"))
+    rare = scored.where(F.size("other_contexts") > 0).dropDuplicates(["row_key"]).select("row_key", F.explode("other_contexts").alias("value"))
+    rare = rare.groupBy("row_key", "value").agg(F.count("*").alias("times"))
+    asked = rare.select("value").distinct().select("value", F.lit(0).cast("long").alias("n"), F.lit(True).alias("wanted"))
+    rare_scores = _context_scores(contexts.withColumn("wanted", F.lit(False)).union(asked), trunk)
+    rare = rare.join(rare_scores, "value").groupBy("row_key").agg(F.sum(F.col("times") * F.col("score")).alias("rare_score"))
     at_end, each = float(np.log10(ends + 1)), float(np.log10(tokens + distinct + 1))
     n_tokens = F.col("n_words") + 1
-    return scored.join(others, "row_key", "left").select(
+    score = F.col("score") + F.coalesce("rare_score", F.lit(0.0))
+    return scored.join(others, "row_key", "left").join(rare, "row_key", "left").select(
         "doc_id", n_tokens.alias("n_tokens"),
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("frequent") + F.coalesce("rare", F.lit(0.0)) + at_end - n_tokens * each).alias("base_score"),
-        "score", (-F.col("score") / float(np.log10(2)) / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
+        score.alias("score"), (-score / float(np.log10(2)) / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
     )
 
 
