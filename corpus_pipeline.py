@@ -14,6 +14,9 @@ from flumen.llm import decontamination, near_duplicates, packing, secrets, token
 from flumen.llm.common import DOCUMENT_COLUMNS, read_table
 from flumen.session import scratch_dir
 
+#: Similarity, in percent, from which one of two documents is left out.
+NEAR_COPY_PERCENT = 80
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Documents whose doc_id is not among the rejected; those without one stay."""
@@ -28,7 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("not kept"))
+    return _without(docs, near_duplicates.near_duplicates(docs, NEAR_COPY_PERCENT).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ from flumen.llm.hashing import mix, shingle_sets
 BAND_ROWS = 4
 BANDS = 24
 COORDINATES = BAND_ROWS * BANDS
-#: Two classes are linked if 100 * intersection >= PERCENT * union.
+#: Two classes are linked if 100 * intersection >= PERCENT * union, unless the caller names another limit.
 PERCENT = 85
 #: Classes that one task compares with each other at a time.
 BLOCK = 256
@@ -91,21 +91,21 @@ def _with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"set_key": batch["set_key"], "shingles": [s.tobytes() for s in shingle_sets(batch["text"])]})
 
 
-def similar(common: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return 100 * common >= PERCENT * (left + right - common)
+def similar(common: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    return 100 * common >= percent * (left + right - common)
 
 
-def _linked_to_hub(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _linked_to_hub(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         keep = []
         for a, b in zip(batch["shingles"], batch["hub_shingles"], strict=True):
             a, b = np.frombuffer(a, _U), np.frombuffer(b, _U)
             at = np.minimum(np.searchsorted(b, a), len(b) - 1)
-            keep.append(bool(similar(int((b[at] == a).sum()), len(a), len(b))))
+            keep.append(bool(similar(int((b[at] == a).sum()), len(a), len(b), percent)))
         yield batch.loc[keep, ["set_key", "hub"]]
 
 
-def _linked_in_block(group: pd.DataFrame) -> pd.DataFrame:
+def _linked_in_block(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links of a spanning forest between classes of one pair of blocks that have different components."""
     group = group.drop_duplicates("set_key")
     keys, sets = group["set_key"].to_numpy(), [np.frombuffer(x, _U) for x in group["shingles"]]
@@ -120,7 +120,7 @@ def _linked_in_block(group: pd.DataFrame) -> pd.DataFrame:
         cells = np.zeros((len(sets), COLUMNS), np.float32)
         cells[owner[a:b], column[a:b] - first] = 1
         common += cells @ cells.T
-    linked = similar(common.astype(np.int64), sizes[:, None], sizes[None, :])
+    linked = similar(common.astype(np.int64), sizes[:, None], sizes[None, :], percent)
     label = np.arange(len(sets))
     while True:
         lower = np.where(linked, label[None, :], len(sets)).min(1)
@@ -141,7 +141,7 @@ def _meetings(classes: DataFrame) -> DataFrame:
     return rows.select("band", "set_key").join(hubs, "band").select("set_key", "hub").distinct()
 
 
-def _remaining_links(meetings: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+def _remaining_links(meetings: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Links between classes that met the same hub but have different components so far."""
     component = F.coalesce("component", "set_key")
     met = meetings.join(components.withColumnRenamed("node", "set_key"), "set_key", "left").select("set_key", "hub", component.alias("component"))
@@ -151,12 +151,13 @@ def _remaining_links(meetings: DataFrame, sets: DataFrame, components: DataFrame
     dealt = met.join(mixed, "hub").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pairs = dealt.select("set_key", "hub", "block", other.alias("other")).select("set_key", "hub", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    return pairs.join(sets, "set_key").groupBy("hub", "low", "high").applyInPandas(_linked_in_block, "set_key long, hub long")
+    return pairs.join(sets, "set_key").groupBy("hub", "low", "high").applyInPandas(lambda group: _linked_in_block(group, percent), "set_key long, hub long")
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Component of near copies for every row of ``documents`` (doc_id, text; other columns are ignored).
 
+    Texts are linked from a similarity of ``percent`` on; the sketches find such pairs from 80 on.
     Words are split at ASCII white space and A-Z is lower-cased. Returns doc_id,
     n_shingles, component_id (the smallest doc_id of the component) and kept
     (doc_id = component_id). Null, empty and blank texts have no shingles, are
@@ -173,9 +174,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = checkpointed(sets.mapInPandas(_with_sets, "set_key long, shingles binary"))
     hub_sets = sets.select(F.col("set_key").alias("hub"), F.col("shingles").alias("hub_shingles"))
     compared = meetings.where("set_key != hub").join(sets, "set_key").join(hub_sets, "hub")
-    links = checkpointed(compared.select("set_key", "hub", "shingles", "hub_shingles").mapInPandas(_linked_to_hub, "set_key long, hub long"))
+    links = checkpointed(compared.select("set_key", "hub", "shingles", "hub_shingles").mapInPandas(lambda batches: _linked_to_hub(batches, percent), "set_key long, hub long"))
     components = connected_components(links, "set_key", "hub")
-    links = links.union(_remaining_links(meetings, sets, components))
+    links = links.union(_remaining_links(meetings, sets, components, percent))
     components = connected_components(links, "set_key", "hub").withColumnRenamed("node", "set_key")
     named = classes.select("set_key", "least_id").join(components, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
