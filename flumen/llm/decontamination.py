@@ -1,37 +1,28 @@
 """Passages of benchmark items inside documents.
 
-An item can start at any word of a document, so one side has to look at every
-offset. That is the items' side, as it is small: documents are cut into windows
-that follow each other, items have a window at every word. Windows are sized to
-the item, 16 words for items of at least 31 and 8 words for items of at least
-15, so that a document with the whole item has at least one window inside it.
-
-Windows are compared by SimHash, 64 majority votes over the hashes of their
-words. Fingerprints that differ in at most ``RADIUS`` bits agree in at least one
-of ``RADIUS + 1`` blocks, so a join on blocks finds all of them. Each candidate
-says where in the document the item would stand, and is confirmed there by the
-weighted similarity of five-word shingles.
+Texts are compared by their shingles of five words. A stretch of a document that
+is like an item shares most of the item's shingles, word for word, so they are
+looked for at every word of every document. A few are enough to find each such
+stretch: it can lack no more than a fifth of the item's weight, so it has one of
+any shingles that weigh more together. The rarest are taken, as they lead to the
+fewest items. Each one found says where in the document the item would stand,
+and the item is confirmed there by the weighted similarity of all shingles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flumen.llm.common import checkpointed, read_table, row_key
 
-WINDOWS = (8, 16)
-RADIUS = 3
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 #: Shorter items are common phrases and not looked for.
-LEAST_ITEM_WORDS = 2 * WINDOWS[0] - 1
+LEAST_ITEM_WORDS = 15
 #: Rows of 32 bytes that are sent to every task at most; with more, the join is a shuffle.
 BROADCAST_ROWS = 500_000
 
-_LANES = 8
-_LANE_ONES = 0x0101010101010101
-
 
 def _word_hashes(text: str) -> Column:
     """Hashes of the words between ASCII white space, A-Z lower-cased."""
@@ -39,59 +30,31 @@ def _word_hashes(text: str) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _majority(lanes: list[Column], words: int) -> Column:
-    """The bits that more than half of the words have. Each lane counts eight bits, one in each of its bytes."""
-    bits = None
-    for i, lane in enumerate(lanes):
-        # A count above half of the words carries into its byte's sixth bit.
-        over = F.shiftrightunsigned((lane + F.lit((31 - words // 2) * _LANE_ONES)).bitwiseAND(F.lit(32 * _LANE_ONES)), 5)
-        over = F.shiftleft(over, i)
-        bits = over if bits is None else bits.bitwiseOR(over)
-    return bits
-
-
-def _fingerprints(rows: DataFrame, keep: list[str]) -> DataFrame:
-    """SimHash of the first 8 and all 16 words of the array words, and of the last 8; null where there are fewer."""
-    def counted(first: int) -> list[Column]:
-        lanes = []
-        for i in range(_LANES):
-            bits = [F.shiftrightunsigned(F.get("words", F.lit(j)), i).bitwiseAND(F.lit(_LANE_ONES)) for j in range(first, first + 8)]
-            total = bits[0]
-            for b in bits[1:]:
-                total = total + b
-            lanes.append(total.alias(f"lane_{first}_{i}"))
-        return lanes
-
-    counts = rows.select(*keep, *counted(0), *counted(8))
-    a, b = ([F.col(f"lane_{first}_{i}") for i in range(_LANES)] for first in (0, 8))
-    return counts.select(*keep, _majority(a, 8).alias("first"), _majority(b, 8).alias("last"), _majority([x + y for x, y in zip(a, b, strict=True)], 16).alias("both"))
-
+def _all_shingles(hashes: str) -> Column:
+    """The shingles at every word; a text of fewer words is one shingle."""
+    return F.expr(f"transform(sequence(1, greatest(size({hashes}) - {SHINGLE_WORDS - 1}, 1)), i -> xxhash64(slice({hashes}, i, {SHINGLE_WORDS})))")
 
-def _blocks(fingerprint: Column, size: Column) -> Column:
-    """One number for each block of bits, with the block's place and the window size."""
-    width = 64 // (RADIUS + 1)
-    return F.array(*(F.shiftrightunsigned(fingerprint, i * width).bitwiseAND(F.lit((1 << width) - 1)) + F.lit(i << width) + F.shiftleft(size.cast("long"), width + 4) for i in range(RADIUS + 1)))
 
-
-def _document_windows(texts: DataFrame) -> DataFrame:
-    chunks = F.expr("if(size(hashes) < 8, array(), transform(sequence(0, cast((size(hashes) - 8) / 16 as int)), i -> struct(i * 16 as at, slice(hashes, i * 16 + 1, 16) as words)))")
-    # Not explode(): Spark would cut all texts twice, first to find out which have any windows.
-    rows = texts.select("row_key", F.explode_outer(chunks).alias("c")).select("row_key", "c.at", "c.words")
-    prints = _fingerprints(rows, ["row_key", "at"])
-    windows = F.array(*(F.struct(F.lit(n).alias("size"), (F.col("at") + shift).alias("at"), F.col(name).alias("fingerprint")) for n, shift, name in ((8, 0, "first"), (8, 8, "last"), (16, 0, "both"))))
-    return prints.select("row_key", F.explode(windows).alias("w")).select("row_key", "w.*").where("fingerprint is not null")
+def _shingles(hashes: str) -> Column:
+    return F.array_distinct(_all_shingles(hashes))
 
 
-def _item_windows(items: DataFrame) -> DataFrame:
-    offsets = F.expr("transform(sequence(0, size(hashes) - 8), i -> struct(i as at, slice(hashes, i + 1, 16) as words))")
-    rows = items.select("item_key", F.size("hashes").alias("n"), F.explode(offsets).alias("c")).select("item_key", "n", "c.at", "c.words")
-    long = F.col("n") >= 2 * WINDOWS[1] - 1
-    prints = _fingerprints(rows, ["item_key", "n", "at"])
-    return prints.select("item_key", F.when(long, WINDOWS[1]).otherwise(WINDOWS[0]).alias("size"), F.col("at").alias("item_at"), F.when(long, F.col("both")).otherwise(F.col("first")).alias("item_fingerprint")).where("item_fingerprint is not null")
+def _document_shingles(texts: DataFrame) -> DataFrame:
+    """Every run of five words in texts (row_key, hashes), and the number of its first word."""
+    runs = F.expr(f"if(size(hashes) < {SHINGLE_WORDS}, array(), transform(sequence(1, size(hashes) - {SHINGLE_WORDS - 1}), i -> xxhash64(slice(hashes, i, {SHINGLE_WORDS}))))")
+    # Not posexplode(): Spark would cut all texts twice, first to find out which have any shingles.
+    return texts.select("row_key", F.posexplode_outer(runs).alias("at", "shingle"))
 
 
-def _shingles(hashes: str) -> Column:
-    return F.expr(f"array_distinct(transform(sequence(1, greatest(size({hashes}) - {SHINGLE_WORDS - 1}, 1)), i -> xxhash64(slice({hashes}, i, {SHINGLE_WORDS}))))")
+def _telling_shingles(items: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each item's rarest shingles, as many as no stretch can lack that is like the item, and where they first stand in it."""
+    rows = items.select("item_key", F.posexplode("item_shingles").alias("nth", "shingle"), "first_at").join(weights, "shingle")
+    item = Window.partitionBy("item_key")
+    rarer = F.sum("weight").over(item.orderBy(F.desc("weight"))) - F.sum("weight").over(Window.partitionBy("item_key", "weight"))
+    rows = rows.withColumn("rarer", rarer).withColumn("whole", F.sum("weight").over(item))
+    # The margin is for sums that are rounded differently.
+    rows = rows.where(F.col("rarer") <= (1 - LEAST_SIMILARITY + 1e-6) * F.col("whole"))
+    return rows.select("item_key", "shingle", F.get("first_at", "nth").alias("item_at"))
 
 
 def find_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
@@ -108,23 +71,24 @@ def find_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
     """
     texts = documents.select(row_key().alias("row_key"), "doc_id", "text")
     items = items.select("item_id", _word_hashes("text").alias("hashes")).where(F.size("hashes") >= LEAST_ITEM_WORDS).distinct()
-    items = checkpointed(items.select("*", F.xxhash64("item_id", "hashes").alias("item_key"), _shingles("hashes").alias("item_shingles")))
-    index = _item_windows(items)
-    index = checkpointed(index.select("*", F.explode(_blocks(F.col("item_fingerprint"), F.col("size"))).alias("block")).drop("size"))
+    items = items.select("*", F.xxhash64("item_id", "hashes").alias("item_key"), _all_shingles("hashes").alias("every"))
+    items = items.withColumn("item_shingles", F.array_distinct("every"))
+    items = checkpointed(items.withColumn("first_at", F.expr("transform(item_shingles, s -> cast(array_position(every, s) as int) - 1)")).drop("every"))
+    weights = items.select(F.explode("item_shingles").alias("shingle")).groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
+    index = checkpointed(_telling_shingles(items, weights))
     small = index.count() <= BROADCAST_ROWS
-    windows = _document_windows(texts.select("row_key", _word_hashes("text").alias("hashes")))
-    windows = windows.select("row_key", "at", "fingerprint", F.explode(_blocks(F.col("fingerprint"), F.col("size"))).alias("block"))
-    near = windows.join(F.broadcast(index) if small else index, "block").where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
-    found = near.select("row_key", "item_key", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("start")).distinct()
+    runs = _document_shingles(texts.select("row_key", _word_hashes("text").alias("hashes")))
+    near = runs.join(F.broadcast(index) if small else index, "shingle")
+    # Below 0 if the document begins inside the item.
+    found = near.select("row_key", "item_key", (F.col("at") - F.col("item_at")).alias("start")).distinct()
     found = checkpointed(found.groupBy("row_key").agg(F.collect_list(F.struct("item_key", "start")).alias("places")))
 
-    weights = items.select(F.explode("item_shingles").alias("shingle")).groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
     weighted = items.select("item_key", "item_id", F.size("hashes").alias("n"), F.explode("item_shingles").alias("shingle")).join(weights, "shingle")
     weighted = weighted.groupBy("item_key", "item_id", "n").agg(F.collect_list(F.struct("shingle", "weight")).alias("weighted"))
     placed = texts.join(found, "row_key").select("doc_id", _word_hashes("text").alias("hashes"), "places")
     placed = placed.select("doc_id", "hashes", F.explode("places").alias("p")).select("doc_id", "hashes", "p.*")
     sizes = items.select("item_key", F.size("hashes").alias("words"))
-    stretch = placed.join(F.broadcast(sizes) if small else sizes, "item_key").select("doc_id", "item_key", "start", F.expr("slice(hashes, start + 1, words)").alias("stretch"))
+    stretch = placed.join(F.broadcast(sizes) if small else sizes, "item_key").select("doc_id", "item_key", F.greatest("start", F.lit(0)).alias("start"), F.expr("slice(hashes, greatest(start, 0) + 1, words + least(start, 0))").alias("stretch"))
     compared = stretch.select("doc_id", "item_key", "start", _shingles("stretch").alias("here")).join(F.broadcast(weighted) if small else weighted, "item_key")
     shared = F.expr("aggregate(filter(weighted, s -> array_contains(here, s.shingle)), 0D, (a, s) -> a + s.weight)")
     whole = F.expr("aggregate(weighted, 0D, (a, s) -> a + s.weight) + size(array_except(here, weighted.shingle))")
