@@ -6,7 +6,8 @@ looked for at every word of every document. A few are enough to find each such
 stretch: it can lack no more than a fifth of the item's weight, so it has one of
 any shingles that weigh more together. The rarest are taken, as they lead to the
 fewest items. Each one found says where in the document the item would stand,
-and the item is confirmed there by the weighted similarity of all shingles.
+and the item is confirmed there by the weighted similarity of all shingles. An
+item of fewer than five words is one shingle, and is looked for as a whole.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ from flumen.llm.common import checkpointed, read_table, row_key
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
-#: Shorter items are common phrases and not looked for.
-LEAST_ITEM_WORDS = 15
 #: Rows of 32 bytes that are sent to every task at most; with more, the join is a shuffle.
 BROADCAST_ROWS = 500_000
 
@@ -39,22 +38,22 @@ def _shingles(hashes: str) -> Column:
     return F.array_distinct(_all_shingles(hashes))
 
 
-def _document_shingles(texts: DataFrame) -> DataFrame:
-    """Every run of five words in texts (row_key, hashes), and the number of its first word."""
-    runs = F.expr(f"if(size(hashes) < {SHINGLE_WORDS}, array(), transform(sequence(1, size(hashes) - {SHINGLE_WORDS - 1}), i -> xxhash64(slice(hashes, i, {SHINGLE_WORDS}))))")
-    # Not posexplode(): Spark would cut all texts twice, first to find out which have any shingles.
-    return texts.select("row_key", F.posexplode_outer(runs).alias("at", "shingle"))
+def _document_shingles(texts: DataFrame, sizes: list[int]) -> DataFrame:
+    """Every run of so many words in texts (row_key, hashes), and the number of its first word."""
+    runs = F.concat(*(F.expr(f"transform(if(size(hashes) < {n}, array(), sequence(1, size(hashes) - {n - 1})), i -> struct(i - 1 as at, xxhash64(slice(hashes, i, {n})) as shingle))") for n in sizes))
+    # Not explode(): Spark would cut all texts twice, first to find out which have any shingles.
+    return texts.select("row_key", F.explode_outer(runs).alias("run")).select("row_key", "run.*")
 
 
 def _telling_shingles(items: DataFrame, weights: DataFrame) -> DataFrame:
     """Each item's rarest shingles, as many as no stretch can lack that is like the item, and where they first stand in it."""
-    rows = items.select("item_key", F.posexplode("item_shingles").alias("nth", "shingle"), "first_at").join(weights, "shingle")
+    rows = items.select("item_key", F.posexplode("item_shingles").alias("nth", "shingle"), "first_at", (F.size("hashes") <= SHINGLE_WORDS).alias("single")).join(weights, "shingle")
     item = Window.partitionBy("item_key")
     rarer = F.sum("weight").over(item.orderBy(F.desc("weight"))) - F.sum("weight").over(Window.partitionBy("item_key", "weight"))
     rows = rows.withColumn("rarer", rarer).withColumn("whole", F.sum("weight").over(item))
     # The margin is for sums that are rounded differently.
     rows = rows.where(F.col("rarer") <= (1 - LEAST_SIMILARITY + 1e-6) * F.col("whole"))
-    return rows.select("item_key", "shingle", F.get("first_at", "nth").alias("item_at"))
+    return rows.select("item_key", "shingle", "single", F.get("first_at", "nth").alias("item_at"))
 
 
 def find_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
@@ -65,22 +64,24 @@ def find_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
     document) and similarity: the shared shingles' weight by that of all shingles
     of the item and the stretch it would cover. A shingle that n items have
     weighs 1/n. Each item is returned once for each document, where it is most
-    alike. Null and empty texts match nothing, nor do items of fewer than
-    LEAST_ITEM_WORDS words; rows without doc_id or item_id, and repeated rows,
-    are matched like others and returned once.
+    alike. Null and empty texts match nothing; items of up to five words only
+    match word for word. Rows without doc_id or item_id, and repeated rows, are
+    matched like others and returned once.
     """
     texts = documents.select(row_key().alias("row_key"), "doc_id", "text")
-    items = items.select("item_id", _word_hashes("text").alias("hashes")).where(F.size("hashes") >= LEAST_ITEM_WORDS).distinct()
+    items = items.select("item_id", _word_hashes("text").alias("hashes")).where(F.size("hashes") > 0).distinct()
     items = items.select("*", F.xxhash64("item_id", "hashes").alias("item_key"), _all_shingles("hashes").alias("every"))
     items = items.withColumn("item_shingles", F.array_distinct("every"))
     items = checkpointed(items.withColumn("first_at", F.expr("transform(item_shingles, s -> cast(array_position(every, s) as int) - 1)")).drop("every"))
     weights = items.select(F.explode("item_shingles").alias("shingle")).groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
     index = checkpointed(_telling_shingles(items, weights))
     small = index.count() <= BROADCAST_ROWS
-    runs = _document_shingles(texts.select("row_key", _word_hashes("text").alias("hashes")))
+    short = items.select(F.size("hashes").alias("n")).where(F.col("n") < SHINGLE_WORDS).distinct().collect()
+    runs = _document_shingles(texts.select("row_key", _word_hashes("text").alias("hashes")), [SHINGLE_WORDS, *(r["n"] for r in short)])
     near = runs.join(F.broadcast(index) if small else index, "shingle")
-    # Below 0 if the document begins inside the item.
-    found = near.select("row_key", "item_key", (F.col("at") - F.col("item_at")).alias("start")).distinct()
+    # Below 0 if the document begins inside the item. An item of one shingle is the same wherever it stands.
+    start = F.col("at") - F.col("item_at")
+    found = near.groupBy("row_key", "item_key", F.when(~F.col("single"), start).alias("place")).agg(F.min(start).alias("start"))
     found = checkpointed(found.groupBy("row_key").agg(F.collect_list(F.struct("item_key", "start")).alias("places")))
 
     weighted = items.select("item_key", "item_id", F.size("hashes").alias("n"), F.explode("item_shingles").alias("shingle")).join(weights, "shingle")
