@@ -64,13 +64,31 @@ def _address(url: Column) -> Column:
     return F.concat(url_host(url), F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that begins with a slash, with ``.`` and ``..`` followed."""
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    parts = F.aggregate(
+        F.slice(parts, 2, F.size(parts)),
+        F.array().cast("array<string>"),
+        lambda kept, part: F.when(part == ".", kept).when(part == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))).otherwise(F.concat(kept, F.array(part))),
+    )
+    return F.concat(F.lit("/"), F.array_join(parts, "/"))
+
+
 def _absolute(link: Column, page: Column) -> Column:
-    """A link as an absolute url; null if it is relative to a folder or missing."""
+    """A link as an absolute url; null if it is missing, leads to the page itself or to no page."""
     link = F.replace(link, F.lit("&amp;"), F.lit("&"))
+    site = F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1)
+    folder = F.regexp_extract(url_path(page), r"(?s)^(.*/)", 1)
+    path, rest = (F.regexp_extract(link, r"(?s)^([^?#]*)(.*)$", i) for i in (1, 2))
     return (
-        F.when(link.contains("://"), link)
+        F.when(link.isNull() | (link == "") | link.startswith("#"), None)
+        .when(link.rlike("^[^/?#]*://"), link)
         .when(link.startswith("//"), F.concat(F.lit("http:"), link))
-        .when(link.startswith("/"), F.concat(F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1), link))
+        .when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+        .when(link.startswith("?"), F.concat(site, url_path(page), link))
+        .when(link.startswith("/"), F.concat(site, _without_dots(path), rest))
+        .otherwise(F.concat(site, _without_dots(F.concat(F.when(folder == "", "/").otherwise(folder), path)), rest))
     )
 
 
