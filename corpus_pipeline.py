@@ -11,18 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flumen.llm import decontamination, near_duplicates, packing, secrets, tokens, toxicity
-from flumen.llm.common import DOCUMENT_COLUMNS, read_table
+from flumen.llm.common import DOCUMENT_COLUMNS, read_table, row_key
 from flumen.session import scratch_dir
 
 #: Similarity, in percent, from which one of two documents is left out.
 NEAR_COPY_PERCENT = 80
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose doc_id is not among the rejected; those without one stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*DOCUMENT_COLUMNS)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents that score below the limit under a model of all labels."""
     weights = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
@@ -30,13 +25,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    return _without(docs, near_duplicates.near_duplicates(docs, NEAR_COPY_PERCENT).where("not kept"))
+    """Keeps one row of each group of near copies: that with the smallest doc_id, if there is one. Equal rows become one."""
+    rows = near_duplicates.near_duplicates(docs, NEAR_COPY_PERCENT)
+    group = F.coalesce("component", "row_key")
+    first = rows.groupBy(group.alias("group")).agg(F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("row_key"))
+    kept = docs.withColumn("row_key", row_key()).join(first.select("row_key"), "row_key", "left_semi")
+    return kept.dropDuplicates(["row_key"]).select(*DOCUMENT_COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents without a passage of the benchmark."""
-    return _without(docs, decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark")))
+    leaks = decontamination.rows_with_passages(docs, read_table(spark, sf_dir, "benchmark"))
+    return docs.withColumn("row_key", row_key()).join(leaks, "row_key", "left_anti").select(*DOCUMENT_COLUMNS)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

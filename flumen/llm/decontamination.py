@@ -56,18 +56,8 @@ def _telling_shingles(items: DataFrame, weights: DataFrame) -> DataFrame:
     return rows.select("item_key", "shingle", "single", F.get("first_at", "nth").alias("item_at"))
 
 
-def find_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """Items that stand in documents, with where and how alike.
-
-    ``documents`` has doc_id and text, ``items`` item_id and text; other columns
-    are ignored. Returns doc_id, item_id, start (the first word's number in the
-    document) and similarity: the shared shingles' weight by that of all shingles
-    of the item and the stretch it would cover. A shingle that n items have
-    weighs 1/n. Each item is returned once for each document, where it is most
-    alike. Null and empty texts match nothing; items of up to five words only
-    match word for word. Rows without doc_id or item_id, and repeated rows, are
-    matched like others and returned once.
-    """
+def _alike(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """Every stretch that is like an item: row_key, doc_id, item_id, start and similarity."""
     texts = documents.select(row_key().alias("row_key"), "doc_id", "text")
     items = items.select("item_id", _word_hashes("text").alias("hashes")).where(F.size("hashes") > 0).distinct()
     items = items.select("*", F.xxhash64("item_id", "hashes").alias("item_key"), _all_shingles("hashes").alias("every"))
@@ -86,16 +76,35 @@ def find_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
 
     weighted = items.select("item_key", "item_id", F.size("hashes").alias("n"), F.explode("item_shingles").alias("shingle")).join(weights, "shingle")
     weighted = weighted.groupBy("item_key", "item_id", "n").agg(F.collect_list(F.struct("shingle", "weight")).alias("weighted"))
-    placed = texts.join(found, "row_key").select("doc_id", _word_hashes("text").alias("hashes"), "places")
-    placed = placed.select("doc_id", "hashes", F.explode("places").alias("p")).select("doc_id", "hashes", "p.*")
+    placed = texts.join(found, "row_key").select("row_key", "doc_id", _word_hashes("text").alias("hashes"), "places")
+    placed = placed.select("row_key", "doc_id", "hashes", F.explode("places").alias("p")).select("row_key", "doc_id", "hashes", "p.*")
     sizes = items.select("item_key", F.size("hashes").alias("words"))
-    stretch = placed.join(F.broadcast(sizes) if small else sizes, "item_key").select("doc_id", "item_key", F.greatest("start", F.lit(0)).alias("start"), F.expr("slice(hashes, greatest(start, 0) + 1, words + least(start, 0))").alias("stretch"))
-    compared = stretch.select("doc_id", "item_key", "start", _shingles("stretch").alias("here")).join(F.broadcast(weighted) if small else weighted, "item_key")
+    stretch = placed.join(F.broadcast(sizes) if small else sizes, "item_key").select("row_key", "doc_id", "item_key", F.greatest("start", F.lit(0)).alias("start"), F.expr("slice(hashes, greatest(start, 0) + 1, words + least(start, 0))").alias("stretch"))
+    compared = stretch.select("row_key", "doc_id", "item_key", "start", _shingles("stretch").alias("here")).join(F.broadcast(weighted) if small else weighted, "item_key")
     shared = F.expr("aggregate(filter(weighted, s -> array_contains(here, s.shingle)), 0D, (a, s) -> a + s.weight)")
     whole = F.expr("aggregate(weighted, 0D, (a, s) -> a + s.weight) + size(array_except(here, weighted.shingle))")
-    alike = compared.select("doc_id", "item_id", "start", (shared / whole).alias("similarity")).where(F.col("similarity") >= LEAST_SIMILARITY)
+    return compared.select("row_key", "doc_id", "item_id", "start", (shared / whole).alias("similarity")).where(F.col("similarity") >= LEAST_SIMILARITY)
+
+
+def find_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """Items that stand in documents, with where and how alike.
+
+    ``documents`` has doc_id and text, ``items`` item_id and text; other columns
+    are ignored. Returns doc_id, item_id, start (the first word's number in the
+    document) and similarity: the shared shingles' weight by that of all shingles
+    of the item and the stretch it would cover. A shingle that n items have
+    weighs 1/n. Each item is returned once for each document, where it is most
+    alike. Null and empty texts match nothing; items of up to five words only
+    match word for word. Rows without doc_id or item_id, and repeated rows, are
+    matched like others and returned once.
+    """
     best = F.max_by(F.struct("start", "similarity"), F.struct("similarity", -F.col("start")))
-    return alike.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+    return _alike(documents, items).groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+
+
+def rows_with_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """The row_key of every row of ``documents`` in which an item stands."""
+    return _alike(documents, items).select("row_key").distinct()
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

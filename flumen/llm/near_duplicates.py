@@ -163,7 +163,8 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     (doc_id = component_id). Null, empty and blank texts have no shingles, are
     linked with nothing and kept. Repeated rows are copies of each other. Rows
     without a doc_id take part; a component that has no id at all has a null
-    component_id and is kept.
+    component_id and is kept. To tell rows apart without ids, there are also
+    row_key and component, which is null for texts without shingles.
     """
     texts = documents.select("doc_id", "text", row_key().alias("row_key"))
     rows = checkpointed(texts.mapInPandas(_sketched, "doc_id long, row_key long, n_shingles long, set_key long, bands array<long>"))
@@ -180,11 +181,12 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     components = connected_components(links, "set_key", "hub").withColumnRenamed("node", "set_key")
     named = classes.select("set_key", "least_id").join(components, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = named.select("set_key", "component").join(least, "component").select("set_key", "component_id")
+    named = named.select("set_key", "component").join(least, "component").select("set_key", "component_id", "component")
     component_id = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return rows.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select("doc_id", "n_shingles", component_id.alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    named = rows.select("doc_id", "row_key", "n_shingles", "set_key").join(named, "set_key", "left").select("doc_id", "n_shingles", component_id.alias("component_id"), "row_key", "component")
+    return named.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups near copies among all stored documents and keeps one of each group."""
-    return near_duplicates(read_table(spark, base_dir, "documents"))
+    return near_duplicates(read_table(spark, base_dir, "documents")).select("doc_id", "n_shingles", "component_id", "kept")
