@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
-from itertools import compress
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, compress
 
 import numpy as np
 import pandas as pd
@@ -29,10 +29,13 @@ LONGEST = 5
 LEAST = 100
 FIRST = 2_000
 #: Bytes of text whose words are looked at together.
-TEXT_TOGETHER = 1 << 22
-#: Different windows, and different words, that a task counts before it hands the counts on.
-WINDOWS_TOGETHER = 300_000
-WORDS_TOGETHER = 500_000
+TEXT_TOGETHER = 1 << 20
+#: Pairs of words, and different windows, that a task counts before it hands the counts on.
+PAIRS_TOGETHER = 1 << 21
+WINDOWS_TOGETHER = 200_000
+ROWS_TOGETHER = 20_000
+#: Words whose hashes a task remembers.
+WORDS_TOGETHER = 200_000
 #: Pair hashes: one for so many bytes of text, in blocks of 65,536, and at most MOST_BLOCKS, whose bits take 64 MB.
 BYTES_FOR_HASH = 8
 BLOCK = 1 << 16
@@ -47,23 +50,35 @@ _BREAK = b"."
 _LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
 
 
-def _stretches(texts: list[bytes]) -> Iterator[tuple[list[bytes], int]]:
+def _parts(texts: Iterable[str]) -> Iterator[bytes]:
+    """The texts with a break after each, cut between words into parts of bounded size."""
+    waiting, size = [], 0
+    for text in texts:
+        data, at = text.encode("utf-8", "replace").translate(_LETTERS) + _BREAK, 0
+        while at < len(data):
+            end = at + TEXT_TOGETHER
+            end = min((i for i in (data.find(b" ", end), data.find(_BREAK, end)) if i >= 0), default=len(data))
+            waiting.append(data[at:end])
+            size += end - at
+            at = end
+            if size >= TEXT_TOGETHER:
+                yield b"".join(waiting)
+                waiting, size = [], 0
+    yield b"".join(waiting)
+
+
+def _stretches(texts: Iterable[str]) -> Iterator[tuple[list[bytes], int]]:
     """Words and breaks of the texts, a bounded part at a time, and how many of them begin windows.
 
     The last ones of a part, which lack followers, come again with the next part.
     """
     left: list[bytes] = []
-    data = _BREAK.join(texts).translate(_LETTERS)
-    at = 0
-    while at < len(data):
-        end = at + TEXT_TOGETHER
-        if end < len(data):
-            end = min((i for i in (data.find(b" ", end), data.find(_BREAK, end)) if i >= 0), default=len(data))
-        words = left + data[at:end].replace(_BREAK, b" . ").split()
-        at = end
-        starts = len(words) if at >= len(data) else max(len(words) - LONGEST + 1, 0)
+    for part in _parts(texts):
+        words = left + part.replace(_BREAK, b" . ").split()
+        starts = max(len(words) - LONGEST + 1, 0)
         yield words, starts
         left = words[starts:]
+    yield left, len(left)
 
 
 class _Pairs:
@@ -77,7 +92,7 @@ class _Pairs:
         """Where words are (not breaks), and the hash of each word with the next."""
         if len(self.known) > WORDS_TOGETHER:
             self.known = {_BREAK: 0}
-        for word in set(words) - self.known.keys():
+        for word in set(words).difference(self.known):
             self.known[word] = zlib.crc32(word) | zlib.adler32(word) << 32 | 1
         codes = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
         mixed = codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:] * np.uint64(0xC2B2AE3D27D4EB4F) + np.uint64(zlib.crc32(lang.encode()))
@@ -85,9 +100,9 @@ class _Pairs:
         return codes != 0, (mixed >> np.uint64(20)) % self.size
 
 
-def _by_lang(batch: pd.DataFrame) -> Iterator[tuple[str, list[bytes]]]:
+def _by_lang(batch: pd.DataFrame) -> Iterator[tuple[str, pd.Series]]:
     for lang, rows in batch.groupby("lang"):
-        yield lang, [t.encode("utf-8", "replace") for t in rows["text"]]
+        yield lang, rows["text"]
 
 
 def _pair_counter(blocks: int, least: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -114,7 +129,7 @@ def _pair_counter(blocks: int, least: int) -> Callable[[Iterator[pd.DataFrame]],
                     is_word, hashes = pairs.hashed(lang, words)
                     waiting.append(hashes[(is_word[:-1] & is_word[1:])[:starts].nonzero()[0]])
                     size += len(waiting[-1])
-                    if size > TEXT_TOGETHER:
+                    if size > PAIRS_TOGETHER:
                         yield handed_on()
                         waiting, size = [], 0
         if size:
@@ -150,14 +165,12 @@ def _window_counter(frequent: bytes, blocks: int) -> Callable[[Iterator[pd.DataF
         pairs, bits = _Pairs(blocks), np.frombuffer(frequent, np.uint8)
         windows: defaultdict[str, Counter[bytes]] = defaultdict(Counter)
 
-        def handed_on() -> pd.DataFrame:
-            rows = []
+        def handed_on() -> Iterator[pd.DataFrame]:
             for lang, counts in windows.items():
-                for window, n in counts.items():
-                    words = window.decode("utf-8", "replace").split(" ")
-                    rows.append((lang, *words, *[None] * (LONGEST - len(words)), n))
+                for some in batched(counts.items(), ROWS_TOGETHER):
+                    rows = [((*window.decode("utf-8", "replace").split(" "), *[None] * LONGEST)[:LONGEST], n) for window, n in some]
+                    yield pd.DataFrame([(lang, *words, n) for words, n in rows], columns=["lang", *_WORDS, "n"])
             windows.clear()
-            return pd.DataFrame(rows, columns=["lang", *_WORDS, "n"])
 
         for batch in batches:
             for lang, texts in _by_lang(batch):
@@ -174,8 +187,8 @@ def _window_counter(frequent: bytes, blocks: int) -> Callable[[Iterator[pd.DataF
                     longer = np.flatnonzero(length[:starts] > 1)
                     windows[lang].update(b" ".join(words[i:j]) for i, j in zip(longer.tolist(), (longer + length[longer]).tolist()))
                     if sum(map(len, windows.values())) > WINDOWS_TOGETHER:
-                        yield handed_on()
-        yield handed_on()
+                        yield from handed_on()
+        yield from handed_on()
 
     return counted
 
