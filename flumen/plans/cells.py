@@ -18,6 +18,7 @@ from flumen.streaming.checkpoint import bind_output
 from flumen.streaming.replay import CappedReplay
 
 CELL = ["row_key", "family", "qualifier"]
+MERGE_EVERY = 20  # batches of puts between merges of a table's files
 AS_OF = "2026-03-08T00:00:00Z"  # UTC
 
 
@@ -91,14 +92,15 @@ def ensure_table(spark: SparkSession, base_dir: str, store: str | None = None) -
         r["table_name"]
         for r in versions.select("table_name").union(configured).where(F.col("table_name").isNotNull()).distinct().collect()
     )
-    tables = [CellTable(spark, store, name, base=versions.where(F.col("table_name") == name)) for name in names]
+    tables = [CellTable(spark, store, name) for name in names]
 
     def count_cells() -> dict[str, int]:
-        """Current cells of all tables, counted in one job."""
-        cells = spark.createDataFrame([], "table_name string")
+        """Current cells of all tables, counted in one scan of the stored cells, and of what was put into the tables."""
+        cells = versions.select("table_name", *CELL)
         for table in tables:
-            cells = cells.union(table.current().select(F.lit(table.name)))
-        return {r["table_name"]: r["count"] for r in cells.groupBy("table_name").count().collect()}
+            if table.has_puts():
+                cells = cells.union(table.versions().select(F.lit(table.name), *CELL))
+        return {r["table_name"]: r["count"] for r in cells.distinct().groupBy("table_name").count().collect()}
 
     created = [table.ensure() for table in tables]
     before = count_cells()
@@ -142,6 +144,7 @@ def cell_handler(table: CellTable, shape, ranges_path: str):
             write_batch(ranges.drop("batch_id"), ranges_path, batch_id)
         finally:
             records.unpersist()
+        table.merge(MERGE_EVERY)
 
     return handle
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flumen.operators.batches import batch_cap
@@ -14,6 +14,7 @@ from flumen.sources.topics import clean_topic_list, distinct_records, read_recor
 
 __all__ = [
     "JobSettings",
+    "configured_jobs",
     "distinct_topic_records",
     "job_settings",
     "read_table",
@@ -26,6 +27,7 @@ class JobSettings:
     """One configured job: its topics and batch settings."""
 
     job_name: str
+    job_kind: str
     topics: tuple[str, ...]
     batch_seconds: int | None
     max_rate_per_partition: int | None
@@ -43,28 +45,20 @@ class JobSettings:
         return batch_cap(self.max_rate_per_partition, self.batch_seconds)
 
 
+def configured_jobs(spark: SparkSession, base_dir: str, which: Column) -> list[JobSettings]:
+    """The settings rows that fulfil ``which``, by name (configuration, so they are read on the driver)."""
+    settings = read_table(spark, base_dir, "job_settings").where(which)
+    names = [f.name for f in fields(JobSettings) if f.name != "topics"]
+    rows = settings.select(*names, clean_topic_list("topics").alias("topics")).orderBy("job_name").collect()
+    return [JobSettings(**r.asDict() | {"topics": tuple(r["topics"])}) for r in rows]
+
+
 def job_settings(spark: SparkSession, base_dir: str, job_name: str) -> JobSettings:
-    """Read one job's settings row (configuration, so it is read on the driver)."""
-    settings = read_table(spark, base_dir, "job_settings")
-    rows = (
-        settings.where(F.col("job_name") == job_name)
-        .select("*", clean_topic_list("topics").alias("topic_list"))
-        .take(1)
-    )
-    if not rows:
+    """One job's settings."""
+    jobs = configured_jobs(spark, base_dir, F.col("job_name") == job_name)
+    if not jobs:
         raise KeyError(f"no job named {job_name!r} in job_settings")
-    r = rows[0]
-    return JobSettings(
-        job_name=r["job_name"],
-        topics=tuple(r["topic_list"]),
-        batch_seconds=r["batch_seconds"],
-        max_rate_per_partition=r["max_rate_per_partition"],
-        group_id=r["group_id"],
-        target_table=r["target_table"],
-        family=r["family"],
-        qualifier=r["qualifier"],
-        row_prefix=r["row_prefix"],
-    )
+    return jobs[0]
 
 
 def distinct_topic_records(spark: SparkSession, base_dir: str, topics=None, columns=None) -> DataFrame:

@@ -136,9 +136,8 @@ def archive_handler(root: str):
     """Per batch: message values as text lines in day and hour folders. Runs on a replay or on a live stream."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = distinct_records(wc.tag_batch(batch, batch_id), columns=["timestamp", "value", "batch_id"])
-        values = tagged.select("batch_id", "timestamp", decoded("value").alias("value"))
-        txt.write_archive(txt.archive_rows(values), root, batch_id)
+        records = distinct_records(batch, columns=["timestamp", "value"])
+        txt.write_archive(txt.archive_rows(records.select("timestamp", decoded("value").alias("value"))), root, batch_id)
 
     return handle
 
@@ -205,7 +204,7 @@ def topic_sink(spark: SparkSession, base_dir: str, topic: str = "word-lines", pa
     files = visible_files(read_files(spark, base_dir))
     lines = files.select("path", F.posexplode(file_lines(decoded("content"))).alias("pos", "value"))
     messages = lines.withColumn("partition", spread_partition(partitions, seed, "path", "pos"))
-    log = append_to_log(spark, messages, os.path.join(output, "log"), topic, order=[F.col("path"), F.col("pos")])
+    log = append_to_log(spark, messages, os.path.join(output, "log"), topic, order=[F.col("path"), F.col("pos")], batch_id=0)
     return log.select("partition", "offset", decoded("value").alias("value"))
 
 

@@ -7,6 +7,10 @@ cell to the newest one by write sequence (partition, offset), so clocks and
 replayed batches don't matter. Versions stored without a sequence are older than
 every put; among them the greatest version time wins, then the value bytes.
 
+``merge`` moves the versions of finished batches into files sorted by row key, so
+reads open few files however many batches there were, and a scan of some rows
+skips the files of the others.
+
 Existing versions kept elsewhere (for example an exported store) can be passed
 as ``base``; they are read in place, never copied.
 """
@@ -15,6 +19,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +35,7 @@ from pyspark.sql.types import (
 
 from flumen.operators.cells import current_cells, rows_with_cells
 from flumen.sinks import fs
+from flumen.sinks.generations import finish, last_finished, merged, switch
 
 STORED_CELL_SCHEMA = StructType(
     [
@@ -76,7 +82,7 @@ class CellTable:
 
         ``cells`` has ``row_key, family, qualifier, value`` (text) and the write
         sequence ``partition, offset``; rows carrying a ``batch_id`` keep it.
-        All puts of a write share ``version`` (default: the time of the write).
+        Batches are numbered in the order they are written. All puts of a write share ``version`` (default: the time of the write).
         Any failing task fails the batch.
         """
         if not self.exists():
@@ -93,15 +99,32 @@ class CellTable:
             F.col("offset").cast("long").alias("seq_offset"),
             tag.cast("long").alias("batch_id"),
         )
-        self._write(rows)
-
-    def _write(self, rows: DataFrame) -> None:
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(self.path)
         )
+        finish(self.spark, self.path, batch_id)
+
+    def merge(self, least_batches: int = 1) -> bool:
+        """Sort the versions of finished batches into common files, once there are ``least_batches`` new ones.
+
+        Readers go over to the new files when they are complete. Returns whether
+        there was something to merge.
+        """
+        last = last_finished(self.spark, self.path)
+        if last - merged(self.spark, self.path)["last"] < least_batches:
+            return False
+        folder = os.path.join(f"{self.path}.merged", uuid.uuid4().hex[:12])
+        order = ["row_key", "family", "qualifier", "seq_partition", "seq_offset"]
+        rows = self._stored().where(F.col("batch_id") <= last)
+        rows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(folder)
+        switch(self.spark, self.path, last=last, folder=folder)
+        return True
+
+    def has_puts(self) -> bool:
+        return last_finished(self.spark, self.path) >= 0
 
     def versions(self) -> DataFrame:
         """Every stored version, including the ``base`` versions."""
@@ -121,10 +144,12 @@ class CellTable:
         return base.unionByName(stored)
 
     def _stored(self) -> DataFrame:
+        state = merged(self.spark, self.path)
         names = [n for n in fs.list_names(self.spark, self.path) if n.startswith("batch_id=")]
         if not names:
             return self.spark.createDataFrame([], STORED_CELL_SCHEMA)
-        return self.spark.read.schema(STORED_CELL_SCHEMA).parquet(self.path)
+        new = self.spark.read.schema(STORED_CELL_SCHEMA).parquet(self.path).where(F.col("batch_id") > state["last"])
+        return new.unionByName(self.spark.read.schema(STORED_CELL_SCHEMA).parquet(state["folder"])) if "folder" in state else new
 
     def current(self, as_of: str | None = None, prefix: str | None = None) -> DataFrame:
         """The newest value of every cell: ``row_key, family, qualifier, value, version``.

@@ -42,8 +42,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small text file so readers see the old or the new content, never a partial one."""
+def write_text_atomic(spark: SparkSession, path: str, text: str, modified: int | None = None) -> None:
+    """Replace a small text file so readers see the old or the new content, never a partial one.
+
+    ``modified`` sets its modification time (in milliseconds) before it appears.
+    """
     fs, p = _fs_and_path(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.tmp")
@@ -52,6 +55,8 @@ def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if modified is not None:
+        fs.setTimes(tmp, int(modified), -1)
     if fs.exists(p):
         # Hadoop's rename does not overwrite; FileContext's does, atomically.
         fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
@@ -77,12 +82,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)]
 
 
-def set_modified(spark: SparkSession, path: str, millis: int) -> None:
-    """Set a file's modification time."""
-    fs, p = _fs_and_path(spark, path)
-    fs.setTimes(p, int(millis), -1)
-
-
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     fs.mkdirs(p)

@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from flumen.functions.keys import day_label, hour_label
 from flumen.sinks import fs
+from flumen.sinks.generations import finish, last_finished, merged, switch
 
 ARCHIVE_SCHEMA = StructType(
     [
@@ -29,8 +30,7 @@ ARCHIVE_SCHEMA = StructType(
 
 LINES_SCHEMA = StructType([StructField("value", StringType()), StructField("batch_id", LongType())])
 
-CURRENT_POINTER = "_CURRENT"
-LIVE_GENERATION = "live"
+LIVE = "live"
 
 
 def write_lines(values: DataFrame, path: str, batch_id: int, column: str = "value") -> None:
@@ -56,16 +56,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archive_rows(values: DataFrame, clock: str = "timestamp", column: str = "value") -> DataFrame:
-    """Values labelled with the UTC day and hour of ``clock``; nulls skipped.
-
-    A ``batch_id`` column, when present, is kept.
-    """
-    keep = [F.col("batch_id")] if "batch_id" in values.columns else []
+    """Values labelled with the UTC day and hour of ``clock``; nulls skipped."""
     return values.where(F.col(column).isNotNull()).select(
-        F.col(column).alias("value"),
-        day_label(clock).alias("day"),
-        hour_label(clock).alias("hour"),
-        *keep,
+        F.col(column).alias("value"), day_label(clock).alias("day"), hour_label(clock).alias("hour")
     )
 
 
@@ -73,13 +66,9 @@ def write_archive(labelled: DataFrame, root: str, batch_id: int) -> None:
     """Append one batch to the archive under ``day=<day>/hour=<hour>/batch_id=<id>``.
 
     Each value becomes one text line. Only the day and hour folders the batch
-    touches are written, and a replayed batch overwrites its own folders. Rows
-    that carry their own ``batch_id`` (several batches written together) go to
-    their own batch's folders.
+    touches are written, and a replayed batch overwrites its own folders.
     """
-    live = os.path.join(root, LIVE_GENERATION)
-    tag = F.col("batch_id") if "batch_id" in labelled.columns else F.lit(int(batch_id))
-    rows = labelled.select("value", "day", "hour", tag.cast("long").alias("batch_id"))
+    rows = labelled.select("value", "day", "hour", F.lit(int(batch_id)).cast("long").alias("batch_id"))
     # Group each hour's lines into few tasks so an hour gets few files; adaptive
     # execution still splits an hour that is much larger than the others.
     (
@@ -87,69 +76,69 @@ def write_archive(labelled: DataFrame, root: str, batch_id: int) -> None:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day", "hour", "batch_id")
-        .text(live)
+        .text(os.path.join(root, LIVE))
     )
+    finish(labelled.sparkSession, root, batch_id)
 
 
-def _compacted(spark: SparkSession, root: str) -> tuple[str | None, int]:
-    """The compacted generation's name and the last batch folded into it."""
-    pointer = os.path.join(root, CURRENT_POINTER)
-    if not fs.exists(spark, pointer):
-        return None, -1
-    name, last = fs.read_text(spark, pointer).split()
-    return name, int(last)
+def _live_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the batches that are not compacted: value, day, hour, batch_id and file."""
+    live = os.path.join(root, LIVE)
+    if not fs.exists(spark, live):
+        return spark.createDataFrame([], "value string, day string, hour string, batch_id long, file string")
+    lines = spark.read.schema(ARCHIVE_SCHEMA).text(live)
+    return lines.select(*ARCHIVE_SCHEMA.fieldNames(), F.col("_metadata.file_path").alias("file")).where(F.col("batch_id") > merged(spark, root)["last"])
 
 
-def archive_location(spark: SparkSession, root: str) -> str:
-    """The folder that holds the compacted part of the archive, or all of it before the first compaction."""
-    return os.path.join(root, _compacted(spark, root)[0] or LIVE_GENERATION)
+def _compacted_lines(spark: SparkSession, root: str, hours: dict[str, str]) -> DataFrame:
+    """Lines of the given compacted hours, each in the folder where its last compaction put it: value, day, hour and file."""
+    if not hours:
+        return spark.createDataFrame([], "value string, day string, hour string, file string")
+    folders = [os.path.join(root, generation, hour) for hour, generation in sorted(hours.items())]
+    file = F.col("_metadata.file_path")
+    lines = spark.read.option("recursiveFileLookup", "true").text(folders)
+    return lines.select("value", F.regexp_extract(file, "/day=([^/]+)/", 1).alias("day"), F.regexp_extract(file, "/hour=([^/]+)/", 1).alias("hour"), file.alias("file"))
 
 
-def _archive_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Compacted lines and those of later batches: value, day, hour, batch_id (null once compacted) and file."""
-    columns = ["value", "day", "hour", "batch_id", F.col("_metadata.file_path").alias("file")]
-    name, last = _compacted(spark, root)
-    live = os.path.join(root, LIVE_GENERATION)
-    parts = []
-    if name is None or fs.exists(spark, live):
-        parts.append(spark.read.schema(ARCHIVE_SCHEMA).text(live).select(*columns).where(F.col("batch_id") > last))
-    if name is not None:
-        old = spark.read.schema(StructType(ARCHIVE_SCHEMA.fields[:3])).text(os.path.join(root, name))
-        parts.append(old.select("value", "day", "hour", F.lit(None).cast("long").alias("batch_id"), columns[-1]))
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+def _archive_lines(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    live, hours = _live_lines(spark, root).drop("batch_id"), merged(spark, root).get("hours", {})
+    if day is not None:
+        live, hours = live.where(F.col("day") == day), {h: g for h, g in hours.items() if h.startswith(f"day={day}/")}
+    return live.unionByName(_compacted_lines(spark, root, hours)) if hours else live
 
 
 def read_archive(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """Archived lines with their ``day`` and ``hour``; a ``day`` reads only that day's folders."""
-    lines = _archive_lines(spark, root)
-    if day is not None:
-        lines = lines.where(F.col("day") == day)
-    return lines.select("day", "hour", F.col("value").alias("line"))
+    return _archive_lines(spark, root, day).select("day", "hour", F.col("value").alias("line"))
 
 
-def compact_archive(spark: SparkSession, root: str) -> str:
-    """Rewrite every hour of the archive into a single file and switch readers over.
+def compact_archive(spark: SparkSession, root: str) -> list[str]:
+    """Rewrite the hours that got lines since the last compaction into a single file each, and switch readers over.
 
-    The copy goes to a new generation folder. Only when it is complete does the
-    root's pointer file name it, together with the last batch it holds (an atomic
-    rename). Readers add all later batches, so lines are never missing or
-    doubled, also while batches arrive. Returns the new generation folder.
+    Only finished batches are folded in: one that was interrupted runs again and is
+    folded in next time. The hours' new files go to a new folder. Only when they are
+    complete does the archive's pointer file name them, together with the last batch
+    they hold. Readers add all later batches, so lines are never missing or doubled,
+    also while batches arrive. Returns the hours rewritten, as ``day=<day>/hour=<hour>``.
     """
-    lines = _archive_lines(spark, root)
-    last = lines.agg(F.max("batch_id")).first()[0]
-    last = _compacted(spark, root)[1] if last is None else last
+    last = last_finished(spark, root)
+    state = merged(spark, root)
+    if last <= state["last"]:
+        return []
+    hours = state.get("hours", {})
+    new = _live_lines(spark, root).where(F.col("batch_id") <= last)
+    changed = sorted(f"day={r['day']}/hour={r['hour']}" for r in new.select("day", "hour").distinct().collect())
     generation = f"compacted-{uuid.uuid4().hex[:12]}"
-    target = os.path.join(root, generation)
+    old = _compacted_lines(spark, root, {h: hours[h] for h in changed if h in hours})
     (
-        lines.where(F.col("batch_id").isNull() | (F.col("batch_id") <= last))
+        new.drop("batch_id").unionByName(old)
         .select("value", "day", "hour")
         .repartition("day", "hour")
-        .write.mode("errorifexists")
-        .partitionBy("day", "hour")
-        .text(target)
+        .write.partitionBy("day", "hour")
+        .text(os.path.join(root, generation))
     )
-    fs.write_text_atomic(spark, os.path.join(root, CURRENT_POINTER), f"{generation} {last}")
-    return target
+    switch(spark, root, last=last, hours=hours | dict.fromkeys(changed, generation))
+    return changed
 
 
 def archive_file_stats(spark: SparkSession, root: str) -> DataFrame:

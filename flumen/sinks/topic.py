@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from flumen.functions.keys import seeded_long
 from flumen.operators.joins import join_small
 from flumen.operators.sequence import with_dense_number
+from flumen.sinks.generations import finish, last_finished
+from flumen.sinks.tables import write_batch
 from flumen.sources.tables import RECORD_SCHEMA
-from flumen.sinks import fs
 
 # Buckets of messages in each partition, numbered by different tasks.
 MESSAGE_BUCKETS = 1024
@@ -49,15 +51,22 @@ def append_to_log(
     log_dir: str,
     topic: str,
     order: list[Column],
+    batch_id: int,
 ) -> DataFrame:
     """Append unkeyed ``messages`` (columns ``partition``, ``value`` and the ``order`` keys) to a topic log.
 
     Offsets of each partition continue from the log's current end without gaps;
     the ``order`` keys tell messages apart and put them into buckets that are
-    numbered on their own, so no task sees a whole partition. Returns the
-    appended records.
+    numbered on their own, so no task sees a whole partition.
+
+    Batches are numbered in the order they are appended. A batch that was appended
+    before is not appended again, and one that was interrupted replaces what it
+    left behind, so a restarted publisher can simply repeat its last batch. Returns
+    the topic's records.
     """
-    existing_end = _log_ends(spark, log_dir, topic)
+    if batch_id <= last_finished(spark, log_dir):
+        return _log(spark, log_dir, topic)
+    existing_end = _log_ends(spark, log_dir, topic, batch_id)
     bucket = F.pmod(F.xxhash64(*order), F.lit(MESSAGE_BUCKETS))
     numbered = with_dense_number(messages, ["partition"], bucket, order, "__idx")
     if existing_end is not None:
@@ -74,12 +83,18 @@ def append_to_log(
         F.current_timestamp().alias("timestamp"),
         F.lit(LOG_TIMESTAMP_TYPE).alias("timestampType"),
     )
-    records.write.mode("append").parquet(log_dir)
-    return spark.read.schema(RECORD_SCHEMA).parquet(log_dir).where(F.col("topic") == topic)
+    write_batch(records, log_dir, batch_id)
+    finish(spark, log_dir, batch_id)
+    return _log(spark, log_dir, topic)
+
+
+def _log(spark: SparkSession, log_dir: str, topic: str) -> DataFrame:
+    return spark.read.schema(StructType([*RECORD_SCHEMA, StructField("batch_id", LongType())])).parquet(log_dir).where(F.col("topic") == topic)
 
 
-def _log_ends(spark: SparkSession, log_dir: str, topic: str) -> DataFrame | None:
-    if not fs.exists(spark, log_dir):
+def _log_ends(spark: SparkSession, log_dir: str, topic: str, batch_id: int) -> DataFrame | None:
+    """One past the last offset of each partition, as earlier batches left it."""
+    if last_finished(spark, log_dir) < 0:
         return None
-    log = spark.read.schema(RECORD_SCHEMA).parquet(log_dir).where(F.col("topic") == topic)
-    return log.groupBy("partition").agg((F.max("offset") + 1).alias("__end"))
+    earlier = _log(spark, log_dir, topic).where(F.col("batch_id") < batch_id)
+    return earlier.groupBy("partition").agg((F.max("offset") + 1).alias("__end"))

@@ -144,7 +144,7 @@ def log_stream(
     ``file_glob`` limits the stream to matching file names, so a folder that
     also holds other tables can still be followed.
     """
-    reader = spark.readStream.schema(RECORD_SCHEMA)
+    reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFileAge", "36500d")  # old records count too
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_glob is not None:

@@ -2,10 +2,14 @@
 
 A live job reads Kafka through Structured Streaming, where the source caps each
 micro-batch. A backlog kept as a table has no broker to cap batches, so this
-reader plans them: one small file per batch says which offsets of each topic
-partition it holds. Structured Streaming follows the folder of plans, one file
-per micro-batch, and its checkpoint keeps track of what is done. A batch that
-was interrupted runs again with the same offsets, so handlers that overwrite
+reader plans them. It writes what is new in the log once, sorted into a folder
+for each batch, and a batch reads only its own folder. A plan becomes valid with
+one small file that appears complete or not at all; what an interrupted plan left
+behind is never read.
+
+One small file for each batch then tells Structured Streaming to run it, one
+file per micro-batch, and its checkpoint keeps track of what is done. A batch that
+was interrupted runs again with the same records, so handlers that overwrite
 their own batch (see ``flumen.sinks.tables.write_batch``) produce every batch
 exactly once.
 
@@ -18,17 +22,42 @@ from __future__ import annotations
 import datetime
 import json
 import os
+import uuid
 from collections.abc import Callable
+from dataclasses import asdict, dataclass
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flumen.sinks import fs
 
 Handler = Callable[[DataFrame, int], None]
 
-PLAN_SCHEMA = "batch_id long, topic string, partition int, from_offset long, until_offset long"
+STEP_SCHEMA = "batch_id long"
+
+
+@dataclass(frozen=True)
+class Plan:
+    """Batches made of one part of the log."""
+
+    folder: str
+    first_batch: int
+    #: Offsets of a partition in each batch.
+    step: int
+    #: Topic, partition, first offset and end of what is new in each partition.
+    partitions: list[tuple[str, int, int, int]]
+    #: Ids of the batches that hold records.
+    batches: list[int]
+
+    @property
+    def next_batch(self) -> int:
+        return self.first_batch + max(-(-(end - first) // self.step) for _, _, first, end in self.partitions)
+
+    def ranges(self, batch_id: int) -> list[tuple[str, int, int, int]]:
+        """Topic, partition, first offset and end of a batch."""
+        skip = (batch_id - self.first_batch) * self.step
+        return [(t, p, first + skip, min(first + skip + self.step, end)) for t, p, first, end in self.partitions if first + skip < end]
 
 
 class InjectedFailure(RuntimeError):
@@ -50,23 +79,22 @@ class CappedReplay:
         self.spark = spark
         self.records = records
         self.plans = os.path.join(checkpoint_dir, "plans")
+        self.backlog = os.path.join(checkpoint_dir, "backlog")
+        self.steps = os.path.join(checkpoint_dir, "steps")
         self.progress = os.path.join(checkpoint_dir, "stream")
         self.cap = cap
         self.group_id = group_id
         self.commits_path = commits_path
 
-    def _planned(self) -> tuple[int, list[Row]]:
-        """The next batch's id, and where each partition's plans end: one row per partition."""
-        if not fs.list_names(self.spark, self.plans):
-            return 0, []
-        plans = self.spark.read.schema(PLAN_SCHEMA).json(self.plans)
-        ends = plans.groupBy("topic", "partition").agg(F.max("until_offset").alias("planned"), F.max("batch_id").alias("last")).collect()
-        return max(r["last"] for r in ends) + 1, ends
-
-    def plan(self, most: int | None = None) -> int:
-        """Plan what is new in the log, ``most`` batches at most. Returns how many were planned."""
-        batch_id, ends = self._planned()
-        planned = self.spark.createDataFrame([(r["topic"], r["partition"], r["planned"]) for r in ends], "topic string, partition int, planned long")
+    def _all_plans(self) -> list[Plan]:
+        names = sorted(n for n in fs.list_names(self.spark, self.plans) if n.startswith("plan-"))
+        return [Plan(**json.loads(fs.read_text(self.spark, os.path.join(self.plans, n)))) for n in names]
+
+    def plan(self) -> list[Plan]:
+        """Plan what is new in the log and store it by batch. Returns all plans so far."""
+        plans = self._all_plans()
+        ends = {(t, p): end for plan in plans for t, p, _, end in plan.partitions}
+        planned = self.spark.createDataFrame([(*key, end) for key, end in ends.items()], "topic string, partition int, planned long")
         new = (
             self.records.select("topic", "partition", "offset")
             .join(F.broadcast(planned), ["topic", "partition"], "left")
@@ -77,65 +105,69 @@ class CappedReplay:
             .collect()
         )
         if not new:
-            return 0
-        fs.mkdirs(self.spark, self.plans)
+            return plans
+        first_batch = plans[-1].next_batch if plans else 0
         step = self.cap or max(r["end"] - r["first"] for r in new)
-        count = max(-(-(r["end"] - r["first"]) // step) for r in new)
-        count = count if most is None else min(count, most)
-        for i in range(count):
-            lines = []
-            for r in new:
-                start = r["first"] + i * step
-                if start < r["end"]:
-                    until = min(start + step, r["end"])
-                    lines.append(json.dumps({"batch_id": batch_id + i, "topic": r["topic"], "partition": r["partition"], "from_offset": start, "until_offset": until}))
-            path = os.path.join(self.plans, f"batch-{batch_id + i:012d}.json")
-            fs.write_text_atomic(self.spark, path, "\n".join(lines) + "\n")
+        name = f"plan-{first_batch:012d}"
+        folder = os.path.join(self.backlog, f"{name}-{uuid.uuid4().hex[:12]}")
+        parts = F.broadcast(self.spark.createDataFrame(new, "topic string, partition int, first long, end long"))
+        inside = self.records.join(parts, ["topic", "partition"]).where("offset >= first and offset < end")
+        batch_id = F.expr(f"{first_batch} + (offset - first) div {step}").alias("batch_id")
+        inside.select(*self.records.columns, batch_id).hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(folder)
+        batches = sorted(int(n.split("=")[1]) for n in fs.list_names(self.spark, folder) if n.startswith("batch_id="))
+        plan = Plan(folder, first_batch, step, [tuple(r) for r in new], batches)
+        fs.mkdirs(self.spark, self.plans)
+        fs.write_text_atomic(self.spark, os.path.join(self.plans, f"{name}.json"), json.dumps(asdict(plan)))
+        return [*plans, plan]
+
+    def _release(self, most: int | None) -> dict[int, Plan]:
+        """Let the stream see the next planned batches, ``most`` at most. Returns the plan of every batch."""
+        plans = self._all_plans()
+        known = {int(n[6:-5]) for n in fs.list_names(self.spark, self.steps) if n.startswith("batch-")}
+        if most is None or known.issuperset(b for plan in plans for b in plan.batches):
+            plans = self.plan()
+        of_batch = {b: plan for plan in plans for b in plan.batches}
+        fs.mkdirs(self.spark, self.steps)
+        for batch_id in sorted(of_batch.keys() - known)[:most]:
             # The stream takes files in the order of their times.
-            fs.set_modified(self.spark, path, (batch_id + i + 1) * 1000)
-        return count
-
-    def batch(self, ranges: list[Row]) -> DataFrame:
-        """Records of a batch (copies included, as delivered), given its plan: one row per partition."""
-        table = self.spark.createDataFrame([tuple(r)[1:] for r in ranges], "topic string, partition int, from_offset long, until_offset long")
-        near = self.records.where(
-            F.col("topic").isin(sorted({r["topic"] for r in ranges}))
-            & F.col("offset").between(min(r["from_offset"] for r in ranges), max(r["until_offset"] for r in ranges) - 1)
-        )
-        inside = near.join(F.broadcast(table), ["topic", "partition"]).where("offset >= from_offset and offset < until_offset")
-        return inside.select(*self.records.columns)
+            path = os.path.join(self.steps, f"batch-{batch_id:012d}.json")
+            fs.write_text_atomic(self.spark, path, json.dumps({"batch_id": batch_id}), modified=(batch_id + 1) * 1000)
+        return of_batch
+
+    def batch(self, plan: Plan, batch_id: int) -> DataFrame:
+        """Records of a batch, copies included, as delivered."""
+        return self.spark.read.schema(self.records.schema).parquet(os.path.join(plan.folder, f"batch_id={batch_id}"))
 
     def run(self, handler: Handler, fail_after_batch: int | None = None, most: int | None = None) -> list[int]:
         """Plan what is new and run every batch that is not done; returns the ids run in this call.
 
-        A batch that falls into a gap of the offsets is empty; it still runs, as
-        an empty micro-batch would. ``fail_after_batch`` stops the run with
+        Gaps in the offsets count towards the cap, but a batch without any record
+        is left out, its id with it. ``most`` runs that many batches at most, and
+        plans only when none is waiting. ``fail_after_batch`` stops the run with
         ``InjectedFailure`` right after that batch is written and before it is
         committed.
         """
-        self.plan(most)
+        of_batch = self._release(most)
+        if not of_batch:
+            return []
         done: list[int] = []
         failures: list[Exception] = []
 
-        def step(plan: DataFrame, _: int) -> None:
-            ranges = plan.collect()
-            if not ranges:
-                return
-            batch_id = ranges[0]["batch_id"]
-            try:
-                handler(self.batch(ranges), batch_id)
-                if batch_id == fail_after_batch:
-                    raise InjectedFailure(f"stopped after writing batch {batch_id}")
-                self._commit_group_offsets(batch_id, ranges)
-            except Exception as failure:
-                failures.append(failure)
-                raise
-            done.append(batch_id)
-
-        if not fs.list_names(self.spark, self.plans):
-            return done
-        plans = self.spark.readStream.schema(PLAN_SCHEMA).option("maxFilesPerTrigger", 1).option("maxFileAge", "36500d").json(self.plans)
-        query = plans.writeStream.foreachBatch(step).option("checkpointLocation", self.progress).trigger(availableNow=True).start()
+        def step(steps: DataFrame, _: int) -> None:
+            for r in steps.collect():
+                batch_id = r["batch_id"]
+                try:
+                    handler(self.batch(of_batch[batch_id], batch_id), batch_id)
+                    if batch_id == fail_after_batch:
+                        raise InjectedFailure(f"stopped after writing batch {batch_id}")
+                    self._commit_group_offsets(batch_id, of_batch[batch_id].ranges(batch_id))
+                except Exception as failure:
+                    failures.append(failure)
+                    raise
+                done.append(batch_id)
+
+        steps = self.spark.readStream.schema(STEP_SCHEMA).option("maxFilesPerTrigger", 1).option("maxFileAge", "36500d").json(self.steps)
+        query = steps.writeStream.foreachBatch(step).option("checkpointLocation", self.progress).trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         except StreamingQueryException as stopped:
@@ -143,20 +175,20 @@ class CappedReplay:
         return done
 
     def run_once(self, handler: Handler) -> int | None:
-        """Run the next batch, starting at the next offsets present; returns its id, or None when nothing is new."""
+        """Run the next batch; returns its id, or None when nothing is new."""
         return next(iter(self.run(handler, most=1)), None)
 
-    def _commit_group_offsets(self, batch_id: int, ranges: list[Row]) -> None:
+    def _commit_group_offsets(self, batch_id: int, ranges: list[tuple[str, int, int, int]]) -> None:
         """Record where the consumer group resumes: one JSON line per partition, like a broker's offset commit."""
         if self.group_id is None or self.commits_path is None:
             return
         now = datetime.datetime.now(datetime.timezone.utc).isoformat()
         lines = [
             json.dumps({
-                "group_id": self.group_id, "topic": r["topic"], "partition": r["partition"], "committed_offset": r["until_offset"],
+                "group_id": self.group_id, "topic": topic, "partition": partition, "committed_offset": end,
                 "commit_time": now, "metadata": f"batch={batch_id}",
             })
-            for r in ranges
+            for topic, partition, _, end in ranges
         ]
         fs.mkdirs(self.spark, self.commits_path)
         fs.write_text_atomic(self.spark, os.path.join(self.commits_path, f"batch-{batch_id}.json"), "\n".join(lines) + "\n")

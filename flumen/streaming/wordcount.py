@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -21,11 +22,15 @@ from flumen.functions.text import decoded
 from flumen.operators.batches import offset_ranges
 from flumen.operators.words import count_words, top_per_group, word_rows
 from flumen.sinks import fs
+from flumen.sinks.generations import finish, last_finished, merged, switch
 from flumen.sinks.tables import run_together, write_batch, write_batches
 from flumen.sources.topics import distinct_records
 from flumen.streaming.checkpoint import bind_output
 
 PREVIEW_ROWS = 10
+TOTALS_SCHEMA = "word string, total long, batch_id long"
+# Batches whose totals are looked through before they are merged.
+MERGE_EVERY = 20
 LOG = logging.getLogger(__name__)
 
 
@@ -107,36 +112,42 @@ def read_ranges(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def running_totals_handler(spark: SparkSession, output: str):
+def running_totals_handler(spark: SparkSession, output: str, merge_every: int = MERGE_EVERY):
     """Per batch: each word of the batch with its total over all batches so far.
 
-    The totals are state, kept as a snapshot per batch (``state/batch_id=<k>``):
-    the snapshot of the batch before plus this batch's counts. A batch that runs
-    again starts from the same snapshot, so nothing counts twice. A missing
-    snapshot is an error, never an empty history.
+    A batch writes the new totals of its own words only. A word's total is the
+    last one written for it, so these rows are the state as well. Every
+    ``merge_every`` batches the last totals of all words are merged into one table,
+    from which later batches go on. A batch that runs again looks at earlier batches
+    only, so nothing counts twice.
     """
-    state_path = os.path.join(output, "state")
+    totals = os.path.join(output, "totals")
+
+    def last_totals(before: int) -> DataFrame:
+        """The last total of each word in the batches before this one. Missing totals are an error, never an empty history."""
+        if before == 0:
+            return spark.createDataFrame([], TOTALS_SCHEMA)
+        state = merged(spark, output)
+        later = spark.read.schema(TOTALS_SCHEMA).parquet(totals).where((F.col("batch_id") > state["last"]) & (F.col("batch_id") < before))
+        if "folder" in state:
+            later = later.unionByName(spark.read.schema(TOTALS_SCHEMA).parquet(state["folder"]))
+        return later.groupBy("word").agg(F.max_by("total", "batch_id").alias("total"), F.max("batch_id").alias("batch_id"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch_word_counts(batch)
-        counts.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            before = spark.createDataFrame([], "word string, total long")
-            if batch_id > 0:
-                before = spark.read.schema(before.schema).parquet(f"{state_path}/batch_id={batch_id - 1}")
-            total = (F.coalesce("total", F.lit(0)) + F.coalesce("n", F.lit(0))).cast("long").alias("total")
-            run_together(
-                lambda: counts.join(before, "word", "full_outer").select("word", total).write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}"),
-                lambda: write_batch(counts.join(before, "word", "left").select("word", total), os.path.join(output, "totals"), batch_id),
-            )
-        finally:
-            counts.unpersist()
+        last = min(last_finished(spark, output), batch_id - 1)
+        if last - merged(spark, output)["last"] >= merge_every:
+            folder = os.path.join(output, f"merged-{uuid.uuid4().hex[:12]}")
+            last_totals(last + 1).write.parquet(folder)
+            switch(spark, output, last=last, folder=folder)
+        counts = batch_word_counts(batch).join(last_totals(batch_id).select("word", "total"), "word", "left")
+        write_batch(counts.select("word", (F.col("n") + F.coalesce("total", F.lit(0))).cast("long").alias("total")), totals, batch_id)
+        finish(spark, output, batch_id)
 
     return handle
 
 
 def read_totals(spark: SparkSession, output: str) -> DataFrame:
-    totals = _read_or_empty(spark, os.path.join(output, "totals"), "word string, total long, batch_id long")
+    totals = _read_or_empty(spark, os.path.join(output, "totals"), TOTALS_SCHEMA)
     return totals.select(F.col("batch_id").cast("long").alias("batch_id"), "word", "total")
 
 

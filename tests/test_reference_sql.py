@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from flumen.plans import audits, batches, cells, generate, profiles, records, streams, words
+from flumen.plans import audits, batches, cells, generate, live, profiles, records, streams, words
 from tests.helpers import assert_same_as_sql
 
 CASES = [
@@ -35,6 +35,7 @@ CASES = [
     (generate.fan_out, generate.FAN_OUT_SQL),
     (generate.fan_out_count, generate.FAN_OUT_COUNT_SQL),
     (generate.range_source, generate.RANGE_SOURCE_SQL),
+    (live.live_topic_loads, live.LIVE_TOPIC_LOADS_SQL),
     (profiles.commit_regressions, profiles.COMMIT_REGRESSIONS_SQL),
     (profiles.consumer_lag, profiles.CONSUMER_LAG_SQL),
     (profiles.hot_keys, profiles.HOT_KEYS_SQL),

@@ -6,10 +6,13 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from flumen.plans import streams
 from flumen.sinks import text as txt
+from flumen.sinks import topic
+from flumen.sinks.cells import CellTable
 from flumen.sinks.topic import append_to_log, spread_partition
 
 UTC = dt.timezone.utc
@@ -34,8 +37,8 @@ def test_appending_continues_each_partition(spark, work):
     log = os.path.join(work, "log")
     msgs = spark.createDataFrame([(i, f"m{i}") for i in range(10)], "i long, value string")
     msgs = msgs.withColumn("partition", spread_partition(2, 1, "i"))
-    append_to_log(spark, msgs, log, "t", order=[F.col("i")])
-    again = append_to_log(spark, msgs, log, "t", order=[F.col("i")])
+    append_to_log(spark, msgs, log, "t", order=[F.col("i")], batch_id=0)
+    again = append_to_log(spark, msgs, log, "t", order=[F.col("i")], batch_id=1)
     per = {}
     for r in again.collect():
         per.setdefault(r.partition, []).append(r.offset)
@@ -62,8 +65,7 @@ def test_compaction_switches_readers_atomically(spark, work):
     txt.write_archive(txt.archive_rows(df), work, batch_id=0)
     txt.write_archive(txt.archive_rows(df.limit(1)), work, batch_id=1)
     before = Counter(tuple(r) for r in txt.read_archive(spark, work).collect())
-    target = txt.compact_archive(spark, work)
-    assert txt.archive_location(spark, work) == target
+    assert txt.compact_archive(spark, work) == ["day=2026-03-03/hour=2026-03-03-10", "day=2026-03-03/hour=2026-03-03-11"]
     after = Counter(tuple(r) for r in txt.read_archive(spark, work).collect())
     assert after == before
     stats = {(r.hour, r.files, r.lines) for r in txt.archive_file_stats(spark, work).collect()}
@@ -104,8 +106,6 @@ def test_archive_is_complete_between_compactions(spark, work):
 
 
 def test_write_order_decides_between_cells(spark, work):
-    from flumen.sinks.cells import CellTable
-
     stored = spark.createDataFrame([("r", "f", "q", b"stored", dt.datetime(2031, 1, 1, tzinfo=dt.timezone.utc))], "row_key string, family string, qualifier string, value binary, version timestamp")
     table = CellTable(spark, work, "t", base=stored)
     table.ensure()
@@ -113,3 +113,62 @@ def test_write_order_decides_between_cells(spark, work):
     for batch_id in (0, 1, 0):
         table.put(puts[batch_id], batch_id)
     assert [r["value"] for r in table.current().collect()] == ["put 1"]
+
+
+def test_an_interrupted_batch_is_not_compacted(spark, work, monkeypatch):
+    rows = [("first", 5), ("second", 5), ("third", 6), ("fourth", 7)]
+    df = spark.createDataFrame([(v, dt.datetime(2026, 3, 1, h, tzinfo=UTC)) for v, h in rows], "value string, timestamp timestamp")
+
+    def interrupted(*_):
+        raise RuntimeError("stopped half-way")
+
+    txt.write_archive(txt.archive_rows(df.where("value = 'first'")), work, 0)
+    monkeypatch.setattr(txt, "finish", interrupted)
+    with pytest.raises(RuntimeError, match="half-way"):
+        txt.write_archive(txt.archive_rows(df.where("value = 'second'")), work, 1)
+    monkeypatch.undo()
+    assert txt.compact_archive(spark, work) == ["day=2026-03-01/hour=2026-03-01-05"]
+    txt.write_archive(txt.archive_rows(df.where("value <> 'first'")), work, 1)
+    for _ in range(2):
+        assert sorted(r["line"] for r in txt.read_archive(spark, work).collect()) == ["first", "fourth", "second", "third"]
+        txt.compact_archive(spark, work)
+    txt.write_archive(txt.archive_rows(df.where("value = 'third'")), work, 2)
+    assert txt.compact_archive(spark, work) == ["day=2026-03-01/hour=2026-03-01-06"]  # the only hour with new lines
+    assert txt.compact_archive(spark, work) == []
+    assert {(r["hour"][-2:], r["files"], r["lines"]) for r in txt.archive_file_stats(spark, work).collect()} == {("05", 1, 2), ("06", 1, 2), ("07", 1, 1)}
+    assert [r["line"] for r in txt.read_archive(spark, work, day="2026-03-02").collect()] == []
+
+
+def test_publishing_a_batch_again_adds_nothing(spark, work, monkeypatch):
+    log = os.path.join(work, "log")
+    batches = [spark.createDataFrame([(i, f"{b}-{i}", i % 2) for i in range(6)], "i long, value string, partition int") for b in range(3)]
+
+    def interrupted(*_):
+        raise RuntimeError("stopped half-way")
+
+    append_to_log(spark, batches[0], log, "t", [F.col("i")], 0)
+    monkeypatch.setattr(topic, "finish", interrupted)
+    with pytest.raises(RuntimeError, match="half-way"):
+        append_to_log(spark, batches[1], log, "t", [F.col("i")], 1)
+    monkeypatch.undo()
+    for batch_id in (1, 1, 2, 2, 0):
+        got = append_to_log(spark, batches[batch_id], log, "t", [F.col("i")], batch_id).collect()
+    assert sorted(r["value"].decode() for r in got) == [f"{b}-{i}" for b in range(3) for i in range(6)]
+    assert sorted((r["partition"], r["offset"]) for r in got) == [(p, o) for p in range(2) for o in range(9)]
+
+
+def test_merged_cells_read_the_same(spark, work):
+    table = CellTable(spark, work, "t")
+    table.ensure()
+    schema = "row_key string, family string, qualifier string, value string, partition int, offset long"
+    want = {}
+    for batch_id in range(6):
+        puts = [(f"row {i % (batch_id + 2)}", "f", "q", f"{batch_id}-{i}", 0, 10 * batch_id + i) for i in range(5)]
+        for _ in range(1 + batch_id % 2):  # a batch that runs again
+            table.put(spark.createDataFrame(puts, schema), batch_id)
+        want |= {row: value for row, _, _, value, _, _ in puts}
+        assert table.merge(least_batches=2) == (batch_id % 2 == 1)
+        assert {r["row_key"]: r["value"] for r in table.current().collect()} == want
+    assert table.versions().count() == 30
+    assert {r["row_key"] for r in table.current(prefix="row 3").collect()} == {"row 3"}
+    assert not table.merge()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flumen.sources.files import text_dir_stream
 from flumen.sources.tables import RECORD_SCHEMA
+from flumen.streaming import replay
 from flumen.streaming import wordcount as wc
 from flumen.streaming.checkpoint import CheckpointMismatch, bind_output
 from flumen.streaming.replay import CappedReplay, InjectedFailure
@@ -55,9 +56,9 @@ def test_cap_counts_gaps(spark, work):
     ids = CappedReplay(spark, records, ckpt, cap=2).run(
         lambda df, b: seen.append((b, sorted(r.offset for r in df.collect())))
     )
-    # Offsets 2-3 are a gap that still uses up batch 1's cap.
-    assert seen == [(0, [0, 1]), (1, []), (2, [5]), (3, [6])]
-    assert ids == [0, 1, 2, 3]
+    # Offsets 2-3 are a gap that uses up batch 1's cap, so nothing is left for it to read.
+    assert seen == [(0, [0, 1]), (2, [5]), (3, [6])]
+    assert ids == [0, 2, 3]
     assert CappedReplay(spark, records, ckpt, cap=2).run(lambda df, b: seen.append(b)) == []
 
 
@@ -208,7 +209,7 @@ def test_a_growing_log_is_read_completely(spark, work):
             CappedReplay(spark, log, ckpt, cap=cap).run(_offsets(seen))
         log = log.union(_records(spark, [(7, "new"), (8, "new")], partition=1))
         CappedReplay(spark, log, ckpt, cap=cap).run(_offsets(seen))
-        assert [b for b, _ in seen] == list(range(len(seen)))
+        assert [b for b, _ in seen] == sorted({b for b, _ in seen})
         read = [o for _, offsets in seen for o in offsets]
         assert sorted(read) == [*((0, i) for i in range(11)), (0, 500), (1, 7), (1, 8)]
         assert cap is None or max(len(offsets) for _, offsets in seen) <= cap
@@ -218,9 +219,56 @@ def test_drain_runs_cross_wide_gaps(spark, work):
     records, seen = _records(spark, [(0, "x"), (1, "y"), (500, "z")]), []
     while CappedReplay(spark, records, os.path.join(work, "ckpt"), cap=2).run_once(_offsets(seen)) is not None:
         pass
-    assert seen == [(0, [(0, 0), (0, 1)]), (1, [(0, 500)])]
+    assert seen == [(0, [(0, 0), (0, 1)]), (250, [(0, 500)])]
 
 
 def test_missing_totals_are_an_error(spark, work):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         wc.running_totals_handler(spark, work)(_records(spark, [(0, "a")]), 3)
+
+
+class Crash(RuntimeError):
+    pass
+
+
+@pytest.mark.parametrize("when", ["before", "after"])
+@pytest.mark.parametrize("write", range(5))
+def test_a_crash_while_planning_leaves_batches_in_order(spark, work, monkeypatch, write, when):
+    """Planning writes one file for the plan and one for each of the four batches."""
+    log, seen, writes = _records(spark, [(i, "x") for i in range(8)]), [], []
+    real = replay.fs.write_text_atomic
+
+    def failing(*args, **kwargs):
+        writes.append(args)
+        if len(writes) != write + 1:
+            return real(*args, **kwargs)
+        if when == "after":
+            real(*args, **kwargs)
+        raise Crash
+
+    monkeypatch.setattr(replay.fs, "write_text_atomic", failing)
+    with pytest.raises(Crash):
+        CappedReplay(spark, log, work, cap=2).run(_offsets(seen))
+    monkeypatch.undo()
+    assert seen == []
+    log = log.union(_records(spark, [(8, "late")]))
+    CappedReplay(spark, log, work, cap=2).run(_offsets(seen))
+    assert seen == [(b, [(0, 2 * b), (0, 2 * b + 1)][: 9 - 2 * b]) for b in range(5)]
+
+
+def test_a_gap_of_a_million_offsets_makes_no_batches(spark, work):
+    seen = []
+    CappedReplay(spark, _records(spark, [(0, "x"), (1_000_000, "y")]), work, cap=2000).run(_offsets(seen))
+    assert seen == [(0, [(0, 0)]), (500, [(0, 1_000_000)])]
+
+
+def test_running_totals_across_merges_and_restarts(spark, work):
+    words = ["a b", "a", "b b", "c", "a c", "d", "a"]
+    records, handler = _records(spark, list(enumerate(words))), wc.running_totals_handler(spark, os.path.join(work, "out"), merge_every=2)
+    for stop in (1, 4, 5):
+        with pytest.raises(InjectedFailure):
+            CappedReplay(spark, records, os.path.join(work, "ckpt"), cap=1).run(handler, fail_after_batch=stop)
+    CappedReplay(spark, records, os.path.join(work, "ckpt"), cap=1).run(handler)
+    want = {(n, w, " ".join(words[: n + 1]).split().count(w)) for n, line in enumerate(words) for w in line.split()}
+    got = [tuple(r) for r in wc.read_totals(spark, os.path.join(work, "out")).collect()]
+    assert len(got) == len(want) and set(got) == want
