@@ -9,6 +9,7 @@ counts as a secret if it is far likelier under the first model.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,12 +49,25 @@ LEAST_RANDOM = 16
 #: The log-likelihood ratio from which a string counts as random: odds of a million to one, and more.
 LEAST_RATIO = 20.0
 _CODES = 128
+#: Parts of a text that are looked at together: 300 matches with the text between them.
+_BLOCK = 900
 # Private-use characters: one marks matches, and stands in for itself as the other.
-_MARK, _OTHER = "", ""
+_MARK, _OTHER = "\ue000", "\ue001"
+# Not a character of any text: stands for each character of a value before it is masked.
+_HIDDEN = "\ufdd0"
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _spans(text: Column, pattern: Pattern, number: int) -> Column:
-    """Array of (start, kind number, end, value) of all matches, in code points."""
+    """Array of (start, kind number, end, value) of all matches, in code points.
+
+    Arrays are copied when they grow, so the parts of a long text are looked at in
+    blocks, whose places are then moved by the length of all blocks before.
+    """
     marked = F.regexp_replace(F.replace(text, F.lit(_MARK), F.lit(_OTHER)), pattern.regex, f"{_MARK}$0{_MARK}${pattern.value}{_MARK}")
     kind = "array<struct<start:int,kind:int,end:int,value:string>>"
     begin = F.struct(F.lit(0).alias("part"), F.lit(0).alias("start"), F.lit(0).alias("at"), F.array().cast(kind).alias("spans"))
@@ -68,7 +82,18 @@ def _spans(text: Column, pattern: Pattern, number: int) -> Column:
             after.alias("at"), F.when(found, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"),
         )
 
-    return F.aggregate(F.split(marked, _MARK), begin, step)["spans"]
+    def in_blocks(parts: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / _BLOCK).cast("int"))
+        return F.transform(blocks, lambda b: F.aggregate(F.slice(parts, b * _BLOCK + 1, F.lit(_BLOCK)), begin, step))
+
+    def joined(blocks: Column) -> Column:
+        def moved(block: Column, i: Column) -> Column:
+            before = F.aggregate(F.slice(blocks, F.lit(1), i), F.lit(0), lambda total, b: total + b["at"])
+            return _let(before, lambda by: F.transform(block["spans"], lambda s: F.struct((s["start"] + by).alias("start"), s["kind"].alias("kind"), (s["end"] + by).alias("end"), s["value"].alias("value"))))
+
+        return F.flatten(F.transform(blocks, moved))
+
+    return _let(_let(F.split(marked, _MARK), in_blocks), joined)
 
 
 def _pairs(words: DataFrame) -> DataFrame:
@@ -136,8 +161,17 @@ def find_secrets(documents: DataFrame, ratios: Column) -> DataFrame:
 
 
 def mask_secrets(found: DataFrame) -> DataFrame:
-    """Replaces every value in ``secrets`` by ``[secret]`` in text; texts without secrets stay as they are."""
-    masked = F.aggregate("secrets", F.col("text"), lambda t, s: F.replace(t, s["value"], F.lit("[secret]")))
+    """Replaces the value of every match in ``secrets`` by ``[secret]`` in text, at its own place only.
+
+    Values that overlap become one ``[secret]``. Texts without secrets stay as they are.
+    """
+
+    def hidden(text: Column, secret: Column) -> Column:
+        """A value ends where its match ends."""
+        length = F.length(secret["value"])
+        return F.overlay(text, F.repeat(F.lit(_HIDDEN), length), secret["end"] - length + 1, length)
+
+    masked = F.regexp_replace(F.aggregate("secrets", F.col("text"), hidden), f"{_HIDDEN}+", "[secret]")
     return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text")))
 
 
