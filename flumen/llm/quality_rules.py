@@ -1,10 +1,12 @@
 """Quality rules whose cutoffs come with a guarantee.
 
 Each rule rejects documents whose measure exceeds a cutoff. Labelled documents
-show how many good ones a cutoff would reject. A cutoff is admitted only if an
-exact binomial test shows that it rejects at most ``MOST_REJECTED`` of all good
-documents of its stratum; the error level is divided by the number of tests, so
-all admitted cutoffs keep their promise at once with confidence 1 - ``ERROR``.
+show how many good ones a cutoff would reject. All rules of a stratum together may
+reject at most ``MOST_REJECTED`` of its good documents, so each has an equal part of
+that. A cutoff is admitted only if an exact binomial test shows that it keeps to its
+part; the error level is divided by the number of tests, so all admitted cutoffs
+keep their promise at once with confidence 1 - ``ERROR``. Equal texts are no
+evidence of their own and count once.
 Of those, each stratum takes the one that rejects most bad documents, and of
 equals the loosest. A stratum with too few labels to prove anything has no rule.
 """
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from flumen.llm.common import checkpointed, read_table
 
-#: Share of good documents that a rule may reject.
+#: Share of a stratum's good documents that its rules may reject together.
 MOST_REJECTED = 0.01
 #: Chance that any admitted cutoff rejects more.
 ERROR = 0.05
@@ -29,6 +31,7 @@ RULES = {
     "repeated_words": ("n_repeat_words / n_words", [i / 40 for i in range(1, 13)]),
     "word_length": ("word_chars / n_words", [i / 2 for i in range(10, 50)]),
 }
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 WINDOW = 8
 _SPACE = r"[\x20\x09-\x0D]+"
 
@@ -99,7 +102,7 @@ def choose_cutoffs(labelled: DataFrame) -> DataFrame:
     )
     strata = max(labelled.select("stratum").distinct().count(), 1)
     level = ERROR / (strata * sum(len(c) for _, c in RULES.values()))
-    admitted = tried.where("bad_rejected > 0").where(binomial_tail(F.col("good_rejected"), F.col("n_good"), MOST_REJECTED) <= level)
+    admitted = tried.where("bad_rejected > 0").where(binomial_tail(F.col("good_rejected"), F.col("n_good"), MOST_REJECTED / len(RULES)) <= level)
     return admitted.groupBy("stratum", "rule").agg(F.max_by("cutoff", F.struct("bad_rejected", "cutoff")).alias("cutoff"))
 
 
@@ -111,10 +114,11 @@ def apply_rules(documents: DataFrame, labels: DataFrame) -> DataFrame:
     base limits. Rows without a language are a stratum of their own; repeated
     rows are judged alike; without labels only the base limits hold.
     """
-    measured = measure(documents.select("doc_id", F.coalesce("lang", F.lit("")).alias("stratum"), "text")).drop("text")
+    measured = measure(documents.select("doc_id", F.coalesce("lang", F.lit("")).alias("stratum"), "text", F.xxhash64("text").alias("text_key"))).drop("text")
     measured = checkpointed(measured.withColumn("base_failed", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")))
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min(F.when(F.col("quality") > 0, 1).otherwise(0)).alias("good"))
-    cutoffs = choose_cutoffs(measured.where("not base_failed").join(known, "doc_id"))
+    labelled = measured.where("not base_failed").join(known, "doc_id").groupBy("stratum", "text_key")
+    cutoffs = choose_cutoffs(labelled.agg(F.min("good").alias("good"), *(F.first(c).alias(c) for c in MEASURES)))
     limits = cutoffs.groupBy("stratum").agg(*(F.max(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"most_{rule}") for rule in RULES))
     judged = measured.join(limits, "stratum", "left")
     broken = " or ".join(f"coalesce({measured_as} > most_{rule}, false)" for rule, (measured_as, _) in RULES.items())
