@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from flumen.plans import audits, batches, cells, generate, profiles, records, streams, words
+from flumen.plans import audits, batches, cells, generate, live, profiles, records, streams, words
 
-MODULES = [audits, batches, cells, generate, profiles, records, streams, words]
+MODULES = [audits, batches, cells, generate, live, profiles, records, streams, words]
 
 
 def jobs() -> dict:
