@@ -6,9 +6,10 @@ ends. A phrase of any length is the start of the windows at its occurrences, so
 ROLLUP over the columns adds up all shorter phrases from the same rows.
 
 Only phrases of at least LEAST occurrences are wanted, and a phrase is no more
-frequent than the pairs of words in it. Pairs are therefore counted first, by
-hash: a window ends before the first pair whose hash is too rare. Pairs that share
-a hash can only make windows longer than needed, so no count changes.
+frequent than the words and pairs of words in it. These are therefore counted first,
+by hash: a window ends before the first pair whose hash is too rare, and one of a
+single rare word has empty columns only. Pairs that share a hash can only make
+windows longer than needed, so no count that matters changes.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ WINDOWS_TOGETHER = 200_000
 ROWS_TOGETHER = 20_000
 #: Words whose hashes a task remembers.
 WORDS_TOGETHER = 200_000
-#: Pair hashes: one for so many bytes of text, in blocks of 65,536, and at most MOST_BLOCKS, whose bits take 64 MB.
-BYTES_FOR_HASH = 8
+#: Hashes of words and pairs: one for so many bytes of text, in blocks of 65,536, and at most MOST_BLOCKS, whose bits take 64 MB.
+BYTES_FOR_HASH = 4
 BLOCK = 1 << 16
 MOST_BLOCKS = 1 << 13
 
@@ -88,16 +89,21 @@ class _Pairs:
         self.size = np.uint64(blocks * BLOCK)
         self.known = {_BREAK: 0}
 
-    def hashed(self, lang: str, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Where words are (not breaks), and the hash of each word with the next."""
+    def hashed(self, lang: str, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where words are (not breaks), the hash of each word, and that of each with the next."""
         if len(self.known) > WORDS_TOGETHER:
             self.known = {_BREAK: 0}
         for word in set(words).difference(self.known):
             self.known[word] = zlib.crc32(word) | zlib.adler32(word) << 32 | 1
         codes = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
-        mixed = codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:] * np.uint64(0xC2B2AE3D27D4EB4F) + np.uint64(zlib.crc32(lang.encode()))
-        mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-        return codes != 0, (mixed >> np.uint64(20)) % self.size
+        salt = np.uint64(zlib.crc32(lang.encode()))
+
+        def mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+            codes = first * np.uint64(0x9E3779B97F4A7C15) + second * np.uint64(0xC2B2AE3D27D4EB4F) + salt
+            codes = (codes ^ codes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+            return (codes >> np.uint64(20)) % self.size
+
+        return codes != 0, mixed(codes, np.zeros_like(codes)), mixed(codes[:-1], codes[1:])
 
 
 def _by_lang(batch: pd.DataFrame) -> Iterator[tuple[str, pd.Series]]:
@@ -126,9 +132,10 @@ def _pair_counter(blocks: int, least: int) -> Callable[[Iterator[pd.DataFrame]],
         for batch in batches:
             for lang, texts in _by_lang(batch):
                 for words, starts in _stretches(texts):
-                    is_word, hashes = pairs.hashed(lang, words)
-                    waiting.append(hashes[(is_word[:-1] & is_word[1:])[:starts].nonzero()[0]])
-                    size += len(waiting[-1])
+                    is_word, of_words, of_pairs = pairs.hashed(lang, words)
+                    is_pair = is_word[:-1] & is_word[1:]
+                    waiting += [of_words[:starts][is_word[:starts]], of_pairs[:starts][is_pair[:starts]]]
+                    size += len(waiting[-2]) + len(waiting[-1])
                     if size > PAIRS_TOGETHER:
                         yield handed_on()
                         waiting, size = [], 0
@@ -165,25 +172,30 @@ def _window_counter(frequent: bytes, blocks: int) -> Callable[[Iterator[pd.DataF
         pairs, bits = _Pairs(blocks), np.frombuffer(frequent, np.uint8)
         windows: defaultdict[str, Counter[bytes]] = defaultdict(Counter)
 
+        def is_frequent(hashes: np.ndarray) -> np.ndarray:
+            return (bits[hashes >> np.uint64(3)] >> (7 - (hashes & np.uint64(7))).astype(np.uint8) & 1) == 1
+
         def handed_on() -> Iterator[pd.DataFrame]:
             for lang, counts in windows.items():
                 for some in batched(counts.items(), ROWS_TOGETHER):
-                    rows = [((*window.decode("utf-8", "replace").split(" "), *[None] * LONGEST)[:LONGEST], n) for window, n in some]
+                    rows = [((*(window.decode("utf-8", "replace").split(" ") if window else ()), *[None] * LONGEST)[:LONGEST], n) for window, n in some]
                     yield pd.DataFrame([(lang, *words, n) for words, n in rows], columns=["lang", *_WORDS, "n"])
             windows.clear()
 
         for batch in batches:
             for lang, texts in _by_lang(batch):
                 for words, starts in _stretches(texts):
-                    is_word, hashes = pairs.hashed(lang, words)
+                    is_word, of_words, of_pairs = pairs.hashed(lang, words)
                     goes_on = np.zeros(len(words) + LONGEST, bool)
-                    frequent_pair = bits[hashes >> np.uint64(3)] >> (7 - (hashes & np.uint64(7))).astype(np.uint8) & 1
-                    goes_on[: len(hashes)] = is_word[:-1] & is_word[1:] & (frequent_pair == 1)
+                    goes_on[: len(of_pairs)] = is_word[:-1] & is_word[1:] & is_frequent(of_pairs)
                     length, so_far = is_word.astype(np.int64), is_word.copy()
                     for i in range(LONGEST - 1):
                         so_far &= goes_on[i : i + len(words)]
                         length += so_far
-                    windows[lang].update(compress(words, length[:starts] == 1))
+                    alone = length[:starts] == 1
+                    known = alone & is_frequent(of_words[:starts])
+                    windows[lang].update(compress(words, known))
+                    windows[lang][b""] += int(alone.sum() - known.sum())  # rare words count for the language only
                     longer = np.flatnonzero(length[:starts] > 1)
                     windows[lang].update(b" ".join(words[i:j]) for i, j in zip(longer.tolist(), (longer + length[longer]).tolist()))
                     if sum(map(len, windows.values())) > WINDOWS_TOGETHER:
@@ -242,7 +254,8 @@ def collocations(documents: DataFrame, least: int = LEAST, first: int = FIRST) -
     cuts = cuts.withColumn("left", _part("phrase", F.lit(1), F.col("k"))).withColumn("right", _part("phrase", F.col("k") + 1, F.col("size") - F.col("k")))
     parts = phrases.select("lang", F.col("phrase").alias("part"), F.col("f"))
     cuts = cuts.join(parts.select("lang", F.col("part").alias("left"), F.col("f").alias("l")), ["lang", "left"])
-    cuts = cuts.join(parts.select("lang", F.col("part").alias("right"), F.col("f").alias("r")), ["lang", "right"]).join(totals, "lang")
+    cuts = cuts.join(parts.select("lang", F.col("part").alias("right"), F.col("f").alias("r")), ["lang", "right"])
+    cuts = cuts.join(F.broadcast(totals), "lang")  # one row for each language
     # Whole numbers of 38 digits: the products may pass 64 bits.
     score = F.expr("(1000 * cast(a as decimal(18, 0)) * cast(n as decimal(16, 0))) div (cast(l as decimal(18, 0)) * cast(r as decimal(18, 0)))")
     best = cuts.withColumn("score", score).groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
