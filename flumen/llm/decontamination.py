@@ -1,13 +1,25 @@
 """Passages of benchmark items inside documents.
 
-Texts are compared by their shingles of five words. A stretch of a document that
-is like an item shares most of the item's shingles, word for word, so they are
-looked for at every word of every document. A few are enough to find each such
-stretch: it can lack no more than a fifth of the item's weight, so it has one of
-any shingles that weigh more together. The rarest are taken, as they lead to the
-fewest items. Each one found says where in the document the item would stand,
-and the item is confirmed there by the weighted similarity of all shingles. An
-item of fewer than five words is one shingle, and is looked for as a whole.
+An item can start at any word of a document, so one side has to look at every
+offset. That is the items' side, as it is small: documents are cut into windows
+of ``WINDOW`` words that follow each other, with one more at the end, and items
+have a window at every word. Windows are compared by SimHash, the majority vote
+of their words' hashes on each of 64 bits. Fingerprints that differ in at most
+``RADIUS`` bits agree in at least one of ``RADIUS + 1`` blocks, so a join on
+blocks finds all of them. Each one found says where in the document the item
+would stand, and the item is confirmed there by the weighted similarity of all
+shingles of five words.
+
+A stretch that is similar enough to an item of ``LEAST_WINDOWED`` words or more
+has 13 of its words in a row, or begins or ends the document inside the item: a
+change costs shingles on both sides of the comparison, and four at least within
+the item. So one window is in it word for word. This does not hold for shorter
+items, nor where shingles repeat or weigh less because other items have them.
+Those items are looked for by their shingles at every word of the documents: a
+stretch can lack no more than a fifth of the item's weight, so it has one of any
+shingles that weigh more together. The rarest are taken, as they lead to the
+fewest items. An item of fewer than five words is one shingle, and is looked for
+as a whole.
 """
 
 from __future__ import annotations
@@ -17,11 +29,17 @@ from pyspark.sql import functions as F
 
 from flumen.llm.common import checkpointed, read_table, row_key
 
+WINDOW = 7
+#: The largest number of bits in which fingerprints of like windows differ.
+RADIUS = 2
+LEAST_WINDOWED = 2 * WINDOW
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 #: Rows of 32 bytes that are sent to every task at most; with more, the join is a shuffle.
 BROADCAST_ROWS = 500_000
 
+_LANE_ONES = 0x0101010101010101
+
 
 def _word_hashes(text: str) -> Column:
     """Hashes of the words between ASCII white space, A-Z lower-cased."""
@@ -29,6 +47,46 @@ def _word_hashes(text: str) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
+def _fingerprint(window: str) -> Column:
+    """SimHash of a window: the bits that most of its words have. Each sum counts eight bits, one in each of its bytes."""
+    bits = F.lit(0).cast("long")
+    for i in range(8):
+        count = F.lit((8 - (WINDOW + 1) // 2) * _LANE_ONES)
+        for j in range(WINDOW):
+            count = count + F.shiftrightunsigned(F.get(window, F.lit(j)), i).bitwiseAND(F.lit(_LANE_ONES))
+        # A majority carries into its byte's fourth bit.
+        bits = bits.bitwiseOR(F.shiftleft(F.shiftrightunsigned(count, 3).bitwiseAND(F.lit(_LANE_ONES)), i))
+    return bits
+
+
+def _blocks(fingerprint: str) -> Column:
+    """One number for each block of bits, with the block's place; the last block takes the bits left over."""
+    width = 64 // (RADIUS + 1)
+    parts = [F.shiftrightunsigned(fingerprint, i * width) for i in range(RADIUS + 1)]
+    parts[:-1] = [part.bitwiseAND(F.lit((1 << width) - 1)) for part in parts[:-1]]
+    return F.array(*(part * (RADIUS + 1) + i for i, part in enumerate(parts)))
+
+
+def _windows(rows: DataFrame, keys: list[str], starts: str) -> DataFrame:
+    """Fingerprint and blocks of the windows at these words of the array hashes."""
+    windows = F.expr(f"if(size(hashes) < {WINDOW}, array(), transform({starts}, i -> struct(i as at, slice(hashes, i + 1, {WINDOW}) as window)))")
+    # Not explode(): Spark would cut all texts twice, first to find out which have any windows.
+    rows = rows.select(*keys, F.explode_outer(windows).alias("w")).select(*keys, "w.at", "w.window").where("at is not null")
+    rows = rows.select(*keys, "at", _fingerprint("window").alias("fingerprint"))
+    return rows.select(*keys, "at", "fingerprint", F.explode(_blocks("fingerprint")).alias("block"))
+
+
+def _places_by_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Where items would stand by fingerprints within the radius: row_key, item_key, words and start."""
+    index = _windows(items, ["item_key", "words"], f"sequence(0, size(hashes) - {WINDOW})")
+    index = checkpointed(index.withColumnsRenamed({"at": "item_at", "fingerprint": "item_fingerprint"}))
+    windows = _windows(texts, ["row_key"], f"array_append(sequence(0, size(hashes) - {WINDOW}, {WINDOW}), size(hashes) - {WINDOW})")
+    near = windows.join(F.broadcast(index) if index.count() <= BROADCAST_ROWS else index, "block")
+    near = near.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
+    # Below 0 if the document begins inside the item.
+    return near.select("row_key", "item_key", "words", (F.col("at") - F.col("item_at")).alias("start")).distinct()
+
+
 def _all_shingles(hashes: str) -> Column:
     """The shingles at every word; a text of fewer words is one shingle."""
     return F.expr(f"transform(sequence(1, greatest(size({hashes}) - {SHINGLE_WORDS - 1}, 1)), i -> xxhash64(slice({hashes}, i, {SHINGLE_WORDS})))")
@@ -47,40 +105,52 @@ def _document_shingles(texts: DataFrame, sizes: list[int]) -> DataFrame:
 
 def _telling_shingles(items: DataFrame, weights: DataFrame) -> DataFrame:
     """Each item's rarest shingles, as many as no stretch can lack that is like the item, and where they first stand in it."""
-    rows = items.select("item_key", F.posexplode("item_shingles").alias("nth", "shingle"), "first_at", (F.size("hashes") <= SHINGLE_WORDS).alias("single")).join(weights, "shingle")
+    rows = items.select("item_key", "words", F.posexplode("item_shingles").alias("nth", "shingle"), "first_at", (F.size("hashes") <= SHINGLE_WORDS).alias("single")).join(weights, "shingle")
     item = Window.partitionBy("item_key")
     rarer = F.sum("weight").over(item.orderBy(F.desc("weight"))) - F.sum("weight").over(Window.partitionBy("item_key", "weight"))
     rows = rows.withColumn("rarer", rarer).withColumn("whole", F.sum("weight").over(item))
     # The margin is for sums that are rounded differently.
     rows = rows.where(F.col("rarer") <= (1 - LEAST_SIMILARITY + 1e-6) * F.col("whole"))
-    return rows.select("item_key", "shingle", "single", F.get("first_at", "nth").alias("item_at"))
+    return rows.select("item_key", "words", "shingle", "single", F.get("first_at", "nth").alias("item_at"))
+
+
+def _places_by_shingles(texts: DataFrame, items: DataFrame, weights: DataFrame, sizes: list[int]) -> DataFrame:
+    """Where items would stand by any of their telling shingles: row_key, item_key, words and start."""
+    index = checkpointed(_telling_shingles(items, weights))
+    near = _document_shingles(texts, sizes).join(F.broadcast(index) if index.count() <= BROADCAST_ROWS else index, "shingle")
+    start = F.col("at") - F.col("item_at")
+    # An item of one shingle is the same wherever it stands.
+    return near.groupBy("row_key", "item_key", "words", F.when(~F.col("single"), start).alias("place")).agg(F.min(start).alias("start")).drop("place")
 
 
 def _alike(documents: DataFrame, items: DataFrame) -> DataFrame:
     """Every stretch that is like an item: row_key, doc_id, item_id, start and similarity."""
-    texts = documents.select(row_key().alias("row_key"), "doc_id", "text")
+    texts = documents.select(row_key().alias("row_key"), "doc_id", _word_hashes("text").alias("hashes"))
     items = items.select("item_id", _word_hashes("text").alias("hashes")).where(F.size("hashes") > 0).distinct()
-    items = items.select("*", F.xxhash64("item_id", "hashes").alias("item_key"), _all_shingles("hashes").alias("every"))
+    items = items.select("*", F.xxhash64("item_id", "hashes").alias("item_key"), F.size("hashes").alias("words"), _all_shingles("hashes").alias("every"))
     items = items.withColumn("item_shingles", F.array_distinct("every"))
-    items = checkpointed(items.withColumn("first_at", F.expr("transform(item_shingles, s -> cast(array_position(every, s) as int) - 1)")).drop("every"))
+    items = checkpointed(items.withColumn("first_at", F.expr("transform(item_shingles, s -> cast(array_position(every, s) as int) - 1)")))
     weights = items.select(F.explode("item_shingles").alias("shingle")).groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
-    index = checkpointed(_telling_shingles(items, weights))
-    small = index.count() <= BROADCAST_ROWS
-    short = items.select(F.size("hashes").alias("n")).where(F.col("n") < SHINGLE_WORDS).distinct().collect()
-    runs = _document_shingles(texts.select("row_key", _word_hashes("text").alias("hashes")), [SHINGLE_WORDS, *(r["n"] for r in short)])
-    near = runs.join(F.broadcast(index) if small else index, "shingle")
-    # Below 0 if the document begins inside the item. An item of one shingle is the same wherever it stands.
-    start = F.col("at") - F.col("item_at")
-    found = near.groupBy("row_key", "item_key", F.when(~F.col("single"), start).alias("place")).agg(F.min(start).alias("start"))
-    found = checkpointed(found.groupBy("row_key").agg(F.collect_list(F.struct("item_key", "start")).alias("places")))
-
-    weighted = items.select("item_key", "item_id", F.size("hashes").alias("n"), F.explode("item_shingles").alias("shingle")).join(weights, "shingle")
-    weighted = weighted.groupBy("item_key", "item_id", "n").agg(F.collect_list(F.struct("shingle", "weight")).alias("weighted"))
-    placed = texts.join(found, "row_key").select("row_key", "doc_id", _word_hashes("text").alias("hashes"), "places")
-    placed = placed.select("row_key", "doc_id", "hashes", F.explode("places").alias("p")).select("row_key", "doc_id", "hashes", "p.*")
-    sizes = items.select("item_key", F.size("hashes").alias("words"))
-    stretch = placed.join(F.broadcast(sizes) if small else sizes, "item_key").select("row_key", "doc_id", "item_key", F.greatest("start", F.lit(0)).alias("start"), F.expr("slice(hashes, greatest(start, 0) + 1, words + least(start, 0))").alias("stretch"))
-    compared = stretch.select("row_key", "doc_id", "item_key", "start", _shingles("stretch").alias("here")).join(F.broadcast(weighted) if small else weighted, "item_key")
+    weighted = items.select("item_key", "item_id", F.explode("item_shingles").alias("shingle")).join(weights, "shingle")
+    weighted = checkpointed(weighted.groupBy("item_key", "item_id").agg(F.collect_list(F.struct("shingle", "weight")).alias("weighted")))
+
+    plain = (F.col("words") >= LEAST_WINDOWED) & (F.size("every") == F.size("item_shingles")) & F.expr("forall(weighted, s -> s.weight = 1)")
+    items = checkpointed(items.join(weighted.drop("item_id"), "item_key").withColumn("plain", plain).drop("weighted", "every"))
+    found = _places_by_windows(texts, items.where(F.col("words") >= LEAST_WINDOWED))
+    others = items.where("not plain")
+    sizes = [r["n"] for r in others.select(F.least("words", F.lit(SHINGLE_WORDS)).alias("n")).distinct().collect()]
+    if sizes:
+        found = found.unionByName(_places_by_shingles(texts, others, weights, sizes))
+    found = checkpointed(found.groupBy("row_key").agg(F.collect_set(F.struct("item_key", "words", "start")).alias("places")))
+
+    # Words put in or left out before the part that was found shift the item, in a like stretch by a ninth of its words at most.
+    shifted = "flatten(transform(places, p -> transform(sequence(p.start - p.words div 9, p.start + p.words div 9), i -> struct(p.item_key, p.words, cast(i as int) as start))))"
+    # Only the stretches leave the row, not a copy of the text for each.
+    stretches = F.expr(f"transform(array_distinct({shifted}), p -> struct(p.item_key, greatest(p.start, 0) as start, slice(hashes, greatest(p.start, 0) + 1, greatest(p.words + least(p.start, 0), 0)) as stretch))")
+    placed = texts.join(found, "row_key").select("row_key", "doc_id", F.explode(stretches).alias("s")).select("row_key", "doc_id", "s.*")
+    compared = placed.select("row_key", "doc_id", "item_key", "start", _shingles("stretch").alias("here"))
+    small = weighted.agg(F.coalesce(F.sum(F.size("weighted")), F.lit(0))).first()[0] <= BROADCAST_ROWS
+    compared = compared.join(F.broadcast(weighted) if small else weighted, "item_key")
     shared = F.expr("aggregate(filter(weighted, s -> array_contains(here, s.shingle)), 0D, (a, s) -> a + s.weight)")
     whole = F.expr("aggregate(weighted, 0D, (a, s) -> a + s.weight) + size(array_except(here, weighted.shingle))")
     return compared.select("row_key", "doc_id", "item_id", "start", (shared / whole).alias("similarity")).where(F.col("similarity") >= LEAST_SIMILARITY)
