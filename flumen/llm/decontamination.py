@@ -38,8 +38,6 @@ LEAST_SIMILARITY = 0.8
 #: Rows of 32 bytes that are sent to every task at most; with more, the join is a shuffle.
 BROADCAST_ROWS = 500_000
 
-_LANE_ONES = 0x0101010101010101
-
 
 def _word_hashes(text: str) -> Column:
     """Hashes of the words between ASCII white space, A-Z lower-cased."""
@@ -47,16 +45,20 @@ def _word_hashes(text: str) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _fingerprint(window: str) -> Column:
-    """SimHash of a window: the bits that most of its words have. Each sum counts eight bits, one in each of its bytes."""
-    bits = F.lit(0).cast("long")
-    for i in range(8):
-        count = F.lit((8 - (WINDOW + 1) // 2) * _LANE_ONES)
-        for j in range(WINDOW):
-            count = count + F.shiftrightunsigned(F.get(window, F.lit(j)), i).bitwiseAND(F.lit(_LANE_ONES))
-        # A majority carries into its byte's fourth bit.
-        bits = bits.bitwiseOR(F.shiftleft(F.shiftrightunsigned(count, 3).bitwiseAND(F.lit(_LANE_ONES)), i))
-    return bits
+def _majority(a: Column, b: Column, c: Column) -> Column:
+    """The bits that two or more of three numbers have."""
+    return a.bitwiseAND(b).bitwiseOR(c.bitwiseAND(a.bitwiseXOR(b)))
+
+
+def _fingerprints(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """SimHash of each window of seven words: the bits that four or more of them have, counted for all bits at once by binary adders."""
+    words = [F.get("window", F.lit(i)).alias(f"w{i}") for i in range(WINDOW)]
+    rows = rows.select(*keys, *words)
+    w = [F.col(f"w{i}") for i in range(WINDOW)]
+    odd = [w[0].bitwiseXOR(w[1]).bitwiseXOR(w[2]).alias("odd0"), w[3].bitwiseXOR(w[4]).bitwiseXOR(w[5]).alias("odd1")]
+    rows = rows.select(*keys, "w6", *odd, _majority(*w[:3]).alias("two0"), _majority(*w[3:6]).alias("two1"))
+    twos = F.col("two0"), F.col("two1"), _majority(F.col("odd0"), F.col("odd1"), F.col("w6"))
+    return rows.select(*keys, _majority(*twos).alias("fingerprint"))
 
 
 def _blocks(fingerprint: str) -> Column:
@@ -72,8 +74,7 @@ def _windows(rows: DataFrame, keys: list[str], starts: str) -> DataFrame:
     windows = F.expr(f"if(size(hashes) < {WINDOW}, array(), transform({starts}, i -> struct(i as at, slice(hashes, i + 1, {WINDOW}) as window)))")
     # Not explode(): Spark would cut all texts twice, first to find out which have any windows.
     rows = rows.select(*keys, F.explode_outer(windows).alias("w")).select(*keys, "w.at", "w.window").where("at is not null")
-    rows = rows.select(*keys, "at", _fingerprint("window").alias("fingerprint"))
-    return rows.select(*keys, "at", "fingerprint", F.explode(_blocks("fingerprint")).alias("block"))
+    return _fingerprints(rows, [*keys, "at"]).select(*keys, "at", "fingerprint", F.explode(_blocks("fingerprint")).alias("block"))
 
 
 def _places_by_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
@@ -125,7 +126,8 @@ def _places_by_shingles(texts: DataFrame, items: DataFrame, weights: DataFrame,
 
 def _alike(documents: DataFrame, items: DataFrame) -> DataFrame:
     """Every stretch that is like an item: row_key, doc_id, item_id, start and similarity."""
-    texts = documents.select(row_key().alias("row_key"), "doc_id", _word_hashes("text").alias("hashes"))
+    rows = documents.select(row_key().alias("row_key"), "doc_id", "text")
+    texts = rows.select("row_key", _word_hashes("text").alias("hashes"))
     items = items.select("item_id", _word_hashes("text").alias("hashes")).where(F.size("hashes") > 0).distinct()
     items = items.select("*", F.xxhash64("item_id", "hashes").alias("item_key"), F.size("hashes").alias("words"), _all_shingles("hashes").alias("every"))
     items = items.withColumn("item_shingles", F.array_distinct("every"))
@@ -147,7 +149,9 @@ def _alike(documents: DataFrame, items: DataFrame) -> DataFrame:
     shifted = "flatten(transform(places, p -> transform(sequence(p.start - p.words div 9, p.start + p.words div 9), i -> struct(p.item_key, p.words, cast(i as int) as start))))"
     # Only the stretches leave the row, not a copy of the text for each.
     stretches = F.expr(f"transform(array_distinct({shifted}), p -> struct(p.item_key, greatest(p.start, 0) as start, slice(hashes, greatest(p.start, 0) + 1, greatest(p.words + least(p.start, 0), 0)) as stretch))")
-    placed = texts.join(found, "row_key").select("row_key", "doc_id", F.explode(stretches).alias("s")).select("row_key", "doc_id", "s.*")
+    small = found.agg(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[0] <= BROADCAST_ROWS
+    placed = rows.join(F.broadcast(found) if small else found, "row_key").select("row_key", "doc_id", _word_hashes("text").alias("hashes"), "places")
+    placed = placed.select("row_key", "doc_id", F.explode_outer(stretches).alias("s")).select("row_key", "doc_id", "s.*")
     compared = placed.select("row_key", "doc_id", "item_key", "start", _shingles("stretch").alias("here"))
     small = weighted.agg(F.coalesce(F.sum(F.size("weighted")), F.lit(0))).first()[0] <= BROADCAST_ROWS
     compared = compared.join(F.broadcast(weighted) if small else weighted, "item_key")
