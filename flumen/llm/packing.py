@@ -37,7 +37,7 @@ LONG = CAPACITY // 8
 ROUNDS = 3000
 LEARNING_RATE = 0.1
 #: Pieces of one length that one task numbers.
-NUMBERED_TOGETHER = 500_000
+NUMBERED_TOGETHER = 50_000
 
 
 def _dearest(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -181,12 +181,12 @@ def _pieces(vocabulary: str, capacity: int) -> Callable[[Iterator[pd.DataFrame]]
 
 def _numbered(pieces: DataFrame, most: int) -> DataFrame:
     """Numbers the pieces of each length from 0. Lengths with many pieces are dealt over several tasks."""
-    part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(1 + most // NUMBERED_TOGETHER)).alias("part")
+    part = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(1 + most // NUMBERED_TOGETHER)).alias("part")
     dealt = pieces.select("*", part)
     sizes = dealt.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    number = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece"))
+    number = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece", "ids_crc32"))
     return dealt.withColumn("number", number).join(sizes, ["length", "part"]).withColumn("number", F.col("before") + F.col("number") - 1).drop("part", "before")
 
 
