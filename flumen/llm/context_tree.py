@@ -7,8 +7,8 @@ Krichevsky-Trofimov estimate. How far back to look is not chosen: a node's
 estimate is mixed with those of the longer contexts below it, weighted by how
 well either side would have coded the training text.
 
-The nodes of at most one byte of context are the trunk: there are few, whatever
-the text. All longer contexts with the same two bytes before the decision form
+The nodes of at most two bytes of context are the trunk: there are few, whatever
+the text. All longer contexts with the same three bytes before the decision form
 a branch. A branch needs nothing from the others but the trunk, so branches are
 grown apart from each other, on as many machines as there are.
 """
@@ -19,12 +19,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-DEPTH = 4
+DEPTH = 6
 #: Ends every text, and stands before its first byte.
 EDGE = 0
 _BYTES = DEPTH + 1
 #: Bytes of context from which nodes belong to a branch.
-BRANCH = 2
+BRANCH = 3
+#: A node's number holds the place of its bit from here on, so nodes are in order bit by bit.
+_BIT = 56
+#: Counts whose logarithms are looked up.
+_SMALL = 4096
 _LN10 = np.log(10.0)
 
 
@@ -50,20 +54,36 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5) - shift
 
 
+_SMALL_GAMMAS = {above: _log_gamma(np.arange(_SMALL) + above) for above in (0.5, 1.0)}
+
+
+def _log_gamma_above(count: np.ndarray, above: float) -> np.ndarray:
+    """The same for a whole number and 1/2 or 1 more."""
+    out = _SMALL_GAMMAS[above][np.minimum(count, _SMALL - 1)]
+    large = np.flatnonzero(count >= _SMALL)
+    out[large] = _log_gamma(count[large] + above)
+    return out
+
+
 def _nodes(gram: np.ndarray, depth: int, bit: int) -> np.ndarray:
     """The node in which the given bit of the last byte is decided, after so many bytes of context."""
-    byte = gram & 255
-    return (gram >> 8 & ((1 << 8 * depth) - 1)) << 8 | 1 << bit | byte >> (8 - bit)
+    return bit << _BIT | (gram & ((1 << 8 * (depth + 1)) - 1)) >> (8 - bit)
 
 
 def _above(nodes: np.ndarray, depth: int) -> np.ndarray:
     """The same decisions after one byte of context less."""
-    return (nodes >> 8 & ((1 << 8 * (depth - 1)) - 1)) << 8 | nodes & 255
+    bit = nodes >> _BIT
+    return bit << _BIT | nodes & ((np.int64(1) << (8 * (depth - 1) + bit)) - 1)
+
+
+def _runs(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct value begins."""
+    return np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))[: len(ordered)])
 
 
 def _code_length(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Natural logarithm of the probability that a node's estimates gave to its decisions."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+    return _log_gamma_above(zeros, 0.5) + _log_gamma_above(ones, 0.5) - _log_gamma_above(zeros + ones, 1.0) - np.log(np.pi)
 
 
 @dataclass(frozen=True)
@@ -104,13 +124,21 @@ class _Levels:
 
 def _branch_levels(gram: np.ndarray, count: np.ndarray) -> _Levels:
     nodes, zeros, ones = [], [], []
-    one = np.concatenate([gram >> (7 - bit) & 1 for bit in range(8)])
-    count = np.tile(count, 8)
-    for depth in range(BRANCH, _BYTES):
-        found, back = np.unique(np.concatenate([_nodes(gram, depth, bit) for bit in range(8)]), return_inverse=True)
-        nodes.append(found)
-        ones.append(np.bincount(back, one * count, len(found)))
-        zeros.append(np.bincount(back, count, len(found)) - ones[-1])
+    for depth in range(DEPTH, BRANCH - 1, -1):
+        gram = gram & ((1 << 8 * (depth + 1)) - 1)
+        order = np.argsort(gram)
+        gram, count = gram[order], count[order]
+        first = _runs(gram)
+        gram, count = gram[first], np.add.reduceat(count, first)
+        # Both values of a bit stand side by side, so one pass over what the next bit left gives its nodes.
+        value, total, by_bit = gram, count, []
+        for bit in range(7, -1, -1):
+            first = _runs(value >> 1)
+            one = np.add.reduceat(total * (value & 1), first)
+            value, total = value[first] >> 1, np.add.reduceat(total, first)
+            by_bit.insert(0, (bit << _BIT | value, total - one, one))
+        for levels, parts in zip((nodes, zeros, ones), zip(*by_bit, strict=True), strict=True):
+            levels.insert(0, np.concatenate(parts))
     up = [np.empty(0, np.int64)] + [np.searchsorted(nodes[i - 1], _above(nodes[i], BRANCH + i)) for i in range(1, len(nodes))]
     return _Levels(nodes, zeros, ones, up)
 
@@ -135,9 +163,14 @@ def branch_sums(gram: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def grow_trunk(node: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> Trunk:
     """The trunk from the sums over all branches, by node in order."""
-    root, back = np.unique(_above(node, 1), return_inverse=True)
-    levels = _Levels([root, node], [np.bincount(back, zeros, len(root)), zeros], [np.bincount(back, ones, len(root)), ones], [np.empty(0, np.int64), back])
-    chance, so_far, rest = levels.chances(levels.weights(below)[0], np.zeros(len(root)), np.ones(len(root)))
+    nodes, counts, up = [node], [(zeros.astype(np.int64), ones.astype(np.int64))], []
+    for depth in range(BRANCH - 1, 0, -1):
+        shorter, back = np.unique(_above(nodes[0], depth), return_inverse=True)
+        counts.insert(0, tuple(np.bincount(back, x, len(shorter)).astype(np.int64) for x in counts[0]))
+        nodes.insert(0, shorter)
+        up.insert(0, back)
+    levels = _Levels(nodes, *(list(x) for x in zip(*counts, strict=True)), [np.empty(0, np.int64), *up])
+    chance, so_far, rest = levels.chances(levels.weights(below)[0], np.zeros(len(nodes[0])), np.ones(len(nodes[0])))
     return Trunk(levels.nodes, chance, so_far, rest)
 
 

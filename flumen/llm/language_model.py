@@ -22,14 +22,14 @@ from flumen.llm.hashing import word_hashes
 
 #: Byte contexts whose scores are sent to all tasks, at most.
 FREQUENT_CONTEXTS = 1 << 20
-#: Words whose counts are sent to all tasks.
+#: Words whose counts are sent to all tasks, at most.
 FREQUENT_WORDS = 1 << 18
 #: Bytes that are counted or scored together.
 PIECE = 1 << 20
 #: Distinct values that a task gathers before it passes their counts on.
 GATHERED = 1 << 21
 #: Byte contexts from which branches of the model are grown together.
-GROWN = 200_000
+GROWN = 100_000
 
 
 def _pieces(texts: pd.Series) -> Iterator[list[bytes]]:
@@ -143,10 +143,10 @@ def _context_scores(contexts: DataFrame, trunk) -> DataFrame:
     return _by_branch(contexts).mapInPandas(scored, "value long, score double")
 
 
-def _frequent_from(contexts: DataFrame) -> int:
-    """The least count that at most FREQUENT_CONTEXTS contexts reach."""
-    sizes = contexts.groupBy("n").agg(F.count("*").alias("contexts")).toPandas().sort_values("n", ascending=False)
-    fits = sizes["n"][sizes["contexts"].cumsum() <= FREQUENT_CONTEXTS]
+def _frequent_from(counts: DataFrame, most: int) -> int:
+    """The least count that at most so many values reach."""
+    sizes = counts.groupBy("n").agg(F.count("*").alias("values")).toPandas().sort_values("n", ascending=False)
+    fits = sizes["n"][sizes["values"].cumsum() <= most]
     return int(fits.iloc[-1]) if len(fits) else 1 << 62
 
 
@@ -202,13 +202,14 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     tokens, distinct = (a + b for a, b in zip(sums.get("word", (0, 0)), (ends, int(ends > 0)), strict=True))
     contexts = counts.where("kind = 'context'").select("value", "n")
     trunk = spark.sparkContext.broadcast(_trunk(contexts))
-    context = _context_scores(contexts.withColumn("wanted", F.col("n") >= _frequent_from(contexts)), trunk).toPandas().sort_values("value")
-    word = counts.where("kind = 'word'").orderBy(F.desc("n"), "value").limit(FREQUENT_WORDS).select("value", "n").toPandas().sort_values("value")
+    context = _context_scores(contexts.withColumn("wanted", F.col("n") >= _frequent_from(contexts, FREQUENT_CONTEXTS)), trunk).toPandas().sort_values("value")
+    words = counts.where("kind = 'word'").select("value", "n")
+    word = words.where(F.col("n") >= _frequent_from(words, FREQUENT_WORDS)).toPandas().sort_values("value")
     shared = spark.sparkContext.broadcast((context["value"].to_numpy(np.int64), context["score"].to_numpy(float), word["value"].to_numpy(np.int64), np.log10(word["n"].to_numpy(float) + 1)))
     schema = "doc_id long, row_key long, n_bytes long, n_words long, n_frequent long, frequent double, score double, others array<long>, other_contexts array<long>"
     scored = checkpointed(documents.select("doc_id", row_key().alias("row_key"), "text").mapInPandas(_scorer(shared), schema))
     others = scored.where(F.size("others") > 0).dropDuplicates(["row_key"]).select("row_key", F.explode("others").alias("value"))
-    others = others.join(counts.where("kind = 'word'").select("value", "n"), "value").groupBy("row_key").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare"))
+    others = others.join(words, "value").groupBy("row_key").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare"))
     rare = scored.where(F.size("other_contexts") > 0).dropDuplicates(["row_key"]).select("row_key", F.explode("other_contexts").alias("value"))
     rare = rare.groupBy("row_key", "value").agg(F.count("*").alias("times"))
     asked = rare.select("value").distinct().select("value", F.lit(0).cast("long").alias("n"), F.lit(True).alias("wanted"))
