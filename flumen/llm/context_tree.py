@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-DEPTH = 6
+DEPTH = 5
 #: Ends every text, and stands before its first byte.
 EDGE = 0
 _BYTES = DEPTH + 1

@@ -24,6 +24,8 @@ from flumen.llm.hashing import word_hashes
 FREQUENT_CONTEXTS = 1 << 20
 #: Words whose counts are sent to all tasks, at most.
 FREQUENT_WORDS = 1 << 18
+#: What is counted: words, bytes with their contexts, texts.
+WORD, CONTEXT, TEXT = range(3)
 #: Bytes that are counted or scored together.
 PIECE = 1 << 20
 #: Distinct values that a task gathers before it passes their counts on.
@@ -53,7 +55,7 @@ def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 class _Tally:
     """Counts of distinct values, added up a few arrays at a time."""
 
-    def __init__(self, kind: str):
+    def __init__(self, kind: int):
         self.kind, self.parts, self.size = kind, [], 0
 
     def add(self, values: np.ndarray) -> None:
@@ -77,7 +79,7 @@ class _Tally:
 
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    tallies = [_Tally("word"), _Tally("context")]
+    tallies = [_Tally(WORD), _Tally(CONTEXT)]
     texts = 0
     for batch in batches:
         texts += len(batch)
@@ -90,7 +92,7 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for tally in tallies:
         yield from tally.taken()
     if texts:
-        yield pd.DataFrame({"kind": ["text"], "value": [0], "n": [texts]})
+        yield pd.DataFrame({"kind": [TEXT], "value": [0], "n": [texts]})
 
 
 def _by_branch(contexts: DataFrame) -> DataFrame:
@@ -126,10 +128,16 @@ def _branch_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(dict(zip(("node", "zeros", "ones", "below"), context_tree.branch_sums(*_seen(rows)), strict=True)))
 
 
+def _in_order(rows: DataFrame) -> list[np.ndarray]:
+    """The columns of a bounded number of rows, by the first one in order. They come as Arrow data, never as one object for each row."""
+    columns = [c.to_numpy() for c in rows.toArrow().columns]
+    order = np.argsort(columns[0])
+    return [c[order] for c in columns]
+
+
 def _trunk(contexts: DataFrame) -> context_tree.Trunk:
     sums = _by_branch(contexts).mapInPandas(_branch_sums, "node long, zeros double, ones double, below double")
-    sums = sums.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toPandas().sort_values("node")
-    return context_tree.grow_trunk(sums["node"].to_numpy(np.int64), *(sums[c].to_numpy(float) for c in ("zeros", "ones", "below")))
+    return context_tree.grow_trunk(*_in_order(sums.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below")))))
 
 
 def _context_scores(contexts: DataFrame, trunk) -> DataFrame:
@@ -145,9 +153,9 @@ def _context_scores(contexts: DataFrame, trunk) -> DataFrame:
 
 def _frequent_from(counts: DataFrame, most: int) -> int:
     """The least count that at most so many values reach."""
-    sizes = counts.groupBy("n").agg(F.count("*").alias("values")).toPandas().sort_values("n", ascending=False)
-    fits = sizes["n"][sizes["values"].cumsum() <= most]
-    return int(fits.iloc[-1]) if len(fits) else 1 << 62
+    n, values = _in_order(counts.groupBy("n").agg(F.count("*")))
+    fits = n[::-1][np.cumsum(values[::-1]) <= most]
+    return int(fits[-1]) if len(fits) else 1 << 62
 
 
 def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -195,17 +203,17 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     Without training texts every bit has probability 1/2.
     """
     spark = documents.sparkSession
-    counts = training.select("text").mapInPandas(_counted, "kind string, value long, n long").groupBy("kind", "value").agg(F.sum("n").alias("n"))
+    counts = training.select("text").mapInPandas(_counted, "kind int, value long, n long").groupBy("kind", "value").agg(F.sum("n").alias("n"))
     counts = checkpointed(counts)
     sums = {r["kind"]: (r["n"], r["distinct"]) for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()}
-    ends = sums.get("text", (0, 0))[0]
-    tokens, distinct = (a + b for a, b in zip(sums.get("word", (0, 0)), (ends, int(ends > 0)), strict=True))
-    contexts = counts.where("kind = 'context'").select("value", "n")
+    ends = sums.get(TEXT, (0, 0))[0]
+    tokens, distinct = (a + b for a, b in zip(sums.get(WORD, (0, 0)), (ends, int(ends > 0)), strict=True))
+    contexts = counts.where(F.col("kind") == CONTEXT).select("value", "n")
     trunk = spark.sparkContext.broadcast(_trunk(contexts))
-    context = _context_scores(contexts.withColumn("wanted", F.col("n") >= _frequent_from(contexts, FREQUENT_CONTEXTS)), trunk).toPandas().sort_values("value")
-    words = counts.where("kind = 'word'").select("value", "n")
-    word = words.where(F.col("n") >= _frequent_from(words, FREQUENT_WORDS)).toPandas().sort_values("value")
-    shared = spark.sparkContext.broadcast((context["value"].to_numpy(np.int64), context["score"].to_numpy(float), word["value"].to_numpy(np.int64), np.log10(word["n"].to_numpy(float) + 1)))
+    context = _in_order(_context_scores(contexts.withColumn("wanted", F.col("n") >= _frequent_from(contexts, FREQUENT_CONTEXTS)), trunk))
+    words = counts.where(F.col("kind") == WORD).select("value", "n")
+    word, times = _in_order(words.where(F.col("n") >= _frequent_from(words, FREQUENT_WORDS)))
+    shared = spark.sparkContext.broadcast((*context, word, np.log10(times + 1)))
     schema = "doc_id long, row_key long, n_bytes long, n_words long, n_frequent long, frequent double, score double, others array<long>, other_contexts array<long>"
     scored = checkpointed(documents.select("doc_id", row_key().alias("row_key"), "text").mapInPandas(_scorer(shared), schema))
     others = scored.where(F.size("others") > 0).dropDuplicates(["row_key"]).select("row_key", F.explode("others").alias("value"))
