@@ -26,7 +26,7 @@ from flumen.sources.tables import FILE_SCHEMA
 from flumen.sources.topics import distinct_records, read_records
 from flumen.streaming import wordcount as wc
 from flumen.streaming.checkpoint import bind_output
-from flumen.streaming.replay import CappedReplay, InjectedFailure
+from flumen.streaming.replay import CATCH_UP, CappedReplay, InjectedFailure
 
 WORD_COUNT_JOB = "wc-topic"
 ARCHIVE_JOB = "archive-logs"
@@ -82,7 +82,7 @@ def multi_output(spark: SparkSession, base_dir: str, topics=("word-feed",), cap:
     """Word counts and offset ranges from one read of each batch, summarized per batch."""
     output, checkpoint = _work(spark, "multi-output", work)
     replay = CappedReplay(spark, read_records(spark, base_dir, topics), checkpoint, cap=cap)
-    replay.run(wc.word_count_handler(spark, output))
+    replay.run(wc.word_count_handler(spark, output), together=CATCH_UP)
     ranges = wc.read_ranges(spark, output).groupBy("batch_id").agg(
         F.sum("n").cast("long").alias("records"), F.count(F.lit(1)).alias("partitions")
     )
@@ -120,7 +120,7 @@ def running_word_totals(spark: SparkSession, base_dir: str, topics=("word-feed",
     """Running count of each word across capped batches, kept as state between batches."""
     output, checkpoint = _work(spark, "running-totals", work)
     CappedReplay(spark, read_records(spark, base_dir, topics), checkpoint, cap=cap).run(
-        wc.running_totals_handler(spark, output)
+        wc.running_totals_handler(spark, output), together=CATCH_UP
     )
     return wc.read_totals(spark, output)
 
@@ -136,8 +136,9 @@ def archive_handler(root: str):
     """Per batch: message values as text lines in day and hour folders. Runs on a replay or on a live stream."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = distinct_records(batch, columns=["timestamp", "value"])
-        txt.write_archive(txt.archive_rows(records.select("timestamp", decoded("value").alias("value"))), root, batch_id)
+        tag = [c for c in batch.columns if c == "batch_id"]
+        records = distinct_records(batch, columns=["timestamp", "value", *tag])
+        txt.write_archive(txt.archive_rows(records.select("timestamp", decoded("value").alias("value"), *tag)), root, batch_id)
 
     return handle
 
@@ -146,7 +147,7 @@ def write_topic_archive(spark: SparkSession, base_dir: str, job: str, root: str,
     """Archive the job's topics under ``root`` in capped, checkpointed batches."""
     s = job_settings(spark, base_dir, job)
     replay = CappedReplay(spark, read_records(spark, base_dir, s.topics), checkpoint, cap=s.cap)
-    replay.run(archive_handler(root))
+    replay.run(archive_handler(root), together=CATCH_UP)
 
 
 def topic_to_archive(spark: SparkSession, base_dir: str, job: str = ARCHIVE_JOB, work: str | None = None) -> DataFrame:

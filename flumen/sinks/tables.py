@@ -23,7 +23,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int, *partition_by: str) ->
 
 
 def write_batches(df: DataFrame, path: str, *partition_by: str) -> None:
-    """Write rows that carry their own ``batch_id``, each batch into its own partition."""
+    """Write rows that carry their own ``batch_id``, each batch into its own partition.
+
+    Rows of many batches are best brought together by batch first (``by_batch``).
+    """
     (
         df.withColumn("batch_id", F.col("batch_id").cast("long"))
         .write.mode("overwrite")
@@ -33,6 +36,11 @@ def write_batches(df: DataFrame, path: str, *partition_by: str) -> None:
     )
 
 
+def by_batch(df: DataFrame) -> DataFrame:
+    """Rows of many batches dealt so that a batch gets few files; adaptive execution splits large ones."""
+    return df.hint("rebalance", "batch_id")
+
+
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """All batches written to ``path`` (None when nothing was written yet)."""
     if not fs.exists(spark, path):

@@ -56,9 +56,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archive_rows(values: DataFrame, clock: str = "timestamp", column: str = "value") -> DataFrame:
-    """Values labelled with the UTC day and hour of ``clock``; nulls skipped."""
+    """Values labelled with the UTC day and hour of ``clock``; nulls skipped. A ``batch_id`` is kept."""
     return values.where(F.col(column).isNotNull()).select(
-        F.col(column).alias("value"), day_label(clock).alias("day"), hour_label(clock).alias("hour")
+        F.col(column).alias("value"), day_label(clock).alias("day"), hour_label(clock).alias("hour"), *[c for c in values.columns if c == "batch_id"]
     )
 
 
@@ -66,9 +66,11 @@ def write_archive(labelled: DataFrame, root: str, batch_id: int) -> None:
     """Append one batch to the archive under ``day=<day>/hour=<hour>/batch_id=<id>``.
 
     Each value becomes one text line. Only the day and hour folders the batch
-    touches are written, and a replayed batch overwrites its own folders.
+    touches are written, and a replayed batch overwrites its own folders. Rows
+    carrying a ``batch_id`` keep it; ``batch_id`` is then the last of their batches.
     """
-    rows = labelled.select("value", "day", "hour", F.lit(int(batch_id)).cast("long").alias("batch_id"))
+    tag = F.col("batch_id") if "batch_id" in labelled.columns else F.lit(int(batch_id))
+    rows = labelled.select("value", "day", "hour", tag.cast("long").alias("batch_id"))
     # Group each hour's lines into few tasks so an hour gets few files; adaptive
     # execution still splits an hour that is much larger than the others.
     (

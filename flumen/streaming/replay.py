@@ -13,6 +13,11 @@ was interrupted runs again with the same records, so handlers that overwrite
 their own batch (see ``flumen.sinks.tables.write_batch``) produce every batch
 exactly once.
 
+A job that lags far behind can catch up: its file then names many batches, which
+run in one micro-batch, as each batch by itself costs a second or more however
+little it holds. Each row says which batch it belongs to, so caps, outputs and
+offset ranges stay those of the single batches.
+
 A new plan starts where the last one ended and goes to the log's end at that
 time. Records that arrive later, new partitions included, are in the next plan.
 """
@@ -25,16 +30,20 @@ import os
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from flumen.sinks import fs
 
 Handler = Callable[[DataFrame, int], None]
 
 STEP_SCHEMA = "batch_id long"
+#: Batches that a lagging job takes at once.
+CATCH_UP = 256
 
 
 @dataclass(frozen=True)
@@ -64,6 +73,16 @@ class InjectedFailure(RuntimeError):
     """Raised on purpose after a batch is written, to exercise a restart."""
 
 
+def _groups(batches: list[int], together: int, alone: int | None) -> list[list[int]]:
+    """The batches in order, up to ``together`` at a time; ``alone`` shares with no other."""
+    groups: list[list[int]] = []
+    for b in batches:
+        if not groups or len(groups[-1]) >= together or alone in (b, groups[-1][-1]):
+            groups.append([])
+        groups[-1].append(b)
+    return groups
+
+
 class CappedReplay:
     """Reads a stored topic log in batches of at most ``cap`` offsets per partition, or all at once without a cap."""
 
@@ -120,25 +139,38 @@ class CappedReplay:
         fs.write_text_atomic(self.spark, os.path.join(self.plans, f"{name}.json"), json.dumps(asdict(plan)))
         return [*plans, plan]
 
-    def _release(self, most: int | None) -> dict[int, Plan]:
+    def _release(self, most: int | None, together: int, alone: int | None) -> dict[int, Plan]:
         """Let the stream see the next planned batches, ``most`` at most. Returns the plan of every batch."""
         plans = self._all_plans()
-        known = {int(n[6:-5]) for n in fs.list_names(self.spark, self.steps) if n.startswith("batch-")}
+        # A file is named after its first and last batch, or after its only one.
+        names = [n[6:-5].split("-") for n in fs.list_names(self.spark, self.steps) if n.startswith("batch-")]
+        known = {b for ends in names for b in range(int(ends[0]), int(ends[-1]) + 1)}
         if most is None or known.issuperset(b for plan in plans for b in plan.batches):
             plans = self.plan()
         of_batch = {b: plan for plan in plans for b in plan.batches}
         fs.mkdirs(self.spark, self.steps)
-        for batch_id in sorted(of_batch.keys() - known)[:most]:
+        for group in _groups(sorted(of_batch.keys() - known)[:most], together, alone):
             # The stream takes files in the order of their times.
-            path = os.path.join(self.steps, f"batch-{batch_id:012d}.json")
-            fs.write_text_atomic(self.spark, path, json.dumps({"batch_id": batch_id}), modified=(batch_id + 1) * 1000)
+            name = "-".join(f"{b:012d}" for b in sorted({group[0], group[-1]}))
+            steps = "\n".join(json.dumps({"batch_id": b}) for b in group)
+            fs.write_text_atomic(self.spark, os.path.join(self.steps, f"batch-{name}.json"), steps, modified=(group[0] + 1) * 1000)
         return of_batch
 
     def batch(self, plan: Plan, batch_id: int) -> DataFrame:
         """Records of a batch, copies included, as delivered."""
         return self.spark.read.schema(self.records.schema).parquet(os.path.join(plan.folder, f"batch_id={batch_id}"))
 
-    def run(self, handler: Handler, fail_after_batch: int | None = None, most: int | None = None) -> list[int]:
+    def _batches(self, of_batch: dict[int, Plan], group: list[int]) -> DataFrame:
+        """Records of several batches, each with its ``batch_id``."""
+        folders: dict[str, list[str]] = {}
+        for b in group:
+            folder = of_batch[b].folder
+            folders.setdefault(folder, []).append(os.path.join(folder, f"batch_id={b}"))
+        schema = StructType([*self.records.schema, StructField("batch_id", LongType())])
+        parts = [self.spark.read.schema(schema).option("basePath", folder).parquet(*paths) for folder, paths in folders.items()]
+        return reduce(DataFrame.unionByName, parts)
+
+    def run(self, handler: Handler, fail_after_batch: int | None = None, most: int | None = None, together: int = 1) -> list[int]:
         """Plan what is new and run every batch that is not done; returns the ids run in this call.
 
         Gaps in the offsets count towards the cap, but a batch without any record
@@ -146,25 +178,30 @@ class CappedReplay:
         plans only when none is waiting. ``fail_after_batch`` stops the run with
         ``InjectedFailure`` right after that batch is written and before it is
         committed.
+
+        With ``together`` above 1, up to so many waiting batches go to the handler
+        in one call: rows that have their ``batch_id``, and the id of the last batch.
+        The handler writes each batch as its own.
         """
-        of_batch = self._release(most)
+        of_batch = self._release(most, together, fail_after_batch)
         if not of_batch:
             return []
         done: list[int] = []
         failures: list[Exception] = []
 
         def step(steps: DataFrame, _: int) -> None:
-            for r in steps.collect():
-                batch_id = r["batch_id"]
+            waiting = sorted(r["batch_id"] for r in steps.collect())
+            for group in _groups(waiting, together, fail_after_batch):
+                last = group[-1]
                 try:
-                    handler(self.batch(of_batch[batch_id], batch_id), batch_id)
-                    if batch_id == fail_after_batch:
-                        raise InjectedFailure(f"stopped after writing batch {batch_id}")
-                    self._commit_group_offsets(batch_id, of_batch[batch_id].ranges(batch_id))
+                    handler(self._batches(of_batch, group) if together > 1 else self.batch(of_batch[last], last), last)
+                    if last == fail_after_batch:
+                        raise InjectedFailure(f"stopped after writing batch {last}")
+                    self._commit_group_offsets({b: of_batch[b].ranges(b) for b in group})
                 except Exception as failure:
                     failures.append(failure)
                     raise
-                done.append(batch_id)
+                done.extend(group)
 
         steps = self.spark.readStream.schema(STEP_SCHEMA).option("maxFilesPerTrigger", 1).option("maxFileAge", "36500d").json(self.steps)
         query = steps.writeStream.foreachBatch(step).option("checkpointLocation", self.progress).trigger(availableNow=True).start()
@@ -178,8 +215,8 @@ class CappedReplay:
         """Run the next batch; returns its id, or None when nothing is new."""
         return next(iter(self.run(handler, most=1)), None)
 
-    def _commit_group_offsets(self, batch_id: int, ranges: list[tuple[str, int, int, int]]) -> None:
-        """Record where the consumer group resumes: one JSON line per partition, like a broker's offset commit."""
+    def _commit_group_offsets(self, ranges: dict[int, list[tuple[str, int, int, int]]]) -> None:
+        """Record where the consumer group resumes after each batch: one JSON line per partition, like a broker's offset commit."""
         if self.group_id is None or self.commits_path is None:
             return
         now = datetime.datetime.now(datetime.timezone.utc).isoformat()
@@ -188,7 +225,8 @@ class CappedReplay:
                 "group_id": self.group_id, "topic": topic, "partition": partition, "committed_offset": end,
                 "commit_time": now, "metadata": f"batch={batch_id}",
             })
-            for topic, partition, _, end in ranges
+            for batch_id, of_batch in ranges.items()
+            for topic, partition, _, end in of_batch
         ]
         fs.mkdirs(self.spark, self.commits_path)
-        fs.write_text_atomic(self.spark, os.path.join(self.commits_path, f"batch-{batch_id}.json"), "\n".join(lines) + "\n")
+        fs.write_text_atomic(self.spark, os.path.join(self.commits_path, f"batch-{max(ranges)}.json"), "\n".join(lines) + "\n")

@@ -12,9 +12,11 @@ import logging
 import os
 import uuid
 from collections.abc import Callable
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flumen.functions.keys import truncate_micros
@@ -23,7 +25,7 @@ from flumen.operators.batches import offset_ranges
 from flumen.operators.words import count_words, top_per_group, word_rows
 from flumen.sinks import fs
 from flumen.sinks.generations import finish, last_finished, merged, switch
-from flumen.sinks.tables import run_together, write_batch, write_batches
+from flumen.sinks.tables import by_batch, run_together, write_batch, write_batches
 from flumen.sources.topics import distinct_records
 from flumen.streaming.checkpoint import bind_output
 
@@ -35,9 +37,9 @@ LOG = logging.getLogger(__name__)
 
 
 def batch_word_counts(records: DataFrame) -> DataFrame:
-    """Word counts of one batch of records: ``word, n``. Copies count once."""
-    values = distinct_records(records, columns=["value"]).select(decoded("value").alias("value"))
-    return count_words(word_rows(values, "value"))
+    """Word counts of each batch: ``batch_id, word, n``. Copies count once."""
+    values = distinct_records(records, columns=["value", "batch_id"]).select("batch_id", decoded("value").alias("value"))
+    return count_words(word_rows(values, "value", "batch_id"), "batch_id")
 
 
 def tag_batch(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -64,9 +66,12 @@ def word_count_handler(
     The batch's distinct records are persisted once and feed both outputs, so
     each batch is read from its source a single time. The counts stay cached
     for the preview, which hands at most ``preview_rows`` rows to ``show``.
+    Rows of several batches, told apart by ``batch_id``, give the same outputs as
+    one batch after another.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        gathered = by_batch if "batch_id" in batch.columns else lambda rows: rows
         records = distinct_records(tag_batch(batch, batch_id), columns=["value", "batch_id"])
         records.persist(StorageLevel.MEMORY_AND_DISK)
         counts = count_words(
@@ -78,12 +83,12 @@ def word_count_handler(
             ranges = offset_ranges(records)
             # Two independent jobs over the same cached records, submitted together.
             run_together(
-                lambda: write_batches(counts, os.path.join(output, "counts")),
-                lambda: write_batches(ranges, os.path.join(output, "ranges")),
+                lambda: write_batches(gathered(counts), os.path.join(output, "counts")),
+                lambda: write_batches(gathered(ranges), os.path.join(output, "ranges")),
             )
             shown = top_per_group(counts, ["batch_id"], preview_rows, [F.col("word")]).collect()
-            for b in sorted({r["batch_id"] for r in shown}):
-                show(b, [r for r in shown if r["batch_id"] == b])
+            for b, rows in groupby(sorted(shown, key=itemgetter("batch_id")), itemgetter("batch_id")):
+                show(b, list(rows))
         finally:
             counts.unpersist()
             records.unpersist()
@@ -119,7 +124,8 @@ def running_totals_handler(spark: SparkSession, output: str, merge_every: int =
     last one written for it, so these rows are the state as well. Every
     ``merge_every`` batches the last totals of all words are merged into one table,
     from which later batches go on. A batch that runs again looks at earlier batches
-    only, so nothing counts twice.
+    only, so nothing counts twice. Several batches at once, told apart by
+    ``batch_id``, add up in their order.
     """
     totals = os.path.join(output, "totals")
 
@@ -134,13 +140,17 @@ def running_totals_handler(spark: SparkSession, output: str, merge_every: int =
         return later.groupBy("word").agg(F.max_by("total", "batch_id").alias("total"), F.max("batch_id").alias("batch_id"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        last = min(last_finished(spark, output), batch_id - 1)
+        many = "batch_id" in batch.columns
+        first = batch.agg(F.min("batch_id")).first()[0] if many else batch_id
+        last = min(last_finished(spark, output), first - 1)
         if last - merged(spark, output)["last"] >= merge_every:
             folder = os.path.join(output, f"merged-{uuid.uuid4().hex[:12]}")
             last_totals(last + 1).write.parquet(folder)
             switch(spark, output, last=last, folder=folder)
-        counts = batch_word_counts(batch).join(last_totals(batch_id).select("word", "total"), "word", "left")
-        write_batch(counts.select("word", (F.col("n") + F.coalesce("total", F.lit(0))).cast("long").alias("total")), totals, batch_id)
+        counts = batch_word_counts(tag_batch(batch, batch_id)).join(last_totals(first).select("word", "total"), "word", "left")
+        so_far = F.sum("n").over(Window.partitionBy("word").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)) if many else F.col("n")
+        new = counts.select("word", (so_far + F.coalesce("total", F.lit(0))).cast("long").alias("total"), "batch_id")
+        write_batches(by_batch(new) if many else new, totals)
         finish(spark, output, batch_id)
 
     return handle

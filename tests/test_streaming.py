@@ -272,3 +272,33 @@ def test_running_totals_across_merges_and_restarts(spark, work):
     want = {(n, w, " ".join(words[: n + 1]).split().count(w)) for n, line in enumerate(words) for w in line.split()}
     got = [tuple(r) for r in wc.read_totals(spark, os.path.join(work, "out")).collect()]
     assert len(got) == len(want) and set(got) == want
+
+
+def test_a_lagging_job_takes_many_batches_at_once(spark, work):
+    """Outputs, offsets and restarts are those of one batch after another."""
+    words = ["a b", "a", "b b", "c", "a c", "d", "a"]
+    records = _records(spark, [*enumerate(words), (2, "b b")])
+    found = []
+    for name, together in (("single", 1), ("together", 4)):
+        out, totals, calls = os.path.join(work, name), os.path.join(work, f"{name}-totals"), []
+        shown = {}
+        count = wc.word_count_handler(spark, out, show=shown.__setitem__)
+        add = wc.running_totals_handler(spark, totals, merge_every=2)
+
+        def handler(df, batch_id):
+            calls.append(batch_id)
+            count(df, batch_id)
+            add(df, batch_id)
+
+        def replay():
+            return CappedReplay(spark, records, os.path.join(work, f"{name}-ckpt"), cap=1, group_id="g", commits_path=os.path.join(out, "commits"))
+
+        with pytest.raises(InjectedFailure):
+            replay().run(handler, fail_after_batch=1, together=together)
+        assert replay().run(handler, together=together) == [1, 2, 3, 4, 5, 6]
+        assert calls == ([0, 1, 1, 5, 6] if together == 4 else [0, 1, 1, 2, 3, 4, 5, 6])
+        commits = spark.read.json(os.path.join(out, "commits")).select("metadata", "partition", "committed_offset")
+        tables = [wc.read_counts(spark, out), wc.read_ranges(spark, out), wc.read_totals(spark, totals), commits]
+        found.append([sorted(map(tuple, t.collect())) for t in tables] + [{b: sorted(map(tuple, rows)) for b, rows in shown.items()}])
+    assert found[0] == found[1]
+    assert len(found[0][1]) == len(found[0][3]) == len(shown) == 7
