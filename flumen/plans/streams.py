@@ -70,11 +70,11 @@ def checkpoint_resume(spark: SparkSession, base_dir: str, topics=("app-logs",),
     records = read_records(spark, base_dir, topics)
     handler = wc.word_count_handler(spark, output)
     try:
-        CappedReplay(spark, records, checkpoint, cap=cap).run(handler, fail_after_batch=1)
+        CappedReplay(spark, records, checkpoint, cap=cap).run(handler, fail_after_batch=1, together=CATCH_UP)
     except InjectedFailure:
         pass
     bind_output(spark, output, checkpoint)
-    CappedReplay(spark, records, checkpoint, cap=cap).run(handler)
+    CappedReplay(spark, records, checkpoint, cap=cap).run(handler, together=CATCH_UP)
     return wc.read_counts(spark, output)
 
 
