@@ -1,15 +1,15 @@
 """Phrases whose words stand together more often than their frequencies explain.
 
-Only the longest windows are counted: at every word, the word itself and up to
-four that follow it in the same piece of text, with empty columns where the piece
-ends. A phrase of any length is the start of the windows at its occurrences, so
-ROLLUP over the columns adds up all shorter phrases from the same rows.
-
 Only phrases of at least LEAST occurrences are wanted, and a phrase is no more
-frequent than the words and pairs of words in it. These are therefore counted first,
-by hash: a window ends before the first pair whose hash is too rare, and one of a
-single rare word has empty columns only. Pairs that share a hash can only make
-windows longer than needed, so no count that matters changes.
+frequent than any shorter one in it. Phrases are therefore counted by hash first:
+words and pairs of words, then longer phrases whose pairs are all frequent enough.
+The last pass counts the texts of phrases with frequent hashes only, so what it
+hands on grows with the frequent phrases and not with all that stand in the texts.
+Phrases that share a hash can only make it count more than needed, so no count
+that matters changes.
+
+At every word a task counts the longest such phrase that begins there; the shorter
+ones are its beginnings and are added up before the counts leave the task.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, compress
+from itertools import batched, compress, islice
 
 import numpy as np
 import pandas as pd
@@ -31,13 +31,13 @@ LEAST = 100
 FIRST = 2_000
 #: Bytes of text whose words are looked at together.
 TEXT_TOGETHER = 1 << 20
-#: Pairs of words, and different windows, that a task counts before it hands the counts on.
-PAIRS_TOGETHER = 1 << 21
-WINDOWS_TOGETHER = 200_000
+#: Hashes, and different phrases, that a task counts before it hands the counts on.
+HASHES_TOGETHER = 1 << 21
+PHRASES_TOGETHER = 200_000
 ROWS_TOGETHER = 20_000
 #: Words whose hashes a task remembers.
 WORDS_TOGETHER = 200_000
-#: Hashes of words and pairs: one for so many bytes of text, in blocks of 65,536, and at most MOST_BLOCKS, whose bits take 64 MB.
+#: Hashes of phrases: one for so many bytes of text, in blocks of 65,536, and at most MOST_BLOCKS, whose bits take 64 MB.
 BYTES_FOR_HASH = 4
 BLOCK = 1 << 16
 MOST_BLOCKS = 1 << 13
@@ -45,7 +45,6 @@ MOST_BLOCKS = 1 << 13
 #: Parts in which the phrases of a language are ranked before they are ranked together.
 SHARES = 64
 
-_WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 _BREAK = b"."
 #: A-Z in lower case, and one character each for all that separate pieces and words.
 _LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
@@ -69,7 +68,7 @@ def _parts(texts: Iterable[str]) -> Iterator[bytes]:
 
 
 def _stretches(texts: Iterable[str]) -> Iterator[tuple[list[bytes], int]]:
-    """Words and breaks of the texts, a bounded part at a time, and how many of them begin windows.
+    """Words and breaks of the texts, a bounded part at a time, and at how many of them phrases begin.
 
     The last ones of a part, which lack followers, come again with the next part.
     """
@@ -82,28 +81,47 @@ def _stretches(texts: Iterable[str]) -> Iterator[tuple[list[bytes], int]]:
     yield left, len(left)
 
 
-class _Pairs:
-    """Hashes of neighbouring words, alike in every task."""
+class _Hashes:
+    """Hashes of phrases, alike in every task, and which of them are known to be frequent."""
 
-    def __init__(self, blocks: int):
+    def __init__(self, blocks: int, frequent: bytes = b""):
         self.size = np.uint64(blocks * BLOCK)
+        self.bits = np.frombuffer(frequent, np.uint8)
         self.known = {_BREAK: 0}
 
-    def hashed(self, lang: str, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where words are (not breaks), the hash of each word, and that of each with the next."""
+    def codes(self, words: list[bytes]) -> np.ndarray:
+        """A number for each word, 0 for breaks."""
         if len(self.known) > WORDS_TOGETHER:
             self.known = {_BREAK: 0}
         for word in set(words).difference(self.known):
             self.known[word] = zlib.crc32(word) | zlib.adler32(word) << 32 | 1
-        codes = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
-        salt = np.uint64(zlib.crc32(lang.encode()))
-
-        def mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-            codes = first * np.uint64(0x9E3779B97F4A7C15) + second * np.uint64(0xC2B2AE3D27D4EB4F) + salt
-            codes = (codes ^ codes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-            return (codes >> np.uint64(20)) % self.size
-
-        return codes != 0, mixed(codes, np.zeros_like(codes)), mixed(codes[:-1], codes[1:])
+        return np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
+
+    def hashed(self, lang: str, codes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of the phrases of ``size`` words that begin at the places ``at``."""
+        mixed = codes[at]
+        for i in range(1, size):
+            mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + codes[at + i]
+        mixed = mixed * np.uint64(0xC2B2AE3D27D4EB4F) + np.uint64(zlib.crc32(lang.encode()) + size)
+        mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+        return (mixed >> np.uint64(20)) % self.size
+
+    def frequent(self, hashes: np.ndarray) -> np.ndarray:
+        return (self.bits[hashes >> np.uint64(3)] >> (7 - (hashes & np.uint64(7))).astype(np.uint8) & 1) == 1
+
+    def phrases(self, lang: str, codes: np.ndarray, checked: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For phrases of one word, two and so on: where they may be frequent, and their hashes.
+
+        Both shorter phrases in a phrase must be there. Up to ``checked`` words, its own hash must be frequent too.
+        """
+        at = np.flatnonzero(codes)
+        for size in range(1, LONGEST + 1):
+            hashes = self.hashed(lang, codes, at, size)
+            if size <= checked:
+                kept = self.frequent(hashes)
+                at, hashes = at[kept], hashes[kept]
+            yield at, hashes
+            at = at[:-1][np.diff(at) == 1]
 
 
 def _by_lang(batch: pd.DataFrame) -> Iterator[tuple[str, pd.Series]]:
@@ -111,11 +129,14 @@ def _by_lang(batch: pd.DataFrame) -> Iterator[tuple[str, pd.Series]]:
         yield lang, rows["text"]
 
 
-def _pair_counter(blocks: int, least: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Counts of pair hashes by block: places and counts as bytes. Counts from ``least`` on are all alike."""
+def _hash_counter(blocks: int, least: int, sizes: range, frequent: bytes = b"") -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Counts of the hashes of phrases of so many words, by block: places and counts as bytes. Counts from ``least`` on are all alike.
+
+    ``frequent`` has the frequent hashes of all shorter phrases.
+    """
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = _Pairs(blocks)
+        hashes_of = _Hashes(blocks, frequent)
         waiting, size = [], 0
 
         def handed_on() -> pd.DataFrame:
@@ -132,11 +153,12 @@ def _pair_counter(blocks: int, least: int) -> Callable[[Iterator[pd.DataFrame]],
         for batch in batches:
             for lang, texts in _by_lang(batch):
                 for words, starts in _stretches(texts):
-                    is_word, of_words, of_pairs = pairs.hashed(lang, words)
-                    is_pair = is_word[:-1] & is_word[1:]
-                    waiting += [of_words[:starts][is_word[:starts]], of_pairs[:starts][is_pair[:starts]]]
-                    size += len(waiting[-2]) + len(waiting[-1])
-                    if size > PAIRS_TOGETHER:
+                    phrases = hashes_of.phrases(lang, hashes_of.codes(words), sizes.start - 1)
+                    for length, (at, hashes) in enumerate(islice(phrases, sizes.stop - 1), 1):
+                        if length in sizes:
+                            waiting.append(hashes[at < starts])
+                            size += len(waiting[-1])
+                    if size > HASHES_TOGETHER:
                         yield handed_on()
                         waiting, size = [], 0
         if size:
@@ -146,7 +168,7 @@ def _pair_counter(blocks: int, least: int) -> Callable[[Iterator[pd.DataFrame]],
 
 
 def _frequent_hashes(least: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """One bit for each pair hash of a block, from rows that come block after block."""
+    """One bit for each hash of a block, from rows that come block after block."""
 
     def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block, total = None, np.zeros(BLOCK, np.int64)
@@ -167,39 +189,40 @@ def _frequent_hashes(least: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[
     return summed
 
 
-def _window_counter(frequent: bytes, blocks: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs, bits = _Pairs(blocks), np.frombuffer(frequent, np.uint8)
-        windows: defaultdict[str, Counter[bytes]] = defaultdict(Counter)
+def _phrase_counter(frequent: bytes, blocks: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Occurrences of the phrases with frequent hashes; the empty phrase stands for all words."""
 
-        def is_frequent(hashes: np.ndarray) -> np.ndarray:
-            return (bits[hashes >> np.uint64(3)] >> (7 - (hashes & np.uint64(7))).astype(np.uint8) & 1) == 1
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes_of = _Hashes(blocks, frequent)
+        longest: defaultdict[str, Counter[bytes]] = defaultdict(Counter)
 
         def handed_on() -> Iterator[pd.DataFrame]:
-            for lang, counts in windows.items():
-                for some in batched(counts.items(), ROWS_TOGETHER):
-                    rows = [((*(window.decode("utf-8", "replace").split(" ") if window else ()), *[None] * LONGEST)[:LONGEST], n) for window, n in some]
-                    yield pd.DataFrame([(lang, *words, n) for words, n in rows], columns=["lang", *_WORDS, "n"])
-            windows.clear()
+            for lang, counts in longest.items():
+                sums = Counter({b"": counts[b""]})
+                for phrase, n in counts.items():
+                    while phrase:
+                        sums[phrase] += n
+                        phrase = phrase.rpartition(b" ")[0]
+                for some in batched(sums.items(), ROWS_TOGETHER):
+                    yield pd.DataFrame({"lang": lang, "phrase": [phrase.decode("utf-8", "replace") for phrase, _ in some], "n": [n for _, n in some]})
+            longest.clear()
 
         for batch in batches:
             for lang, texts in _by_lang(batch):
+                counts = longest[lang]
                 for words, starts in _stretches(texts):
-                    is_word, of_words, of_pairs = pairs.hashed(lang, words)
-                    goes_on = np.zeros(len(words) + LONGEST, bool)
-                    goes_on[: len(of_pairs)] = is_word[:-1] & is_word[1:] & is_frequent(of_pairs)
-                    length, so_far = is_word.astype(np.int64), is_word.copy()
-                    for i in range(LONGEST - 1):
-                        so_far &= goes_on[i : i + len(words)]
-                        length += so_far
-                    alone = length[:starts] == 1
-                    known = alone & is_frequent(of_words[:starts])
-                    windows[lang].update(compress(words, known))
-                    windows[lang][b""] += int(alone.sum() - known.sum())  # rare words count for the language only
-                    longer = np.flatnonzero(length[:starts] > 1)
-                    windows[lang].update(b" ".join(words[i:j]) for i, j in zip(longer.tolist(), (longer + length[longer]).tolist()))
-                    if sum(map(len, windows.values())) > WINDOWS_TOGETHER:
+                    codes = hashes_of.codes(words)
+                    length = np.zeros(len(words), np.int64)
+                    for at, _ in hashes_of.phrases(lang, codes, LONGEST):
+                        length[at] += 1
+                    length = length[:starts]
+                    counts[b""] += int(np.count_nonzero(codes[:starts]))
+                    counts.update(compress(words, length == 1))
+                    longer = np.flatnonzero(length > 1)
+                    counts.update(b" ".join(words[i:j]) for i, j in zip(longer.tolist(), (longer + length[longer]).tolist()))
+                    if sum(map(len, longest.values())) > PHRASES_TOGETHER:
                         yield from handed_on()
+                        counts = longest[lang]
         yield from handed_on()
 
     return counted
@@ -210,19 +233,17 @@ def _frequent_phrases(documents: DataFrame, least: int) -> tuple[DataFrame, Data
     rows = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     blocks = min(max(size // (BYTES_FOR_HASH * BLOCK), 1), MOST_BLOCKS)
-    hashes = rows.mapInPandas(_pair_counter(blocks, least), "block int, places binary, counts binary")
-    bits = hashes.repartition("block").sortWithinPartitions("block").mapInPandas(_frequent_hashes(least), "block int, bits binary")
     frequent = np.zeros((blocks, BLOCK // 8), np.uint8)
-    for r in bits.toLocalIterator():
-        frequent[r["block"]] = np.frombuffer(r["bits"], np.uint8)
-    schema = ", ".join(["lang string", *(f"{w} string" for w in _WORDS), "n long"])
-    windows = rows.mapInPandas(_window_counter(frequent.tobytes(), blocks), schema)
-    # Level k of the rollup has the first k words; null in the last of them only fills up a shorter window.
-    sums = windows.rollup("lang", *_WORDS).agg(F.sum("n").alias("f"), (LONGEST - F.bit_count(F.grouping_id())).alias("size"))
-    is_phrase = (F.col("size") > 0) & (F.col("f") >= least) & F.get(F.array(*_WORDS), F.col("size") - 1).isNotNull()
-    sums = checkpointed(sums.where((F.col("size") == 0) | is_phrase))
-    phrases = sums.where("size > 0").select("lang", F.concat_ws(" ", *_WORDS).alias("phrase"), "size", "f")
-    return phrases, sums.where("size = 0").select("lang", F.col("f").alias("n"))
+    for sizes in (range(1, 3), range(3, LONGEST + 1)):
+        counter = _hash_counter(blocks, least, sizes, frequent.tobytes())
+        hashes = rows.mapInPandas(counter, "block int, places binary, counts binary")
+        bits = hashes.repartition("block").sortWithinPartitions("block").mapInPandas(_frequent_hashes(least), "block int, bits binary")
+        for r in bits.toLocalIterator():
+            frequent[r["block"]] |= np.frombuffer(r["bits"], np.uint8)
+    counts = rows.mapInPandas(_phrase_counter(frequent.tobytes(), blocks), "lang string, phrase string, n long")
+    sums = checkpointed(counts.groupBy("lang", "phrase").agg(F.sum("n").alias("f")).where((F.col("f") >= least) | (F.col("phrase") == "")))
+    phrases = sums.where("phrase != ''").select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "f")
+    return phrases, sums.where("phrase = ''").select("lang", F.col("f").alias("n"))
 
 
 def _part(phrase: Column | str, start: Column, length: Column) -> Column:

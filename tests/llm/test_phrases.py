@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from flumen.llm import phrases
@@ -66,6 +68,21 @@ def test_same_as_counting_all_windows(spark, monkeypatch, first):
     assert sorted(map(tuple, got.collect())) == brute_force(rows, 20, first)
 
 
+def test_only_frequent_phrases_leave_the_tasks():
+    """All pairs of these words are frequent, but hardly any longer phrase is."""
+    draw, least, blocks = random.Random(5), 20, 8
+    texts = pd.DataFrame({"lang": "en", "text": [" ".join(draw.choices("abcdefghijklmnopqrst", k=2000)) for _ in range(10)]})
+    bits = np.zeros((blocks, phrases.BLOCK // 8), np.uint8)
+    for sizes in (range(1, 3), range(3, 6)):
+        hashes = pd.concat(phrases._hash_counter(blocks, least, sizes, bits.tobytes())(iter([texts])))
+        for found in phrases._frequent_hashes(least)(iter([hashes.sort_values("block")])):
+            bits[found["block"][0]] |= np.frombuffer(found["bits"][0], np.uint8)
+    rows = pd.concat(phrases._phrase_counter(bits.tobytes(), blocks)(iter([texts])))
+    assert set("abcdefghijklmnopqrst") < set(rows["phrase"])
+    assert len(rows) < 1000  # of 20,000 different ones
+    assert rows.set_index("phrase")["n"][""] == 20_000
+
+
 def test_no_texts(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
 
