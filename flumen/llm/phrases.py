@@ -1,15 +1,14 @@
 """Phrases whose words stand together more often than their frequencies explain.
 
 Only phrases of at least LEAST occurrences are wanted, and a phrase is no more
-frequent than any shorter one in it. Phrases are therefore counted by hash first:
-words and pairs of words, then longer phrases whose pairs are all frequent enough.
-The last pass counts the texts of phrases with frequent hashes only, so what it
-hands on grows with the frequent phrases and not with all that stand in the texts.
-Phrases that share a hash can only make it count more than needed, so no count
-that matters changes.
-
-At every word a task counts the longest such phrase that begins there; the shorter
-ones are its beginnings and are added up before the counts leave the task.
+frequent than any shorter one in it. Occurrences are therefore added up by hash first:
+those of words and pairs of words, then those of longer phrases made of frequent pairs.
+
+The sum of a hash is the count of its phrase, but for other phrases with the same hash.
+A part of the texts shows nearly all frequent phrases, one for each hash. The last pass
+compares all texts with them, word by word, and hands on only what differs: phrases that
+were not seen before, and how much they added to the sum of another. So a phrase that
+stands everywhere isn't handed on by every task, and all counts are exact.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, compress, islice
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -38,9 +37,13 @@ ROWS_TOGETHER = 20_000
 #: Words whose hashes a task remembers.
 WORDS_TOGETHER = 200_000
 #: Hashes of phrases: one for so many bytes of text, in blocks of 65,536, and at most MOST_BLOCKS, whose bits take 64 MB.
-BYTES_FOR_HASH = 4
+BYTES_FOR_HASH = 2
 BLOCK = 1 << 16
 MOST_BLOCKS = 1 << 13
+#: One text in so many is searched for the frequent phrases, in tasks of so many bytes. At most about MOST_KNOWN phrases are compared with.
+TEXTS_FOR_SEARCH = 16
+SEARCHED_TOGETHER = 1 << 25
+MOST_KNOWN = 1_000_000
 
 #: Parts in which the phrases of a language are ranked before they are ranked together.
 SHARES = 64
@@ -82,10 +85,13 @@ def _stretches(texts: Iterable[str]) -> Iterator[tuple[list[bytes], int]]:
 
 
 class _Hashes:
-    """Hashes of phrases, alike in every task, and which of them are known to be frequent."""
+    """Hashes of phrases, alike in every task, and which of them are known to be frequent.
+
+    Phrases of up to two words have one half of the hashes, longer ones the other.
+    """
 
     def __init__(self, blocks: int, frequent: bytes = b""):
-        self.size = np.uint64(blocks * BLOCK)
+        self.half = blocks * BLOCK // 2
         self.bits = np.frombuffer(frequent, np.uint8)
         self.known = {_BREAK: 0}
 
@@ -104,24 +110,61 @@ class _Hashes:
             mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + codes[at + i]
         mixed = mixed * np.uint64(0xC2B2AE3D27D4EB4F) + np.uint64(zlib.crc32(lang.encode()) + size)
         mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-        return (mixed >> np.uint64(20)) % self.size
+        return (mixed >> np.uint64(20)) % np.uint64(self.half) + np.uint64(self.half if size > 2 else 0)
 
     def frequent(self, hashes: np.ndarray) -> np.ndarray:
         return (self.bits[hashes >> np.uint64(3)] >> (7 - (hashes & np.uint64(7))).astype(np.uint8) & 1) == 1
 
-    def phrases(self, lang: str, codes: np.ndarray, checked: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For phrases of one word, two and so on: where they may be frequent, and their hashes.
-
-        Both shorter phrases in a phrase must be there. Up to ``checked`` words, its own hash must be frequent too.
-        """
+    def phrases(self, lang: str, codes: np.ndarray, sizes: range) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each number of words: where phrases begin, and their hashes. Those of three words or more are made of frequent pairs."""
         at = np.flatnonzero(codes)
-        for size in range(1, LONGEST + 1):
-            hashes = self.hashed(lang, codes, at, size)
-            if size <= checked:
-                kept = self.frequent(hashes)
-                at, hashes = at[kept], hashes[kept]
-            yield at, hashes
-            at = at[:-1][np.diff(at) == 1]
+        for size in range(1, sizes.stop):
+            if size > 1:
+                at = at[:-1][np.diff(at) == 1]
+            if size in sizes:
+                yield size, at, self.hashed(lang, codes, at, size)
+            if size == 2 and sizes.stop > 3:
+                at = at[self.frequent(self.hashed(lang, codes, at, size))]
+
+
+class _Known:
+    """Frequent phrases to compare texts with, at most one for each hash."""
+
+    def __init__(self, hashes: Iterable[int] = (), langs: Iterable[str] = (), phrases: Iterable[str] = ()):
+        self.hashes = np.fromiter(hashes, np.uint64)
+        order = np.argsort(self.hashes)
+        self.hashes = self.hashes[order]
+        self.langs: dict[str, int] = {}
+        self.numbers: dict[bytes, int] = {}
+        self.lang = np.fromiter((self.langs.setdefault(lang, len(self.langs)) for lang in langs), np.int32)[order]
+        #: The numbers of the words of each phrase, and 0 behind its end.
+        self.words = np.zeros((LONGEST, len(order)), np.uint32)
+        for i, phrase in enumerate(phrases):
+            for k, word in enumerate(phrase.encode().split(b" ")):
+                self.words[k, i] = self.numbers.setdefault(word, len(self.numbers) + 1)
+        self.words = self.words[:, order]
+
+    def numbered(self, words: list[bytes]) -> np.ndarray:
+        """The number of each word, 0 for words in none of the phrases."""
+        return np.fromiter((self.numbers.get(word, 0) for word in words), np.uint32, len(words))
+
+    def compared(self, lang: str, numbers: np.ndarray, at: np.ndarray, size: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which phrases of a text are known ones, and the places of known ones that others share the hash of."""
+        if not len(self.hashes):
+            return np.zeros(len(at), bool), np.zeros(0, np.int64)
+        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        shared = self.hashes[place] == hashes
+        same = shared & (self.lang[place] == self.langs.get(lang, -1))
+        for k in range(size):
+            same &= self.words[k][place] == numbers[at + k]
+        if size < LONGEST:
+            same &= self.words[size][place] == 0
+        return same, place[shared & ~same]
+
+    def named(self, places: Iterable[int]) -> Iterator[tuple[str, bytes]]:
+        langs, words = list(self.langs), [b"", *self.numbers]
+        for place in places:
+            yield langs[self.lang[place]], b" ".join(words[i] for i in self.words[:, place] if i)
 
 
 def _by_lang(batch: pd.DataFrame) -> Iterator[tuple[str, pd.Series]]:
@@ -130,9 +173,9 @@ def _by_lang(batch: pd.DataFrame) -> Iterator[tuple[str, pd.Series]]:
 
 
 def _hash_counter(blocks: int, least: int, sizes: range, frequent: bytes = b"") -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Counts of the hashes of phrases of so many words, by block: places and counts as bytes. Counts from ``least`` on are all alike.
+    """Counts of the hashes of phrases of so many words, by block: places and counts as bytes. What counts have above ``least`` stands apart.
 
-    ``frequent`` has the frequent hashes of all shorter phrases.
+    ``frequent`` has the frequent hashes of pairs, if longer phrases are counted.
     """
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,22 +185,22 @@ def _hash_counter(blocks: int, least: int, sizes: range, frequent: bytes = b"")
         def handed_on() -> pd.DataFrame:
             hashes, counts = np.unique(np.concatenate(waiting), return_counts=True)
             cuts = np.searchsorted(hashes, np.arange(blocks + 1, dtype=np.uint64) * np.uint64(BLOCK))
-            places, counts = hashes.astype("<u2"), np.minimum(counts, least).astype("<u2")
+            places, low, high = hashes.astype("<u2"), np.minimum(counts, least).astype("<u2"), (counts - least).astype("<i4")
             filled = np.flatnonzero(np.diff(cuts))
+            parts = [slice(cuts[b], cuts[b + 1]) for b in filled]
             return pd.DataFrame({
                 "block": filled,
-                "places": [places[cuts[b] : cuts[b + 1]].tobytes() for b in filled],
-                "counts": [counts[cuts[b] : cuts[b + 1]].tobytes() for b in filled],
+                "places": [places[part].tobytes() for part in parts],
+                "counts": [low[part].tobytes() for part in parts],
+                "above": [high[part][high[part] >= 0].tobytes() for part in parts],
             })
 
         for batch in batches:
             for lang, texts in _by_lang(batch):
                 for words, starts in _stretches(texts):
-                    phrases = hashes_of.phrases(lang, hashes_of.codes(words), sizes.start - 1)
-                    for length, (at, hashes) in enumerate(islice(phrases, sizes.stop - 1), 1):
-                        if length in sizes:
-                            waiting.append(hashes[at < starts])
-                            size += len(waiting[-1])
+                    for _, at, hashes in hashes_of.phrases(lang, hashes_of.codes(words), sizes):
+                        waiting.append(hashes[at < starts])
+                        size += len(waiting[-1])
                     if size > HASHES_TOGETHER:
                         yield handed_on()
                         waiting, size = [], 0
@@ -168,13 +211,14 @@ def _hash_counter(blocks: int, least: int, sizes: range, frequent: bytes = b"")
 
 
 def _frequent_hashes(least: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """One bit for each hash of a block, from rows that come block after block."""
+    """One bit for each hash of a block, and the frequent hashes with their sums, from rows that come block after block."""
 
     def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block, total = None, np.zeros(BLOCK, np.int64)
 
         def bits() -> pd.DataFrame:
-            return pd.DataFrame({"block": [block], "bits": [np.packbits(total >= least).tobytes()]})
+            frequent = np.flatnonzero(total >= least)
+            return pd.DataFrame({"block": [block], "bits": [np.packbits(total >= least).tobytes()], "hashes": [frequent + block * BLOCK], "sums": [total[frequent]]})
 
         for batch in batches:
             for row in batch.itertuples(index=False):
@@ -182,47 +226,49 @@ def _frequent_hashes(least: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[
                     if block is not None:
                         yield bits()
                     block, total = row.block, np.zeros(BLOCK, np.int64)
-                total[np.frombuffer(row.places, "<u2")] += np.frombuffer(row.counts, "<u2")
+                places, counts = np.frombuffer(row.places, "<u2"), np.frombuffer(row.counts, "<u2")
+                total[places] += counts
+                total[places[counts == least]] += np.frombuffer(row.above, "<i4")
         if block is not None:
             yield bits()
 
     return summed
 
 
-def _phrase_counter(frequent: bytes, blocks: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Occurrences of the phrases with frequent hashes; the empty phrase stands for all words."""
+def _phrase_counter(frequent: bytes, blocks: int, known: _Known | None = None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Occurrences of the phrases with frequent hashes, without the known ones; the empty phrase stands for all words.
+
+    Known phrases get what others with their hash add to its sum, as a negative number.
+    """
+    known = known or _Known()
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes_of = _Hashes(blocks, frequent)
-        longest: defaultdict[str, Counter[bytes]] = defaultdict(Counter)
+        found: defaultdict[str, Counter[tuple[int, bytes]]] = defaultdict(Counter)
+        others: Counter[int] = Counter()
 
         def handed_on() -> Iterator[pd.DataFrame]:
-            for lang, counts in longest.items():
-                sums = Counter({b"": counts[b""]})
-                for phrase, n in counts.items():
-                    while phrase:
-                        sums[phrase] += n
-                        phrase = phrase.rpartition(b" ")[0]
-                for some in batched(sums.items(), ROWS_TOGETHER):
-                    yield pd.DataFrame({"lang": lang, "phrase": [phrase.decode("utf-8", "replace") for phrase, _ in some], "n": [n for _, n in some]})
-            longest.clear()
+            rows = [(lang, phrase, n, code) for lang, counts in found.items() for (code, phrase), n in counts.items()]
+            rows += [(*name, -n, 0) for name, n in zip(known.named(others), others.values())]
+            for some in batched(rows, ROWS_TOGETHER):
+                langs, names, counts, codes = zip(*some)
+                yield pd.DataFrame({"lang": langs, "phrase": [name.decode("utf-8", "replace") for name in names], "n": counts, "hash": codes})
+            found.clear()
+            others.clear()
 
         for batch in batches:
             for lang, texts in _by_lang(batch):
-                counts = longest[lang]
                 for words, starts in _stretches(texts):
-                    codes = hashes_of.codes(words)
-                    length = np.zeros(len(words), np.int64)
-                    for at, _ in hashes_of.phrases(lang, codes, LONGEST):
-                        length[at] += 1
-                    length = length[:starts]
-                    counts[b""] += int(np.count_nonzero(codes[:starts]))
-                    counts.update(compress(words, length == 1))
-                    longer = np.flatnonzero(length > 1)
-                    counts.update(b" ".join(words[i:j]) for i, j in zip(longer.tolist(), (longer + length[longer]).tolist()))
-                    if sum(map(len, longest.values())) > PHRASES_TOGETHER:
+                    codes, numbers, counts = hashes_of.codes(words), known.numbered(words), found[lang]
+                    counts[0, b""] += int(np.count_nonzero(codes[:starts]))
+                    for size, at, hashes in hashes_of.phrases(lang, codes, range(1, LONGEST + 1)):
+                        kept = hashes_of.frequent(hashes) & (at < starts)
+                        at, hashes = at[kept], hashes[kept]
+                        same, shared = known.compared(lang, numbers, at, size, hashes)
+                        others.update(shared.tolist())
+                        counts.update((code, b" ".join(words[i : i + size])) for i, code in zip(at[~same].tolist(), hashes[~same].tolist()))
+                    if len(others) + sum(map(len, found.values())) > PHRASES_TOGETHER:
                         yield from handed_on()
-                        counts = longest[lang]
         yield from handed_on()
 
     return counted
@@ -234,16 +280,27 @@ def _frequent_phrases(documents: DataFrame, least: int) -> tuple[DataFrame, Data
     size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     blocks = min(max(size // (BYTES_FOR_HASH * BLOCK), 1), MOST_BLOCKS)
     frequent = np.zeros((blocks, BLOCK // 8), np.uint8)
+    sums = []
     for sizes in (range(1, 3), range(3, LONGEST + 1)):
         counter = _hash_counter(blocks, least, sizes, frequent.tobytes())
-        hashes = rows.mapInPandas(counter, "block int, places binary, counts binary")
-        bits = hashes.repartition("block").sortWithinPartitions("block").mapInPandas(_frequent_hashes(least), "block int, bits binary")
-        for r in bits.toLocalIterator():
+        hashes = rows.mapInPandas(counter, "block int, places binary, counts binary, above binary")
+        blockwise = hashes.repartition("block").sortWithinPartitions("block")
+        summed = checkpointed(blockwise.mapInPandas(_frequent_hashes(least), "block int, bits binary, hashes array<long>, sums array<long>"))
+        for r in summed.select("block", "bits").toLocalIterator():
             frequent[r["block"]] |= np.frombuffer(r["bits"], np.uint8)
-    counts = rows.mapInPandas(_phrase_counter(frequent.tobytes(), blocks), "lang string, phrase string, n long")
-    sums = checkpointed(counts.groupBy("lang", "phrase").agg(F.sum("n").alias("f")).where((F.col("f") >= least) | (F.col("phrase") == "")))
-    phrases = sums.where("phrase != ''").select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "f")
-    return phrases, sums.where("phrase = ''").select("lang", F.col("f").alias("n"))
+        sums.append(summed.select(F.explode(F.arrays_zip("hashes", "sums")).alias("h")).select(F.col("h.hashes").alias("hash"), F.col("h.sums").alias("sum")))
+    schema = "lang string, phrase string, n long, hash long"
+    searched = rows.where(F.pmod(F.xxhash64("text"), F.lit(TEXTS_FOR_SEARCH)) == 0).repartition(size // (TEXTS_FOR_SEARCH * SEARCHED_TOGETHER) + 1)
+    seen = searched.mapInPandas(_phrase_counter(frequent.tobytes(), blocks), schema).where("phrase != ''")
+    share = int(np.bitwise_count(frequent).sum(dtype=np.int64)) // MOST_KNOWN + 1
+    seen = seen.where(F.col("hash") % share == 0).groupBy("hash").agg(F.max(F.struct("n", "lang", "phrase")).alias("most"))
+    seen = checkpointed(seen.join(sums[0].union(sums[1]), "hash").select("hash", "most.lang", "most.phrase", F.col("sum").alias("n")))
+    known = _Known(*(column.to_pylist() for column in seen.select("hash", "lang", "phrase").toArrow().columns))
+    counts = rows.mapInPandas(_phrase_counter(frequent.tobytes(), blocks, known), schema).select("lang", "phrase", "n")
+    counts = counts.union(seen.select("lang", "phrase", "n")).groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
+    counts = checkpointed(counts.where((F.col("f") >= least) | (F.col("phrase") == "")))
+    phrases = counts.where("phrase != ''").select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "f")
+    return phrases, counts.where("phrase = ''").select("lang", F.col("f").alias("n"))
 
 
 def _part(phrase: Column | str, start: Column, length: Column) -> Column:

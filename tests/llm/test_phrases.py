@@ -83,6 +83,31 @@ def test_only_frequent_phrases_leave_the_tasks():
     assert rows.set_index("phrase")["n"][""] == 20_000
 
 
+def test_known_phrases_are_not_handed_on_by_every_task():
+    """Their counts are the sums of their hashes without what others with the same hash add."""
+    draw, least, blocks = random.Random(7), 20, 1
+    tasks = [pd.DataFrame({"lang": "en", "text": [" ".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123", k=6000))]}) for _ in range(6)]
+    bits, sums = np.zeros((blocks, phrases.BLOCK // 8), np.uint8), {}
+    for sizes in (range(1, 3), range(3, 6)):
+        hashes = pd.concat([part for task in tasks for part in phrases._hash_counter(blocks, least, sizes, bits.tobytes())(iter([task]))])
+        for found in phrases._frequent_hashes(least)(iter([hashes.sort_values("block")])):
+            bits[found["block"][0]] |= np.frombuffer(found["bits"][0], np.uint8)
+            sums.update(zip(found["hashes"][0].tolist(), found["sums"][0].tolist()))
+    seen = pd.concat(phrases._phrase_counter(bits.tobytes(), blocks)(iter(tasks[:1])))
+    seen = seen[(seen["phrase"] != "") & (seen["phrase"].str.count(" ") < 2)].drop_duplicates("hash")
+    known = phrases._Known(seen["hash"], seen["lang"], seen["phrase"])
+    rows = pd.concat([part for task in tasks for part in phrases._phrase_counter(bits.tobytes(), blocks, known)(iter([task]))])
+    short = rows[(rows["phrase"] != "") & (rows["phrase"].str.count(" ") < 2)]
+    assert 800 < len(seen) and (short["n"] < 0).any()  # some share a hash
+    assert len(short) < len(seen)  # not one row for each phrase and task
+    got = Counter(dict(zip(seen["phrase"], map(sums.get, seen["hash"]))))
+    for phrase, n in zip(rows["phrase"], rows["n"]):
+        got[phrase] += n
+    words = [task["text"][0].split() for task in tasks]
+    expected = Counter(" ".join(w[i : i + k]) for w in words for k in (1, 2) for i in range(len(w) - k + 1))
+    assert {p: n for p, n in expected.items() if n >= least} == {p: n for p, n in got.items() if p and p.count(" ") < 2 and n >= least}
+
+
 def test_no_texts(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
 
